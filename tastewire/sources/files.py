@@ -1,0 +1,75 @@
+"""Folder operations on any file system that Spark can reach.
+
+Outputs become visible by renaming a finished folder. As for Spark's own streaming checkpoints,
+the file system must therefore rename atomically.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``. A missing folder has none."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._location))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give this folder a name that is not taken yet."""
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def fresh(self, label: str) -> "OwnFolder":
+        """A new, uniquely named place in this folder."""
+        return OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
+
+    @contextmanager
+    def staging(self) -> Iterator["OwnFolder"]:
+        """A place for unfinished work that Spark's readers skip. What is left in it is removed."""
+        staged = self.fresh("_staging")
+        try:
+            yield staged
+        finally:
+            staged.remove()
+
+
+class OwnFolder(Folder):
+    """A folder that this process made through :meth:`Folder.fresh`. No other kind can be removed."""
+
+    def __truediv__(self, name: str) -> "OwnFolder":
+        return OwnFolder(self.spark, f"{self.path}/{name}")
+
+    def publish_as(self, target: Folder) -> "OwnFolder":
+        """Rename the finished folder to ``target`` and keep owning it."""
+        self.rename_to(target)
+        return OwnFolder(self.spark, target.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self.create()
+        self._system.deleteOnExit(self._location)

@@ -1,0 +1,47 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tastewire.session import is_local
+from tastewire.sources.files import Folder, OwnFolder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``, which is also made Spark's checkpoint folder.
+
+    A single machine may leave the setting out and gets a temporary folder. A cluster may not.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if path is None:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        temporary = Folder(spark, Path(tempfile.gettempdir()).as_uri()).fresh("tastewire")
+        temporary.remove_on_exit()
+        path = temporary.path
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder in the shared one. It is removed when the application ends."""
+    folder = shared_folder(spark).fresh(label)
+    folder.remove_on_exit()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    This cuts the lineage, fixes any random choice, and tells the planner the true size.
+    """
+    spark = rows.sparkSession
+    table = scratch_folder(spark, "table").path
+    rows.write.mode("append").parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)

@@ -1,0 +1,41 @@
+"""Parquet tables."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tastewire.sources.files import Folder
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in a data folder. It may be one file or a folder of files."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def with_position(table: DataFrame) -> DataFrame:
+    """Add each stored row's ``position``, which tells equal rows apart however the files are split."""
+    return table.withColumn("position", F.struct("_metadata.file_name", "_metadata.row_index"))
+
+
+def read_output(folder: Folder, schema: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """The ``schema`` columns of an output table, or of its subfolders ``parts``. Nothing written gives no rows."""
+    if parts is None:
+        paths = [folder.path] if folder.exists() else []
+    else:
+        paths = [f"{folder.path}/{part}" for part in parts]
+    if not paths:
+        return literal_rows(folder.spark, [], schema)
+    columns = StructType.fromDDL(schema)
+    return folder.spark.read.schema(columns).option("basePath", folder.path).parquet(*paths).select(*columns.names)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of figures as a DataFrame, built without starting Python workers."""
+    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"STRUCT<{schema}>") for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"ARRAY<STRUCT<{schema}>>")))

@@ -1,0 +1,43 @@
+"""Replacing a data set without a moment in which it cannot be read."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from tastewire.sources.files import Folder, OwnFolder
+
+_PREFIX = "version="
+
+
+class Versions:
+    """Numbered copies of one data set, of which the highest is current.
+
+    A version appears whole or not at all, so a stopped writer leaves the previous one in place.
+    Unless ``keep_replaced`` is set, a version that this object wrote is removed once it is replaced.
+    Versions from earlier runs are never touched.
+    """
+
+    def __init__(self, folder: Folder, keep_replaced: bool = False):
+        self.folder = folder
+        self._keep_replaced = keep_replaced
+        self._written: OwnFolder | None = None
+
+    def number(self) -> int:
+        """The current version's number, counted from 1; 0 if there is none."""
+        return max((int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)), default=0)
+
+    def name(self, number: int | None = None) -> str:
+        """The subfolder of a version, by default the current one."""
+        return f"{_PREFIX}{number or self.number():06d}"
+
+    def adopt(self, finished: OwnFolder) -> None:
+        """Make a finished folder the current version."""
+        replaced, self._written = self._written, finished.publish_as(self.folder / self.name(self.number() + 1))
+        if replaced and not self._keep_replaced:
+            replaced.remove()
+
+    @contextmanager
+    def next(self) -> Iterator[OwnFolder]:
+        """A place to write to, which becomes the current version if the block succeeds."""
+        with self.folder.staging() as staged:
+            yield staged
+            self.adopt(staged)
