@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.operators.reports import dashboard_panels, headline_metrics, last_written, recent_windows
+from tastewire.operators.reports import RECENT_WINDOWS, dashboard_panels, headline_metrics, last_written, recent_windows
 from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import materialize
@@ -29,10 +29,15 @@ def headline_report(spark: SparkSession, item_path: str, user_path: str, log_pat
     return headline_metrics(*read_recent_windows(spark, item_path, user_path)).withColumn("alert_count", alert_count)
 
 
-def read_recent_windows(spark: SparkSession, item_path: str, user_path: str) -> tuple[DataFrame, DataFrame]:
-    """The most recent item windows and user windows."""
-    items, users = read_item_windows(spark, item_path), read_user_windows(spark, user_path)
-    return recent_windows(items.drop("position")), recent_windows(users.drop("position"))
+def read_recent_windows(
+    spark: SparkSession, item_path: str, user_path: str, last: int = RECENT_WINDOWS
+) -> tuple[DataFrame, DataFrame]:
+    """The item windows and the user windows with the ``last`` latest ends.
+
+    The analytics job closes windows in order, at least one per part, so its older parts are not even opened.
+    """
+    items, users = read_item_windows(spark, item_path, last), read_user_windows(spark, user_path, last)
+    return recent_windows(items.drop("position"), last), recent_windows(users.drop("position"), last)
 
 
 class CompactedActivity:

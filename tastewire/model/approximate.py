@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.vectors import is_nonzero
 from tastewire.model.factors import FactorModel, rank_of
-from tastewire.model.matching import VectorIndex, search_cells
+from tastewire.model.matching import VectorIndex, best_matches, over_cores, search_cells
 from tastewire.model.recommend import LIST_LENGTH
+from tastewire.operators.frames import spread
 from tastewire.operators.ranking import top_per_group
 from tastewire.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def shortlist_recommendations(model: FactorModel, k: int = LIST_LENGTH, recall:
         share = min(1.0, 4 * share)
     log.info("shortlisted %d of %d items for an expected recall of %.3f", size, catalogue.size, expected)
     shortlist = VectorIndex(items.join(listed, "id", "left_semi"), model.rank)
-    return shortlist.search(users, k).toDF("user_id", "rank_no", "item_id", "score")
+    return shortlist.search(over_cores(users, model.user_count), k).toDF("user_id", "rank_no", "item_id", "score")
 
 
 def similar_users(user_factors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
@@ -53,7 +54,7 @@ def similar_users(user_factors: DataFrame, k: int = LIST_LENGTH, recall: float =
     """
     users = user_factors.select(F.col("user_id").alias("id"), "features").where(is_nonzero(F.col("features")))
     # Of users with equal vectors only the k + 1 lowest ids can ever be listed, so copies cannot crowd a cell.
-    candidates = materialize(top_per_group(users, ["features"], ["id"], k + 1).drop("rank_no"))
+    candidates = materialize(top_per_group(users, [F.xxhash64("features"), "features"], ["id"], k + 1).drop("rank_no"))
     everyone = VectorIndex(candidates, rank_of(candidates), cosine=True, skip_self=True)
     if everyone.size <= _SCOUTS:
         matches = everyone.search(users, k)
@@ -78,7 +79,8 @@ def _search_nearby(users: DataFrame, everyone: VectorIndex, k: int, recall: floa
     scouts = users.orderBy(F.xxhash64(F.lit("scouts"), "id")).limit(_SCOUTS)
     probes = _probes_needed(materialize(scouts), everyone, pivots, residents, k, recall)
     log.info("searching %d of %d cells per user", probes, pivots.size)
-    return search_cells(filed(users, probes), residents, k, cosine=True, skip_self=True)
+    found = search_cells(filed(spread(users), probes), residents, k, cosine=True, skip_self=True)
+    return best_matches(found, k, cosine=True)
 
 
 def _probes_needed(

@@ -9,7 +9,9 @@ from tastewire.sources.scratch import materialize
 
 ITERATIONS = 10
 DAMPING = 10
+
 _OFFSET_BYTES = 48
+_ITERATIONS_PER_PLAN = 5
 
 
 def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -17,31 +19,37 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
 
     Items and users take turns: an offset becomes the sum of what the mean and the other side leave unexplained,
     divided by the count plus ``damping``, which holds rarely seen ids near the mean.
+
+    Ratings are summed per pair, so that no user has more rows than there are items, and partitioned by user once.
+    After that an iteration shuffles nothing but partial sums per item.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    pairs = materialize(ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total")))
-    mean, user_count, item_count = pairs.agg(
-        F.sum("total") / F.sum("times"), F.count_distinct("user_id"), F.count_distinct("item_id")
-    ).first()
-    mean = mean or 0.0
+    totals = ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
+    pairs = totals.repartition("user_id").persist()
+    try:
+        return materialize(_alternate(pairs, iterations, damping))
+    finally:
+        pairs.unpersist()
 
-    def refit(key: str, explained: DataFrame) -> DataFrame:
-        residual = F.sum(F.col("total") - F.col("times") * (mean + F.col("offset")))
-        count = F.sum("times")
-        return explained.groupBy(key).agg(count.alias("rating_count"), (residual / (count + damping)).alias("offset"))
 
-    def attach(offsets: DataFrame, key: str, count: int) -> DataFrame:
-        return lookup(pairs, offsets.select(key, "offset"), key, count * _OFFSET_BYTES)
+def _alternate(pairs: DataFrame, iterations: int, damping: float) -> DataFrame:
+    mean, item_count = pairs.agg(F.sum("total") / F.sum("times"), F.count_distinct("item_id")).first()
+    baseline, count = F.lit(mean) + F.col("offset"), F.sum("times")
+    residual = F.sum(F.col("total") - F.col("times") * baseline)
+    refitted = count.alias("rating_count"), (residual / (count + damping)).alias("offset")
 
     explained = pairs.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations):
-        items = refit("item_id", explained)
-        users = materialize(refit("user_id", attach(items, "item_id", item_count)))
-        explained = attach(users, "user_id", user_count)
+    for remaining in reversed(range(iterations)):
+        items = explained.groupBy("item_id").agg(*refitted)
+        if remaining % _ITERATIONS_PER_PLAN == 0:
+            items = materialize(items)
+        with_items = lookup(pairs, items.select("item_id", "offset"), "item_id", item_count * _OFFSET_BYTES)
+        users = with_items.groupBy("user_id").agg(*refitted)
+        explained = pairs.join(users.select("user_id", "offset").hint("shuffle_hash"), "user_id")
 
     def report(side: str, offsets: DataFrame) -> DataFrame:
         entity = F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id")
-        return offsets.select(*entity, "rating_count", (mean + F.col("offset")).alias("baseline"))
+        return offsets.select(*entity, "rating_count", baseline.alias("baseline"))
 
     return union_all(report("user", users), report("item", items))

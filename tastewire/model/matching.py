@@ -14,20 +14,22 @@ from functools import cached_property
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastewire.functions.scores import at_decimals
 from tastewire.model.factors import vector_bytes
 from tastewire.model.kernels import as_vectors, top_matches
 from tastewire.operators.ranking import top_per_group
-from tastewire.session import fits_broadcast, rows_per_task
-from tastewire.sources.scratch import materialize
+from tastewire.session import cores, fits_broadcast, rows_per_task
 from tastewire.sources.tables import literal_rows
 
 MATCH = "id BIGINT, rank_no INT, match_id BIGINT, score DOUBLE"
 COSINE_DECIMALS = 9
 
+_VECTORS_WORTH_A_TASK = 2_500
+_VECTORS_PER_SPLIT = 100_000
+
 
 class VectorIndex:
     """Candidates, counted and if possible broadcast once for any number of searches.
@@ -89,14 +91,14 @@ class VectorIndex:
                 winners = [field.filter(pc.is_in(field["id"], matches["match_id"]))]
             yield from matches.to_batches() if matches else []
 
-        return _merge(self.candidates.mapInArrow(match, MATCH), k, cosine)
+        return best_matches(over_cores(self.candidates, self.size).mapInArrow(match, MATCH), k, cosine)
 
     def _scan_tiles(self, queries: DataFrame, query_count: int, excluded: DataFrame | None, k: int) -> DataFrame:
         side = _tile_side(queries)
         blocks, query_blocks = math.ceil(self.size / side), max(1, math.ceil(query_count / side))
         left = self._with_excluded(queries, excluded, blocks).withColumn("query_block", _block("id", query_blocks))
         right = self.candidates.withColumn("block", _block("id", blocks)).withColumn("query_block", _all(query_blocks))
-        return _match_tiles(left, right, ["query_block", "block"], k, self.cosine)
+        return best_matches(_match_tiles(left, right, [], k, self.cosine), k, self.cosine)
 
     def _with_excluded(self, queries: DataFrame, excluded: DataFrame | None, blocks: int) -> DataFrame:
         """Each query once per ``block`` of candidates, with the ids ``excluded`` there: at most one block's worth."""
@@ -113,39 +115,63 @@ class VectorIndex:
         return queries.join(lists, ["id", "block"], "left").withColumn("excluded", banned).drop("ids")
 
 
-def search_cells(queries: DataFrame, candidates: DataFrame, k: int, cosine: bool, skip_self: bool) -> DataFrame:
-    """Each query's ``k`` best among the candidates that share a ``cell`` with it.
+def search_cells(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    cosine: bool = False,
+    skip_self: bool = False,
+    few_candidates: bool = False,
+) -> DataFrame:
+    """For each query and ``cell`` that it is in, the ``k`` best of the cell's candidates.
 
-    A query may have a row in several cells, a candidate in one. A crowded cell is cut into tiles.
+    A crowded cell is cut into tiles, and then a query has ``k`` matches per tile, for :func:`best_matches` to
+    choose from. ``few_candidates`` says that no cell has many; only the queries are then cut, and ranks are final.
     """
     side = _tile_side(queries)
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / side).alias(name))
 
-    grid = materialize(blocks(queries, "query_blocks").join(blocks(candidates, "blocks"), "cell"))
+    grid = blocks(queries, "query_blocks")
+    grid = grid.withColumn("blocks", F.lit(1)) if few_candidates else grid.join(blocks(candidates, "blocks"), "cell")
     left = queries.join(grid, "cell").withColumn("query_block", _block("id", F.col("query_blocks")))
     left = left.withColumn("block", _all(F.col("blocks"))).withColumn("excluded", _own_id(skip_self))
     right = candidates.join(grid, "cell").withColumn("block", _block("id", F.col("blocks")))
     right = right.withColumn("query_block", _all(F.col("query_blocks")))
-    return _match_tiles(left, right, ["cell", "query_block", "block"], k, cosine)
+    return _match_tiles(left, right, ["cell"], k, cosine)
 
 
-def _match_tiles(queries: DataFrame, candidates: DataFrame, tile: list[str], k: int, cosine: bool) -> DataFrame:
-    def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        return top_matches(left, as_vectors(right, cosine), k, cosine) if len(left) and len(right) else pa.table({})
+def best_matches(matches: DataFrame, k: int, cosine: bool) -> DataFrame:
+    """Each query's ``k`` best of the matches that it found in different places."""
+    score = at_decimals(F.col("score"), COSINE_DECIMALS) if cosine else F.col("score")
+    return top_per_group(matches, ["id"], [score.desc(), "match_id"], k).select("id", "rank_no", "match_id", "score")
+
+
+def over_cores(vectors: DataFrame, count: int) -> DataFrame:
+    """Deal at most ``count`` vectors out for scoring. They are so small that splits by size would leave cores idle."""
+    available = cores(vectors.sparkSession)
+    tasks = min(available, math.ceil(count / _VECTORS_WORTH_A_TASK))
+    return vectors.repartition(tasks) if tasks > 1 and count < available * _VECTORS_PER_SPLIT else vectors
+
 
-    def tiles(rows: DataFrame, *columns: str):
+def _match_tiles(queries: DataFrame, candidates: DataFrame, cell: list[str], k: int, cosine: bool) -> DataFrame:
+    tile = [*cell, "query_block", "block"]
+
+    def match(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({})
+        matches = top_matches(left, as_vectors(right, cosine), k, cosine)
+        for name in cell:
+            matches = matches.append_column(name, pa.repeat(left[name][0], len(matches)))
+        return matches
+
+    def tiles(rows: DataFrame, *columns: str) -> GroupedData:
         # Fresh aliases keep the two sides apart when both stem from one table.
         return rows.select(*(F.col(name).alias(name) for name in (*tile, *columns))).groupBy(*tile)
 
     paired = tiles(queries, "id", "features", "excluded").cogroup(tiles(candidates, "id", "features"))
-    return _merge(paired.applyInArrow(match, MATCH), k, cosine)
-
-
-def _merge(matches: DataFrame, k: int, cosine: bool) -> DataFrame:
-    score = at_decimals(F.col("score"), COSINE_DECIMALS) if cosine else F.col("score")
-    return top_per_group(matches, ["id"], [score.desc(), "match_id"], k)
+    return paired.applyInArrow(match, ", ".join([MATCH, *(f"{name} BIGINT" for name in cell)]))
 
 
 def _typed(vectors: DataFrame) -> DataFrame:

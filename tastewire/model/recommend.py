@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.functions.vectors import dot, is_nonzero
+from tastewire.functions.vectors import is_nonzero
 from tastewire.model.factors import FactorModel, rank_of
-from tastewire.model.matching import VectorIndex
+from tastewire.model.matching import VectorIndex, over_cores, search_cells
 from tastewire.operators.batches import active_users, top_trending
 from tastewire.operators.frames import union_all
 
@@ -13,6 +13,8 @@ LIST_LENGTH = 5
 TRENDING_CANDIDATES = 20
 SERVING = ("batch_start", "user_id", "rank_no", "item_id", "score")
 
+_IN_CELL = ("cell", "id", "features")
+
 
 class Recommender:
     """A model made ready for any number of requests.
@@ -38,7 +40,8 @@ class Recommender:
         if users is not None:
             queries = queries.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
         excluded = None if seen is None else seen.select("user_id", "item_id").dropna().toDF("id", "match_id")
-        return self.catalogue.search(queries, self.k, excluded).toDF("user_id", "rank_no", "item_id", "score")
+        matches = self.catalogue.search(over_cores(queries, self.model.user_count), self.k, excluded)
+        return matches.toDF("user_id", "rank_no", "item_id", "score")
 
     def serve(self, visits: DataFrame) -> DataFrame:
         """A list for each distinct ``batch_start`` and ``user_id``. A user is scored once for all their batches."""
@@ -56,19 +59,14 @@ class Recommender:
 
     def serve_among_trending(self, tallies: DataFrame, candidates: int = TRENDING_CANDIDATES) -> DataFrame:
         """For each known active user, their best among the batch's ``candidates`` top trending items."""
-        hottest = self.model.with_features(top_trending(tallies, candidates), "item")
-        shelves = hottest.groupBy("batch_start").agg(F.collect_list(F.struct("item_id", "item_features")).alias("shelf"))
-        visits = self.model.with_features(active_users(tallies), "user").join(shelves, "batch_start")
-
-        def offer(item):
-            score = dot(F.col("user_features"), item["item_features"], self.model.rank)
-            return F.struct((0 - score).alias("cost"), item["item_id"].alias("item_id"))
-
-        best = F.slice(F.sort_array(F.transform("shelf", offer)), 1, self.k)
-        listed = visits.select("batch_start", "user_id", F.posexplode(best).alias("place", "offer"))
-        return listed.select("batch_start", "user_id", F.col("place") + 1, "offer.item_id", 0 - F.col("offer.cost")).toDF(
-            *SERVING
-        )
+
+        def in_cells(rows: DataFrame, side: str) -> DataFrame:
+            known = self.model.with_features(rows, side)
+            return known.select(F.unix_seconds("batch_start"), f"{side}_id", f"{side}_features").toDF(*_IN_CELL)
+
+        users, items = in_cells(active_users(tallies), "user"), in_cells(top_trending(tallies, candidates), "item")
+        matches = search_cells(users, items, self.k, few_candidates=True)
+        return matches.select(F.timestamp_seconds("cell"), "id", "rank_no", "match_id", "score").toDF(*SERVING)
 
 
 def item_audience(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
@@ -80,5 +78,5 @@ def item_audience(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
 def similar_items(item_factors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each item whose vector is not zero, the ``k`` other such items closest by cosine."""
     items = item_factors.withColumnRenamed("item_id", "id").where(is_nonzero(F.col("features")))
-    matches = VectorIndex(items, rank_of(items), cosine=True, skip_self=True).search(items, k)
-    return matches.toDF("item_id", "rank_no", "similar_item_id", "similarity")
+    index = VectorIndex(items, rank_of(items), cosine=True, skip_self=True)
+    return index.search(over_cores(items, index.size), k).toDF("item_id", "rank_no", "similar_item_id", "similarity")

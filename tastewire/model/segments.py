@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tastewire.functions.once import with_computed
 from tastewire.functions.vectors import entries, squared_distance
-from tastewire.operators.frames import with_computed
 from tastewire.operators.ratings import SEED
 from tastewire.sources.tables import literal_rows
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastewire.functions.once import with_computed
 from tastewire.functions.times import parse_clock, seconds_between
 from tastewire.functions.validity import is_complete, is_on_scale
-from tastewire.operators.frames import with_computed
 from tastewire.schemas import EVENT_FIELDS
 
 ALLOWED_LATENESS = 10

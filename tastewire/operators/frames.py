@@ -5,19 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastewire.session import fits_broadcast
+from tastewire.session import cores, fits_broadcast
 
 HOT_KEYS = 10_000
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly ``columns`` so that each is evaluated once per row.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading ``scan`` would leave most cores idle."""
+    return scan.rdd.getNumPartitions() * 2 < cores(scan.sparkSession)
 
-    After a plain projection the optimizer copies an expression into every later filter on it.
-    It cannot do so across a generator, here one that yields exactly one row.
-    """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of few splits out over all cores, ahead of costly per-row work. A large scan is left alone."""
+    return scan.repartition(cores(scan.sparkSession)) if has_few_splits(scan) else scan
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank_no`` from 1.
 
     Spark cuts each group to ``k`` rows per task before the shuffle, so a huge group does no harm.

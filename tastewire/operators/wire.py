@@ -1,45 +1,23 @@
 """The topic's wire format: one UTF-8 JSON object of ``user_id``, ``item_id``, ``rating`` and ``timestamp``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import json_integer, json_number, json_object
-from tastewire.operators.frames import with_computed
+from tastewire.functions.json_fields import INTEGER, NUMBER_OR_NAN, TEXT, with_json_fields
 
 TOPIC_PARTITIONS = 3
 
-_FIELDS = "user_id VARIANT, item_id VARIANT, rating VARIANT, timestamp STRING"
-_INTEGER = r"-?(?:0|[1-9]\d*+)"
-_USUAL_LAYOUT = (
-    rf'\A\{{"user_id": ?{_INTEGER}, ?"item_id": ?{_INTEGER}, ?"rating": ?{_INTEGER}(?:\.\d++)?, ?'
-    r'"timestamp": ?"[\d :-]*+"\}\z'
-)
+# The fields of a payload, in the order in which they are sent.
+_PAYLOAD = {"user_id": INTEGER, "item_id": INTEGER, "rating": NUMBER_OR_NAN, "timestamp": TEXT}
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id``, ``rating`` and ``sent_at``, read from ``payload``. No record is dropped.
 
     A field of the wrong type is null, and all are null unless the payload is one JSON object.
-    Nearly all payloads have the usual layout and are cut at their quotation marks, which is several times
-    cheaper than the JSON parser that reads the rest.
     """
-    text, parts = F.col("payload").cast("string"), F.col("parts")
-    cut = records.withColumn("parts", F.when(text.rlike(_USUAL_LAYOUT), F.split(text, '"')))
-    parsed = cut.withColumn("json", F.when(parts.isNull() & F.is_valid_utf8(text), json_object(text, _FIELDS)))
-
-    def number(place: int) -> Column:
-        return F.btrim(parts[place], F.lit(":, "))
-
-    rating = F.col("json.rating")
-    not_a_number = F.when(rating.try_cast("string") == "NaN", float("nan"))
-    decoded = with_computed(
-        parsed,
-        user_id=F.coalesce(number(2).try_cast("bigint"), json_integer(F.col("json.user_id"))),
-        item_id=F.coalesce(number(4).try_cast("bigint"), json_integer(F.col("json.item_id"))),
-        rating=F.coalesce(number(6).try_cast("double"), json_number(rating), not_a_number).cast("float"),
-        sent_at=F.coalesce(parts[9], F.col("json.timestamp")),
-    )
-    return decoded.drop("parts", "json")
+    fields = with_json_fields(records, F.col("payload").cast("string"), _PAYLOAD)
+    return fields.withColumn("rating", F.col("rating").cast("float")).withColumnRenamed("timestamp", "sent_at")
 
 
 def encode_events(events: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:

@@ -7,6 +7,7 @@ from tastewire.functions.validity import is_complete
 from tastewire.jobs.live import publish_events
 from tastewire.operators import topic_health
 from tastewire.operators.events import mark_late, timed_events
+from tastewire.operators.frames import spread
 from tastewire.operators.wire import decode_records
 from tastewire.plans.inputs import output_path, replay_table
 from tastewire.schemas import EVENT_FIELDS, PAIR
@@ -19,14 +20,14 @@ from tastewire.streaming.running_totals import HotKeys
 def interaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events, published to a folder topic and read back with their payloads decoded."""
     topic = output_path(spark)
-    publish_events(read_table(spark, data_dir, "interactions"), topic)
+    publish_events(spread(read_table(spark, data_dir, "interactions")), topic)
     key, payload = (F.col(name).cast("string") for name in ("record_key", "payload"))
     return decode_records(FolderTopic(spark, topic).read()).select(key, "partition_no", payload, *EVENT_FIELDS)
 
 
 def interaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four event fields of every topic record, and whether it has them all."""
-    decoded = decode_records(read_table(spark, data_dir, "topic_records"))
+    decoded = _decoded_topic(spark, data_dir)
     return decoded.select("partition_no", "record_offset", *EVENT_FIELDS, is_complete(EVENT_FIELDS).alias("is_complete"))
 
 
@@ -48,7 +49,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the topic's partitions are loaded, and how many users are spread over several."""
-    return topic_health.partition_balance(decode_records(read_table(spark, data_dir, "topic_records")))
+    return topic_health.partition_balance(_decoded_topic(spark, data_dir))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and users that hold at least 1% of the stream."""
     return replay_table(data_dir, "interactions", HotKeys(spark, output_path(spark)))
+
+
+def _decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_records(spread(read_table(spark, data_dir, "topic_records")))

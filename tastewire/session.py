@@ -10,6 +10,8 @@ BROADCAST_BYTES = "spark.tastewire.broadcastBytes"
 ROWS_PER_TASK = "spark.tastewire.rowsPerTask"
 ROWS_PER_TRIGGER = "spark.tastewire.rowsPerTrigger"
 
+_STATE_BYTES_PER_ROW = 1500
+
 
 def build_session(name: str = "tastewire", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web page. Master and resources come from ``settings`` or ``spark-submit``."""
@@ -42,8 +44,12 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def rows_per_trigger(spark: SparkSession) -> int:
-    """How many stored rows a replay hands to one trigger."""
-    return int(spark.conf.get(ROWS_PER_TRIGGER, str(250_000 * cores(spark))))
+    """How many stored rows a replay hands to one trigger: by default, as many as the executors' memory suits."""
+    if configured := spark.conf.get(ROWS_PER_TRIGGER, None):
+        return int(configured)
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    memory = sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return max(250_000, memory // _STATE_BYTES_PER_ROW)
 
 
 @contextmanager

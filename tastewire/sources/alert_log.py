@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import json_object
-from tastewire.operators.frames import with_computed
+from tastewire.functions.json_fields import with_json_object
+from tastewire.functions.once import with_computed
 from tastewire.sources.lines import read_lines
 
 # The fields of a log line.
@@ -16,7 +16,6 @@ def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
 
     Reading goes on after a corrupt line, and a missing log is empty.
     """
-    lines = with_computed(read_lines(spark, path, missing_ok=True), entry=json_object(F.col("line"), _ENTRY))
-    return lines.where(F.col("entry").isNotNull()).select(
-        "position", F.col("entry.timestamp").alias("stamp"), "entry.alert_type", "entry.message"
-    )
+    lines = with_json_object(read_lines(spark, path, missing_ok=True), "parsed", F.col("line"), _ENTRY)
+    entries = with_computed(lines, entry=F.col("parsed")).where(F.col("entry").isNotNull())
+    return entries.select("position", F.col("entry.timestamp").alias("stamp"), "entry.alert_type", "entry.message")

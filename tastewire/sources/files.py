@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+TRIGGER_PREFIX = "trigger="
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""

@@ -3,27 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.sources.files import Folder
+from tastewire.operators.frames import spread
+from tastewire.sources.files import TRIGGER_PREFIX, Folder
 from tastewire.sources.tables import literal_rows
 
 
-def read_lines(spark: SparkSession, path: str, suffix: str = "", missing_ok: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, suffix: str = "", missing_ok: bool = False, last_triggers: int | None = None
+) -> DataFrame:
     """The lines of the files under ``path`` whose names end in ``suffix``.
 
     ``path`` is a text file, a folder tree of text files, or a ``.parquet`` table into which such files
     were packed as ``line_id``, ``line`` and, if there were several, ``file_name``.
     ``position`` is unique and rises in file order; its type is not fixed.
+    Of a folder that only a streaming job has written to, ``last_triggers`` reads just so many of the newest parts.
     """
     source = Folder(spark, path)
     if missing_ok and not source.exists():
         return literal_rows(spark, [], "file_name STRING, position BIGINT, line STRING")
     if source.path.endswith(".parquet"):
-        return _packed_lines(spark, source.path, suffix)
-    files = spark.read.text(source.path, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("no"))
+        return spread(_packed_lines(spark, source.path, suffix))
+    files = spark.read.text(_newest_parts(source, last_triggers), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", line_no)
     return files.select("_metadata.file_name", position.alias("position"), F.col("value").alias("line"))
 
 
+def _newest_parts(source: Folder, count: int | None) -> list[str]:
+    parts = [name for name in source.names() if not name.startswith(("_", "."))] if count else []
+    if parts and all(name.startswith(TRIGGER_PREFIX) for name in parts):
+        return [f"{source.path}/{name}" for name in parts[-count:]]
+    return [source.path]
+
+
 def _packed_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     table = spark.read.parquet(path)
     if "file_name" in table.columns:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.functions.csv_fields import csv_fields, csv_float, csv_integer
-from tastewire.operators.frames import with_computed
+from tastewire.functions.once import with_computed
 from tastewire.schemas import RATING_FIELDS
 from tastewire.sources.lines import read_lines
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastewire.operators.frames import has_few_splits
 from tastewire.session import cores, rows_per_trigger
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import scratch_folder
@@ -37,7 +38,10 @@ class Replay:
         else:
             # The braces make a pattern of the name, which the file source needs to accept a single file.
             parent, slash, name = str(path).rstrip("/").rpartition("/")
-            self.stream = reader.parquet(f"{parent}{slash}{{{name}}}").union(self.stream)
+            whole = reader.parquet(f"{parent}{slash}{{{name}}}")
+            if "payload" in table.columns and has_few_splits(table):
+                whole = whole.repartition(cores(spark))
+            self.stream = whole.union(self.stream)
         self._slices = self._waiting.names("slice=") or ["end"]
         heartbeat = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast("timestamp").alias("arrived_at"))
         heartbeat.write.mode("append").parquet((self._waiting / self._slices[-1]).path)

@@ -4,38 +4,40 @@ A bad line costs only itself, files that were never committed (any name not endi
 are ignored, and a missing folder is empty. A measure that is absent or not a number is null.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import json_count, json_integer, json_number, json_object
+from tastewire.functions.json_fields import INTEGER, NUMBER, TEXT, WHOLE_NUMBER, Layout, with_json_fields
+from tastewire.functions.once import with_computed
 from tastewire.functions.times import parse_instant
-from tastewire.operators.frames import with_computed
 from tastewire.sources.lines import read_lines
 
+# The fields of an item line and of a user line, in the order in which they are written.
+_BOUNDS = {"start": TEXT, "end": TEXT}
+_ITEM_LINE = {
+    "window": _BOUNDS,
+    "item_id": INTEGER,
+    "avg_rating": NUMBER,
+    "interaction_count": WHOLE_NUMBER,
+    "trending_score": NUMBER,
+}
+_USER_LINE = {"window": _BOUNDS, "user_id": INTEGER, "interactions_count": WHOLE_NUMBER, "avg_rating": NUMBER}
+
 
-def read_item_windows(spark: SparkSession, path: str) -> DataFrame:
+def read_item_windows(spark: SparkSession, path: str, last_triggers: int | None = None) -> DataFrame:
     """Rows of ``position``, the bounds, ``item_id``, ``interaction_count``, ``avg_rating`` and ``trending_score``."""
-    measures = {"interaction_count": json_count, "avg_rating": json_number, "trending_score": json_number}
-    return _read_windows(spark, path, "item_id", measures)
+    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last_triggers)
+    return _parse_windows(lines, _ITEM_LINE, "item_id", "interaction_count", "avg_rating", "trending_score")
 
 
-def read_user_windows(spark: SparkSession, path: str) -> DataFrame:
+def read_user_windows(spark: SparkSession, path: str, last_triggers: int | None = None) -> DataFrame:
     """Rows of ``position``, the bounds, ``user_id``, ``interactions_count`` and ``avg_rating``."""
-    return _read_windows(spark, path, "user_id", {"interactions_count": json_count, "avg_rating": json_number})
-
-
-def _read_windows(
-    spark: SparkSession, path: str, key: str, measures: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    readers = {key: json_integer, **measures}
-    fields = ", ".join(["window STRUCT<start STRING, end STRING>", *(f"{name} VARIANT" for name in readers)])
-    lines = read_lines(spark, path, suffix=".json", missing_ok=True)
-    windows = with_computed(
-        lines.select("position", json_object(F.col("line"), fields).alias("record")),
-        window_start=parse_instant(F.col("record.window.start")),
-        window_end=parse_instant(F.col("record.window.end")),
-        **{name: read(F.col(f"record.{name}")) for name, read in readers.items()},
-    )
-    return windows.drop("record").dropna(subset=["window_start", "window_end", key])
+    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last_triggers)
+    return _parse_windows(lines, _USER_LINE, "user_id", "interactions_count", "avg_rating")
+
+
+def _parse_windows(lines: DataFrame, layout: Layout, key: str, *measures: str) -> DataFrame:
+    fields = with_json_fields(lines, F.col("line"), layout)
+    timed = with_computed(fields, **{bound: parse_instant(F.col(f"window_{bound}")) for bound in _BOUNDS})
+    bounds = (F.col(bound).alias(f"window_{bound}") for bound in _BOUNDS)
+    return timed.dropna(subset=[*_BOUNDS, key]).select("position", *bounds, key, *measures)

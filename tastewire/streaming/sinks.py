@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.ranking import first_per_group
-from tastewire.sources.files import Folder, OwnFolder
+from tastewire.sources.files import TRIGGER_PREFIX, Folder, OwnFolder
 from tastewire.sources.scratch import shared_folder
 from tastewire.sources.tables import read_output
 
@@ -42,7 +42,7 @@ def each_trigger(stream: DataFrame, handle: Callable[[DataFrame, int], None]) ->
 
 
 def _trigger_name(trigger: int) -> str:
-    return f"trigger={trigger:010d}"
+    return f"{TRIGGER_PREFIX}{trigger:010d}"
 
 
 class AppendTable:
@@ -145,11 +145,11 @@ class HeldRows:
 
     def next_trigger(self) -> int:
         """A number above that of every trigger that has held rows."""
-        return max((int(name.partition("=")[2]) + 1 for name in self.folder.names("trigger=")), default=0)
+        return max((int(name.partition("=")[2]) + 1 for name in self.folder.names(TRIGGER_PREFIX)), default=0)
 
     def before(self, trigger: int) -> DataFrame:
         """What the last trigger before this one held."""
-        earlier = [name for name in self.folder.names("trigger=") if name < _trigger_name(trigger)]
+        earlier = [name for name in self.folder.names(TRIGGER_PREFIX) if name < _trigger_name(trigger)]
         return read_output(self.folder, self.schema, earlier[-1:])
 
     def hold(self, rows: DataFrame, trigger: int) -> None:
