@@ -68,7 +68,7 @@ class TrainingSet:
         self._sides = {row.side: row for row in sides.collect()}
         self.size = self._sides["user"].ratings if self._sides else 0
         self._slots = {side: self._number(side) for side, row in self._sides.items() if row.hot_ids or row.has_wide_ids}
-        self._slotted = self._deal()
+        self.slotted = self._deal()
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit a model and log how long it took. No ratings give a model that knows nobody."""
@@ -81,7 +81,7 @@ class TrainingSet:
         estimator = ALS(userCol="user_slot", itemCol="item_slot", nonnegative=True, seed=settings.seed)
         estimator.setParams(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation)
         started = time.monotonic()
-        fitted = estimator.setNumBlocks(blocks).fit(self._slotted)
+        fitted = estimator.setNumBlocks(blocks).fit(self.slotted)
         users = self._by_id("user", fitted.userFactors, settings.rank)
         model = FactorModel(users, self._by_id("item", fitted.itemFactors, settings.rank), settings.rank)
         for side in SIDES:
