@@ -1,7 +1,6 @@
 """Strict reading of JSON objects, in which a field of the wrong type costs only that field."""
 
-import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +9,16 @@ from pyspark.sql import functions as F
 from tastewire.functions.once import with_computed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_DIGITS = r"-?+(?:0|[1-9]\d*+)"
 
 
 @dataclass(frozen=True)
-class Kind:
-    """A field's type, the pattern of its usual spelling, and how to read it from a variant if it is no text."""
+class FieldType:
+    """A field's Spark type and, for numbers, how to read it from a variant that may hold anything."""
 
     sql_type: str
-    pattern: str
     from_variant: Callable[[Column], Column] | None = None
 
 
-Layout = Mapping[str, "Kind | Layout"]
-
-
 def _integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
@@ -43,69 +37,44 @@ def _number_or_nan(value: Column) -> Column:
 
 
 # Numbers must be unquoted. INTEGER takes 3 only, WHOLE_NUMBER also 3.0, and TEXT any value as its JSON text.
-INTEGER = Kind("bigint", _DIGITS, _integer)
-WHOLE_NUMBER = Kind("bigint", _DIGITS, _whole_number)
-NUMBER = Kind("double", rf"{_DIGITS}(?:\.\d++)?+", _number)
-NUMBER_OR_NAN = Kind("double", NUMBER.pattern, _number_or_nan)
-TEXT = Kind("string", r'"[ #-Z]*+"')
+INTEGER = FieldType("BIGINT", _integer)
+WHOLE_NUMBER = FieldType("BIGINT", _whole_number)
+NUMBER = FieldType("DOUBLE", _number)
+NUMBER_OR_NAN = FieldType("DOUBLE", _number_or_nan)
+TEXT = FieldType("STRING")
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
-    """Add the struct ``name`` of ``fields`` (a DDL list); null unless ``text`` is exactly one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add the struct ``name``; null unless ``text`` is exactly one JSON object whose ``fields`` fit their types.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of broken objects,
     so the text is parsed inside an envelope whose end is reached only if it is well formed.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values ARRAY<STRUCT<{fields}>>, closed BOOLEAN, fault STRING"
+    members = ", ".join(f"`{field}` {sql_type}" for field, sql_type in fields.items())
+    schema = f"values ARRAY<STRUCT<{members}>>, closed BOOLEAN, fault STRING"
     parsed = F.col(name)
     is_intact = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
     opened = F.when(is_intact, F.get(parsed["values"], 0))
     return rows.withColumn(name, F.from_json(envelope, schema, _STRICT)).withColumn(name, opened)
 
 
-def with_json_fields(rows: DataFrame, text: Column, layout: Layout) -> DataFrame:
-    """Add a column for each field of ``layout``, named by its path joined with underscores.
+def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, FieldType]) -> DataFrame:
+    """Add a column for each of ``fields``.
 
     A field that is missing or of the wrong type is null, and all are unless ``text`` is one UTF-8 JSON object.
-    Machine-written records nearly always hold just these fields in this order. Such a record is recognised by
-    one pattern and cut at its quotation marks, which costs a fraction of the parser that reads all others.
+    Only the few records that do not fit the types are parsed a second time, into the much slower variants.
     """
-    parts = F.col("json_parts")
-    cut = rows.withColumn("json_parts", F.when(text.rlike(rf"\A{_pattern(layout)}\z"), F.split(text, '"')))
-    parsed = with_json_object(cut, "json", F.when(parts.isNull() & F.is_valid_utf8(text), text), _ddl(layout))
-    columns, quotes = {}, 0
-    for path, kind in _walk(layout):
-        quotes += 2
-        if not isinstance(kind, Kind):
-            continue
-        field = F.col(".".join(["json", *path]))
-        if kind.from_variant:
-            usual, unusual = F.btrim(parts[quotes], F.lit(":, }")).try_cast(kind.sql_type), kind.from_variant(field)
-        else:
-            usual, unusual = parts[quotes + 1], field
-            quotes += 2
-        columns["_".join(path)] = F.when(parts.isNull(), unusual).otherwise(usual)
-    return with_computed(parsed, **columns).drop("json_parts", "json")
-
-
-def _walk(layout: Layout, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], Kind | Layout]]:
-    for name, kind in layout.items():
-        yield (*parents, name), kind
-        if not isinstance(kind, Kind):
-            yield from _walk(kind, (*parents, name))
-
-
-def _pattern(kind: Kind | Layout) -> str:
-    if isinstance(kind, Kind):
-        return kind.pattern
-    return r"\{" + ", ?+".join(f'"{re.escape(name)}": ?+{_pattern(inner)}' for name, inner in kind.items()) + r"\}"
-
-
-def _ddl(layout: Layout) -> str:
-    def parsed_as(kind: Kind | Layout) -> str:
-        if isinstance(kind, Kind):
-            return "VARIANT" if kind.from_variant else "STRING"
-        return f"STRUCT<{_ddl(kind)}>"
-
-    return ", ".join(f"`{name}` {parsed_as(kind)}" for name, kind in layout.items())
+    exact_types = {name: field.sql_type for name, field in fields.items()}
+    any_types = {name: "VARIANT" if field.from_variant else field.sql_type for name, field in fields.items()}
+    readable = F.try_validate_utf8(text)
+    parsed = with_json_object(rows, "well_typed", readable, exact_types)
+    parsed = with_json_object(parsed, "ill_typed", F.when(F.col("well_typed").isNull(), readable), any_types)
+
+    def read(name: str, field: FieldType) -> Column:
+        doubtful = F.col("ill_typed")[name]
+        checked = field.from_variant(doubtful) if field.from_variant else doubtful
+        return F.coalesce(F.col("well_typed")[name], checked)
+
+    columns = {name: read(name, field) for name, field in fields.items()}
+    return with_computed(parsed, **columns).drop("well_typed", "ill_typed")

@@ -17,8 +17,8 @@ def seconds(count: int) -> Column:
 
 def parse_clock(text: Column) -> Column:
     """The UTC time written exactly ``yyyy-MM-dd HH:mm:ss``; null for other forms and impossible dates."""
-    since_epoch = F.timestamp_diff("SECOND", F.expr(_EPOCH), text.try_cast("timestamp_ntz"))
-    return F.when(text.rlike(_CLOCK), F.timestamp_seconds(since_epoch))
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_EPOCH)
+    return F.when(text.rlike(_CLOCK), F.timestamp_seconds(since_epoch.cast("bigint")))
 
 
 def format_clock(time: Column) -> Column:

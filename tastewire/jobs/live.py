@@ -13,11 +13,12 @@ from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds
 from tastewire.operators.events import complete_events
 from tastewire.operators.wire import TOPIC_PARTITIONS, encode_events
-from tastewire.sources.replay import Replay
 from tastewire.sources.topics import open_topic
 from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.analytics import WindowAnalytics
-from tastewire.streaming.job import StreamJob, run_live, run_replay
+from tastewire.streaming.clock import with_heartbeats
+from tastewire.streaming.job import StreamJob
+from tastewire.streaming.run import run_live, run_replay
 from tastewire.streaming.serving import BatchHighlights, RecommendationFeed
 
 
@@ -26,20 +27,35 @@ def publish_events(events: DataFrame, destination: str, partitions: int = TOPIC_
     open_topic(events.sparkSession, destination).publish(encode_events(complete_events(events), partitions))
 
 
-def run_jobs(jobs: Sequence[StreamJob], source: str, trigger: str | None = None, starting: str = "latest") -> None:
-    """Run streaming jobs side by side on ``source``. ``trigger`` and ``starting`` apply to topics only."""
-    spark = jobs[0].spark
+def run_jobs(
+    jobs: Sequence[StreamJob],
+    source: str,
+    trigger: str | None = None,
+    starting: str = "latest",
+    heartbeats: bool = False,
+) -> None:
+    """Run streaming jobs side by side on ``source``.
+
+    The other arguments apply to topics only. With ``heartbeats`` batches and windows close by the wall clock,
+    even while the topic is quiet.
+    """
     if source.rstrip("/").endswith(".parquet"):
-        run_replay(jobs, Replay(spark, source))
+        run_replay(jobs, source)
     else:
-        run_live(jobs, open_topic(spark, source).subscribe(jobs[0].folder.path, starting), trigger)
+        records = open_topic(jobs[0].spark, source).subscribe(jobs[0].folder.path, starting)
+        run_live(jobs, with_heartbeats(records) if heartbeats else records, trigger)
 
 
 def serving_jobs(
-    spark: SparkSession, output_path: str, model: FactorModel | ModelStore, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    output_path: str,
+    model: FactorModel | ModelStore,
+    thresholds: Thresholds = Thresholds(),
+    console: bool = False,
 ) -> tuple[RecommendationFeed, BatchHighlights]:
     """Recommendations for every active user, with each batch's trends and warnings alongside."""
-    return RecommendationFeed(spark, output_path, model), BatchHighlights(spark, output_path, thresholds)
+    feed = RecommendationFeed(spark, output_path, model, console=console)
+    return feed, BatchHighlights(spark, output_path, thresholds, console)
 
 
 def monitoring_jobs(

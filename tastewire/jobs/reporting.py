@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.operators.reports import RECENT_WINDOWS, dashboard_panels, headline_metrics, last_written, recent_windows
+from tastewire.operators.reports import dashboard_panels, headline_metrics, last_written
 from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import materialize
@@ -11,6 +11,8 @@ from tastewire.sources.tables import read_output
 from tastewire.sources.versions import Versions
 from tastewire.sources.window_files import read_item_windows, read_user_windows
 
+RECENT_WINDOWS = 10
+
 _COMPACTED = (
     "window_start TIMESTAMP, window_end TIMESTAMP, user_id BIGINT, end_date DATE, "
     "interactions_count BIGINT, avg_rating DOUBLE, copies BIGINT"
@@ -32,12 +34,9 @@ def headline_report(spark: SparkSession, item_path: str, user_path: str, log_pat
 def read_recent_windows(
     spark: SparkSession, item_path: str, user_path: str, last: int = RECENT_WINDOWS
 ) -> tuple[DataFrame, DataFrame]:
-    """The item windows and the user windows with the ``last`` latest ends.
-
-    The analytics job closes windows in order, at least one per part, so its older parts are not even opened.
-    """
+    """The item windows and the user windows with the ``last`` latest ends of their folder."""
     items, users = read_item_windows(spark, item_path, last), read_user_windows(spark, user_path, last)
-    return recent_windows(items.drop("position"), last), recent_windows(users.drop("position"), last)
+    return items.drop("position"), users.drop("position")
 
 
 class CompactedActivity:

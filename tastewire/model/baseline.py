@@ -1,6 +1,6 @@
 """The offset model that a factor model has to beat: mean rating plus a user's and an item's offset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import lookup, union_all
@@ -26,7 +26,7 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     totals = ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
-    pairs = totals.repartition("user_id").persist()
+    pairs = totals.repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
         return materialize(_alternate(pairs, iterations, damping))
     finally:
@@ -38,15 +38,17 @@ def _alternate(pairs: DataFrame, iterations: int, damping: float) -> DataFrame:
     baseline, count = F.lit(mean) + F.col("offset"), F.sum("times")
     residual = F.sum(F.col("total") - F.col("times") * baseline)
     refitted = count.alias("rating_count"), (residual / (count + damping)).alias("offset")
+    same_user = Window.partitionBy("user_id")
+    user_offset = residual.over(same_user) / (count.over(same_user) + damping)
 
-    explained = pairs.withColumn("offset", F.lit(0.0))
+    with_user_offsets = pairs.withColumn("offset", F.lit(0.0))
     for remaining in reversed(range(iterations)):
-        items = explained.groupBy("item_id").agg(*refitted)
+        items = with_user_offsets.groupBy("item_id").agg(*refitted)
         if remaining % _ITERATIONS_PER_PLAN == 0:
             items = materialize(items)
-        with_items = lookup(pairs, items.select("item_id", "offset"), "item_id", item_count * _OFFSET_BYTES)
-        users = with_items.groupBy("user_id").agg(*refitted)
-        explained = pairs.join(users.select("user_id", "offset").hint("shuffle_hash"), "user_id")
+        with_item_offsets = lookup(pairs, items.select("item_id", "offset"), "item_id", item_count * _OFFSET_BYTES)
+        with_user_offsets = with_item_offsets.withColumn("offset", user_offset)
+    users = with_item_offsets.groupBy("user_id").agg(*refitted)
 
     def report(side: str, offsets: DataFrame) -> DataFrame:
         entity = F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id")

@@ -44,6 +44,17 @@ class FactorModel:
     def item_count(self) -> int:
         return self.items.count()
 
+    def cached(self) -> "FactorModel":
+        """This model, read once and kept on the executors until :meth:`release`.
+
+        Users are laid out by id, so a join with a trigger's rows never shuffles them again.
+        """
+        return FactorModel(self.users.repartition("user_id").persist(), self.items.persist(), self.rank)
+
+    def release(self) -> None:
+        self.users.unpersist()
+        self.items.unpersist()
+
     def factors(self, side: str) -> DataFrame:
         return self.users if side == "user" else self.items
 

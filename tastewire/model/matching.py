@@ -43,7 +43,10 @@ class VectorIndex:
         self.rank = rank
         self.cosine = cosine
         self.skip_self = skip_self
-        self.size = candidates.count()
+
+    @cached_property
+    def size(self) -> int:
+        return self.candidates.count()
 
     def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
         """Each query's ``k`` best candidates, leaving out the ``excluded`` pairs of ``id`` and ``match_id``."""

@@ -30,6 +30,7 @@ class Recommender:
     def release(self) -> None:
         """Free the executors' memory when this model is retired."""
         self.catalogue.release()
+        self.model.release()
 
     def lists(self, users: DataFrame | None = None, seen: DataFrame | None = None) -> DataFrame:
         """Rows of ``user_id``, ``rank_no``, ``item_id`` and ``score`` for ``users``, by default for everyone.

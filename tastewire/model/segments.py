@@ -22,7 +22,9 @@ def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED)
     """
     if users.isEmpty():
         return literal_rows(users.sparkSession, [], _SEGMENTED)
-    fitted = KMeans(k=segments, seed=seed).fit(users.select(array_to_vector("features").alias("features")))
+    # MLlib's block solver fails when it finds fewer starting centres than it was asked for.
+    estimator = KMeans(k=segments, seed=seed, solver="row")
+    fitted = estimator.fit(users.select(array_to_vector("features").alias("features")))
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     rank = len(centres[0])
     while True:

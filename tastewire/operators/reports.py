@@ -8,16 +8,9 @@ from tastewire.functions.times import utc_date
 from tastewire.operators.frames import union_all
 from tastewire.operators.ranking import leaderboard
 
-RECENT_WINDOWS = 10
 METRICS = ("total_interactions", "total_items", "total_users", "avg_rating")
 
 
-def recent_windows(windows: DataFrame, last: int = RECENT_WINDOWS) -> DataFrame:
-    """The rows of the ``last`` latest distinct window ends."""
-    ends = windows.select("window_end").distinct().orderBy(F.desc("window_end")).limit(last)
-    return windows.join(F.broadcast(ends), "window_end", "left_semi")
-
-
 def both_sides(items: DataFrame, users: DataFrame) -> DataFrame:
     """Item and user windows in one shape, told apart by ``side``."""
 

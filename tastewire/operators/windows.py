@@ -25,6 +25,11 @@ class Sliding:
         if not 0 < self.slide <= self.length or self.length % self.slide:
             raise ValueError("a window must last a whole number of slides")
 
+    @property
+    def overlap(self) -> int:
+        """How many windows hold any one moment."""
+        return self.length // self.slide
+
     def over(self, time: str) -> Column:
         return F.window(time, f"{self.length} seconds", f"{self.slide} seconds")
 
@@ -62,9 +67,8 @@ def entity_windows(events: DataFrame, time: str, sliding: Sliding = Sliding()) -
 
 def user_bursts(events: DataFrame, time: str, sliding: Sliding = Sliding()) -> DataFrame:
     """Each user's ``interactions_count`` per window, and the most that one slide of it holds as ``busiest_slide``."""
-    slides = sliding.length // sliding.slide
-    phased = events.withColumn("phase", F.pmod(F.floor(F.unix_seconds(time) / sliding.slide), F.lit(slides)))
-    per_slide = F.array(*(F.count_if(F.col("phase") == phase) for phase in range(slides)))
+    phased = events.withColumn("phase", F.pmod(F.floor(F.unix_seconds(time) / sliding.slide), F.lit(sliding.overlap)))
+    per_slide = F.array(*(F.count_if(F.col("phase") == phase) for phase in range(sliding.overlap)))
     windows = phased.groupBy(sliding.over(time), "user_id").agg(
         F.count("*").alias("interactions_count"), F.array_max(per_slide).alias("busiest_slide")
     )

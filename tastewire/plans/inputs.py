@@ -6,10 +6,10 @@ from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
 from tastewire.operators.events import complete_events
 from tastewire.operators.ratings import valid_ratings
-from tastewire.sources.replay import Replay
 from tastewire.sources.scratch import scratch_folder
 from tastewire.sources.tables import read_table, table_path
-from tastewire.streaming.job import StreamJob, run_replay
+from tastewire.streaming.job import StreamJob
+from tastewire.streaming.run import run_replay
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +39,5 @@ def output_path(spark: SparkSession) -> str:
 
 def replay_table(data_dir: str, name: str, *jobs: StreamJob, least_slices: int = 1) -> DataFrame:
     """Stream a whole table through ``jobs`` and return the first one's result."""
-    run_replay(jobs, Replay(jobs[0].spark, table_path(data_dir, name), least_slices))
+    run_replay(jobs, table_path(data_dir, name), least_slices)
     return jobs[0].result()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastewire.jobs import reporting
 from tastewire.jobs.live import monitoring_jobs, run_jobs
-from tastewire.jobs.reporting import CompactedActivity, headline_report, read_recent_windows, refresh_dashboard
 from tastewire.operators import reports
 from tastewire.operators.alerts import logged_subjects
 from tastewire.plans.inputs import output_path
@@ -16,19 +16,20 @@ _ITEMS, _USERS, _LOG = "trend_lines", "activity_lines", "alert_lines"
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five dashboard panels."""
-    return refresh_dashboard(spark, *(table_path(data_dir, name) for name in (_ITEMS, _USERS, _LOG)))
+    return reporting.refresh_dashboard(spark, *(table_path(data_dir, name) for name in (_ITEMS, _USERS, _LOG)))
 
 
 def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures from the files that analytics and alerting write, side by side, for the raw topic."""
     analytics, alerting = monitoring_jobs(spark, output_path(spark))
     run_jobs([analytics, alerting], table_path(data_dir, "topic_records"))
-    return headline_report(spark, analytics.item_path, analytics.user_path, alerting.log_path)
+    return reporting.headline_report(spark, analytics.item_path, analytics.user_path, alerting.log_path)
 
 
 def recent_output_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ten latest windows of each folder."""
-    return reports.both_sides(*read_recent_windows(spark, table_path(data_dir, _ITEMS), table_path(data_dir, _USERS)))
+    items, users = reporting.read_recent_windows(spark, table_path(data_dir, _ITEMS), table_path(data_dir, _USERS))
+    return reports.both_sides(items, users)
 
 
 def trending_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def top_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best recent item windows with their mean rating, to recommend without a model."""
-    return reports.popular_items(reports.recent_windows(_item_windows(spark, data_dir)))
+    return reports.popular_items(read_item_windows(spark, table_path(data_dir, _ITEMS), reporting.RECENT_WINDOWS))
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user windows, compacted into a dated table and read back."""
-    table = CompactedActivity(spark, output_path(spark))
+    table = reporting.CompactedActivity(spark, output_path(spark))
     table.compact(table_path(data_dir, _USERS))
     return table.read()
 

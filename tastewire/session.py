@@ -10,7 +10,9 @@ BROADCAST_BYTES = "spark.tastewire.broadcastBytes"
 ROWS_PER_TASK = "spark.tastewire.rowsPerTask"
 ROWS_PER_TRIGGER = "spark.tastewire.rowsPerTrigger"
 
-_STATE_BYTES_PER_ROW = 1500
+# About twice a row's size on the heap, which leaves the other half of the memory to the tasks.
+_BYTES_PER_STATE_ROW = 500
+_LEAST_ROWS_PER_TRIGGER = 100_000
 
 
 def build_session(name: str = "tastewire", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,13 +45,18 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
-def rows_per_trigger(spark: SparkSession) -> int:
-    """How many stored rows a replay hands to one trigger: by default, as many as the executors' memory suits."""
+def rows_per_trigger(spark: SparkSession, state_rows_per_event: int) -> int | None:
+    """How many stored rows a replay hands to one trigger.
+
+    By default, as many as the executors' memory has room for the state of; any number (None) if they leave none.
+    """
     if configured := spark.conf.get(ROWS_PER_TRIGGER, None):
         return int(configured)
+    if not state_rows_per_event:
+        return None
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     memory = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    return max(250_000, memory // _STATE_BYTES_PER_ROW)
+    return max(_LEAST_ROWS_PER_TRIGGER, memory // (_BYTES_PER_STATE_ROW * state_rows_per_event))
 
 
 @contextmanager

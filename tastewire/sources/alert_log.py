@@ -8,7 +8,7 @@ from tastewire.functions.once import with_computed
 from tastewire.sources.lines import read_lines
 
 # The fields of a log line.
-_ENTRY = "timestamp STRING, alert_type STRING, message STRING"
+_ENTRY = {"timestamp": "STRING", "alert_type": "STRING", "message": "STRING"}
 
 
 def read_alert_log(spark: SparkSession, path: str) -> DataFrame:

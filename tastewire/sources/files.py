@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        """Whether this is a ``file:`` path."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

@@ -1,6 +1,6 @@
 """Text input as rows of ``file_name``, ``position`` and ``line``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import spread
@@ -26,7 +26,12 @@ def read_lines(
     files = spark.read.text(_newest_parts(source, last_triggers), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     line_no = F.monotonically_increasing_id().alias("line_no")
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", line_no)
-    return files.select("_metadata.file_name", position.alias("position"), F.col("value").alias("line"))
+    return files.select(_file_name().alias("file_name"), position.alias("position"), F.col("value").alias("line"))
+
+
+def _file_name() -> Column:
+    """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
 def _newest_parts(source: Folder, count: int | None) -> list[str]:
@@ -41,5 +46,5 @@ def _packed_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     if "file_name" in table.columns:
         table = table.where(F.col("file_name").endswith(suffix))
     else:
-        table = table.withColumn("file_name", F.col("_metadata.file_name"))
+        table = table.withColumn("file_name", _file_name())
     return table.select("file_name", F.col("line_id").alias("position"), "line")

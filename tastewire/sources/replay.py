@@ -1,13 +1,13 @@
 """Reading a stored table as a stream, so that backfills run the same code as live jobs."""
 
 import math
-from collections.abc import Iterator
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import has_few_splits
-from tastewire.session import cores, rows_per_trigger
+from tastewire.session import cores
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import scratch_folder
 
@@ -21,15 +21,15 @@ class Replay:
     The last slice ends with a heartbeat: a row that holds nothing but a time far ahead. Jobs count no
     such row, but it moves their watermark and so closes every window.
 
-    The table's size decides the number of slices. A table of one slice is read where it
-    lies; a larger one is first laid out by slice in the scratch folder.
+    A slice has about ``slice_rows`` rows, or any number if that is None. A table of one slice is read where it
+    lies; a larger one is first laid out by slice in the scratch folder, for the length of a ``with`` block.
     """
 
-    def __init__(self, spark: SparkSession, path: str, least_slices: int = 1):
+    def __init__(self, spark: SparkSession, path: str, slice_rows: int | None = None, least_slices: int = 1):
         table = spark.read.parquet(path)
-        slices = max(least_slices, min(MOST_SLICES, math.ceil(table.count() / rows_per_trigger(spark))))
-        scratch = scratch_folder(spark, "replay")
-        self._waiting, self._arrived = scratch / "waiting", scratch / "arrived"
+        slices = max(least_slices, min(MOST_SLICES, math.ceil(table.count() / slice_rows)) if slice_rows else 1)
+        self._scratch = scratch_folder(spark, "replay")
+        self._waiting, self._arrived = self._scratch / "waiting", self._scratch / "arrived"
         self._arrived.create()
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         self.stream: DataFrame = reader.parquet(self._arrived.path)
@@ -42,15 +42,23 @@ class Replay:
             if "payload" in table.columns and has_few_splits(table):
                 whole = whole.repartition(cores(spark))
             self.stream = whole.union(self.stream)
-        self._slices = self._waiting.names("slice=") or ["end"]
+        self._undelivered = self._waiting.names("slice=") or ["slice=0000"]
         heartbeat = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast("timestamp").alias("arrived_at"))
-        heartbeat.write.mode("append").parquet((self._waiting / self._slices[-1]).path)
+        heartbeat.write.mode("append").parquet((self._waiting / self._undelivered[-1]).path)
 
-    def deliveries(self) -> Iterator[int]:
-        """Add one slice to the stream at each step. Let the jobs catch up before taking the next."""
-        for number, name in enumerate(self._slices):
-            (self._waiting / name).publish_as(self._arrived / f"{number:04d}")
-            yield number
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._scratch.remove()
+
+    def deliver_next(self) -> bool:
+        """Add one slice to the stream, if any is left. Let the jobs catch up before adding another."""
+        if not self._undelivered:
+            return False
+        name = self._undelivered.pop(0)
+        (self._waiting / name).publish_as(self._arrived / name.removeprefix("slice="))
+        return True
 
 
 def _write_slices(table: DataFrame, slices: int, folder: Folder) -> None:

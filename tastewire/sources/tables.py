@@ -23,7 +23,9 @@ def with_position(table: DataFrame) -> DataFrame:
     return table.withColumn("position", F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
-def read_output(folder: Folder, schema: str, parts: Sequence[str] | None = None) -> DataFrame:
+def read_output(
+    folder: Folder, schema: str, parts: Sequence[str] | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The ``schema`` columns of an output table, or of its subfolders ``parts``. Nothing written gives no rows."""
     if parts is None:
         paths = [folder.path] if folder.exists() else []
@@ -32,7 +34,7 @@ def read_output(folder: Folder, schema: str, parts: Sequence[str] | None = None)
     if not paths:
         return literal_rows(folder.spark, [], schema)
     columns = StructType.fromDDL(schema)
-    return folder.spark.read.schema(columns).option("basePath", folder.path).parquet(*paths).select(*columns.names)
+    return folder.spark.read.load(paths, file_format, columns, basePath=folder.path).select(*columns.names)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,40 +4,59 @@ A bad line costs only itself, files that were never committed (any name not endi
 are ignored, and a missing folder is empty. A measure that is absent or not a number is null.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import INTEGER, NUMBER, TEXT, WHOLE_NUMBER, Layout, with_json_fields
+from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, with_json_fields
 from tastewire.functions.once import with_computed
 from tastewire.functions.times import parse_instant
 from tastewire.sources.lines import read_lines
 
-# The fields of an item line and of a user line, in the order in which they are written.
-_BOUNDS = {"start": TEXT, "end": TEXT}
-_ITEM_LINE = {
-    "window": _BOUNDS,
-    "item_id": INTEGER,
-    "avg_rating": NUMBER,
-    "interaction_count": WHOLE_NUMBER,
-    "trending_score": NUMBER,
-}
-_USER_LINE = {"window": _BOUNDS, "user_id": INTEGER, "interactions_count": WHOLE_NUMBER, "avg_rating": NUMBER}
+# The measures of an item line and of a user line. Both kinds also hold the window and their id.
+_ITEM_MEASURES = {"interaction_count": WHOLE_NUMBER, "avg_rating": NUMBER, "trending_score": NUMBER}
+_USER_MEASURES = {"interactions_count": WHOLE_NUMBER, "avg_rating": NUMBER}
+_WINDOW = FieldType("STRUCT<start STRING, end STRING>")
+
+_FILE_BUCKETS = 1024
+
+
+def read_item_windows(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
+    """Rows of ``position``, the bounds, ``item_id``, ``interaction_count``, ``avg_rating`` and ``trending_score``.
+
+    With ``last``, only the rows of that many latest distinct window ends.
+    """
+    return _read_windows(spark, path, "item_id", _ITEM_MEASURES, last)
+
 
+def read_user_windows(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
+    """Rows of ``position``, the bounds, ``user_id``, ``interactions_count`` and ``avg_rating``.
 
-def read_item_windows(spark: SparkSession, path: str, last_triggers: int | None = None) -> DataFrame:
-    """Rows of ``position``, the bounds, ``item_id``, ``interaction_count``, ``avg_rating`` and ``trending_score``."""
-    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last_triggers)
-    return _parse_windows(lines, _ITEM_LINE, "item_id", "interaction_count", "avg_rating", "trending_score")
+    With ``last``, only the rows of that many latest distinct window ends.
+    """
+    return _read_windows(spark, path, "user_id", _USER_MEASURES, last)
 
 
-def read_user_windows(spark: SparkSession, path: str, last_triggers: int | None = None) -> DataFrame:
-    """Rows of ``position``, the bounds, ``user_id``, ``interactions_count`` and ``avg_rating``."""
-    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last_triggers)
-    return _parse_windows(lines, _USER_LINE, "user_id", "interactions_count", "avg_rating")
+def _read_windows(
+    spark: SparkSession, path: str, key: str, measures: Mapping[str, FieldType], last: int | None
+) -> DataFrame:
+    # The analytics job closes windows in order, at least one per trigger folder, so older folders are not opened.
+    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last)
+    windows = _parse_windows(lines, key, measures)
+    if last is not None:
+        # The pass that finds the latest ends also notes which files hold them, so the rest are parsed only once.
+        # Files are noted by hash bucket, which bounds the list however many there are.
+        bucket, end = F.pmod(F.hash("file_name"), F.lit(_FILE_BUCKETS)), F.unix_micros("window_end")
+        ends = windows.groupBy(end.alias("end")).agg(F.collect_set(bucket).alias("buckets"))
+        latest = ends.orderBy(F.desc("end")).take(last)
+        wanted = lines.where(bucket.isin({number for row in latest for number in row.buckets}))
+        windows = _parse_windows(wanted, key, measures).where(end.isin([row.end for row in latest]))
+    return windows.drop("file_name")
 
 
-def _parse_windows(lines: DataFrame, layout: Layout, key: str, *measures: str) -> DataFrame:
-    fields = with_json_fields(lines, F.col("line"), layout)
-    timed = with_computed(fields, **{bound: parse_instant(F.col(f"window_{bound}")) for bound in _BOUNDS})
-    bounds = (F.col(bound).alias(f"window_{bound}") for bound in _BOUNDS)
-    return timed.dropna(subset=[*_BOUNDS, key]).select("position", *bounds, key, *measures)
+def _parse_windows(lines: DataFrame, key: str, measures: Mapping[str, FieldType]) -> DataFrame:
+    fields = with_json_fields(lines, F.col("line"), {"window": _WINDOW, key: INTEGER, **measures})
+    bounds = {f"window_{bound}": parse_instant(F.col("window")[bound]) for bound in ("start", "end")}
+    windows = with_computed(fields, **bounds).dropna(subset=[*bounds, key])
+    return windows.select("file_name", "position", *bounds, key, *measures)

@@ -8,11 +8,11 @@ from tastewire.operators.alerts import Thresholds, alert_records, fired_alerts,
 from tastewire.operators.events import complete_events
 from tastewire.operators.ranking import top_per_group
 from tastewire.schemas import PAIR
-from tastewire.sources.alert_log import read_alert_log
 from tastewire.streaming.clock import closed_batches
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import AppendTable, UpsertTable, each_trigger
 
+_LOG_LINE = "timestamp STRING, alert_type STRING, message STRING"
 _PAIR_HISTORY = (
     "user_id BIGINT, item_id BIGINT, rating_count BIGINT, first_at TIMESTAMP, flagged_at TIMESTAMP, "
     "last_at TIMESTAMP, min_rating FLOAT, max_rating FLOAT"
@@ -25,11 +25,12 @@ class AlertLog(StreamJob):
     With ``console`` the first alerts of each trigger are also shown on the terminal.
     """
 
+    state_rows_per_event = 1
+
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), console: bool = False):
         super().__init__(spark, folder)
         self.thresholds = thresholds
-        self.console = console
-        self._log = AppendTable(self.folder / "alerts", file_format="json")
+        self._log = AppendTable(self.folder / "alerts", _LOG_LINE, file_format="json", echo=console)
         self.log_path = self._log.folder.path
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -39,11 +40,9 @@ class AlertLog(StreamJob):
         """Log the alerts of whole batches. A trigger that is already in the log changes nothing."""
         records = in_log_order(alert_records(fired_alerts(tallies, self.thresholds)))
         self._log.append(records.withColumnRenamed("stamp", "timestamp"), trigger)
-        if self.console:
-            records.show(truncate=False)
 
     def result(self) -> DataFrame:
-        return read_alert_log(self.spark, self.log_path).drop("position")
+        return self._log.read().withColumnRenamed("timestamp", "stamp")
 
 
 class RepeatRatings(StreamJob):

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.alerts import Thresholds, is_high_rated
-from tastewire.operators.reports import both_sides
-from tastewire.operators.windows import Sliding, entity_windows
-from tastewire.sources.window_files import read_item_windows, read_user_windows
+from tastewire.operators.windows import Sliding, entity_windows, with_bounds
 from tastewire.streaming.clock import on_arrival_clock
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import AppendTable
@@ -16,6 +14,10 @@ _CHANGE = (
     "feed STRING, trigger BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, entity_id BIGINT, "
     "event_count BIGINT, avg_rating DOUBLE, trending_score DOUBLE"
 )
+_LINE = (
+    "side STRING, window STRUCT<start TIMESTAMP, end TIMESTAMP>, item_id BIGINT, user_id BIGINT, "
+    "interactions_count BIGINT, avg_rating DOUBLE, interaction_count BIGINT, trending_score DOUBLE"
+)
 
 
 class WindowAnalytics(StreamJob):
@@ -37,8 +39,10 @@ class WindowAnalytics(StreamJob):
         self.sliding = sliding
         self.rating_threshold = rating_threshold
         self.console = console
+        # Two queries each keep an event's windows for its item and for its user.
+        self.state_rows_per_event = 4 * sliding.overlap
         self.changes = AppendTable(self.folder / "changes", _CHANGE, partition_by="feed")
-        self._closed = AppendTable(self.folder / "windows", partition_by="side", file_format="json")
+        self._closed = AppendTable(self.folder / "windows", _LINE, partition_by="side", file_format="json")
         self.item_path, self.user_path = ((self._closed.folder / f"side={side}").path for side in ("item", "user"))
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -50,13 +54,18 @@ class WindowAnalytics(StreamJob):
             changes = changes.foreachBatch(self.changes.append)
         return {"windows": _as_lines(windows).writeStream.foreachBatch(self._closed.append), "changes": changes}
 
-    def closed_windows(self) -> tuple[DataFrame, DataFrame]:
-        """The item windows and the user windows written so far."""
-        return read_item_windows(self.spark, self.item_path), read_user_windows(self.spark, self.user_path)
-
     def result(self) -> DataFrame:
-        high_rated = F.when(F.col("side") == "item", is_high_rated(self.rating_threshold))
-        return both_sides(*self.closed_windows()).withColumn("high_rated", high_rated)
+        """The closed windows of both folders, told apart by ``side``."""
+        return with_bounds(self._closed.read()).select(
+            "side",
+            F.coalesce("item_id", "user_id").alias("entity_id"),
+            "window_start",
+            "window_end",
+            F.coalesce("interaction_count", "interactions_count").alias("event_count"),
+            "avg_rating",
+            "trending_score",
+            F.when(F.col("side") == "item", is_high_rated(self.rating_threshold)).alias("high_rated"),
+        )
 
     def _feeds(self, windows: DataFrame) -> DataFrame:
         stands_out = (F.col("side") == "item") & is_high_rated(self.rating_threshold)

@@ -14,6 +14,15 @@ from tastewire.operators.events import ALLOWED_LATENESS
 from tastewire.schemas import EVENT_FIELDS, PAIR
 
 
+def with_heartbeats(stream: DataFrame) -> DataFrame:
+    """Add a row every second that holds nothing but the present time, so that the watermark moves without records.
+
+    This suits only a source that stamps records as they arrive and is read to its end by every trigger.
+    """
+    ticks = stream.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+    return stream.unionByName(ticks.select(F.col("timestamp").alias("arrived_at")), allowMissingColumns=True)
+
+
 def on_arrival_clock(events: DataFrame, required: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """The events that have all ``required`` fields, under a watermark that every record moves, usable or not."""
     watermarked = events.withWatermark("arrived_at", f"{ALLOWED_LATENESS} seconds")

@@ -1,34 +1,45 @@
-"""What all streaming jobs share: a folder, checkpoints, triggers and ways to run."""
+"""What all streaming jobs share: a folder, checkpoints and a trigger."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastewire.operators.wire import decode_records
 from tastewire.session import cores, default_settings, is_local
 from tastewire.sources.files import Folder
-from tastewire.sources.replay import Replay
 
 AVAILABLE_NOW = "available-now"
-_REPLAY_TRIGGER = "50 milliseconds"
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# On a cluster, state may outgrow the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Hadoop already keeps checksums for local files, and its default way to commit one starts several processes.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 class StreamJob(ABC):
     """A job over a stream of events that keeps its outputs and checkpoints in one folder.
 
-    Starting it again on the same folder resumes it without loss or repeats.
+    Starting it again on the same folder resumes it without loss or repeats. A subclass may set:
+
+    - ``trigger``: its usual trigger interval;
+    - ``settings``: Spark settings that it wants, which yield to any that the session names;
+    - ``state_rows_per_event``: the most rows that one event can add to the state stores, by which replays are sized.
     """
 
     trigger: ClassVar[str] = "10 seconds"
     settings: ClassVar[dict[str, str]] = {}
+    state_rows_per_event: int = 0
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -45,52 +56,24 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Write what is still held back, once the stream has ended for good."""
 
+    def release(self) -> None:
+        """Free what the job keeps in the executors' memory, once it has stopped."""
+
     def start(self, events: DataFrame, trigger: str | None = None) -> Iterator[StreamingQuery]:
         """Start the queries one by one. ``trigger`` is an interval or ``available-now``."""
         trigger = trigger or self.trigger
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-        settings = {"spark.sql.shuffle.partitions": str(cores(self.spark)), **self.settings}
         for name, writer in self.writers(events).items():
             checkpoint = self.folder / "_checkpoints" / name
-            with default_settings(self.spark, settings if is_local(self.spark) else settings | _STATE_ON_DISK):
+            with default_settings(self.spark, self._query_settings()):
                 query = writer.trigger(**timing).option("checkpointLocation", checkpoint.path).start()
             yield query
 
-
-@contextmanager
-def running(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None = None) -> Iterator[list[StreamingQuery]]:
-    """Run ``jobs`` side by side on a stream of events or of topic records, and stop them all after the block."""
-    events = decode_records(stream) if "payload" in stream.columns else stream
-    queries = []
-    try:
-        for job in jobs:
-            queries.extend(job.start(events, trigger))
-        yield queries
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def run_live(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None = None) -> None:
-    """Run ``jobs`` until interrupted or until one fails; with ``available-now``, until they have caught up."""
-    with running(jobs, stream, trigger) as queries:
-        active = list(queries)
-        while active:
-            active = [query for query in active if not query.awaitTermination(1)]
-
-
-def run_replay(jobs: Sequence[StreamJob], replay: Replay) -> None:
-    """Run ``jobs`` over a whole stored table, until every window has closed."""
-    deliveries = replay.deliveries()
-    next(deliveries)
-    with running(jobs, replay.stream, _REPLAY_TRIGGER) as queries:
-        _catch_up(queries)
-        for _ in deliveries:
-            _catch_up(queries)
-    for job in jobs:
-        job.finish()
-
-
-def _catch_up(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
+    def _query_settings(self) -> dict[str, str]:
+        return {
+            "spark.sql.shuffle.partitions": str(cores(self.spark)),
+            "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
+            **({} if is_local(self.spark) else _STATE_ON_DISK),
+            **(_LOCAL_CHECKPOINTS if self.folder.is_local() else {}),
+            **self.settings,
+        }

@@ -24,6 +24,8 @@ class EventTimeWindows(StreamJob):
     seconds. An event counts in those of its windows that end after it. Only open windows are kept as state.
     """
 
+    state_rows_per_event = 1
+
     def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS, sliding: Sliding = Sliding()):
         super().__init__(spark, folder)
         self.lateness = lateness

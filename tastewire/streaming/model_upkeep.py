@@ -8,13 +8,13 @@ from tastewire.functions.times import interval_start, seconds
 from tastewire.model.als import AlsSettings, fit_als
 from tastewire.model.evaluation import FOLLOW_UP_SECONDS, RMSE_GATE, follow_ups, listed_ratings, squared_error
 from tastewire.model.factors import FactorModel
-from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import latest_ratings, overlay_live
 from tastewire.schemas import PAIR
 from tastewire.streaming.clock import closed_batches
 from tastewire.streaming.job import StreamJob
+from tastewire.streaming.serving import ModelJob
 from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable, each_trigger, landed
 
 _COUNTS = ("event_count", "cold_user_events", "cold_item_events", "scored_events")
@@ -23,25 +23,26 @@ _FOLLOW_UP = "batch_start TIMESTAMP, served_users BIGINT, followed_users BIGINT,
 _LIVE_RATING = "user_id BIGINT, item_id BIGINT, rating FLOAT, arrived_at TIMESTAMP"
 
 
-class ModelErrorWatch(StreamJob):
+class ModelErrorWatch(ModelJob):
     """Tracks, minute by minute, the model's error on live ratings and how many of them it cannot score."""
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, gate: float = RMSE_GATE):
-        super().__init__(spark, folder)
-        self.model = model
+        super().__init__(spark, folder, model)
         self.gate = gate
         self.table = UpsertTable(self.folder / "model_error", _ERRORS, merge=_add_up_minutes)
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         minute = interval_start(F.col("arrived_at"), 60).alias("minute_start")
-        return {"model_error": each_trigger(valid_events(events).select(minute, *PAIR, "rating"), self._measure)}
+        ratings = valid_events(events).select(minute, *PAIR, "rating")
+        return {"model_error": ratings.writeStream.foreachBatch(self._measure)}
 
     def result(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("squared_error", "scored_events"))
-        return self.table.read().select("minute_start", *_COUNTS, rmse.alias("rmse"), (rmse > self.gate).alias("above_gate"))
+        minutes = self.table.read().select("minute_start", *_COUNTS, rmse.alias("rmse"))
+        return minutes.withColumn("above_gate", F.col("rmse") > self.gate)
 
     def _measure(self, ratings: DataFrame, trigger: int) -> None:
-        minutes = self.model.score(ratings).groupBy("minute_start")
+        minutes = self.recommender.model.score(ratings).groupBy("minute_start")
         errors = minutes.agg(
             F.count("*").alias("event_count"),
             F.count_if("is_cold_user").alias("cold_user_events"),
@@ -56,7 +57,7 @@ def _add_up_minutes(parts: DataFrame) -> DataFrame:
     return parts.groupBy("minute_start").agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "squared_error")))
 
 
-class FollowUps(StreamJob):
+class FollowUps(ModelJob):
     """Counts, per batch, the served users who rate one of their listed items within ``horizon`` seconds.
 
     A batch is written once its horizon has passed, and only visits inside the horizon are kept as state.
@@ -64,10 +65,10 @@ class FollowUps(StreamJob):
     """
 
     trigger = "2 minutes"
+    state_rows_per_event = 1
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, horizon: int = FOLLOW_UP_SECONDS):
-        super().__init__(spark, folder)
-        self.recommender = Recommender(model)
+        super().__init__(spark, folder, model)
         self.horizon = horizon
         self.settled = AppendTable(self.folder / "follow_ups", _FOLLOW_UP)
         self.waiting = HeldRows(self.folder / "open_visits", "batch_start TIMESTAMP, user_id BIGINT, rated BIGINT")

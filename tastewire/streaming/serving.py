@@ -32,13 +32,27 @@ _TRENDING = (
 _REPEAT = "batch_start TIMESTAMP, user_id BIGINT, item_id BIGINT, rating_count BIGINT"
 
 
-class RecommendationFeed(StreamJob):
+class ModelJob(StreamJob):
+    """A job that consults a model, which it loads once and keeps on the executors until it stops."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = LIST_LENGTH):
+        super().__init__(spark, folder)
+        self.recommender = Recommender(model.cached(), k)
+
+    def release(self) -> None:
+        self.recommender.release()
+
+
+class RecommendationFeed(ModelJob):
     """Writes the model's list for each known user once per batch, in the trigger that first sees them there.
 
     ``source`` is a model, or a store whose newest model is taken up between triggers without a restart.
-    Either way a model is loaded once. ``latencies`` records how long each trigger took, write included.
+    ``latencies`` records how long each trigger took, write included. With ``console`` the first rows of each
+    trigger are also shown on the terminal.
     """
 
+    state_rows_per_event = 1
+
     def __init__(
         self,
         spark: SparkSession,
@@ -46,14 +60,14 @@ class RecommendationFeed(StreamJob):
         source: FactorModel | ModelStore,
         k: int = LIST_LENGTH,
         latency_target: float = LATENCY_TARGET,
+        console: bool = False,
     ):
-        super().__init__(spark, folder)
-        self.latency_target = latency_target
-        self.served = AppendTable(self.folder / "recommendations", f"{_SERVED}, model_version INT")
-        self.latencies = AppendTable(self.folder / "latencies", f"trigger BIGINT, {_LATENCY}")
         self._store = source if isinstance(source, ModelStore) else None
         self._version = self._store.version() if self._store else None
-        self._recommender = Recommender(self._store.load(self._version) if self._store else source, k)
+        super().__init__(spark, folder, self._store.load(self._version) if self._store else source, k)
+        self.latency_target = latency_target
+        self.served = AppendTable(self.folder / "recommendations", f"{_SERVED}, model_version INT", echo=console)
+        self.latencies = AppendTable(self.folder / "latencies", f"trigger BIGINT, {_LATENCY}")
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         return {"recommendations": first_visits(events).writeStream.foreachBatch(self._serve)}
@@ -68,29 +82,35 @@ class RecommendationFeed(StreamJob):
             active = visits.count()
             if not active:
                 return
-            lists = self._recommender.serve(visits)
+            lists = self.recommender.serve(visits)
             self.served.append(lists.withColumn("model_version", F.lit(self._version).cast("int")), trigger)
-        latency = time.monotonic() - started
+        self._record_latency(trigger, active, time.monotonic() - started)
+
+    def _record_latency(self, trigger: int, active: int, latency: float) -> None:
         in_time = latency < self.latency_target
-        log.log(logging.INFO if in_time else logging.WARNING, "trigger %d: %d users in %.3f s", trigger, active, latency)
+        level = logging.INFO if in_time else logging.WARNING
+        log.log(level, "trigger %d: %d active users served in %.3f s", trigger, active, latency)
         self.latencies.append(literal_rows(self.spark, [(active, latency, in_time)], _LATENCY), trigger)
 
     def _take_up_new_model(self) -> None:
         version = self._store.version() if self._store else None
         if version != self._version:
-            self._recommender.release()
-            self._version, self._recommender = version, Recommender(self._store.load(version), self._recommender.k)
+            self.release()
+            self.recommender = Recommender(self._store.load(version).cached(), self.recommender.k)
+            self._version = version
             log.info("now serving model version %d", version)
 
 
 class BatchHighlights(StreamJob):
     """Writes each batch's top trending items, flagging the highly rated, and the pairs rated repeatedly in it."""
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()):
+    state_rows_per_event = 1
+
+    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), console: bool = False):
         super().__init__(spark, folder)
         self.thresholds = thresholds
-        self.trending = AppendTable(self.folder / "trending", _TRENDING)
-        self.repeats = AppendTable(self.folder / "repeats", _REPEAT)
+        self.trending = AppendTable(self.folder / "trending", _TRENDING, echo=console)
+        self.repeats = AppendTable(self.folder / "repeats", _REPEAT, echo=console)
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         return {"highlights": each_trigger(closed_batches(events), self._write)}
@@ -99,19 +119,20 @@ class BatchHighlights(StreamJob):
         return self.trending.read()
 
     def _write(self, tallies: DataFrame, trigger: int) -> None:
-        self.trending.append(top_trending(tallies).withColumn("high_rated", is_high_rated(self.thresholds.rating)), trigger)
+        flagged = top_trending(tallies).withColumn("high_rated", is_high_rated(self.thresholds.rating))
+        self.trending.append(flagged, trigger)
         self.repeats.append(repeated_ratings(pair_counts(tallies), self.thresholds.repeats), trigger)
 
 
-class TrendAwareFeed(StreamJob):
+class TrendAwareFeed(ModelJob):
     """Writes lists that depend on what trends in a batch, and so have to wait for its end."""
 
     name: ClassVar[str]
     schema: ClassVar[str] = _SERVED
+    state_rows_per_event = 1
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = LIST_LENGTH):
-        super().__init__(spark, folder)
-        self.recommender = Recommender(model, k)
+        super().__init__(spark, folder, model, k)
         self.served = AppendTable(self.folder / self.name, self.schema)
 
     @abstractmethod

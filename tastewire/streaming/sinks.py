@@ -46,25 +46,38 @@ def _trigger_name(trigger: int) -> str:
 
 
 class AppendTable:
-    """A plain folder tree that gains one ``trigger=N`` folder per trigger and value of ``partition_by``."""
+    """A plain folder tree that gains one ``trigger=N`` folder per trigger and value of ``partition_by``.
 
-    def __init__(self, folder: Folder, schema: str = "", partition_by: str | None = None, file_format: str = "parquet"):
+    With ``echo`` the first rows of each trigger are also shown on the terminal.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        echo: bool = False,
+    ):
         self.folder = folder
         self.schema = schema
         self._partition_by = partition_by
         self._format = file_format
+        self._echo = echo
 
     def append(self, rows: DataFrame, trigger: int) -> None:
         with self.folder.staging() as staged:
-            rows.write.save(staged.path, self._format, partitionBy=self._partition_by, timeZone="UTC")
-            for part in staged.names(f"{self._partition_by}=") if self._partition_by else [""]:
+            written = staged / "rows"
+            rows.write.save(written.path, self._format, partitionBy=self._partition_by, timeZone="UTC")
+            if self._echo:
+                self.folder.spark.read.load(written.path, self._format, rows.schema).show(truncate=False)
+            for part in written.names(f"{self._partition_by}=") if self._partition_by else [""]:
                 target = self.folder / part / _trigger_name(trigger)
                 if not target.exists():
-                    (staged / part).publish_as(target)
+                    (written / part).publish_as(target)
 
     def read(self) -> DataFrame:
-        """All rows of a Parquet table."""
-        return read_output(self.folder, self.schema)
+        return read_output(self.folder, self.schema, file_format=self._format)
 
 
 class UpsertTable:

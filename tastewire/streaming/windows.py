@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.alerts import Thresholds, high_rated, window_spikes
-from tastewire.operators.windows import SESSION_GAP, item_windows, user_bursts, user_sessions, window_audience
+from tastewire.operators.windows import SESSION_GAP, Sliding, item_windows, user_bursts, user_sessions, window_audience
 from tastewire.sources.tables import read_output
 from tastewire.streaming.clock import on_arrival_clock
 from tastewire.streaming.job import StreamJob
@@ -22,6 +22,7 @@ class ClosedWindows(StreamJob):
 
     name: ClassVar[str]
     schema: ClassVar[str]
+    state_rows_per_event = Sliding().overlap
 
     @abstractmethod
     def aggregate(self, events: DataFrame) -> DataFrame:
@@ -68,6 +69,7 @@ class WindowAudience(ClosedWindows):
 
     name = "window_audience"
     schema = f"{_BOUNDS}, event_count BIGINT, approx_users BIGINT, approx_items BIGINT"
+    state_rows_per_event = 0
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return window_audience(events, "arrived_at")
@@ -95,6 +97,8 @@ class UserSessions(ClosedWindows):
 class CurrentItemWindows(StreamJob):
     """Keeps a table of item windows, open ones included, fresh by upserting only what each trigger changed."""
 
+    state_rows_per_event = Sliding().overlap
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = UpsertTable(self.folder / "current_windows", _ITEM_WINDOW, key=["window_start", "item_id"])

@@ -38,9 +38,16 @@ def test_top_k_is_cut_before_the_shuffle(spark, tiny):
     assert "TakeOrderedAndProject(limit=10" in final_plan(reports.top_trending_windows(spark, tiny))
 
 
-@pytest.mark.parametrize("query", [topic.partition_balance, reports.trending_score_backfill, reports.alert_log_scan])
-def test_json_is_parsed_once_per_row(spark, tiny, query):
-    assert final_plan(query(spark, tiny)).count("from_json(") == 1
+def test_log_lines_are_parsed_once(spark, tiny):
+    assert final_plan(reports.alert_log_scan(spark, tiny)).count("from_json(") == 1
+
+
+@pytest.mark.parametrize("query", [topic.partition_balance, reports.trending_score_backfill])
+def test_records_are_parsed_once_unless_they_do_not_fit_their_types(spark, tiny, query):
+    plan = final_plan(query(spark, tiny))
+    retry, first = (line for line in plan.splitlines() if "from_json(" in line)
+    assert plan.count("from_json(") == 2
+    assert "VariantType" not in first and "CASE WHEN isnull(well_typed" in retry
 
 
 @pytest.mark.parametrize(

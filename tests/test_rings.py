@@ -27,10 +27,11 @@ def rings_by_brute_force(pushes):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_rings_match_brute_force_whichever_corner_is_busiest(spark, seed):
     chance, pushes = random.Random(seed), set()
-    for community in range(0, 12_000, 100):
+    for community in range(0, 24_000, 100):
         users, batches, items = chance.randint(2, 9), chance.randint(1, 3), chance.randint(1, 4)
         for _ in range(chance.randint(4, 16)):
-            pushes.add((community + chance.randrange(users), chance.randrange(batches), community + chance.randrange(items)))
+            user, batch, item = map(chance.randrange, (users, batches, items))
+            pushes.add((community + user, batch, community + item))
     table = spark.createDataFrame(pa.table(list(map(list, zip(*pushes))), names=["user_id", "batch_start", "item_id"]))
     expected = rings_by_brute_force(pushes)
     assert len(expected) > 100

@@ -13,9 +13,10 @@ from tastewire.sources.tables import table_path
 from tastewire.streaming.alerting import AlertLog, RepeatRatings
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.archive import CurrentRatings, TopicArchive
-from tastewire.streaming.job import AVAILABLE_NOW, run_live, running
+from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, ModelRefresher
+from tastewire.streaming.run import run_live, running
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
 from tastewire.streaming.serving import BatchHighlights, FallbackFeed, PersonalTrendsFeed, RecommendationFeed
 from tastewire.streaming.windows import CurrentItemWindows, HighRatedWindows, UserSessions, UserSpikeWindows
@@ -102,7 +103,7 @@ def test_crashes_in_mid_batch_lose_and_repeat_nothing(spark, awkward, inbox, out
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward, tmp_path):
     replay, slices = Replay(spark, table_path(awkward, "interactions"), least_slices=5), []
     writer = replay.stream.writeStream.foreachBatch(lambda part, _: slices.append(rows(part.select("arrived_at"))))
-    for _ in replay.deliveries():
+    while replay.deliver_next():
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
     *arrivals, heartbeat = [time for part in slices for time in part]
     assert len(slices) == 5

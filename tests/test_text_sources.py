@@ -47,10 +47,10 @@ def test_bad_csv_fields_become_null(spark, tmp_path):
 
 def test_csv_rows_know_their_file(spark, tmp_path):
     write_lines(tmp_path / "a.csv", HEADER, "1,2,3,4")
-    (tmp_path / "b c.csv").write_bytes(f"﻿{HEADER}\r\n5,6,1,8\r\n".encode())
+    (tmp_path / "b c+d%.csv").write_bytes(f"﻿{HEADER}\r\n5,6,1,8\r\n".encode())
     assert rows(read_ratings_csv(spark, str(tmp_path)).drop("position")) == [
         ("a.csv", 1, 2, 3.0, 4),
-        ("b c.csv", 5, 6, 1.0, 8),
+        ("b c+d%.csv", 5, 6, 1.0, 8),
     ]
 
 

@@ -10,7 +10,8 @@ from tastewire.operators.wire import decode_records
 from tastewire.sources.tables import read_table
 from tastewire.sources.topics import FolderTopic, open_topic
 from tastewire.streaming.archive import TopicArchive, TopicProgress
-from tastewire.streaming.job import AVAILABLE_NOW, running
+from tastewire.streaming.job import AVAILABLE_NOW
+from tastewire.streaming.run import running
 from tests.compare import clock, rows
 from tests.tables import as_table, event
 

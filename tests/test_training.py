@@ -75,7 +75,7 @@ def test_the_fit_covers_every_id_and_is_nearly_optimal(spark, data_dir):
 
 
 def test_hot_ids_are_split_for_the_fit_and_come_back_whole(spark, awkward):
-    ratings = valid_history(spark, awkward)
+    ratings = valid_history(spark, awkward).union(valid_history(spark, awkward))
     with settings(spark, {ROWS_PER_TASK: 150}):
         training_set = TrainingSet(ratings)
         weights = pandas_of(training_set.fit().weights())
