@@ -1,32 +1,32 @@
-"""Arithmetic on factor vectors of known length.
+"""Arithmetic on array columns of known length, given by name.
 
 The sums are written out term by term because ``aggregate`` and ``zip_with`` are interpreted, not compiled.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def entries(vector: Column, rank: int) -> list[Column]:
-    """The first ``rank`` entries of ``vector`` in double precision."""
-    return [vector[dim].cast("double") for dim in range(rank)]
+def entries(vector: str, rank: int) -> list[str]:
+    """SQL for the first ``rank`` entries of ``vector`` in double precision."""
+    return [f"double({vector}[{dim}])" for dim in range(rank)]
 
 
-def dot(left: Column, right: Column, rank: int) -> Column:
+def dot(left: str, right: str, rank: int) -> Column:
     """The double-precision dot product of two vectors."""
-    return reduce(add, (a * b for a, b in zip(entries(left, rank), entries(right, rank))))
+    return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(entries(left, rank), entries(right, rank))))
+
+
+def squared_distance(left: str, right: str, rank: int) -> Column:
+    """The squared Euclidean distance between two vectors."""
+    return F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in zip(entries(left, rank), entries(right, rank))))
 
 
-def squared_distance(vector: Column, point: Sequence[Column | float]) -> Column:
-    """The squared Euclidean distance from ``vector`` to ``point``."""
-    gaps = [entry - coordinate for entry, coordinate in zip(entries(vector, len(point)), point)]
-    return reduce(add, (gap * gap for gap in gaps))
+def mean_vector(vector: str, rank: int) -> Column:
+    """The aggregate mean of a group's vectors, in double precision."""
+    return F.array(*(F.expr(f"avg({entry})") for entry in entries(vector, rank)))
 
 
-def is_nonzero(vector: Column) -> Column:
+def is_nonzero(vector: str) -> Column:
     """Whether ``vector`` has a direction."""
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)

@@ -61,6 +61,8 @@ def serving_jobs(
 def monitoring_jobs(
     spark: SparkSession, output_path: str, thresholds: Thresholds = Thresholds(), console: bool = False
 ) -> tuple[WindowAnalytics, AlertLog]:
-    """The two jobs whose files feed the dashboard."""
-    analytics = WindowAnalytics(spark, output_path, rating_threshold=thresholds.rating, console=console)
+    """The two jobs whose files feed the dashboard. With ``console`` they also show each trigger's news."""
+    analytics = WindowAnalytics(
+        spark, output_path, rating_threshold=thresholds.rating, emit_changes=console, console=console
+    )
     return analytics, AlertLog(spark, output_path, thresholds, console)

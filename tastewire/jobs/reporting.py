@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.operators.reports import dashboard_panels, headline_metrics, last_written
-from tastewire.sources.alert_log import read_alert_log
+from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_metrics, last_written
+from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import materialize
 from tastewire.sources.tables import read_output
@@ -22,7 +22,7 @@ _COMPACTED = (
 def refresh_dashboard(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
     """The five dashboard panels, from the most recent windows of both folders and the alert log."""
     items, users = map(materialize, read_recent_windows(spark, item_path, user_path))
-    return dashboard_panels(items, users, read_alert_log(spark, log_path))
+    return dashboard_panels(items, users, read_alert_log_tail(spark, log_path, FEED_LENGTH))
 
 
 def headline_report(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:

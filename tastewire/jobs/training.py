@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tastewire.model.als import AlsSettings, fit_als
 from tastewire.model.evaluation import RMSE_GATE, fit_by_entity
 from tastewire.model.factors import FactorModel
+from tastewire.model.fold_in import newcomer_model
 from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import GRID, HoldOut
 from tastewire.operators.events import valid_events
-from tastewire.operators.ratings import SEED, overlay_live, sample_ratings, valid_ratings
+from tastewire.operators.ratings import SEED, first_users, overlay_live, sample_ratings, valid_ratings
 from tastewire.schemas import PAIR
 from tastewire.sources.ratings_csv import read_ratings_csv
 from tastewire.sources.scratch import materialize
@@ -21,8 +22,6 @@ from tastewire.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
-PREVIEW_USERS = 5
-
 _SUMMARY = (
     "valid_rows BIGINT, train_rows BIGINT, test_rows BIGINT, scored_rows BIGINT, first_rmse DOUBLE, "
     "refitted BOOLEAN, model_rank INT, final_rmse DOUBLE, train_rmse DOUBLE"
@@ -63,11 +62,6 @@ def train_recommender(
     return TrainingReport(literal_rows(spark, [(*hold_out.counts, first.scored_rows, *errors)], _SUMMARY), preview)
 
 
-def first_users(ratings: DataFrame, count: int = PREVIEW_USERS) -> DataFrame:
-    """The ``count`` lowest distinct user ids: a repeatable handful to preview a model with."""
-    return ratings.select("user_id").distinct().orderBy("user_id").limit(count)
-
-
 def train_if_missing(spark: SparkSession, csv_path: str, model_path: str) -> None:
     """Fit on all valid CSV ratings and save the model, unless an earlier run already has."""
     store = ModelStore(spark, model_path)
@@ -81,11 +75,11 @@ def search_settings(ratings: DataFrame, model_path: str, grid: Sequence[AlsSetti
     hold_out = HoldOut(valid_ratings(ratings))
     trials = hold_out.search(grid)
     ModelStore(spark, model_path).save(trials[0].model)
-    valid_rows = hold_out.counts.valid_rows
-    rows = [
-        (t.settings.rank, t.settings.regularisation, valid_rows, t.scored_rows, t.train_rmse, t.test_rmse, t is trials[0])
-        for t in trials
-    ]
+    rows = []
+    for trial in trials:
+        settings, counts = trial.settings, (hold_out.counts.valid_rows, trial.scored_rows)
+        errors = trial.train_rmse, trial.test_rmse
+        rows.append((settings.rank, settings.regularisation, *counts, *errors, trial is trials[0]))
     return literal_rows(spark, rows, _SEARCH)
 
 
@@ -98,6 +92,15 @@ def refresh_model(history: DataFrame, events: DataFrame, store: ModelStore) -> D
     return report
 
 
+def admit_newcomers(events: DataFrame, store: ModelStore) -> int:
+    """Add the unknown users among ``events`` to the model in ``store``, without retraining. Return their number."""
+    model = store.load()
+    newcomers = newcomer_model(model, valid_events(events))
+    if newcomers.user_count:
+        store.save(replace(model, users=model.users.union(newcomers.users)))
+    return newcomers.user_count
+
+
 def precompute_lists(model: FactorModel, output_path: str, users: DataFrame | None = None) -> DataFrame:
     """Write the lists of ``users``, by default of everyone the model knows, to a new table and return it."""
     lists = Recommender(model).lists(users)

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.functions.vectors import entries
+from tastewire.functions.vectors import mean_vector
 from tastewire.model.factors import SIDES, FactorModel
 from tastewire.model.fold_in import REGULARISATION, best_vectors
 from tastewire.operators.frames import by_side, lookup, numbered_in_blocks
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 _ROWS_WORTH_A_BLOCK = 25_000
+_ROWS_WORTH_A_SPLIT = 250_000
 _SLOT_BYTES = 64
 
 
@@ -36,38 +37,40 @@ class AlsSettings:
     seed: int = SEED
 
 
-def rating_counts(ratings: DataFrame) -> DataFrame:
-    """The ``rating_count`` of each ``side`` and ``entity_id``."""
-    return by_side(ratings).groupBy("side", "entity_id").agg(F.count("*").alias("rating_count"))
-
-
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model on valid ratings."""
     return TrainingSet(ratings).fit(settings)
 
 
 class TrainingSet:
-    """Valid ratings, prepared once for any number of fits.
+    """Valid ratings, prepared once for any number of fits. ``counts`` has the ``rating_count`` of every id.
 
-    MLlib takes only 32-bit ids and holds all ratings of an id in one task. Where either would fail, that side's
-    ids are mapped to *slots*, and an id with more ratings than a task may hold is dealt out over several.
+    MLlib takes only 32-bit ids and holds all ratings of an id in one task. Where either would hurt, that side's
+    ids are mapped to *slots*, and an id with more than one task's share of the ratings is dealt out over several.
     After the fit such an id is solved again as one vector over all of its ratings.
     """
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         self._ratings = ratings.select(*PAIR, "rating")
-        self._limit = rows_per_task(self.spark)
-        is_awkward = ~F.col("entity_id").between(*_INT_RANGE)
-        sides = rating_counts(self._ratings).groupBy("side").agg(
+        entities = by_side(self._ratings).groupBy("side", "entity_id")
+        self.counts = materialize(entities.agg(F.count("*").alias("rating_count")))
+        sides = self.counts.groupBy("side").agg(
+            F.count("*").alias("ids"),
             F.sum("rating_count").alias("ratings"),
-            F.sum(self._pieces()).alias("slots"),
-            F.count_if(self._pieces() > 1).alias("hot_ids"),
-            F.bool_or(is_awkward).alias("has_wide_ids"),
+            F.max("rating_count").alias("busiest"),
+            F.bool_or(~F.col("entity_id").between(*_INT_RANGE)).alias("has_wide_ids"),
         )
         self._sides = {row.side: row for row in sides.collect()}
         self.size = self._sides["user"].ratings if self._sides else 0
-        self._slots = {side: self._number(side) for side, row in self._sides.items() if row.hot_ids or row.has_wide_ids}
+
+        task_rows = rows_per_task(self.spark)
+        useful_cores = min(cores(self.spark), math.ceil(self.size / _ROWS_WORTH_A_BLOCK))
+        self._blocks = max(1, useful_cores, math.ceil(self.size / task_rows))
+        self._slot_rows = min(task_rows, max(_ROWS_WORTH_A_SPLIT, self.size // self._blocks))
+        self._split_sides = [side for side in SIDES if self.size and self._sides[side].busiest > self._slot_rows]
+        mapped = (side for side, row in self._sides.items() if row.has_wide_ids or side in self._split_sides)
+        self._slots = {side: self._number(side) for side in mapped}
         self.slotted = self._deal()
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
@@ -77,28 +80,28 @@ class TrainingSet:
             return FactorModel(*empty, settings.rank)
         # MLlib cuts its lineage only if Spark has a checkpoint folder.
         shared_folder(self.spark)
-        blocks = max(math.ceil(self.size / self._limit), min(cores(self.spark), math.ceil(self.size / _ROWS_WORTH_A_BLOCK)))
         estimator = ALS(userCol="user_slot", itemCol="item_slot", nonnegative=True, seed=settings.seed)
         estimator.setParams(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation)
         started = time.monotonic()
-        fitted = estimator.setNumBlocks(blocks).fit(self.slotted)
+        fitted = estimator.setNumBlocks(self._blocks).fit(self.slotted)
         users = self._by_id("user", fitted.userFactors, settings.rank)
         model = FactorModel(users, self._by_id("item", fitted.itemFactors, settings.rank), settings.rank)
-        for side in SIDES:
-            if self._sides[side].hot_ids:
-                model = self._solve_hot_ids(model, side, settings.regularisation)
+        for side in self._split_sides:
+            model = self._solve_hot_ids(model, side, settings.regularisation)
         log.info("fitted %s on %d ratings in %.2f s", settings, self.size, time.monotonic() - started)
         return model
 
-    def _pieces(self):
-        return F.ceil(F.col("rating_count") / self._limit)
+    @property
+    def _most_splits(self) -> int:
+        """A bound on the split ids of a side, and on the slots that they add."""
+        return self.size // self._slot_rows
 
     def _number(self, side: str) -> DataFrame:
         """One row per id and ``piece`` of it, with a unique 32-bit ``slot``."""
         key = f"{side}_id"
-        counts = self._ratings.groupBy(key).agg(F.count("*").alias("rating_count"))
-        pieces = counts.select(key, F.explode(F.sequence(F.lit(1), self._pieces())).alias("piece"))
-        blocks = math.ceil(self._sides[side].slots / self._limit)
+        piece = F.explode(F.sequence(F.lit(1), F.ceil(F.col("rating_count") / self._slot_rows)))
+        pieces = self.counts.where(F.col("side") == side).select(F.col("entity_id").alias(key), piece.alias("piece"))
+        blocks = math.ceil((self._sides[side].ids + self._most_splits) / self._slot_rows)
         slot = (F.col("place") * blocks + F.col("block")).alias("slot")
         return materialize(numbered_in_blocks(pieces, [key, "piece"], blocks).select(key, "piece", slot))
 
@@ -112,24 +115,26 @@ class TrainingSet:
                 continue
             choices = self._slots[side].groupBy(key).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
             turn = F.pmod(F.hash(F.lit(side), F.monotonically_increasing_id()), F.size("slots"))
-            dealt = lookup(dealt, choices, key, self._sides[side].slots * _SLOT_BYTES)
-            dealt = dealt.withColumn(f"{side}_slot", F.get("slots", turn)).drop("slots")
-        dealt = dealt.select("user_slot", "item_slot", "rating")
-        return materialize(dealt) if self._slots else dealt
+            dealt = lookup(dealt, choices, key, (self._sides[side].ids + self._most_splits) * _SLOT_BYTES)
+            dealt = materialize(dealt.withColumn(f"{side}_slot", F.get("slots", turn)).drop(key, "slots"))
+        return dealt.select("user_slot", "item_slot", "rating")
 
     def _by_id(self, side: str, factors: DataFrame, rank: int) -> DataFrame:
-        """MLlib's factors under the original ids. An id with several slots starts from their mean."""
+        """MLlib's factors under the original ids, written down so that a lost executor costs no second fit.
+
+        An id with several slots starts from their mean.
+        """
         key = f"{side}_id"
         if side not in self._slots:
-            return factors.select(F.col("id").cast("bigint").alias(key), "features")
-        mean = F.array(*(F.avg(entry).cast("float") for entry in entries(F.col("features"), rank)))
+            return materialize(factors.select(F.col("id").cast("bigint").alias(key), "features"))
         owned = factors.withColumnRenamed("id", "slot").join(self._slots[side], "slot")
+        mean = mean_vector("features", rank).cast("array<float>")
         return materialize(owned.groupBy(key).agg(mean.alias("features")))
 
     def _solve_hot_ids(self, model: FactorModel, side: str, regularisation: float) -> FactorModel:
         key = f"{side}_id"
         hot = self._slots[side].where(F.col("piece") == 2).select(key)
-        ratings = lookup(self._ratings, hot, key, self._sides[side].hot_ids * _SLOT_BYTES)
+        ratings = lookup(self._ratings, hot, key, self._most_splits * _SLOT_BYTES)
         solved = best_vectors(model, ratings, side, regularisation).select(key, F.col("features").cast("array<float>"))
         factors = materialize(model.factors(side).join(hot, key, "left_anti").union(solved))
         return replace(model, users=factors) if side == "user" else replace(model, items=factors)

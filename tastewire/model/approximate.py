@@ -52,20 +52,25 @@ def similar_users(user_factors: DataFrame, k: int = LIST_LENGTH, recall: float =
     Sampled users become pivots, everyone is filed in the cell of their nearest pivot, and a user is compared
     only with the cells of their few nearest pivots. Work grows as the number of users to the power 1.5.
     """
-    users = user_factors.select(F.col("user_id").alias("id"), "features").where(is_nonzero(F.col("features")))
+    users = user_factors.select(F.col("user_id").alias("id"), "features").where(is_nonzero("features"))
     # Of users with equal vectors only the k + 1 lowest ids can ever be listed, so copies cannot crowd a cell.
     candidates = materialize(top_per_group(users, [F.xxhash64("features"), "features"], ["id"], k + 1).drop("rank_no"))
     everyone = VectorIndex(candidates, rank_of(candidates), cosine=True, skip_self=True)
     if everyone.size <= _SCOUTS:
         matches = everyone.search(users, k)
     else:
-        nearby = materialize(_search_nearby(users, everyone, k, recall))
-        # The few whose cells hold too few neighbours are compared with everyone.
-        short = materialize(users.join(nearby.where(F.col("rank_no") == k), "id", "left_anti"))
-        matches = nearby if short.isEmpty() else nearby.join(short, "id", "left_anti").union(everyone.search(short, k))
+        matches = _complete_lists(materialize(_search_nearby(users, everyone, k, recall)), users, everyone, k)
     return matches.toDF("user_id", "rank_no", "similar_user_id", "similarity")
 
 
+def _complete_lists(found: DataFrame, users: DataFrame, everyone: VectorIndex, k: int) -> DataFrame:
+    """Compare the few users whose cells held too few neighbours with everyone."""
+    short = materialize(users.join(found.where(F.col("rank_no") == k), "id", "left_anti"))
+    if count := short.count():
+        return found.join(short, "id", "left_anti").union(everyone.search(short, k, query_count=count))
+    return found
+
+
 def _search_nearby(users: DataFrame, everyone: VectorIndex, k: int, recall: float) -> DataFrame:
     candidates = everyone.candidates
     chosen = _sample(candidates, _CELLS_PER_ROOT / math.sqrt(everyone.size), "pivots")
@@ -88,8 +93,8 @@ def _probes_needed(
 ) -> int:
     """How many of its nearest cells a scout has to search to find the share ``recall`` of its true neighbours."""
     homes = residents.select(F.col("id").alias("match_id"), "cell")
-    wanted = homes.join(F.broadcast(everyone.search(scouts, k)), "match_id").select("id", "cell")
-    wanted = materialize(wanted)
+    neighbours = everyone.search(scouts, k, query_count=_SCOUTS)
+    wanted = materialize(homes.join(F.broadcast(neighbours), "match_id").select("id", "cell"))
     depth = 32
     while True:
         nearest = pivots.search(scouts, depth).select("id", F.col("match_id").alias("cell"), "rank_no")

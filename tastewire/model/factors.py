@@ -68,15 +68,18 @@ class FactorModel:
         table = self.factors(side).select(f"{side}_id", F.col("features").alias(f"{side}_features"))
         return lookup(rows, table, f"{side}_id", size, how)
 
+    def of_unknown_users(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose user has no vector."""
+        return lookup(rows, self.users.select("user_id"), "user_id", vector_bytes(self.user_count, 0), "left_anti")
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """All ``pairs``, with ``is_cold_user``, ``is_cold_item`` and a ``prediction`` that is null for cold ones."""
         joined = self.with_features(self.with_features(pairs, "user", "left"), "item", "left")
-        user, item = F.col("user_features"), F.col("item_features")
         return joined.select(
             *pairs.columns,
-            user.isNull().alias("is_cold_user"),
-            item.isNull().alias("is_cold_item"),
-            dot(user, item, self.rank).alias("prediction"),
+            F.isnull("user_features").alias("is_cold_user"),
+            F.isnull("item_features").alias("is_cold_item"),
+            dot("user_features", "item_features", self.rank).alias("prediction"),
         )
 
     def predict(self, pairs: DataFrame) -> DataFrame:

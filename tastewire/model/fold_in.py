@@ -1,5 +1,6 @@
 """Solving one side of the model exactly while the other is held fixed."""
 
+from dataclasses import replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -8,39 +9,46 @@ from pyspark.sql import functions as F
 from tastewire.functions.vectors import dot, entries
 from tastewire.model.factors import FactorModel
 from tastewire.model.kernels import solve_non_negative
+from tastewire.sources.scratch import materialize
 
 REGULARISATION = 0.1
 
 
-def best_vectors(model: FactorModel, ratings: DataFrame, side: str, regularisation: float = REGULARISATION) -> DataFrame:
-    """The non-negative ``features`` that best explain each user's or item's ratings, with ``rating_count`` and ``loss``.
+def best_vectors(
+    model: FactorModel, ratings: DataFrame, side: str, regularisation: float = REGULARISATION
+) -> DataFrame:
+    """For each user or item: ``rating_count``, and the non-negative ``features`` with the least ``loss``.
 
     The loss is the summed squared error plus ``regularisation`` times the count times the vector's squared length.
     Spark sums the normal equations before it shuffles, so an id with any number of ratings is one small row.
     """
     other = "item" if side == "user" else "user"
-    fixed, rating, count = entries(F.col(f"{other}_features"), model.rank), F.col("rating").cast("double"), F.count("*")
-    gram = (
-        F.sum(fixed[row] * fixed[column]) + (regularisation * count if row == column else 0)
-        for row, column in combinations_with_replacement(range(model.rank), 2)
-    )
+    fixed = entries(f"{other}_features", model.rank)
+    penalty = f" + double({regularisation}) * count(*)"
+    gram = (f"sum({a} * {b}){penalty if a == b else ''}" for a, b in combinations_with_replacement(fixed, 2))
+    moment = (f"sum(rating * {entry})" for entry in fixed)
     equations = (
         model.with_features(ratings, other)
         .groupBy(f"{side}_id")
         .agg(
-            count.alias("rating_count"),
-            F.array(*gram).alias("gram"),
-            F.array(*(F.sum(rating * entry) for entry in fixed)).alias("moment"),
-            F.sum(rating * rating).alias("squares"),
+            F.count("*").alias("rating_count"),
+            F.array(*map(F.expr, gram)).alias("gram"),
+            F.array(*map(F.expr, moment)).alias("moment"),
+            F.sum(F.pow("rating", 2)).alias("squares"),
         )
     )
     solved = equations.withColumn("features", F.arrow_udf(solve_non_negative, "array<double>")("gram", "moment"))
     # At the minimum x'Gx equals m'x.
-    loss = F.col("squares") - dot(F.col("moment"), F.col("features"), model.rank)
+    loss = F.col("squares") - dot("moment", "features", model.rank)
     return solved.select(f"{side}_id", "rating_count", "features", loss.alias("loss"))
 
 
 def fold_in_users(model: FactorModel, ratings: DataFrame, regularisation: float = REGULARISATION) -> DataFrame:
     """Vectors for the users that the model does not know, from their valid ratings of items that it does."""
-    newcomers = model.with_features(ratings, "user", "left").where(F.col("user_features").isNull())
-    return best_vectors(model, newcomers, "user", regularisation)
+    return best_vectors(model, model.of_unknown_users(ratings), "user", regularisation)
+
+
+def newcomer_model(model: FactorModel, ratings: DataFrame) -> FactorModel:
+    """A model of the same items for just the users that :func:`fold_in_users` finds."""
+    users = fold_in_users(model, ratings).select("user_id", F.col("features").cast("array<float>"))
+    return replace(model, users=materialize(users))

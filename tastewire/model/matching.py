@@ -4,7 +4,7 @@ Queries and candidates are rows of a unique ``id`` and ``features``. Matches are
 ``match_id`` and ``score``, the dot product or the cosine; ties go to the lower ``match_id``.
 
 Scores live only inside tasks, as blocks of a matrix product; no row is made for a pair that does not win
-its block. Whichever side is counted to be small is broadcast, and if neither is, both are cut into tiles.
+its block. A side that is counted to be small is broadcast, and if neither is, both are cut into tiles.
 """
 
 import math
@@ -48,14 +48,19 @@ class VectorIndex:
     def size(self) -> int:
         return self.candidates.count()
 
-    def search(self, queries: DataFrame, k: int, excluded: DataFrame | None = None) -> DataFrame:
-        """Each query's ``k`` best candidates, leaving out the ``excluded`` pairs of ``id`` and ``match_id``."""
+    def search(
+        self, queries: DataFrame, k: int, excluded: DataFrame | None = None, query_count: int | None = None
+    ) -> DataFrame:
+        """Each query's ``k`` best candidates, leaving out the ``excluded`` pairs of ``id`` and ``match_id``.
+
+        Give a ``query_count`` if the queries may be the fewer: they are then the side to broadcast.
+        """
         queries = _typed(queries)
         if self.size == 0:
             return literal_rows(self.spark, [], MATCH)
-        if self._is_small(self.size):
+        if self._is_small(self.size) and (query_count is None or query_count >= self.size):
             return self._scan_queries(self._with_excluded(queries, excluded, blocks=1), k)
-        query_count = queries.count()
+        query_count = queries.count() if query_count is None else query_count
         if excluded is None and self._is_small(query_count):
             return self._scan_candidates(self._with_excluded(queries, None, blocks=1), k)
         return self._scan_tiles(queries, query_count, excluded, k)
@@ -113,7 +118,8 @@ class VectorIndex:
             relevant = excluded.join(F.broadcast(known), "match_id", "left_semi")
         else:
             relevant = excluded.distinct().join(known, "match_id", "left_semi")
-        lists = relevant.groupBy("id", _block("match_id", blocks).alias("block")).agg(F.collect_set("match_id").alias("ids"))
+        per_block = relevant.groupBy("id", _block("match_id", blocks).alias("block"))
+        lists = per_block.agg(F.collect_set("match_id").alias("ids"))
         banned = F.coalesce(F.concat("excluded", "ids"), "excluded")
         return queries.join(lists, ["id", "block"], "left").withColumn("excluded", banned).drop("ids")
 

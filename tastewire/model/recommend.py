@@ -72,12 +72,13 @@ class Recommender:
 
 def item_audience(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """For each item, the ``k`` users with the highest predicted rating."""
-    matches = VectorIndex(model.vectors("user"), model.rank).search(model.vectors("item"), k)
+    users = VectorIndex(model.vectors("user"), model.rank)
+    matches = users.search(model.vectors("item"), k, query_count=model.item_count)
     return matches.toDF("item_id", "rank_no", "user_id", "score")
 
 
 def similar_items(item_factors: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each item whose vector is not zero, the ``k`` other such items closest by cosine."""
-    items = item_factors.withColumnRenamed("item_id", "id").where(is_nonzero(F.col("features")))
+    items = item_factors.withColumnRenamed("item_id", "id").where(is_nonzero("features"))
     index = VectorIndex(items, rank_of(items), cosine=True, skip_self=True)
     return index.search(over_cores(items, index.size), k).toDF("item_id", "rank_no", "similar_item_id", "similarity")

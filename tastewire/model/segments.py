@@ -2,16 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastewire.functions.once import with_computed
-from tastewire.functions.vectors import entries, squared_distance
+from tastewire.functions.vectors import mean_vector, squared_distance
 from tastewire.operators.ratings import SEED
 from tastewire.sources.tables import literal_rows
 
 SEGMENTS = 8
+
 _SEGMENTED = "user_id BIGINT, segment INT, segment_size BIGINT, distance DOUBLE"
+_LEGEND = "cluster INT, segment INT, segment_size BIGINT, mean ARRAY<DOUBLE>"
 
 
 def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
@@ -28,7 +30,7 @@ def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     rank = len(centres[0])
     while True:
-        assigned = with_computed(users, nearest=_nearest(centres)).select("user_id", "features", "nearest.*")
+        assigned = _with_nearest(users, centres)
         clusters = _describe(assigned, rank)
         mixed = [cluster for cluster in clusters if cluster.least != cluster.greatest]
         if len(clusters) >= segments or not mixed:
@@ -38,19 +40,17 @@ def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED)
         centres = [cluster.mean for cluster in clusters if cluster is not largest] + [largest.least, largest.greatest]
 
     rows = [(cluster.cluster, number, cluster.users, cluster.mean) for number, cluster in enumerate(clusters)]
-    legend = literal_rows(users.sparkSession, rows, "cluster INT, segment INT, segment_size BIGINT, mean ARRAY<DOUBLE>")
-    distance = F.sqrt(squared_distance(F.col("features"), entries(F.col("mean"), rank)))
-    return assigned.join(F.broadcast(legend), "cluster").select(
-        "user_id", "segment", "segment_size", distance.alias("distance")
-    )
-
+    labelled = assigned.join(F.broadcast(literal_rows(users.sparkSession, rows, _LEGEND)), "cluster")
+    distance = F.sqrt(squared_distance("features", "mean", rank))
+    return labelled.select("user_id", "segment", "segment_size", distance.alias("distance"))
 
-def _nearest(centres: list[list[float]]) -> Column:
-    def option(centre: Column, number: Column) -> Column:
-        gap = squared_distance(F.col("features"), entries(centre, len(centres[0])))
-        return F.struct(gap.alias("gap"), number.alias("cluster"))
 
-    return F.array_min(F.transform(F.lit(centres), option))
+def _with_nearest(users: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add ``cluster``, the place of the nearest centre."""
+    literals = (f"array({', '.join(f'{entry!r}D' for entry in centre)})" for centre in centres)
+    gaps = F.array(*(squared_distance("features", centre, len(centres[0])) for centre in literals))
+    nearest = F.array_position("gaps", F.array_min("gaps")).cast("int")
+    return with_computed(users, gaps=gaps).select("user_id", "features", nearest.alias("cluster"))
 
 
 def _describe(assigned: DataFrame, rank: int) -> list[Row]:
@@ -58,7 +58,7 @@ def _describe(assigned: DataFrame, rank: int) -> list[Row]:
     clusters = assigned.groupBy("cluster").agg(
         F.count("*").alias("users"),
         F.min("user_id").alias("first_user"),
-        F.array(*map(F.avg, entries(F.col("features"), rank))).alias("mean"),
+        mean_vector("features", rank).alias("mean"),
         F.min("features").alias("least"),
         F.max("features").alias("greatest"),
     )

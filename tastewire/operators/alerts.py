@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.scores import mean_text
 from tastewire.functions.times import format_clock, seconds
-from tastewire.operators.batches import BATCH_SECONDS
+from tastewire.operators.batches import BATCH_SECONDS, with_batch
 from tastewire.schemas import PAIR
 from tastewire.sources.tables import literal_rows
 
@@ -37,6 +37,9 @@ class Thresholds:
     activity: int = 10
     repeats: int = 1
 
+    def by_alert_type(self) -> dict[str, float]:
+        return {TRENDING_ITEM: self.rating, USER_SPIKE: self.activity, RATING_MANIPULATION: self.repeats}
+
 
 def is_high_rated(threshold: float = Thresholds.rating) -> Column:
     return F.col("avg_rating") > threshold
@@ -81,8 +84,7 @@ def rule_measures(tallies: DataFrame) -> DataFrame:
 
 def fired_alerts(tallies: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows of :func:`rule_measures` that exceed their rule's threshold."""
-    limits = {TRENDING_ITEM: thresholds.rating, USER_SPIKE: thresholds.activity, RATING_MANIPULATION: thresholds.repeats}
-    return rule_measures(tallies).where(F.col("measure") > _by_type(limits))
+    return rule_measures(tallies).where(F.col("measure") > _by_type(thresholds.by_alert_type()))
 
 
 def alert_records(alerts: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:
@@ -116,6 +118,22 @@ def alert_episodes(alerts: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:
     return episodes.drop(*PAIR, "run")
 
 
+def repeat_causes(events: DataFrame, threshold: int = Thresholds.repeats) -> DataFrame:
+    """The pairs rated repeatedly in a batch, with their number of ``distinct_events`` and the likely ``cause``.
+
+    ``resent`` means that all are copies of one event, which points at the producer and not at the user.
+    ``repeated`` means that one rating was given at different times, and ``changed`` that the ratings differ.
+    """
+    copies = with_batch(events).groupBy("batch_start", *PAIR, "rating", "sent_at").count()
+    cause = F.when(F.count("*") == 1, "resent").when(F.min("rating") == F.max("rating"), "repeated")
+    pairs = copies.groupBy("batch_start", *PAIR).agg(
+        F.sum("count").alias("rating_count"),
+        F.count("*").alias("distinct_events"),
+        cause.otherwise("changed").alias("cause"),
+    )
+    return repeated_ratings(pairs, threshold)
+
+
 def threshold_sweep(tallies: DataFrame, sweep: Mapping[str, Sequence[float]] = SWEEP) -> DataFrame:
     """How many alerts, subjects and batches each threshold of ``sweep`` would flag, zeros included."""
     thresholds = _by_type({name: F.lit([float(value) for value in values]) for name, values in sweep.items()})

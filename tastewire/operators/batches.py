@@ -7,7 +7,7 @@ Passing ``by=()`` takes all rows as a single batch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewire.functions.scores import best_first, trending_score
@@ -25,6 +25,11 @@ def with_batch(events: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:
     return events.withColumn("batch_start", interval_start(F.col("arrived_at"), length))
 
 
+def batch_window(length: int = BATCH_SECONDS) -> Column:
+    """An event's batch as a ``window`` to group by, which a watermark can close."""
+    return F.window("arrived_at", f"{length} seconds")
+
+
 def as_tallies(events: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:
     """Complete events as tallies of one."""
     return with_batch(events, length).select(

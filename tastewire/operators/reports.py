@@ -8,6 +8,7 @@ from tastewire.functions.times import utc_date
 from tastewire.operators.frames import union_all
 from tastewire.operators.ranking import leaderboard
 
+FEED_LENGTH = 20
 METRICS = ("total_interactions", "total_items", "total_users", "avg_rating")
 
 
@@ -51,7 +52,7 @@ def top_user_windows(users: DataFrame, k: int = 10) -> DataFrame:
     return best.select("rank_no", "user_id", "window_start", "interactions_count", "avg_rating")
 
 
-def latest_alerts(log: DataFrame, k: int = 20) -> DataFrame:
+def latest_alerts(log: DataFrame, k: int = FEED_LENGTH) -> DataFrame:
     """The last ``k`` entries of the log, newest first, with empty text for missing fields."""
     return leaderboard(log, [F.desc("position")], k).select("rank_no", "stamp", "alert_type", "message").fillna("")
 
@@ -64,7 +65,9 @@ def headline_metrics(items: DataFrame, users: DataFrame) -> DataFrame:
     """
     entities = both_sides(items, users).groupBy("side", "entity_id")
     totals = entities.agg(
-        F.sum("event_count").alias("events"), F.sum("avg_rating").alias("mean_sum"), F.count("avg_rating").alias("means")
+        F.sum("event_count").alias("events"),
+        F.sum("avg_rating").alias("mean_sum"),
+        F.count("avg_rating").alias("means"),
     )
     is_item = F.col("side") == "item"
     events, mean_sum, means = (F.sum(F.when(is_item, F.col(name))) for name in ("events", "mean_sum", "means"))
@@ -83,8 +86,8 @@ def dashboard_panels(items: DataFrame, users: DataFrame, log: DataFrame) -> Data
         shown = F.col(label).cast("string").alias("label"), amount.cast("double").alias("amount")
         return rows.select(F.lit(name).alias("panel"), "rank_no", *shown)
 
-    figures = (F.struct(F.lit(no), F.lit(name), F.col(name).cast("double") + 0) for no, name in enumerate(METRICS, 1))
-    metrics = headline_metrics(items, users).select(F.inline(F.array(*figures)).alias("rank_no", "metric", "value"))
+    metrics = headline_metrics(items, users).unpivot([], METRICS, "metric", "value")
+    metrics = metrics.withColumn("rank_no", F.array_position(F.lit(list(METRICS)), F.col("metric")).cast("int"))
     return union_all(
         panel("trending", top_item_windows(items), "item_id", F.col("trending_score")),
         panel("activity", top_user_windows(users), "user_id", F.col("interactions_count")),

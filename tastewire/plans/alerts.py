@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.operators import alerts, rings
 from tastewire.operators.batches import item_stats, pair_counts, top_trending, user_activity
-from tastewire.plans.inputs import output_path, replay_table, stored_tallies
+from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies
 from tastewire.streaming.alerting import AlertLog, RepeatRatings
 from tastewire.streaming.windows import HighRatedWindows, UserSpikeWindows
 
@@ -31,10 +31,22 @@ def alert_top_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log entries that the three rules give for stored events, to fill a gap in the log."""
+    """The log entries that the three rules give for the stored events."""
     return alerts.alert_records(alerts.fired_alerts(stored_tallies(spark, data_dir)))
 
 
+def alert_log_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of the stored events, written to a JSON-lines log in one go and read back from it."""
+    log = AlertLog(spark, output_path(spark))
+    log.log_alerts(stored_tallies(spark, data_dir), trigger=0)
+    return log.result()
+
+
+def alert_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated ratings of each batch, with producer resends told apart from what users did."""
+    return alerts.repeat_causes(stored_events(spark, data_dir))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that fire batch after batch for one cause, folded into episodes."""
     return alerts.alert_episodes(alerts.fired_alerts(stored_tallies(spark, data_dir)))

@@ -37,6 +37,13 @@ USER_SPIKES = f"SELECT * FROM ({BATCH_USER_ACTIVITY}) WHERE activity_count > 10"
 REPEATS_PER_BATCH = f"""
 WITH {EVENTS} SELECT batch_start, user_id, item_id, count(*) AS rating_count FROM events GROUP BY ALL HAVING count(*) > 1"""
 
+REPEAT_CAUSES = f"""
+WITH {EVENTS}
+SELECT batch_start, user_id, item_id, count(*) AS rating_count, count(DISTINCT (rating, sent_at)) AS distinct_events,
+       CASE WHEN count(DISTINCT rating) > 1 THEN 'changed'
+            WHEN count(DISTINCT sent_at) > 1 THEN 'repeated' ELSE 'resent' END AS cause
+FROM events GROUP BY batch_start, user_id, item_id HAVING count(*) > 1"""
+
 HIGH_RATED_TOP_ITEMS = f"SELECT * FROM ({BATCH_TOP_TRENDING}) WHERE avg_rating > 4.5"
 
 HIGH_RATED_WINDOWS = f"SELECT * FROM ({ARRIVAL_ITEM_WINDOWS}) WHERE avg_rating > 4.5"

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.jobs.history import RatingTable, clean_ratings
-from tastewire.operators.ratings import sample_ratings, split_counts, split_ratings, valid_ratings
-from tastewire.plans.inputs import output_path
+from tastewire.operators.ratings import first_users, sample_ratings, split_counts, split_ratings, valid_ratings
+from tastewire.plans.inputs import output_path, valid_history
 from tastewire.sources.ratings_csv import read_ratings_csv
 from tastewire.sources.tables import read_table, table_path, with_position
 
@@ -23,6 +23,11 @@ def ratings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ratings(read_table(spark, data_dir, "ratings"), output_path(spark))
 
 
+def rating_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete historical ratings from 0.5 to 5, filtered by the scan itself."""
+    return valid_history(spark, data_dir)
+
+
 def ratings_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 8% sample of the valid history."""
     return sample_ratings(_positioned_history(spark, data_dir)).drop("position")
@@ -40,6 +45,11 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_counts(split_ratings(_positioned_history(spark, data_dir)))
 
 
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five training users with whom a new model is previewed."""
+    return first_users(split_ratings(_positioned_history(spark, data_dir)).where("side = 'train'"))
+
+
 def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as a table of latest ratings, after the CSV export has been merged into it."""
     table = RatingTable(spark, output_path(spark))

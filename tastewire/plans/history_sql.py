@@ -16,6 +16,8 @@ _CSV = r"""csv AS (
 
 TYPED_CSV_RATINGS = f"WITH {_CSV} SELECT * FROM csv"
 
+VALID_RATINGS = f"WITH {HISTORY} SELECT * FROM history"
+
 RATING_VERDICTS = """
 SELECT user_id, item_id, rating, rated_at,
        CASE WHEN user_id IS NULL OR item_id IS NULL OR rated_at IS NULL OR rating IS NULL OR isnan(rating)

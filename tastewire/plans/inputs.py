@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
-from tastewire.operators.events import complete_events
+from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.ratings import valid_ratings
 from tastewire.sources.scratch import scratch_folder
 from tastewire.sources.tables import read_table, table_path
@@ -22,6 +22,11 @@ def stored_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_tallies(stored_events(spark, data_dir))
 
 
+def live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete rows of ``interactions`` whose rating lies on the scale."""
+    return valid_events(read_table(spark, data_dir, "interactions"))
+
+
 def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of ``ratings``."""
     return valid_ratings(read_table(spark, data_dir, "ratings"))

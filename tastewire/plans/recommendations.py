@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.jobs.live import serving_jobs
 from tastewire.jobs.training import precompute_lists
-from tastewire.model import approximate, corating, evaluation, recommend, segments
+from tastewire.model import approximate, corating, evaluation, fold_in, recommend, segments
 from tastewire.model.recommend import Recommender
-from tastewire.operators.events import valid_events
-from tastewire.plans.inputs import model_in_service, output_path, replay_table, valid_history
+from tastewire.plans.inputs import live_ratings, model_in_service, output_path, replay_table, valid_history
 from tastewire.schemas import PAIR
 from tastewire.sources.tables import read_table
 from tastewire.streaming.model_upkeep import FollowUps
@@ -25,6 +24,12 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommender(spark, data_dir).lists(seen=history.union(live))
 
 
+def recommend_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five items that they have not rated yet for the live users whom the model does not know, by folding them in."""
+    model, ratings = model_in_service(spark, data_dir), live_ratings(spark, data_dir)
+    return Recommender(fold_in.newcomer_model(model, ratings)).lists(seen=model.of_unknown_users(ratings))
+
+
 def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near-best items for every known user, from a shortlist of the catalogue."""
     return approximate.shortlist_recommendations(model_in_service(spark, data_dir))
@@ -57,8 +62,7 @@ def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the lists match what users went on to like on the stream."""
-    events = valid_events(read_table(spark, data_dir, "interactions"))
-    return evaluation.ranking_quality(_recommender(spark, data_dir), events)
+    return evaluation.ranking_quality(_recommender(spark, data_dir), live_ratings(spark, data_dir))
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

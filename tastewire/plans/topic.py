@@ -1,6 +1,6 @@
 """Queries on the event topic: publishing, decoding, landing and health."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.functions.validity import is_complete
@@ -8,8 +8,8 @@ from tastewire.jobs.live import publish_events
 from tastewire.operators import topic_health
 from tastewire.operators.events import mark_late, timed_events
 from tastewire.operators.frames import spread
-from tastewire.operators.wire import decode_records
-from tastewire.plans.inputs import output_path, replay_table
+from tastewire.operators.wire import decode_records, encode_events
+from tastewire.plans.inputs import output_path, replay_table, stored_events
 from tastewire.schemas import EVENT_FIELDS, PAIR
 from tastewire.sources.tables import read_table
 from tastewire.sources.topics import FolderTopic
@@ -21,14 +21,25 @@ def interaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events, published to a folder topic and read back with their payloads decoded."""
     topic = output_path(spark)
     publish_events(spread(read_table(spark, data_dir, "interactions")), topic)
-    key, payload = (F.col(name).cast("string") for name in ("record_key", "payload"))
-    return decode_records(FolderTopic(spark, topic).read()).select(key, "partition_no", payload, *EVENT_FIELDS)
+    records = decode_records(FolderTopic(spark, topic).read())
+    return records.select(_as_text("record_key"), "partition_no", _as_text("payload"), *EVENT_FIELDS)
+
+
+def user_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that publishing would send for the stored events, with key and payload as text."""
+    records = encode_events(spread(stored_events(spark, data_dir)))
+    return records.select(_as_text("record_key"), "partition_no", _as_text("payload"))
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events that have all four fields: those that the streaming jobs count."""
+    return stored_events(spark, data_dir)
 
 
 def interaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four event fields of every topic record, and whether it has them all."""
-    decoded = _decoded_topic(spark, data_dir)
-    return decoded.select("partition_no", "record_offset", *EVENT_FIELDS, is_complete(EVENT_FIELDS).alias("is_complete"))
+    decoded = _decoded_topic(spark, data_dir).select("partition_no", "record_offset", *EVENT_FIELDS)
+    return decoded.withColumn("is_complete", is_complete(EVENT_FIELDS))
 
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +75,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decoded_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(spread(read_table(spark, data_dir, "topic_records")))
+
+
+def _as_text(name: str) -> Column:
+    return F.col(name).cast("string")

@@ -1,11 +1,13 @@
 """The results of the topic queries, stated in SQL."""
 
-from tastewire.plans.inputs_sql import DECODED, EVENT_TIME, IS_COMPLETE, TIMED_EVENTS, TOPIC_EVENTS
+from tastewire.plans.inputs_sql import DECODED, EVENT_TIME, EVENTS, IS_COMPLETE, TIMED_EVENTS, TOPIC_EVENTS
 
 DECODED_RECORDS = f"""
 WITH {DECODED}
 SELECT partition_no, record_offset, user_id, item_id, rating, sent_at, {IS_COMPLETE} AS is_complete FROM decoded"""
 
+COMPLETE_EVENTS = f"WITH {EVENTS} SELECT * EXCLUDE (batch_start) FROM events"
+
 EVENT_TIMES = f"""
 WITH {TIMED_EVENTS}
 SELECT user_id, item_id, rating, event_time, arrived_at, arrived_at > event_time + INTERVAL 10 SECOND AS is_late

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.jobs import training
-from tastewire.model.als import fit_als, rating_counts
+from tastewire.model.als import TrainingSet
 from tastewire.model.baseline import fit_offsets
 from tastewire.model.evaluation import RMSE_GATE, model_error
 from tastewire.model.factors import per_dimension
 from tastewire.model.fold_in import fold_in_users
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut, backtest
-from tastewire.operators.events import valid_events
-from tastewire.plans.inputs import model_in_service, output_path, replay_table, valid_history
+from tastewire.plans.inputs import live_ratings, model_in_service, output_path, replay_table, valid_history
 from tastewire.sources.tables import literal_rows, read_table, table_path
 from tastewire.streaming.model_upkeep import ModelErrorWatch, ModelRefresher
 from tastewire.streaming.serving import RecommendationFeed
@@ -39,8 +38,8 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors fitted on the whole valid history."""
-    ratings = valid_history(spark, data_dir)
-    vectors = fit_als(ratings).entities().join(rating_counts(ratings), ["side", "entity_id"])
+    ratings = TrainingSet(valid_history(spark, data_dir))
+    vectors = ratings.fit().entities().join(ratings.counts, ["side", "entity_id"])
     return per_dimension(vectors).select("side", "entity_id", "dim", "rating_count", "weight")
 
 
@@ -83,7 +82,7 @@ def als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the live users that the saved model does not know."""
-    vectors = fold_in_users(model_in_service(spark, data_dir), valid_events(read_table(spark, data_dir, "interactions")))
+    vectors = fold_in_users(model_in_service(spark, data_dir), live_ratings(spark, data_dir))
     return per_dimension(vectors).select("user_id", "dim", "rating_count", "weight", "loss")
 
 
@@ -99,7 +98,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists served, each with its ``model_version``, while the model is retrained after every third of the stream."""
+    """The lists served, with their ``model_version``, while each third of the stream brings a retraining."""
     store, folder = _copy_of_saved_model(spark, data_dir), output_path(spark)
     feed = RecommendationFeed(spark, folder, store)
     refresher = ModelRefresher(spark, folder, valid_history(spark, data_dir), store)

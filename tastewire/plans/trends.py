@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.operators.batches import active_users, item_stats, top_by_votes, top_trending, user_activity
 from tastewire.operators.events import timed_events
+from tastewire.operators.lateness import lateness_sweep
 from tastewire.operators.windows import item_windows, rank_changes, user_windows
 from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies, valid_history
-from tastewire.sources.tables import read_table
+from tastewire.sources.tables import read_table, table_path
+from tastewire.sources.window_files import read_item_windows
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.late_data import EventTimeWindows
+from tastewire.streaming.run import run_replay
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
 from tastewire.streaming.windows import CurrentItemWindows, UserSessions, WindowAudience
 
@@ -18,6 +21,11 @@ def batch_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_stats(stored_tallies(spark, data_dir))
 
 
+def overall_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's event count, mean rating and trending score over all stored events."""
+    return item_stats(stored_tallies(spark, data_dir), by=())
+
+
 def batch_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's event count per batch."""
     return user_activity(stored_tallies(spark, data_dir))
@@ -58,11 +66,23 @@ def stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(data_dir, "topic_records", WindowAnalytics(spark, output_path(spark)))
 
 
+def window_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item windows of the raw topic as the dashboard finds them in the analytics job's JSON folder."""
+    job = WindowAnalytics(spark, output_path(spark), emit_changes=False)
+    run_replay([job], table_path(data_dir, "topic_records"))
+    return read_item_windows(spark, job.item_path).drop("position")
+
+
 def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed item windows by the sender's time, without the events that came too late."""
     return replay_table(data_dir, "interactions", EventTimeWindows(spark, output_path(spark)))
 
 
+def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each of six watermark delays would count in full, in part or not at all."""
+    return lateness_sweep(timed_events(read_table(spark, data_dir, "interactions")))
+
+
 def update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of item windows that each trigger's changes keep fresh."""
     return replay_table(data_dir, "interactions", CurrentItemWindows(spark, output_path(spark)))

@@ -9,6 +9,11 @@ FROM spread GROUP BY ALL"""
 
 BATCH_ITEM_STATS = f"WITH {EVENTS}, {ITEM_STATS} SELECT * EXCLUDE (rank_no) FROM item_stats"
 
+OVERALL_ITEM_STATS = f"""
+WITH {EVENTS}
+SELECT item_id, count(*) AS interaction_count, avg(rating) AS avg_rating, sum(rating) AS trending_score
+FROM events GROUP BY ALL"""
+
 BATCH_USER_ACTIVITY = f"WITH {EVENTS} SELECT batch_start, user_id, count(*) AS activity_count FROM events GROUP BY ALL"
 
 BATCH_ACTIVE_USERS = f"WITH {EVENTS} SELECT DISTINCT batch_start, user_id FROM events"
@@ -34,6 +39,8 @@ EVENT_TIME_ITEM_WINDOWS = f"WITH {TIMED_EVENTS}, {in_windows('timed', 'event_tim
 
 ARRIVAL_ITEM_WINDOWS = f"WITH {EVENTS}, {in_windows('events', 'arrived_at')} {_ITEM_WINDOWS}"
 
+TOPIC_ITEM_WINDOWS = f"WITH {TOPIC_EVENTS}, {in_windows('events', 'arrived_at')} {_ITEM_WINDOWS}"
+
 EVENT_TIME_USER_WINDOWS = f"""
 WITH {TIMED_EVENTS}, {in_windows("timed", "event_time")}
 SELECT window_start, window_end, user_id, count(*) AS interactions_count, avg(rating) AS avg_rating
@@ -66,6 +73,21 @@ marks AS (
 SELECT window_start, window_end, item_id, count(*) AS interaction_count, avg(rating) AS avg_rating
 FROM spread JOIN marks USING (batch_start) WHERE watermark IS NULL OR window_end > watermark GROUP BY ALL"""
 
+EVENTS_BY_LATENESS = f"""
+WITH {TIMED_EVENTS},
+batches AS (SELECT batch_start, max(event_time) AS latest FROM timed GROUP BY ALL),
+marks AS (
+    SELECT batch_start, unnest([0, 10, 30, 60, 300, 3600]) AS lateness_s,
+           (SELECT max(latest) FROM batches e WHERE e.batch_start < b.batch_start) AS clock
+    FROM batches b),
+judged AS (
+    SELECT lateness_s, time_bucket(INTERVAL 10 SECOND, event_time) AS pane, clock - to_seconds(lateness_s) AS mark,
+           len([s FOR s IN [10, 20, 30] IF mark IS NULL OR pane + to_seconds(s) > mark]) AS open_windows
+    FROM timed JOIN marks USING (batch_start))
+SELECT lateness_s, count(*) FILTER (open_windows = 3) AS whole_events,
+       count(*) FILTER (open_windows IN (1, 2)) AS partial_events, count(*) FILTER (open_windows = 0) AS lost_events
+FROM judged GROUP BY ALL"""
+
 DECAYED_SCORES = f"""
 WITH {EVENTS},
 aged AS (SELECT *, (max(epoch_us(arrived_at)) OVER () - epoch_us(arrived_at)) / 1e6 AS age FROM events)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import with_json_object
 from tastewire.functions.once import with_computed
-from tastewire.sources.lines import read_lines
+from tastewire.sources.files import Folder
+from tastewire.sources.lines import read_lines, trigger_folders
 
 # The fields of a log line.
 _ENTRY = {"timestamp": "STRING", "alert_type": "STRING", "message": "STRING"}
+_TAIL_GROWTH = 8
 
 
 def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
@@ -16,6 +18,21 @@ def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
 
     Reading goes on after a corrupt line, and a missing log is empty.
     """
-    lines = with_json_object(read_lines(spark, path, missing_ok=True), "parsed", F.col("line"), _ENTRY)
-    entries = with_computed(lines, entry=F.col("parsed")).where(F.col("entry").isNotNull())
+    return _parse_entries(read_lines(spark, path, missing_ok=True))
+
+
+def read_alert_log_tail(spark: SparkSession, path: str, entries: int) -> DataFrame:
+    """At least the last ``entries`` rows of the log. Of a streamed log, older trigger folders are not opened."""
+    folders, wanted = len(trigger_folders(Folder(spark, path))), _TAIL_GROWTH
+    while wanted < folders:
+        tail = _parse_entries(read_lines(spark, path, last_triggers=wanted))
+        if len(tail.take(entries)) == entries:
+            return tail
+        wanted *= _TAIL_GROWTH
+    return read_alert_log(spark, path)
+
+
+def _parse_entries(lines: DataFrame) -> DataFrame:
+    parsed = with_json_object(lines, "parsed", F.col("line"), _ENTRY)
+    entries = with_computed(parsed, entry=F.col("parsed")).where(F.col("entry").isNotNull())
     return entries.select("position", F.col("entry.timestamp").alias("stamp"), "entry.alert_type", "entry.message")

@@ -37,9 +37,13 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``. A missing folder has none."""
-        if not self.exists():
+        entries = self._system.listStatus(self._location) if self.exists() else []
+        if not len(entries):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._location))
+        # A job's folder gains thousands of entries a day, so their paths are fetched as one text: {first,second}.
+        apache = self.spark._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        names = f",{listing[1:-1]}".split(f",{entries[0].getPath().getParent()}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     def rename_to(self, target: "Folder") -> None:

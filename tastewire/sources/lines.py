@@ -16,31 +16,33 @@ def read_lines(
     ``path`` is a text file, a folder tree of text files, or a ``.parquet`` table into which such files
     were packed as ``line_id``, ``line`` and, if there were several, ``file_name``.
     ``position`` is unique and rises in file order; its type is not fixed.
-    Of a folder that only a streaming job has written to, ``last_triggers`` reads just so many of the newest parts.
+    Of a folder that only a streaming job has written to, ``last_triggers`` reads just the newest subfolders.
     """
     source = Folder(spark, path)
     if missing_ok and not source.exists():
         return literal_rows(spark, [], "file_name STRING, position BIGINT, line STRING")
     if source.path.endswith(".parquet"):
         return spread(_packed_lines(spark, source.path, suffix))
-    files = spark.read.text(_newest_parts(source, last_triggers), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    newest = trigger_folders(source)[-last_triggers:] if last_triggers else []
+    files = spark.read.text(newest or source.path, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     line_no = F.monotonically_increasing_id().alias("line_no")
     position = F.struct("_metadata.file_path", "_metadata.file_block_start", line_no)
     return files.select(_file_name().alias("file_name"), position.alias("position"), F.col("value").alias("line"))
 
 
+def trigger_folders(source: Folder) -> list[str]:
+    """The paths of the subfolders that a streaming job wrote, oldest first; none if ``source`` holds other data."""
+    names = [name for name in source.names() if not name.startswith(("_", "."))]
+    if all(name.startswith(TRIGGER_PREFIX) for name in names):
+        return [f"{source.path}/{name}" for name in names]
+    return []
+
+
 def _file_name() -> Column:
     """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def _newest_parts(source: Folder, count: int | None) -> list[str]:
-    parts = [name for name in source.names() if not name.startswith(("_", "."))] if count else []
-    if parts and all(name.startswith(TRIGGER_PREFIX) for name in parts):
-        return [f"{source.path}/{name}" for name in parts[-count:]]
-    return [source.path]
-
-
 def _packed_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     table = spark.read.parquet(path)
     if "file_name" in table.columns:

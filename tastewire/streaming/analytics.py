@@ -23,8 +23,8 @@ _LINE = (
 class WindowAnalytics(StreamJob):
     """Appends each closed item and user window once to the JSON-lines folders ``item_path`` and ``user_path``.
 
-    On every trigger it also emits the windows that changed, open ones included, as the feeds ``item``,
-    ``high_rated`` and ``user``: to the table ``changes`` or, with ``console``, to the terminal.
+    With ``emit_changes`` every trigger also emits the windows that changed, open ones included, as the feeds
+    ``item``, ``high_rated`` and ``user``: to the table ``changes`` or, with ``console``, to the terminal.
     """
 
     def __init__(
@@ -33,26 +33,24 @@ class WindowAnalytics(StreamJob):
         folder: str,
         sliding: Sliding = Sliding(),
         rating_threshold: float = Thresholds.rating,
+        emit_changes: bool = True,
         console: bool = False,
     ):
         super().__init__(spark, folder)
         self.sliding = sliding
         self.rating_threshold = rating_threshold
+        self.emit_changes = emit_changes
         self.console = console
-        # Two queries each keep an event's windows for its item and for its user.
-        self.state_rows_per_event = 4 * sliding.overlap
+        # Each query keeps an event's windows for its item and for its user.
+        self.state_rows_per_event = (2 if emit_changes else 1) * 2 * sliding.overlap
         self.changes = AppendTable(self.folder / "changes", _CHANGE, partition_by="feed")
         self._closed = AppendTable(self.folder / "windows", _LINE, partition_by="side", file_format="json")
         self.item_path, self.user_path = ((self._closed.folder / f"side={side}").path for side in ("item", "user"))
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         windows = entity_windows(on_arrival_clock(events), "arrived_at", self.sliding)
-        changes = self._feeds(windows).writeStream.outputMode("update")
-        if self.console:
-            changes = changes.format("console").option("truncate", False)
-        else:
-            changes = changes.foreachBatch(self.changes.append)
-        return {"windows": _as_lines(windows).writeStream.foreachBatch(self._closed.append), "changes": changes}
+        closed = {"windows": _as_lines(windows).writeStream.foreachBatch(self._closed.append)}
+        return closed | {"changes": self._change_writer(windows)} if self.emit_changes else closed
 
     def result(self) -> DataFrame:
         """The closed windows of both folders, told apart by ``side``."""
@@ -67,10 +65,13 @@ class WindowAnalytics(StreamJob):
             F.when(F.col("side") == "item", is_high_rated(self.rating_threshold)).alias("high_rated"),
         )
 
-    def _feeds(self, windows: DataFrame) -> DataFrame:
+    def _change_writer(self, windows: DataFrame) -> DataStreamWriter:
         stands_out = (F.col("side") == "item") & is_high_rated(self.rating_threshold)
         feeds = F.when(stands_out, F.lit(["item", "high_rated"])).otherwise(F.array("side"))
-        return windows.select(F.explode(feeds).alias("feed"), "*").drop("side")
+        writer = windows.select(F.explode(feeds).alias("feed"), "*").drop("side").writeStream.outputMode("update")
+        if self.console:
+            return writer.format("console").option("truncate", False)
+        return writer.foreachBatch(self.changes.append)
 
 
 def _as_lines(windows: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ happens to read it. That is why a backlog, a restart or a replay gives the same
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.operators.batches import BATCH_SECONDS
+from tastewire.operators.batches import batch_window
 from tastewire.operators.events import ALLOWED_LATENESS
 from tastewire.schemas import EVENT_FIELDS, PAIR
 
@@ -30,19 +30,20 @@ def on_arrival_clock(events: DataFrame, required: Sequence[str] = EVENT_FIELDS)
     return watermarked.dropna(subset=[*required, "arrived_at"])
 
 
-def arrival_batch() -> Column:
-    """The ``window`` of an event's batch."""
-    return F.window("arrived_at", f"{BATCH_SECONDS} seconds")
-
-
 def closed_batches(events: DataFrame) -> DataFrame:
     """The tallies of each batch. In append mode a batch reaches the sink whole, in one trigger, once it is over."""
-    pairs = on_arrival_clock(events).groupBy(arrival_batch(), *PAIR)
+    pairs = on_arrival_clock(events).groupBy(batch_window(), *PAIR)
     tallies = pairs.agg(F.count("*").alias("event_count"), F.sum("rating").alias("rating_sum"))
     return tallies.select(F.col("window.start").alias("batch_start"), *PAIR, "event_count", "rating_sum")
 
 
 def first_visits(events: DataFrame) -> DataFrame:
-    """Each ``batch_start`` and ``user_id`` once, as soon as it is seen, without waiting for the batch to end."""
-    visits = on_arrival_clock(events).select(arrival_batch(), "user_id").dropDuplicates()
-    return visits.select(F.col("window.start").alias("batch_start"), "user_id")
+    """Each ``batch_start`` and ``user_id``. In update mode it reaches the sink once, without waiting for the end.
+
+    ``dropDuplicates`` would shuffle every event of a hot account to one task. An aggregation combines them
+    first, and a visit is new while all of its events stem from one trigger.
+    """
+    stamped = on_arrival_clock(events).withColumn("triggered_at", F.current_timestamp())
+    is_new = F.min("triggered_at") == F.max("triggered_at")
+    visits = stamped.groupBy(batch_window(), "user_id").agg(is_new.alias("is_new"))
+    return visits.where("is_new").select(F.col("window.start").alias("batch_start"), "user_id")

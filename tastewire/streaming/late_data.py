@@ -1,14 +1,14 @@
 """Item windows by the sender's clock, with a watermark that does not depend on where triggers fall."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastewire.functions.times import interval_start, seconds
 from tastewire.operators.events import ALLOWED_LATENESS, with_event_time
-from tastewire.operators.windows import Sliding, with_bounds
+from tastewire.operators.lateness import event_time_panes, is_open, pane_windows
+from tastewire.operators.windows import Sliding
 from tastewire.schemas import EVENT_FIELDS
-from tastewire.streaming.clock import arrival_batch, on_arrival_clock
+from tastewire.streaming.clock import on_arrival_clock
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import AppendTable, HeldRows, each_trigger
 
@@ -20,13 +20,15 @@ class EventTimeWindows(StreamJob):
     """Writes each item window of event time once, leaving out the events that came after it had closed.
 
     Spark moves its own watermark between triggers, so which events are late would change with the load and on
-    every replay. Here a batch's watermark is the greatest event time of all earlier batches, less ``lateness``
-    seconds. An event counts in those of its windows that end after it. Only open windows are kept as state.
+    every replay. Its watermark therefore only completes batches of arrival time, and lateness is judged per
+    batch by :mod:`tastewire.operators.lateness`. Only open windows are kept as state.
     """
 
     state_rows_per_event = 1
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS, sliding: Sliding = Sliding()):
+    def __init__(
+        self, spark: SparkSession, folder: str, lateness: int = ALLOWED_LATENESS, sliding: Sliding = Sliding()
+    ):
         super().__init__(spark, folder)
         self.lateness = lateness
         self.sliding = sliding
@@ -35,14 +37,8 @@ class EventTimeWindows(StreamJob):
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         timed = on_arrival_clock(with_event_time(events), [*EVENT_FIELDS, "event_time"])
-        pane = interval_start(F.col("event_time"), self.sliding.slide).alias("pane")
-        panes = timed.groupBy(arrival_batch(), pane, "item_id").agg(
-            F.count("*").alias("interaction_count"),
-            F.sum("rating").alias("rating_sum"),
-            F.max("event_time").alias("latest"),
-        )
-        by_batch = panes.withColumn("batch_start", F.col("window.start")).drop("window")
-        return {"event_time_windows": each_trigger(by_batch, self._advance)}
+        panes = event_time_panes(timed, self.sliding, by=["item_id"])
+        return {"event_time_windows": each_trigger(panes, self._advance)}
 
     def finish(self) -> None:
         last = self.open.next_trigger()
@@ -56,26 +52,24 @@ class EventTimeWindows(StreamJob):
     def _advance(self, panes: DataFrame, trigger: int) -> None:
         # The windows of the latest event are always open, so the held rows also tell how far the clock has come.
         held = self.open.before(trigger)
-        earlier = held.agg(F.max("latest")).scalar()
-        # This window spans one row per batch of the trigger.
-        before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-        batches = panes.groupBy("batch_start").agg(F.max("latest").alias("latest"))
-        clocks = batches.select("batch_start", F.greatest(F.max("latest").over(before), earlier).alias("clock"))
-
-        spread = with_bounds(panes.join(clocks, "batch_start").select(self.sliding.over("pane"), "*"))
-        in_time = spread.where(F.col("clock").isNull() | self._is_open(F.col("clock")))
+        counted = pane_windows(panes, self.sliding, _clock(held)).where(is_open(F.col("clock"), self.lateness))
         windows = (
-            held.union(in_time.select(*held.columns))
+            held.union(counted.select(*held.columns))
             .groupBy(*_KEY)
-            .agg(*(F.sum(name).alias(name) for name in ("interaction_count", "rating_sum")), F.max("latest").alias("latest"))
+            .agg(
+                F.sum("interaction_count").alias("interaction_count"),
+                F.sum("rating_sum").alias("rating_sum"),
+                F.max("latest").alias("latest"),
+            )
         )
-        still_open = self._is_open(F.greatest(batches.agg(F.max("latest")).scalar(), earlier))
+        still_open = is_open(F.greatest(_clock(held), _clock(panes)), self.lateness)
         self._close(windows.where(~still_open), trigger)
         self.open.hold(windows.where(still_open), trigger)
 
-    def _is_open(self, clock):
-        return F.col("window_end") > clock - seconds(self.lateness)
-
     def _close(self, windows: DataFrame, trigger: int) -> None:
         mean = F.col("rating_sum") / F.col("interaction_count")
         self.closed.append(windows.select(*_KEY, "interaction_count", mean.alias("avg_rating")), trigger)
+
+
+def _clock(rows: DataFrame) -> Column:
+    return rows.agg(F.max("latest")).scalar()

@@ -70,7 +70,7 @@ class RecommendationFeed(ModelJob):
         self.latencies = AppendTable(self.folder / "latencies", f"trigger BIGINT, {_LATENCY}")
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"recommendations": first_visits(events).writeStream.foreachBatch(self._serve)}
+        return {"recommendations": first_visits(events).writeStream.outputMode("update").foreachBatch(self._serve)}
 
     def result(self) -> DataFrame:
         return self.served.read().drop("model_version")

@@ -22,8 +22,10 @@ from tests.compare import assert_same_rows, run_sql
 
 STATED = [
     (alerts.alert_episodes, alerts_sql.ALERT_EPISODES),
+    (alerts.alert_log_sink, alerts_sql.STORED_EVENT_ALERTS),
     (alerts.alert_rating_manipulation, alerts_sql.REPEATS_PER_BATCH),
     (alerts.alert_records, alerts_sql.STORED_EVENT_ALERTS),
+    (alerts.alert_repeat_causes, alerts_sql.REPEAT_CAUSES),
     (alerts.alert_threshold_sweep, alerts_sql.THRESHOLD_SWEEP),
     (alerts.alert_top_trending, alerts_sql.HIGH_RATED_TOP_ITEMS),
     (alerts.alert_trending_item, alerts_sql.HIGH_RATED_ITEMS),
@@ -33,6 +35,7 @@ STATED = [
     (alerts.manipulation_rings, alerts_sql.MANIPULATION_RINGS),
     (alerts.stream_alerts, alerts_sql.TOPIC_ALERTS),
     (alerts.stream_repeat_ratings, alerts_sql.REPEATS_IN_STREAM),
+    (history.rating_range_filter, history_sql.VALID_RATINGS),
     (history.ratings_clean, history_sql.RATING_VERDICTS),
     (history.ratings_csv_scan, history_sql.TYPED_CSV_RATINGS),
     (history.ratings_upsert, history_sql.MERGED_RATINGS),
@@ -60,6 +63,7 @@ STATED = [
     (reports.trending_score_backfill, reports_sql.BACKFILLED_SCORES),
     (reports.window_output_compaction, reports_sql.COMPACTED_USER_WINDOWS),
     (topic.assign_event_time, topic_sql.EVENT_TIMES),
+    (topic.drop_incomplete, topic_sql.COMPLETE_EVENTS),
     (topic.interaction_decode, topic_sql.DECODED_RECORDS),
     (topic.partition_balance, topic_sql.PARTITION_BALANCE),
     (topic.stream_ratings_upsert, topic_sql.CURRENT_RATINGS),
@@ -75,13 +79,16 @@ STATED = [
     (trends.decayed_trending, trends_sql.DECAYED_SCORES),
     (trends.item_window_stats, trends_sql.EVENT_TIME_ITEM_WINDOWS),
     (trends.live_vs_history, trends_sql.RECEPTION_SHIFTS),
+    (trends.overall_trending, trends_sql.OVERALL_ITEM_STATS),
     (trends.stream_analytics, trends_sql.TOPIC_WINDOWS),
     (trends.trending_rank_changes, trends_sql.RANK_CHANGES),
     (trends.trending_without_repeats, trends_sql.TOP_BY_VOTES),
     (trends.update_sink, trends_sql.ARRIVAL_ITEM_WINDOWS),
     (trends.user_sessions, trends_sql.USER_SESSIONS),
     (trends.user_window_activity, trends_sql.EVENT_TIME_USER_WINDOWS),
+    (trends.watermark_delay_sweep, trends_sql.EVENTS_BY_LATENESS),
     (trends.watermark_late_data, trends_sql.WINDOWS_WITHOUT_LATE_EVENTS),
+    (trends.window_json_sink, trends_sql.TOPIC_ITEM_WINDOWS),
 ]
 
 each_query = pytest.mark.parametrize(("query", "sql"), STATED, ids=[query.__name__ for query, _ in STATED])
