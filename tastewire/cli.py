@@ -1,16 +1,13 @@
 """The command line: ``python -m tastewire COMMAND``."""
 
-import argparse
 import logging
-from argparse import ArgumentParser, Namespace
+import time
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastewire.jobs.history import RatingTable, clean_ratings
-from tastewire.jobs.live import monitoring_jobs, publish_events, run_jobs, serving_jobs
-from tastewire.jobs.reporting import CompactedActivity, refresh_dashboard
-from tastewire.jobs.training import precompute_lists, refresh_model, search_settings, train_if_missing, train_recommender
+from tastewire.jobs import history, live, reporting, training
 from tastewire.model.evaluation import RMSE_GATE
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds
@@ -18,40 +15,75 @@ from tastewire.operators.ratings import SEED, valid_ratings
 from tastewire.operators.wire import TOPIC_PARTITIONS
 from tastewire.plans.catalogue import named_queries
 from tastewire.session import build_session
-from tastewire.streaming.alerting import AlertLog, RepeatRatings
-from tastewire.streaming.analytics import WindowAnalytics
-from tastewire.streaming.archive import CurrentRatings, TopicArchive, TopicProgress
+from tastewire.sources.scratch import scratch_scope
+from tastewire.streaming import alerting, analytics, archive, late_data, model_upkeep, running_totals, serving, windows
 from tastewire.streaming.job import StreamJob
-from tastewire.streaming.late_data import EventTimeWindows
-from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, ModelRefresher
-from tastewire.streaming.running_totals import DecayedTrending, HotKeys, ReceptionShift
-from tastewire.streaming.serving import FallbackFeed, PersonalTrendsFeed
-from tastewire.streaming.windows import CurrentItemWindows, HighRatedWindows, UserSessions, UserSpikeWindows, WindowAudience
+
+log = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], None]
 
 _SHOWN_ROWS = 50
-_PLAIN_JOBS = {
-    "archive": TopicArchive,
-    "progress": TopicProgress,
-    "current-ratings": CurrentRatings,
-    "current-windows": CurrentItemWindows,
-    "event-time-windows": EventTimeWindows,
-    "high-rated-windows": HighRatedWindows,
-    "spike-windows": UserSpikeWindows,
-    "repeat-ratings": RepeatRatings,
-    "sessions": UserSessions,
-    "audience": WindowAudience,
-    "decayed-trending": DecayedTrending,
-    "hot-keys": HotKeys,
+
+_STREAM_JOBS: dict[str, type[StreamJob]] = {
+    "analytics": analytics.WindowAnalytics,
+    "alerts": alerting.AlertLog,
+    "highlights": serving.BatchHighlights,
+    "archive": archive.TopicArchive,
+    "progress": archive.TopicProgress,
+    "current-ratings": archive.CurrentRatings,
+    "current-windows": windows.CurrentItemWindows,
+    "event-time-windows": late_data.EventTimeWindows,
+    "high-rated-windows": windows.HighRatedWindows,
+    "spike-windows": windows.UserSpikeWindows,
+    "repeat-ratings": alerting.RepeatRatings,
+    "sessions": windows.UserSessions,
+    "audience": windows.WindowAudience,
+    "decayed-trending": running_totals.DecayedTrending,
+    "hot-keys": running_totals.HotKeys,
+    "reception": running_totals.ReceptionShift,
+    "recommendations": serving.RecommendationFeed,
+    "with-fallback": serving.FallbackFeed,
+    "among-trending": serving.PersonalTrendsFeed,
+    "follow-ups": model_upkeep.FollowUps,
+    "model-error": model_upkeep.ModelErrorWatch,
 }
-_MODEL_JOBS = {
-    "with-fallback": FallbackFeed,
-    "among-trending": PersonalTrendsFeed,
-    "follow-ups": FollowUps,
-    "model-error": ModelErrorWatch,
+
+# Every argument by name. A command lists it bare to make it positional, and with two dashes to make it an option.
+_ARGUMENTS = {
+    "csv": {"help": "a CSV file of ratings, or a folder of them"},
+    "history": {"help": "a Parquet table of user_id, item_id, rating and rated_at"},
+    "events": {"help": "a Parquet table of user_id, item_id, rating, sent_at and arrived_at"},
+    "users": {"help": "a Parquet table with the user_id values to recommend to"},
+    "model": {"help": "the model folder"},
+    "source": {"help": "kafka://HOST:PORT/TOPIC, a folder topic, or a .parquet table to replay"},
+    "destination": {"help": "kafka://HOST:PORT/TOPIC or a folder topic"},
+    "output": {"help": "the folder to write to"},
+    "folder": {"help": "the folder that the job writes to"},
+    "items": {"help": "the JSON folder of item windows"},
+    "activity": {"help": "the JSON folder of user windows"},
+    "log": {"help": "the alert log"},
+    "data": {"help": "the folder of the standard tables"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": _STREAM_JOBS, "metavar": "job", "help": "one of: %(choices)s"},
+    "jobs": {"nargs": "+", "choices": _STREAM_JOBS, "metavar": "job", "help": "any of: %(choices)s"},
+    "sample": {"type": float, "default": 1.0, "help": "the share of the ratings to train and test on"},
+    "gate": {"type": float, "default": RMSE_GATE, "help": "the test error above which to refit"},
+    "seed": {"type": int, "default": SEED, "help": "the seed of the sample and the split"},
+    "partitions": {"type": int, "default": TOPIC_PARTITIONS, "help": "the topic's partitions"},
+    "trigger": {"help": "an interval such as '10 seconds', or available-now; else the job's own"},
+    "starting": {"choices": ["latest", "earliest"], "default": "latest", "help": "the offsets of a new job"},
+    "heartbeats": {"action": "store_true", "help": "close batches by the wall clock while the topic is quiet"},
+    "console": {"action": "store_true", "help": "show each trigger's news on the terminal"},
+    "rating-above": {"type": float, "default": Thresholds.rating, "help": "flag an item whose mean rating is higher"},
+    "events-above": {"type": int, "default": Thresholds.activity, "help": "flag a user with more events in a batch"},
+    "repeats-above": {"type": int, "default": Thresholds.repeats, "help": "flag a pair with more events in a batch"},
+    "every": {"type": float, "metavar": "SECONDS", "help": "keep refreshing on the terminal at this interval"},
 }
-_HISTORY_JOBS = {"reception": ReceptionShift}
+_FOLLOWING = ("--trigger", "--starting", "--heartbeats")
+_THRESHOLDS = ("--rating-above", "--events-above", "--repeats-above")
+
+_commands: dict[Handler, Sequence[str]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,196 +93,197 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.handler(SparkSession.getActiveSession() or build_session(f"tastewire {options.command}"), options)
 
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tastewire", description="Rating analytics, alerting and recommendation on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for handler, arguments in _commands.items():
+        name, purpose = handler.__name__.strip("_").replace("_", "-"), handler.__doc__
+        command = commands.add_parser(
+            name, help=purpose.splitlines()[0], description=purpose, formatter_class=ArgumentDefaultsHelpFormatter
+        )
+        command.set_defaults(handler=handler)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument.removeprefix("--")])
+    return parser
+
+
+def _command(*arguments: str) -> Callable[[Handler], Handler]:
+    """Make a function the command of its name, with its docstring as the help."""
+
+    def register(handler: Handler) -> Handler:
+        _commands[handler] = arguments
+        return handler
+
+    return register
+
+
+@_command("csv", "model", "--sample", "--gate", "--seed")
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the recommender from CSV rating files and save it."""
-    report = train_recommender(spark, options.csv, options.model, options.sample, options.gate, options.seed)
+    report = training.train_recommender(spark, options.csv, options.model, options.sample, options.gate, options.seed)
     _show(report.summary)
+    _show(report.preview)
 
 
+@_command("history", "model")
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Choose rank and regularisation by hold-out error and save the best model."""
-    _show(search_settings(spark.read.parquet(options.history), options.model))
+    _show(training.search_settings(spark.read.parquet(options.history), options.model))
 
 
+@_command("history", "events", "model")
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Retrain on history plus stored live events and replace the saved model."""
-    history, events = spark.read.parquet(options.history), spark.read.parquet(options.events)
-    _show(refresh_model(history, events, ModelStore(spark, options.model)).groupBy("side", "is_new").count())
+    ratings, events = spark.read.parquet(options.history), spark.read.parquet(options.events)
+    _show(training.refresh_model(ratings, events, ModelStore(spark, options.model)).groupBy("side", "is_new").count())
+
+
+@_command("events", "model")
+def _fold_in(spark: SparkSession, options: Namespace) -> None:
+    """Add the unknown users of stored live events to the saved model, without retraining."""
+    admitted = training.admit_newcomers(spark.read.parquet(options.events), ModelStore(spark, options.model))
+    log.info("added %d users to the model", admitted)
 
 
+@_command("model", "output", "--users")
 def _recommend(spark: SparkSession, options: Namespace) -> None:
     """Write the saved model's lists as a table."""
     users = spark.read.parquet(options.users) if options.users else None
-    precompute_lists(ModelStore(spark, options.model).load(), options.output, users)
+    training.precompute_lists(ModelStore(spark, options.model).load(), options.output, users)
 
 
+@_command("history", "output")
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Write the rating history as a table laid out by verdict."""
-    _show(clean_ratings(spark.read.parquet(options.history), options.output).groupBy("verdict").count())
+    _show(history.clean_ratings(spark.read.parquet(options.history), options.output).groupBy("verdict").count())
 
 
+@_command("csv", "output", "--history")
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge a CSV export into the table of latest ratings."""
-    table = RatingTable(spark, options.output)
+    """Merge a CSV export into the table of latest ratings, which starts from --history if it is new."""
+    table = history.RatingTable(spark, options.output)
     if options.history:
         table.start_from(spark.read.parquet(options.history))
     table.merge_csv(options.csv)
     _show(table.read().groupBy("outcome").count())
 
 
+@_command("events", "destination", "--partitions")
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish a table of events to a topic."""
-    publish_events(spark.read.parquet(options.events), options.destination, options.partitions)
+    live.publish_events(spark.read.parquet(options.events), options.destination, options.partitions)
 
 
+@_command("source", "output", *_FOLLOWING, "--console", "--rating-above")
 def _analytics(spark: SparkSession, options: Namespace) -> None:
     """Stream sliding item and user windows to JSON folders."""
-    job = WindowAnalytics(spark, options.output, rating_threshold=options.rating_above, console=options.console)
+    job = analytics.WindowAnalytics(
+        spark, options.output, rating_threshold=options.rating_above, console=options.console
+    )
     _run([job], options)
 
 
+@_command("source", "output", *_FOLLOWING, "--console", *_THRESHOLDS)
 def _alerts(spark: SparkSession, options: Namespace) -> None:
     """Stream alerts to a JSON log."""
-    _run([AlertLog(spark, options.output, _thresholds(options), options.console)], options)
+    _run([alerting.AlertLog(spark, options.output, _thresholds(options), options.console)], options)
 
 
+@_command("source", "output", *_FOLLOWING, "--console", *_THRESHOLDS)
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Run analytics and alerts side by side."""
-    _run(monitoring_jobs(spark, options.output, _thresholds(options), options.console), options)
+    _run(live.monitoring_jobs(spark, options.output, _thresholds(options), options.console), options)
 
 
+@_command(
+    "source", "model", "output", *_FOLLOWING, "--console", "--rating-above", "--repeats-above", "--csv", "--history"
+)
 def _serve(spark: SparkSession, options: Namespace) -> None:
-    """Stream recommendations, trends and warnings, always from the newest saved model."""
+    """Stream recommendations, trends and warnings, always from the newest saved model.
+
+    With --csv a model is trained first if the folder has none. With --history it is retrained as events arrive.
+    """
     if options.csv:
-        train_if_missing(spark, options.csv, options.model)
+        training.train_if_missing(spark, options.csv, options.model)
     store = ModelStore(spark, options.model, keep_replaced=True)
-    jobs: list[StreamJob] = [*serving_jobs(spark, options.output, store, _thresholds(options))]
+    thresholds = Thresholds(rating=options.rating_above, repeats=options.repeats_above)
+    jobs: list[StreamJob] = [*live.serving_jobs(spark, options.output, store, thresholds, options.console)]
     if options.history:
-        jobs.append(ModelRefresher(spark, options.output, _valid_history(spark, options), store))
+        jobs.append(model_upkeep.ModelRefresher(spark, options.output, _valid_history(spark, options.history), store))
     _run(jobs, options)
 
 
+@_command("source", "output", "jobs", *_FOLLOWING, "--model", "--history")
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Run any of the other streaming jobs side by side."""
+    """Run any streaming jobs side by side, with their usual settings."""
+    _run([_named_job(spark, name, options.output, options) for name in dict.fromkeys(options.jobs)], options)
 
-    def job(name: str) -> StreamJob:
-        if name in _MODEL_JOBS:
-            return _MODEL_JOBS[name](spark, options.output, ModelStore(spark, options.model).load())
-        if name in _HISTORY_JOBS:
-            return _HISTORY_JOBS[name](spark, options.output, _valid_history(spark, options))
-        return _PLAIN_JOBS[name](spark, options.output)
 
-    for option, jobs in (("model", _MODEL_JOBS), ("history", _HISTORY_JOBS)):
-        if getattr(options, option) is None and (needing := jobs.keys() & options.jobs):
-            raise SystemExit(f"--{option} is needed for {', '.join(sorted(needing))}")
-    _run([job(name) for name in dict.fromkeys(options.jobs)], options)
+@_command("folder", "job", "--model", "--history", "--output")
+def _result(spark: SparkSession, options: Namespace) -> None:
+    """Show what a streaming job has written so far, or copy it to a plain table."""
+    _deliver(_named_job(spark, options.job, options.folder, options).result(), options.output)
 
 
+@_command("items", "activity", "log", "--output", "--every")
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute the five dashboard panels."""
-    panels = refresh_dashboard(spark, options.items, options.activity, options.log)
-    _deliver(panels.orderBy("panel", "rank_no"), options)
-
-
+    if options.every is not None and options.output:
+        raise SystemExit("--every shows the panels on the terminal and takes no --output")
+    while True:
+        started = time.monotonic()
+        with scratch_scope():
+            panels = reporting.refresh_dashboard(spark, options.items, options.activity, options.log)
+            _deliver(panels.orderBy("panel", "rank_no"), options.output)
+        if options.every is None:
+            return
+        time.sleep(max(0.0, started + options.every - time.monotonic()))
+
+
+@_command("activity", "output")
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the JSON files of user windows into a dated table."""
-    CompactedActivity(spark, options.output).compact(options.activity)
+    reporting.CompactedActivity(spark, options.output).compact(options.activity)
 
 
+@_command("data", "name", "--output")
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of the standard tables."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    _deliver(named_queries()[options.name](spark, options.data), options.output)
+
+
+def _named_job(spark: SparkSession, name: str, folder: str, options: Namespace) -> StreamJob:
+    def needed(option: str) -> str:
+        if getattr(options, option) is None:
+            raise SystemExit(f"--{option} is needed for {name}")
+        return getattr(options, option)
+
+    job_class = _STREAM_JOBS[name]
+    if issubclass(job_class, serving.ModelJob):
+        return job_class(spark, folder, ModelStore(spark, needed("model")).load())
+    if job_class is running_totals.ReceptionShift:
+        return job_class(spark, folder, _valid_history(spark, needed("history")))
+    return job_class(spark, folder)
 
 
 def _run(jobs: Sequence[StreamJob], options: Namespace) -> None:
-    run_jobs(jobs, options.source, options.trigger, options.starting)
+    live.run_jobs(jobs, options.source, options.trigger, options.starting, options.heartbeats)
 
 
 def _thresholds(options: Namespace) -> Thresholds:
     return Thresholds(options.rating_above, options.events_above, options.repeats_above)
 
 
-def _valid_history(spark: SparkSession, options: Namespace) -> DataFrame:
-    return valid_ratings(spark.read.parquet(options.history))
+def _valid_history(spark: SparkSession, path: str) -> DataFrame:
+    return valid_ratings(spark.read.parquet(path))
 
 
 def _show(result: DataFrame) -> None:
     result.show(_SHOWN_ROWS, truncate=100)
 
 
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         _show(result)
-
-
-_PATHS = {
-    "csv": "a CSV file of ratings, or a folder of them",
-    "history": "a Parquet table of user_id, item_id, rating and rated_at",
-    "events": "a Parquet table of user_id, item_id, rating, sent_at and arrived_at",
-    "users": "a Parquet table with the user_id values to recommend to",
-    "model": "the model folder",
-    "source": "kafka://HOST:PORT/TOPIC, a folder topic, or a .parquet table to replay",
-    "destination": "kafka://HOST:PORT/TOPIC or a folder topic",
-    "output": "the folder to write to",
-    "items": "the JSON folder of item windows",
-    "activity": "the JSON folder of user windows",
-    "log": "the alert log",
-    "data": "the folder of the standard tables",
-}
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tastewire", description="Rating analytics, alerting and recommendation on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(handler: Handler, paths: str, optional_paths: str = "") -> ArgumentParser:
-        sub = commands.add_parser(
-            handler.__name__.lstrip("_"),
-            help=handler.__doc__,
-            description=handler.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
-        )
-        sub.set_defaults(handler=handler)
-        for path in paths.split():
-            sub.add_argument(path, help=_PATHS[path])
-        for path in optional_paths.split():
-            sub.add_argument(f"--{path}", help=_PATHS[path])
-        if "source" in paths:
-            sub.add_argument("--trigger", help="an interval such as '10 seconds', or available-now; else the job's own")
-            sub.add_argument("--starting", choices=["latest", "earliest"], default="latest", help="a new job's offsets")
-        return sub
-
-    train = command(_train, "csv model")
-    train.add_argument("--sample", type=float, default=1.0, help="the share of the ratings to train and test on")
-    train.add_argument("--gate", type=float, default=RMSE_GATE, help="the test error above which to refit")
-    train.add_argument("--seed", type=int, default=SEED, help="the seed of the sample and the split")
-    command(_tune, "history model")
-    command(_refresh, "history events model")
-    command(_recommend, "model output", "users")
-    command(_clean, "history output")
-    command(_merge, "csv output", "history")
-    publish = command(_publish, "events destination")
-    publish.add_argument("--partitions", type=int, default=TOPIC_PARTITIONS, help="the topic's partitions")
-
-    analytics, alerts, monitor = (command(handler, "source output") for handler in (_analytics, _alerts, _monitor))
-    serve = command(_serve, "source model output")
-    serve.add_argument("--csv", help="CSV ratings to train on first, if the model folder is empty")
-    serve.add_argument("--history", help="a rating history; with it the model is retrained as events arrive")
-    for sub in (analytics, alerts, monitor, serve):
-        sub.add_argument("--rating-above", type=float, default=Thresholds.rating, help="an item's mean that stands out")
-    for sub in (alerts, monitor, serve):
-        sub.add_argument("--repeats-above", type=int, default=Thresholds.repeats, help="a pair's events in a batch")
-    for sub in (alerts, monitor):
-        sub.add_argument("--events-above", type=int, default=Thresholds.activity, help="a user's events in a batch")
-    serve.set_defaults(events_above=Thresholds.activity)
-    for sub in (analytics, alerts, monitor):
-        sub.add_argument("--console", action="store_true", help="show each trigger's news on the terminal")
-    stream = command(_stream, "source output", "model history")
-    stream.add_argument("jobs", nargs="+", choices=[*_PLAIN_JOBS, *_MODEL_JOBS, *_HISTORY_JOBS])
-
-    command(_dashboard, "items activity log", "output")
-    command(_compact, "activity output")
-    command(_query, "data", "output").add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    return parser

@@ -1,10 +1,9 @@
 """Jobs that produce a model, and its lists."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.model.als import AlsSettings, fit_als
 from tastewire.model.evaluation import RMSE_GATE, fit_by_entity
@@ -17,11 +16,9 @@ from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import SEED, first_users, overlay_live, sample_ratings, valid_ratings
 from tastewire.schemas import PAIR
 from tastewire.sources.ratings_csv import read_ratings_csv
-from tastewire.sources.scratch import materialize
+from tastewire.sources.scratch import materialize, scratch_scope
 from tastewire.sources.tables import literal_rows
 
-log = logging.getLogger(__name__)
-
 _SUMMARY = (
     "valid_rows BIGINT, train_rows BIGINT, test_rows BIGINT, scored_rows BIGINT, first_rmse DOUBLE, "
     "refitted BOOLEAN, model_rank INT, final_rmse DOUBLE, train_rmse DOUBLE"
@@ -37,9 +34,10 @@ class TrainingReport:
     """One row of counts and errors, and the saved model's lists for a few training users."""
 
     summary: DataFrame
-    preview: list[Row]
+    preview: DataFrame
 
 
+@scratch_scope()
 def train_recommender(
     spark: SparkSession,
     csv_path: str,
@@ -56,12 +54,13 @@ def train_recommender(
     store = ModelStore(spark, model_path)
     store.save(kept.model)
 
-    preview = sorted(Recommender(store.load()).lists(first_users(hold_out.train)).collect())
-    log.info("preview of the saved model: %s", preview)
+    lists = Recommender(store.load()).lists(first_users(hold_out.train))
+    preview = spark.createDataFrame(lists.toArrow()).orderBy("user_id", "rank_no")
     errors = first.test_rmse, kept is not first, kept.settings.rank, kept.test_rmse, kept.train_rmse
     return TrainingReport(literal_rows(spark, [(*hold_out.counts, first.scored_rows, *errors)], _SUMMARY), preview)
 
 
+@scratch_scope()
 def train_if_missing(spark: SparkSession, csv_path: str, model_path: str) -> None:
     """Fit on all valid CSV ratings and save the model, unless an earlier run already has."""
     store = ModelStore(spark, model_path)
@@ -69,6 +68,7 @@ def train_if_missing(spark: SparkSession, csv_path: str, model_path: str) -> Non
         store.save(fit_als(materialize(valid_ratings(read_ratings_csv(spark, csv_path)).select(*PAIR, "rating"))))
 
 
+@scratch_scope()
 def search_settings(ratings: DataFrame, model_path: str, grid: Sequence[AlsSettings] = GRID) -> DataFrame:
     """Fit every setting of ``grid`` on one split of the history, save the best model and report all errors."""
     spark = ratings.sparkSession
@@ -92,6 +92,7 @@ def refresh_model(history: DataFrame, events: DataFrame, store: ModelStore) -> D
     return report
 
 
+@scratch_scope()
 def admit_newcomers(events: DataFrame, store: ModelStore) -> int:
     """Add the unknown users among ``events`` to the model in ``store``, without retraining. Return their number."""
     model = store.load()

@@ -95,7 +95,7 @@ def listed_ratings(recommender: Recommender, tallies: DataFrame) -> DataFrame:
 
 
 def follow_ups(visits: DataFrame, horizon: int = FOLLOW_UP_SECONDS, length: int = BATCH_SECONDS) -> DataFrame:
-    """Per batch of :func:`listed_ratings`: who was served at its end, and what they rated within ``horizon`` seconds."""
+    """Per batch of :func:`listed_ratings`: who was served at its end, and what they rated within the ``horizon``."""
     if horizon % length:
         raise ValueError("the horizon must be a whole number of batches")
     # A user has one row per batch, however many events they send.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -77,7 +78,7 @@ class HoldOut:
         """Try every setting. Best first: lowest test error, then lower rank, then stronger regularisation."""
         with ThreadPoolExecutor(parallel_fits) as pool:
             inherit = inheritable_thread_target(self._split.sparkSession)
-            running = [pool.submit(inherit(self.trial), settings) for settings in grid]
+            running = [pool.submit(copy_context().run, inherit(self.trial), settings) for settings in grid]
         trials = (future.result() for future in running)
         return sorted(trials, key=lambda t: (t.test_rmse or 0, t.settings.rank, -t.settings.regularisation))
 

@@ -35,7 +35,8 @@ SELECT batch_start, item_id, avg_rating, interaction_count FROM ({BATCH_ITEM_STA
 USER_SPIKES = f"SELECT * FROM ({BATCH_USER_ACTIVITY}) WHERE activity_count > 10"
 
 REPEATS_PER_BATCH = f"""
-WITH {EVENTS} SELECT batch_start, user_id, item_id, count(*) AS rating_count FROM events GROUP BY ALL HAVING count(*) > 1"""
+WITH {EVENTS}
+SELECT batch_start, user_id, item_id, count(*) AS rating_count FROM events GROUP BY ALL HAVING count(*) > 1"""
 
 REPEAT_CAUSES = f"""
 WITH {EVENTS}
@@ -72,7 +73,8 @@ fired AS (
               < batch_start - INTERVAL 10 SECOND AS resumes
     FROM measures WHERE measure > usual_threshold),
 numbered AS (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY alert_type, subject ORDER BY batch_start) AS episode FROM fired)
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY alert_type, subject ORDER BY batch_start) AS episode
+    FROM fired)
 SELECT alert_type, subject, min(batch_start) AS episode_start, max(batch_start) + INTERVAL 10 SECOND AS episode_end,
        count(*) AS batch_count, sum(n)::BIGINT AS event_count
 FROM numbered GROUP BY alert_type, subject, episode"""

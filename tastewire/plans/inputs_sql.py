@@ -3,7 +3,8 @@
 _CLOCK = r"'\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d'"
 EVENT_TIME = f"""CASE WHEN regexp_full_match(sent_at, {_CLOCK}) AND sent_at NOT LIKE '0000%'
     THEN try_strptime(sent_at, '%Y-%m-%d %H:%M:%S') END"""
-IS_COMPLETE = "coalesce(user_id IS NOT NULL AND item_id IS NOT NULL AND sent_at IS NOT NULL AND NOT isnan(rating), false)"
+IS_COMPLETE = """coalesce(
+    user_id IS NOT NULL AND item_id IS NOT NULL AND sent_at IS NOT NULL AND NOT isnan(rating), false)"""
 BATCH_START = "time_bucket(INTERVAL 10 SECOND, arrived_at)"
 DOT = "list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[])"
 
@@ -13,11 +14,13 @@ def json_object(text: str) -> str:
 
 
 def json_integer(field: str) -> str:
-    return f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> '$.{field}' AS BIGINT) END"
+    path = f"'$.{field}'"
+    return f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> {path} AS BIGINT) END"
 
 
 def json_number(field: str) -> str:
-    return f"CASE WHEN json_type(j, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> '$.{field}')::DOUBLE END"
+    path = f"'$.{field}'"
+    return f"CASE WHEN json_type(j, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (j ->> {path})::DOUBLE END"
 
 
 def in_windows(rows: str, time: str) -> str:
@@ -40,7 +43,8 @@ TIMED_EVENTS = f"{EVENTS}, timed AS (SELECT *, {EVENT_TIME} AS event_time FROM e
 DECODED = f"""decoded AS (
     SELECT partition_no, record_offset, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
            {json_integer("user_id")} AS user_id, {json_integer("item_id")} AS item_id,
-           coalesce({json_number("rating")}, CASE WHEN (j ->> '$.rating') = 'NaN' THEN 'NaN'::DOUBLE END)::FLOAT AS rating,
+           coalesce({json_number("rating")},
+                    CASE WHEN (j ->> '$.rating') = 'NaN' THEN 'NaN'::DOUBLE END)::FLOAT AS rating,
            j ->> '$.timestamp' AS sent_at
     FROM (SELECT *, try(decode(payload)) AS text, {json_object("text")} AS j FROM topic_records))"""
 
@@ -51,12 +55,14 @@ HISTORY = """history AS (
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 0.5 AND 5)"""
 
 ITEM_STATS = """item_stats AS (
-    SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY round(trending_score, 6) DESC, item_id)::INT AS rank_no
+    SELECT *,
+           row_number() OVER (PARTITION BY batch_start ORDER BY round(trending_score, 6) DESC, item_id)::INT AS rank_no
     FROM (SELECT batch_start, item_id, count(*) AS interaction_count, avg(rating) AS avg_rating,
                  count(*) * avg(rating) AS trending_score
           FROM events GROUP BY ALL))"""
 
 LISTS = f"""lists AS (
-    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank_no, item_id, score
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank_no,
+           item_id, score
     FROM (SELECT user_id, item_id, {DOT} AS score FROM user_factors u, item_factors i
           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) <= 5))"""

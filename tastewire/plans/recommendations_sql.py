@@ -9,7 +9,8 @@ BEST_ITEMS = f"WITH {LISTS} SELECT * FROM lists"
 BEST_UNSEEN_ITEMS = f"""
 WITH seen AS (SELECT user_id, item_id FROM ratings UNION SELECT user_id, item_id FROM interactions)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank_no, item_id, score
-FROM (SELECT user_id, item_id, {DOT} AS score FROM user_factors u, item_factors i) ANTI JOIN seen USING (user_id, item_id)
+FROM (SELECT user_id, item_id, {DOT} AS score FROM user_factors u, item_factors i)
+ANTI JOIN seen USING (user_id, item_id)
 QUALIFY rank_no <= 5"""
 
 BEST_USERS = f"""
@@ -19,7 +20,8 @@ FROM (SELECT user_id, item_id, {DOT} AS score FROM user_factors u, item_factors
 SIMILAR_ITEMS = f"""
 WITH sized AS (
     SELECT *, sqrt(list_dot_product(features::DOUBLE[], features::DOUBLE[])) AS norm FROM item_factors WHERE norm > 0)
-SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)::INT AS rank_no,
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id)::INT AS rank_no,
        similar_item_id, similarity
 FROM (SELECT u.item_id, i.item_id AS similar_item_id, {DOT} / (u.norm * i.norm) AS similarity
       FROM sized u JOIN sized i ON u.item_id <> i.item_id)
@@ -30,7 +32,8 @@ WITH {HISTORY},
 raters AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS n FROM (SELECT DISTINCT user_id, item_id FROM history)),
 shared AS (
-    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared_users, count(*) / (a.n + b.n - count(*)) AS similarity
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared_users,
+           count(*) / (a.n + b.n - count(*)) AS similarity
     FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.item_id <> b.item_id
     GROUP BY a.item_id, b.item_id, a.n, b.n HAVING count(*) >= 2)
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, other_item_id)::INT AS rank_no,
@@ -70,10 +73,12 @@ LISTS_AMONG_TRENDING = f"""
 WITH {EVENTS}, {_VISITS}, {ITEM_STATS},
 offers AS (
     SELECT batch_start, user_id, item_id, {DOT} AS score
-    FROM visits JOIN item_stats USING (batch_start) JOIN user_factors u USING (user_id) JOIN item_factors i USING (item_id)
+    FROM visits JOIN item_stats USING (batch_start)
+    JOIN user_factors u USING (user_id) JOIN item_factors i USING (item_id)
     WHERE rank_no <= 20)
 SELECT batch_start, user_id,
-       row_number() OVER (PARTITION BY batch_start, user_id ORDER BY score DESC, item_id)::INT AS rank_no, item_id, score
+       row_number() OVER (PARTITION BY batch_start, user_id ORDER BY score DESC, item_id)::INT AS rank_no,
+       item_id, score
 FROM offers QUALIFY rank_no <= 5"""
 
 FOLLOW_UPS = f"""
@@ -84,6 +89,7 @@ served AS (
         WHERE e.user_id = v.user_id AND e.item_id = l.item_id AND e.arrived_at >= v.batch_start + INTERVAL 10 SECOND
           AND e.arrived_at < v.batch_start + INTERVAL 610 SECOND) AS followed
     FROM visits v SEMI JOIN user_factors USING (user_id) LEFT JOIN lists l ON l.user_id = v.user_id)
-SELECT batch_start, count(DISTINCT user_id) AS served_users, count(DISTINCT user_id) FILTER (followed) AS followed_users,
+SELECT batch_start, count(DISTINCT user_id) AS served_users,
+       count(DISTINCT user_id) FILTER (followed) AS followed_users,
        count(*) FILTER (followed) AS followed_items
 FROM served GROUP BY ALL"""

@@ -49,7 +49,8 @@ SELECT 'user', user_id, window_start, window_end, interactions_count, avg_rating
 
 BACKFILLED_SCORES = f"""
 WITH {_ITEMS}
-SELECT window_start, window_end, item_id, interaction_count, avg_rating, trending_score, stored_score IS NULL AS is_derived
+SELECT window_start, window_end, item_id, interaction_count, avg_rating, trending_score,
+       stored_score IS NULL AS is_derived
 FROM items"""
 
 HEADLINE_METRICS = f"WITH {_ITEMS}, {_USERS} {_metrics('items', 'users')}"
@@ -94,7 +95,8 @@ typed AS (
         WHEN regexp_full_match(message, 'User \d+ rated item \d+ multiple times \(\d+ times\)')
             THEN 'RATING_MANIPULATION' END AS alert_type
     FROM entries)
-SELECT alert_type, numbers[1] || CASE WHEN alert_type = 'RATING_MANIPULATION' THEN ':' || numbers[2] ELSE '' END AS subject,
+SELECT alert_type,
+       numbers[1] || CASE WHEN alert_type = 'RATING_MANIPULATION' THEN ':' || numbers[2] ELSE '' END AS subject,
        count(*) AS alert_count, max(try_cast(numbers[-1] AS BIGINT)) AS peak_events,
        min(stamp) AS first_stamp, max(stamp) AS last_stamp
 FROM typed WHERE alert_type IS NOT NULL GROUP BY ALL"""

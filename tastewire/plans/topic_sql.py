@@ -16,7 +16,8 @@ FROM timed"""
 ARCHIVE_SUMMARY = f"""
 WITH {DECODED}
 SELECT arrived_at::DATE AS arrival_date, partition_no,
-       CASE WHEN NOT {IS_COMPLETE} THEN 'rejected' WHEN ({EVENT_TIME}) IS NULL THEN 'bad_time' ELSE 'stored' END AS verdict,
+       CASE WHEN NOT {IS_COMPLETE} THEN 'rejected'
+            WHEN ({EVENT_TIME}) IS NULL THEN 'bad_time' ELSE 'stored' END AS verdict,
        count(*) AS record_count, min(record_offset) AS first_offset, max(record_offset) AS last_offset
 FROM decoded GROUP BY ALL"""
 

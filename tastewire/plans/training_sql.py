@@ -38,6 +38,7 @@ OFFSET_BASELINES = f"""
 WITH {HISTORY}, overall AS (SELECT avg(rating) AS m FROM history),
 centred AS (SELECT user_id, item_id, rating - (SELECT m FROM overall) AS residual FROM history),
 users_0 AS (SELECT DISTINCT user_id, 0::DOUBLE AS shift FROM history), {_STEPS}
-SELECT 'user' AS side, user_id AS entity_id, n AS rating_count, shift + (SELECT m FROM overall) AS baseline FROM users_10
+SELECT 'user' AS side, user_id AS entity_id, n AS rating_count, shift + (SELECT m FROM overall) AS baseline
+FROM users_10
 UNION ALL
 SELECT 'item', item_id, n, shift + (SELECT m FROM overall) FROM items_10"""

@@ -20,7 +20,8 @@ BATCH_ACTIVE_USERS = f"WITH {EVENTS} SELECT DISTINCT batch_start, user_id FROM e
 
 BATCH_TOP_TRENDING = f"""
 WITH {EVENTS}, {ITEM_STATS}
-SELECT batch_start, rank_no, item_id, interaction_count, avg_rating, trending_score FROM item_stats WHERE rank_no <= 5"""
+SELECT batch_start, rank_no, item_id, interaction_count, avg_rating, trending_score
+FROM item_stats WHERE rank_no <= 5"""
 
 TOP_BY_VOTES = f"""
 WITH {EVENTS}, {ITEM_STATS},
@@ -48,7 +49,8 @@ FROM spread GROUP BY ALL"""
 
 RANK_CHANGES = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY round(trending_score, 6) DESC, item_id)::INT AS rank_no
+    SELECT *,
+           row_number() OVER (PARTITION BY window_start ORDER BY round(trending_score, 6) DESC, item_id)::INT AS rank_no
     FROM ({ARRIVAL_ITEM_WINDOWS}))
 SELECT r.window_start, r.rank_no, r.item_id, r.trending_score, p.rank_no AS previous_rank,
        p.rank_no IS NULL OR p.rank_no > 10 AS is_new
@@ -106,7 +108,8 @@ GROUP BY item_id HAVING live_count > 0"""
 USER_SESSIONS = f"""
 WITH {EVENTS},
 moments AS (
-    SELECT *, arrived_at > lag(arrived_at) OVER (PARTITION BY user_id ORDER BY arrived_at) + INTERVAL 60 SECOND AS resumes
+    SELECT *,
+           arrived_at > lag(arrived_at) OVER (PARTITION BY user_id ORDER BY arrived_at) + INTERVAL 60 SECOND AS resumes
     FROM (SELECT DISTINCT user_id, arrived_at FROM events)),
 numbered AS (
     SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY user_id ORDER BY arrived_at) AS session_no FROM moments)

@@ -4,6 +4,5 @@ EVENT_FIELDS = ("user_id", "item_id", "rating", "sent_at")
 RATING_FIELDS = ("user_id", "item_id", "rating", "rated_at")
 PAIR = ("user_id", "item_id")
 
-EVENT = "user_id BIGINT, item_id BIGINT, rating FLOAT, sent_at STRING, arrived_at TIMESTAMP"
 RATING = "user_id BIGINT, item_id BIGINT, rating FLOAT, rated_at BIGINT"
 TOPIC_RECORD = "partition_no INT, record_offset BIGINT, arrived_at TIMESTAMP, record_key BINARY, payload BINARY"

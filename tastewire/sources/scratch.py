@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from tastewire.sources.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which is also made Spark's checkpoint folder.
@@ -29,19 +34,31 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so that a job that runs for days leaves none."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new, empty folder in the shared one. It is removed when the application ends."""
+    """A new, empty folder in the shared one. It lasts as long as the :func:`scratch_scope`, or else the application."""
     folder = shared_folder(spark).fresh(label)
-    folder.remove_on_exit()
+    if removals := _scope.get():
+        folder.create()
+        removals.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which belongs to their own session unless another is given.
 
     This cuts the lineage, fixes any random choice, and tells the planner the true size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     table = scratch_folder(spark, "table").path
     rows.write.mode("append").parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -4,11 +4,13 @@ Both kinds give records of ``partition_no``, ``record_offset``, ``arrived_at``,
 """
 
 from collections.abc import Mapping
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.schemas import TOPIC_RECORD
+from tastewire.session import cores
 from tastewire.sources.files import Folder
 from tastewire.sources.tables import read_output
 
@@ -28,7 +30,9 @@ class KafkaTopic:
 
     def subscribe(self, job_folder: str, starting: str = "latest") -> DataFrame:
         """The records from the ``latest`` or ``earliest`` offsets on. A job's checkpoints override ``starting``."""
-        options = {**self.options, "subscribe": self.name, "startingOffsets": starting}
+        # Offset ranges are split over all cores, so neither few partitions nor a hot one hold decoding back.
+        options = {"minPartitions": str(cores(self.spark)), **self.options}
+        options |= {"subscribe": self.name, "startingOffsets": starting}
         return self.from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, records: DataFrame) -> None:
@@ -95,8 +99,12 @@ class FolderTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:
-    """The topic at ``kafka://host:port[,host:port][/name]``, or in the folder ``address``."""
+    """The topic at ``kafka://host:port[,host:port][/name][?option=value&...]``, or in the folder ``address``.
+
+    The options are those of Spark's Kafka connector.
+    """
     if not address.startswith(_KAFKA):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA).partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    location, _, options = address.removeprefix(_KAFKA).partition("?")
+    servers, _, name = location.partition("/")
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, dict(parse_qsl(options)))

@@ -12,14 +12,14 @@ class Versions:
     """Numbered copies of one data set, of which the highest is current.
 
     A version appears whole or not at all, so a stopped writer leaves the previous one in place.
-    Unless ``keep_replaced`` is set, a version that this object wrote is removed once it is replaced.
+    A version that this object wrote is removed once it is replaced or, with ``keep_replaced``, two versions later.
     Versions from earlier runs are never touched.
     """
 
     def __init__(self, folder: Folder, keep_replaced: bool = False):
         self.folder = folder
-        self._keep_replaced = keep_replaced
-        self._written: OwnFolder | None = None
+        self._kept = 3 if keep_replaced else 1
+        self._written: list[OwnFolder] = []
 
     def number(self) -> int:
         """The current version's number, counted from 1; 0 if there is none."""
@@ -31,9 +31,9 @@ class Versions:
 
     def adopt(self, finished: OwnFolder) -> None:
         """Make a finished folder the current version."""
-        replaced, self._written = self._written, finished.publish_as(self.folder / self.name(self.number() + 1))
-        if replaced and not self._keep_replaced:
-            replaced.remove()
+        self._written.append(finished.publish_as(self.folder / self.name(self.number() + 1)))
+        if len(self._written) > self._kept:
+            self._written.pop(0).remove()
 
     @contextmanager
     def next(self) -> Iterator[OwnFolder]:

@@ -16,6 +16,8 @@ from tastewire.streaming.sinks import AppendTable, UpsertTable
 _ORIGIN = ("arrival_date", "partition_no", "record_offset", "arrived_at")
 _ORIGIN_SCHEMA = "arrival_date DATE, partition_no INT, record_offset BIGINT, arrived_at TIMESTAMP"
 _TIMED_RATING = "user_id BIGINT, item_id BIGINT, rating FLOAT, event_time TIMESTAMP"
+_CURRENT_RATING = f"{_TIMED_RATING}, arrived_at TIMESTAMP"
+_PROGRESS = "partition_no INT, record_count BIGINT, first_offset BIGINT, last_offset BIGINT, last_arrived_at TIMESTAMP"
 
 
 class TopicArchive(StreamJob):
@@ -33,7 +35,8 @@ class TopicArchive(StreamJob):
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         verdict = F.when(~is_complete(EVENT_FIELDS), "rejected").when(F.col("event_time").isNull(), "bad_time")
-        judged = with_event_time(_records(events)).withColumns({"verdict": verdict, "arrival_date": utc_date(F.col("arrived_at"))})
+        dated = with_event_time(_records(events)).withColumn("arrival_date", utc_date(F.col("arrived_at")))
+        judged = dated.withColumn("verdict", verdict)
         evidence = F.when(F.col("verdict").isNotNull(), F.col("payload")).alias("payload")
         records = judged.select(*_ORIGIN, *PAIR, "rating", "event_time", "verdict", evidence)
         return {"archive": records.writeStream.foreachBatch(self._land)}
@@ -58,11 +61,11 @@ class TopicProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "partition_no INT, record_count BIGINT, first_offset BIGINT, last_offset BIGINT, last_arrived_at TIMESTAMP"
-        self.table = UpsertTable(self.folder / "progress", schema, key=["partition_no"])
+        self.table = UpsertTable(self.folder / "progress", _PROGRESS, key=["partition_no"])
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        taken = _records(events).groupBy("partition_no").agg(*_offset_range(), F.max("arrived_at").alias("last_arrived_at"))
+        partitions = _records(events).groupBy("partition_no")
+        taken = partitions.agg(*_offset_range(), F.max("arrived_at").alias("last_arrived_at"))
         return {"progress": taken.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
 
     def result(self) -> DataFrame:
@@ -74,15 +77,18 @@ class CurrentRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = UpsertTable(self.folder / "current_ratings", f"{_TIMED_RATING}, arrived_at TIMESTAMP", merge=_newest)
+        self.table = UpsertTable(self.folder / "current_ratings", _CURRENT_RATING, merge=_newest)
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         ratings = timed_events(events).where(is_on_scale()).select(*PAIR, "rating", "event_time", "arrived_at")
-        return {"current_ratings": ratings.writeStream.foreachBatch(lambda rows, no: self.table.upsert(_newest(rows), no))}
+        return {"current_ratings": ratings.writeStream.foreachBatch(self._upsert)}
 
     def result(self) -> DataFrame:
         return self.table.read().drop("arrived_at")
 
+    def _upsert(self, ratings: DataFrame, trigger: int) -> None:
+        self.table.upsert(_newest(ratings), trigger)
+
 
 def _records(stream: DataFrame) -> DataFrame:
     """The stream without heartbeats, which have no place in the topic."""

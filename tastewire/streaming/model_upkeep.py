@@ -12,10 +12,11 @@ from tastewire.model.store import ModelStore
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import latest_ratings, overlay_live
 from tastewire.schemas import PAIR
+from tastewire.sources.scratch import materialize
 from tastewire.streaming.clock import closed_batches
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.serving import ModelJob
-from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable, each_trigger, landed
+from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable, each_trigger
 
 _COUNTS = ("event_count", "cold_user_events", "cold_item_events", "scored_events")
 _ERRORS = ", ".join(["minute_start TIMESTAMP", *(f"{name} BIGINT" for name in _COUNTS), "squared_error DOUBLE"])
@@ -86,10 +87,10 @@ class FollowUps(ModelJob):
         return self.settled.read()
 
     def _advance(self, tallies: DataFrame, trigger: int) -> None:
-        with landed(self.spark, self.waiting.before(trigger).union(listed_ratings(self.recommender, tallies))) as visits:
-            is_due = F.col("batch_start") + seconds(self.horizon) <= tallies.agg(F.max("batch_start")).scalar()
-            self.settled.append(follow_ups(visits, self.horizon).where(is_due), trigger)
-            self.waiting.hold(visits.where(~is_due), trigger)
+        visits = materialize(self.waiting.before(trigger).union(listed_ratings(self.recommender, tallies)))
+        is_due = F.col("batch_start") + seconds(self.horizon) <= tallies.agg(F.max("batch_start")).scalar()
+        self.settled.append(follow_ups(visits, self.horizon).where(is_due), trigger)
+        self.waiting.hold(visits.where(~is_due), trigger)
 
 
 class ModelRefresher(StreamJob):
@@ -118,8 +119,7 @@ class ModelRefresher(StreamJob):
 
     def _refit(self, ratings: DataFrame, trigger: int) -> None:
         self.live.upsert(_last_arrived(ratings), trigger)
-        with landed(self.spark, overlay_live(self.history, self.live.read())) as current:
-            self.store.save(fit_als(current, self.als))
+        self.store.save(fit_als(materialize(overlay_live(self.history, self.live.read())), self.als))
 
 
 def _last_arrived(ratings: DataFrame) -> DataFrame:

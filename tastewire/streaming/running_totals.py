@@ -81,11 +81,8 @@ class ReceptionShift(StreamJob):
         self.table = UpsertTable(self.folder / "reception", _RECEPTION, key=["item_id"])
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        def totals(ratings: DataFrame, name: str) -> DataFrame:
-            return ratings.groupBy("item_id").agg(F.count("*").alias(f"{name}_count"), F.sum("rating").alias(f"{name}_sum"))
-
-        history = materialize(totals(self.history, "history"))
-        both = totals(valid_events(events), "live").join(history, "item_id", "left").fillna(0)
+        history = materialize(_item_totals(self.history, "history"))
+        both = _item_totals(valid_events(events), "live").join(history, "item_id", "left").fillna(0)
         live_avg, history_avg = F.col("live_sum") / F.col("live_count"), F.try_divide("history_sum", "history_count")
         overall_avg = (F.col("live_sum") + F.col("history_sum")) / (F.col("live_count") + F.col("history_count"))
         shifts = both.withColumns(
@@ -102,6 +99,10 @@ class ReceptionShift(StreamJob):
         return self.table.read()
 
 
+def _item_totals(ratings: DataFrame, name: str) -> DataFrame:
+    return ratings.groupBy("item_id").agg(F.count("*").alias(f"{name}_count"), F.sum("rating").alias(f"{name}_sum"))
+
+
 class HotKeys(StreamJob):
     """Finds the items and users with at least ``share`` of all events, from one fixed-size sketch per side.
 
@@ -120,11 +121,12 @@ class HotKeys(StreamJob):
         listed, counters = math.ceil(1 / (0.9 * self.share)), math.ceil(3.5 / (0.05 * self.share))
         sides = by_side(complete_events(events)).groupBy("side")
         sketches = sides.agg(
-            F.count("*").alias("total_events"), F.expr(f"approx_top_k(entity_id, {listed}, {counters})").alias("heaviest")
+            F.count("*").alias("total_events"),
+            F.expr(f"approx_top_k(entity_id, {listed}, {counters})").alias("heaviest"),
         )
         return {"hot_keys": sketches.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
 
     def result(self) -> DataFrame:
-        keys = self.table.read().select("side", "total_events", F.inline("heaviest").alias("entity_id", "approx_events"))
+        keys = self.table.read().select("*", F.inline("heaviest").alias("entity_id", "approx_events"))
         hot = keys.where(F.col("approx_events") >= 0.95 * self.share * F.col("total_events"))
         return hot.select("side", "entity_id", "total_events", "approx_events")

@@ -14,10 +14,11 @@ from tastewire.model.recommend import LIST_LENGTH, Recommender
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds, is_high_rated, repeated_ratings
 from tastewire.operators.batches import pair_counts, top_trending
+from tastewire.sources.scratch import materialize, scratch_scope
 from tastewire.sources.tables import literal_rows
 from tastewire.streaming.clock import closed_batches, first_visits
 from tastewire.streaming.job import StreamJob
-from tastewire.streaming.sinks import AppendTable, each_trigger, landed
+from tastewire.streaming.sinks import AppendTable, each_trigger
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,8 @@ class RecommendationFeed(ModelJob):
     def _serve(self, rows: DataFrame, trigger: int) -> None:
         started = time.monotonic()
         self._take_up_new_model()
-        with landed(self.spark, rows) as visits:
+        with scratch_scope():
+            visits = materialize(rows, self.spark)
             active = visits.count()
             if not active:
                 return

@@ -4,37 +4,28 @@ After a failure Spark runs a trigger again under the same number. Every table he
 and renames them to a folder named for that number, unless the folder is there already.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.ranking import first_per_group
 from tastewire.sources.files import TRIGGER_PREFIX, Folder, OwnFolder
-from tastewire.sources.scratch import shared_folder
+from tastewire.sources.scratch import materialize, scratch_scope
 from tastewire.sources.tables import read_output
 
 
-@contextmanager
-def landed(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows`` as a scratch table of ``spark`` that lasts as long as the block.
+def each_trigger(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``handle`` with the rows and the number of every trigger that has rows.
 
-    A trigger's rows can then be read many times without running a stateful plan again, and with adaptive
-    execution, which Spark turns off in the session of a stateful stream.
+    The rows come as a scratch table of the stream's own session. They can then be read many times without running
+    a stateful plan again, and with adaptive execution, which Spark turns off inside a stateful query.
     """
-    with shared_folder(spark).staging() as staged:
-        table = (staged / "rows").path
-        rows.write.parquet(table)
-        yield spark.read.schema(rows.schema).parquet(table)
-
-
-def each_trigger(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call ``handle`` with the :func:`landed` rows and the number of every trigger that has rows."""
 
     def write(rows: DataFrame, trigger: int) -> None:
-        with landed(stream.sparkSession, rows) as table:
+        with scratch_scope():
+            table = materialize(rows, stream.sparkSession)
             if not table.isEmpty():
                 handle(table, trigger)
 

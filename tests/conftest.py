@@ -47,7 +47,7 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Limits so low that small data takes the paths meant for huge data: no broadcasts, split keys, several triggers."""
+    """Limits under which small data takes the paths of huge data: no broadcasts, split keys, several triggers."""
     limits = {BROADCAST_BYTES: 0, ROWS_PER_TASK: 25, ROWS_PER_TRIGGER: 700, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield

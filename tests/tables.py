@@ -77,7 +77,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return chance.sample(rows, len(rows))
 
     def live_event():
-        arrived = chance.choice([-700, -100, -90, -30, -20, -10, 0, 10, 70, 500, 510]) + chance.choice([0, 0, 4.5, 9.999])
+        arrived = chance.choice([-700, -100, -90, -30, -20, -10, 0, 10, 70, 500, 510])
+        arrived += chance.choice([0, 0, 4.5, 9.999])
         sent = clock(arrived - chance.choice([0, 0, 0, 0, 1, 10, 11, 25, 45, 9000, -15]))
         unreadable = chance.choice(["", "2023-02-30 10:00:00", f" {sent}", f"{sent}\n", "2023-12-31 24:00:00"])
         return *spoiled((*rated(), unreadable if chance.random() < 0.05 else sent)), at(arrived)
@@ -113,7 +114,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ]
         values = spoiled((clock(chance.randint(0, 99)), "ANY_TYPE", chance.choice(wordings)))
         text = json.dumps(dict(zip(("timestamp", "alert_type", "message"), values)))
-        return chance.choice(["", " \t", f"  {text} ", text[:30], text * 2, "{}", "null"]) if chance.random() < 0.2 else text
+        odd = ["", " \t", f"  {text} ", text[:30], text * 2, "{}", "null"]
+        return chance.choice(odd) if chance.random() < 0.2 else text
 
     def in_files(lines, *names):
         return [(number * 2, chance.choice(names), line) for number, line in enumerate(with_copies(lines))]

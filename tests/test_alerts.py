@@ -2,6 +2,8 @@ import pytest
 
 from tastewire.operators import alerts, batches
 from tastewire.operators.alerts import Thresholds
+from tastewire.operators.events import timed_events
+from tastewire.operators.lateness import lateness_sweep
 from tastewire.operators.windows import Sliding, user_bursts, user_sessions
 from tests.compare import rows
 from tests.tables import as_table, event
@@ -78,10 +80,24 @@ def test_a_quiet_batch_ends_an_episode(spark):
     ]
 
 
+def test_resends_are_told_apart_from_what_users_did(spark):
+    resent = [event(1, 7, 5.0, arrived, sent=0) for arrived in (0, 1, 2)]
+    repeated, changed = [event(2, 7, 5.0, 0), event(2, 7, 5.0, 1)], [event(3, 7, 5.0, 0), event(3, 7, 1.0, 0)]
+    causes = alerts.repeat_causes(frame(spark, [*resent, *repeated, *changed, event(4, 7, 5.0, 0)]))
+    assert rows(causes) == [(0, 1, 7, 3, 1, "resent"), (0, 2, 7, 2, 2, "repeated"), (0, 3, 7, 2, 2, "changed")]
+
+
+def test_a_longer_watermark_delay_saves_late_events(spark):
+    events = [event(1, 7, 3.0, 60), event(2, 7, 3.0, arrived=70, sent=35), event(3, 7, 3.0, arrived=70, sent=2)]
+    sweep = lateness_sweep(timed_events(frame(spark, events)), [10, 30, 60])
+    assert rows(sweep) == [(10, 1, 1, 1), (30, 2, 0, 1), (60, 3, 0, 0)]
+
+
 def test_sliding_windows_catch_a_burst_across_a_batch_boundary(spark):
     events = frame(spark, [event(1, item, 3.0, 9.5 + item % 2) for item in range(12)])
     assert rows(alerts.user_spikes(batches.user_activity(batches.as_tallies(events)))) == []
-    assert rows(alerts.window_spikes(user_bursts(events, "arrived_at"))) == [(-10, 20, 1, 12, True), (0, 30, 1, 12, True)]
+    spikes = alerts.window_spikes(user_bursts(events, "arrived_at"))
+    assert rows(spikes) == [(-10, 20, 1, 12, True), (0, 30, 1, 12, True)]
 
 
 def test_only_a_pause_of_more_than_a_minute_ends_a_session(spark):

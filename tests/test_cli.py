@@ -1,16 +1,19 @@
 """The commands, chained as an operator would run them."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from tastewire.cli import main
+from tastewire import cli
 from tastewire.model.store import ModelStore
 from tastewire.plans import history_sql, trends_sql
+from tastewire.plans.inputs import model_in_service
 from tastewire.sources.tables import table_path
 from tests.compare import assert_same_rows, pandas_of, run_sql
 
 
 def run(*arguments):
-    main([str(argument) for argument in arguments])
+    cli.main([str(argument) for argument in arguments])
 
 
 def test_train_publish_and_serve(spark, awkward, tmp_path, capsys):
@@ -19,7 +22,8 @@ def test_train_publish_and_serve(spark, awkward, tmp_path, capsys):
     assert "final_rmse" in capsys.readouterr().out
     run("recommend", model, tmp_path / "lists")
     run("publish", table_path(awkward, "interactions"), topic)
-    run("serve", topic, model, output, "--starting", "earliest", "--trigger", "available-now")
+    run("serve", topic, model, output, "--starting", "earliest", "--trigger", "available-now", "--console")
+    assert "model_version" in capsys.readouterr().out
     lists = spark.read.parquet(str(tmp_path / "lists"))
     assert lists.count() > 100
     assert_same_rows(spark.read.parquet(str(output / "recommendations")).select(*lists.columns), lists)
@@ -47,6 +51,26 @@ def test_clean_merge_tune_and_refresh(spark, awkward, tmp_path):
     assert ModelStore(spark, str(tmp_path / "model")).version() == 2
 
 
+def test_fold_in_then_watch_the_models_error(spark, awkward, tmp_path):
+    model, events = tmp_path / "model", table_path(awkward, "interactions")
+    ModelStore(spark, str(model)).save(model_in_service(spark, awkward))
+    run("fold-in", events, model)
+    run("stream", events, tmp_path, "model-error", "--model", model)
+    run("result", tmp_path, "model-error", "--model", model, "--output", tmp_path / "errors")
+    errors = pandas_of(spark.read.parquet(str(tmp_path / "errors")))
+    assert errors.cold_user_events.sum() == 0 < errors.cold_item_events.sum()
+
+
+def test_the_dashboard_keeps_refreshing_until_it_is_interrupted(spark, awkward, capsys, monkeypatch):
+    pause = Mock(side_effect=[None, KeyboardInterrupt])
+    monkeypatch.setattr(cli, "time", Mock(monotonic=lambda: 0, sleep=pause))
+    paths = (table_path(awkward, name) for name in ("trend_lines", "activity_lines", "alert_lines"))
+    with pytest.raises(KeyboardInterrupt):
+        run("dashboard", *paths, "--every", 3)
+    assert capsys.readouterr().out.count("total_users") == 2
+    pause.assert_called_with(3)
+
+
 def test_named_jobs_and_queries(spark, awkward, tmp_path):
     run("stream", table_path(awkward, "interactions"), tmp_path, "sessions", "hot-keys")
     assert_same_rows(spark.read.parquet(str(tmp_path / "sessions")), run_sql(trends_sql.USER_SESSIONS, awkward))

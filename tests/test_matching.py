@@ -9,6 +9,7 @@ from tastewire.model.approximate import shortlist_recommendations, similar_users
 from tastewire.model.corating import corated_items
 from tastewire.model.factors import FactorModel, vector_bytes
 from tastewire.model.matching import VectorIndex
+from tastewire.model.recommend import item_audience
 from tastewire.plans import recommendations, recommendations_sql
 from tastewire.plans.inputs import model_in_service, valid_history
 from tastewire.session import BROADCAST_BYTES, ROWS_PER_TASK
@@ -71,7 +72,8 @@ def test_every_strategy_finds_the_exact_best_with_ties_to_the_lower_id(spark, st
         scored = sorted((-round(sum(exact[query] * other), 9), key) for key, other in enumerate(exact) if key != query)
         expected += [(query, rank, key) for rank, (_, key) in enumerate(scored[:5], 1)]
     with settings(spark, STRATEGIES[strategy]):
-        matches = VectorIndex(vectors(spark, candidates), 4, cosine, skip_self=True).search(vectors(spark, candidates[:60]), 5)
+        index = VectorIndex(vectors(spark, candidates), 4, cosine, skip_self=True)
+        matches = index.search(vectors(spark, candidates[:60]), 5)
         assert ("FlatMapCoGroupsInArrow" in final_plan(matches)) == (strategy == "tiles")
         assert rows(matches.drop("score")) == expected
 
@@ -85,6 +87,17 @@ def test_lists_shrink_only_when_too_few_candidates_remain(spark, strategy):
         assert rows(matches) == [(1, 1, 1, 1.0), (1, 2, 0, 0.0), (2, 1, 0, 0.0), (2, 2, 1, 0.0), (2, 3, 2, 0.0)]
 
 
+def test_an_items_audience_is_searched_where_the_users_lie(spark, monkeypatch):
+    chance, shared = np.random.default_rng(8), []
+    users, items = chance.random((6000, 10)), chance.random((40, 10))
+    model = FactorModel(vectors(spark, users, "user_id"), vectors(spark, items, "item_id"), 10)
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda table: shared.append(len(table)) or broadcast(table))
+    (user_ids, users), (item_ids, items) = matrix_of(model.users), matrix_of(model.items)
+    assert recall(item_audience(model), item_ids, user_ids, items @ users.T) == 1
+    assert shared == [40]
+
+
 def test_only_known_requested_users_get_lists(spark, awkward, tmp_path):
     requested = literal_rows(spark, [(1,), (1,), (123456,), (None,)], "user_id BIGINT")
     precompute_lists(model_in_service(spark, awkward), str(tmp_path / "lists"), requested)

@@ -68,7 +68,8 @@ def test_nothing_is_cross_joined(spark, awkward, tight_limits, query):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_leaves_a_hot_key_spread_out(spark, tight_limits, monkeypatch, how):
     monkeypatch.setattr(frames, "HOT_KEYS", 20)
-    facts = spark.range(0, 24_000, 1, 8).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id END AS key"
+    facts = spark.range(0, 24_000, 1, 8).selectExpr("id", key)
     table = spark.range(0, 24_000, 2).selectExpr("id AS key", "-id AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = frames.lookup(facts, table, "key", table_bytes=1, how=how)

@@ -40,6 +40,12 @@ def test_the_split_is_complete_repeatable_and_80_to_20(spark, data_dir):
     assert rows(history.split_sizes(spark, data_dir)) == [(sides.sum(), sides["train"], sides["test"])]
 
 
+def test_the_preview_users_are_the_lowest_on_the_training_side(spark, data_dir):
+    split = pandas_of(history.train_test_split(spark, data_dir))
+    expected = sorted(set(split[split.side == "train"].user_id))[:5]
+    assert rows(history.sample_users(spark, data_dir)) == [(user,) for user in expected]
+
+
 def test_draws_follow_the_seed_and_not_the_partitioning(spark, small):
     ratings = with_position(read_table(spark, small, "ratings"))
     drawn = split_ratings(sample_ratings(ratings)).drop("position")

@@ -48,6 +48,13 @@ def test_saving_removes_nothing_that_was_there_before(spark, awkward, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "version=000001", "version=000002"]
 
 
+def test_a_store_in_use_keeps_the_two_models_before_the_current_one(spark, awkward, tmp_path):
+    store = ModelStore(spark, str(tmp_path), keep_replaced=True)
+    for _ in range(4):
+        store.save(model_in_service(spark, awkward))
+    assert store.folder.names() == ["version=000002", "version=000003", "version=000004"]
+
+
 def test_loading_from_an_empty_folder_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no model"):
         ModelStore(spark, str(tmp_path)).load()
@@ -78,7 +85,8 @@ def test_upserts_stay_right_and_in_few_parts_as_they_are_folded(spark, tmp_path,
             return parts.groupBy("key").agg(F.sum("value").alias("value"))
 
         folder = Folder(spark, str(tmp_path))
-        return UpsertTable(folder / "last", ENTRY, ["key"], fan_in=2), UpsertTable(folder / "sum", ENTRY, merge=add, fan_in=2)
+        latest = UpsertTable(folder / "last", ENTRY, ["key"], fan_in=2)
+        return latest, UpsertTable(folder / "sum", ENTRY, merge=add, fan_in=2)
 
     latest, totals = tables()
     triggers = [0, 1, 1, 2, 4, 5, 6, 7, 7, 8]
@@ -107,6 +115,25 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(scratch.CHECKPOINT_DIR) in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark):
+    outer = scratch.materialize(spark.range(3))
+    before = scratch.shared_folder(spark).names()
+    with pytest.raises(InterruptedError), scratch.scratch_scope():
+        assert scratch.materialize(outer).count() == 3
+        raise InterruptedError
+    assert scratch.shared_folder(spark).names() == before
+    assert outer.count() == 3
+
+
+def test_folders_list_names_of_any_spelling(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["%41", "a b", "one,two", "{x}", "ルミカ"]
+    assert Folder(spark, str(folder)).names() == Folder(spark, str(tmp_path)).names() == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert Folder(spark, str(folder)).names() == names
+    assert Folder(spark, str(folder)).names("one") == ["one,two"]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.left.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

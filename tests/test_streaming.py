@@ -1,18 +1,31 @@
 """Streaming jobs across triggers, stops and crashes."""
 
+import re
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
-from tastewire.plans import alerts_sql, recommendations, recommendations_sql, topic_sql, training, training_sql, trends_sql
+from tastewire.plans import (
+    alerts_sql,
+    recommendations,
+    recommendations_sql,
+    topic_sql,
+    training,
+    training_sql,
+    trends_sql,
+)
 from tastewire.plans.inputs import model_in_service, replay_table, valid_history
+from tastewire.session import ROWS_PER_TRIGGER, rows_per_trigger
 from tastewire.sources.replay import Replay
+from tastewire.sources.scratch import shared_folder
 from tastewire.sources.tables import table_path
 from tastewire.streaming.alerting import AlertLog, RepeatRatings
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.archive import CurrentRatings, TopicArchive
+from tastewire.streaming.clock import first_visits
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, ModelRefresher
@@ -20,7 +33,7 @@ from tastewire.streaming.run import run_live, running
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
 from tastewire.streaming.serving import BatchHighlights, FallbackFeed, PersonalTrendsFeed, RecommendationFeed
 from tastewire.streaming.windows import CurrentItemWindows, HighRatedWindows, UserSessions, UserSpikeWindows
-from tests.compare import assert_same_rows, at, pandas_of, rows, run_sql
+from tests.compare import assert_same_rows, at, final_plan, pandas_of, rows, run_sql, settings
 from tests.tables import as_table, event
 
 
@@ -111,6 +124,37 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward, tm
     assert heartbeat > arrivals[-1]
 
 
+def test_replays_are_sliced_by_the_state_that_their_jobs_keep(spark):
+    assert rows_per_trigger(spark, 0) is None
+    assert rows_per_trigger(spark, 1) == pytest.approx(3 * rows_per_trigger(spark, 3), abs=3)
+
+
+def test_a_finished_job_leaves_no_scratch_files_and_no_cached_model(spark, awkward, output):
+    with settings(spark, {ROWS_PER_TRIGGER: 700}):
+        before = shared_folder(spark).names()
+        job = FollowUps(spark, str(output), model_in_service(spark, awkward))
+        model = job.recommender.model
+        assert model.users.storageLevel.useMemory and model.items.storageLevel.useMemory
+        assert replay_table(awkward, "interactions", job).count() > 0
+    assert shared_folder(spark).names() == before
+    assert not model.users.storageLevel.useMemory and not model.items.storageLevel.useMemory
+
+
+def test_records_out_of_arrival_order_are_reported(spark, inbox, output, caplog):
+    job = CurrentItemWindows(spark, str(output))
+    inbox.feed(job, [event(1, 10, 5.0, 100)])
+    assert "out of order" not in caplog.text
+    inbox.feed(job, [event(1, 10, 5.0, 0)])
+    assert "dropped 3 rows that arrived out of order" in caplog.text
+
+
+def test_a_hot_accounts_visits_are_combined_before_the_shuffle(spark):
+    fields = "0L AS user_id", "id AS item_id", "4F AS rating", "'' AS sent_at", "timestamp_micros(id) AS arrived_at"
+    visits = first_visits(spark.range(10_000).selectExpr(*fields))
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_min", final_plan(visits))
+    assert visits.count() == 1
+
+
 def test_an_event_can_be_late_for_some_of_its_windows(spark, inbox, output):
     job = EventTimeWindows(spark, str(output))
     on_time = [event(1, 10, 5.0, 1), event(2, 10, 4.0, 5), event(3, 20, 3.0, 60)]
@@ -153,7 +197,8 @@ def test_the_quarantine_keeps_the_bytes(spark, awkward, output):
     replay_table(awkward, "topic_records", job)
     kept = job.quarantine.read().select("record_offset", "partition_no", "arrived_at", "payload")
     assert kept.count() > 50 and kept.exceptAll(spark.read.parquet(table_path(awkward, "topic_records"))).isEmpty()
-    assert sorted(path.name for path in (output / "events").iterdir()) == ["arrival_date=2023-12-31", "arrival_date=2024-01-01"]
+    dates = sorted(path.name for path in (output / "events").iterdir())
+    assert dates == ["arrival_date=2023-12-31", "arrival_date=2024-01-01"]
 
 
 def test_highlights_hold_each_batchs_top_items_and_repeats(spark, awkward, output):

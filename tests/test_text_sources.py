@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tastewire.jobs.reporting import CompactedActivity, read_recent_windows, refresh_dashboard
 from tastewire.operators.reports import latest_alerts
 from tastewire.schemas import RATING_FIELDS
-from tastewire.sources.alert_log import read_alert_log
+from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.ratings_csv import HEADER, read_ratings_csv
 from tastewire.sources.window_files import read_item_windows
 from tests.compare import at, rows, settings
@@ -63,7 +63,8 @@ def test_a_bad_window_line_costs_only_itself(spark, tmp_path):
     good = window_line(0, item_id=1, avg_rating=4.0, interaction_count=2, trending_score=8.0)
     shifted = '{"item_id":2,"window":{"end":"2024-01-01T02:00:30.000+02:00","start":"2024-01-01T02:00:00.000+02:00"}}'
     untyped = window_line(0, item_id=3, avg_rating="4", interaction_count=2.0, trending_score=[])
-    write_lines(tmp_path / "a.json", good[:50], "", good, window_line(0, item_id="4"), '{"item_id":5}', shifted, untyped)
+    quoted_id = window_line(0, item_id="4")
+    write_lines(tmp_path / "a.json", good[:50], "", good, quoted_id, '{"item_id":5}', shifted, untyped)
     write_lines(tmp_path / "b.json.tmp", good)
     assert rows(read_item_windows(spark, str(tmp_path)).drop("position")) == [
         (0, 30, 1, 2, 4.0, 8.0),
@@ -80,6 +81,24 @@ def test_only_the_newest_parts_of_a_streamed_folder_are_opened(spark, tmp_path):
     assert len(items.inputFiles()) == 10
 
 
+def test_recent_windows_are_found_whatever_files_hold_them(spark, tmp_path):
+    for number in range(30):
+        write_lines(tmp_path / f"{number}.json", window_line(number * 7 % 15 * 10, item_id=number))
+    write_lines(tmp_path / "unusable.json", window_line(999), window_line(999, item_id=1)[:-1])
+    recent = read_item_windows(spark, str(tmp_path), last=2)
+    assert rows(recent.select("window_start", "item_id")) == [(130, 4), (130, 19), (140, 2), (140, 17)]
+
+
+@pytest.mark.parametrize(("entries", "opened"), [(4, 8), (5, 64), (40, 70)])
+def test_a_streamed_log_is_read_back_only_as_far_as_needed(spark, tmp_path, entries, opened):
+    for trigger in range(70):
+        line = json.dumps({"message": str(trigger)}) if trigger % 2 else ""
+        write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", line)
+    tail = read_alert_log_tail(spark, str(tmp_path), entries)
+    assert len(tail.inputFiles()) == opened
+    assert rows(latest_alerts(tail, entries)) == rows(latest_alerts(read_alert_log(spark, str(tmp_path)), entries))
+
+
 def test_log_order_holds_across_files_and_splits(spark, tmp_path):
     entries = [json.dumps({"message": str(number)}) for number in range(300)]
     write_lines(tmp_path / "0.json", *entries[:100], '{"cut', *entries[100:290])

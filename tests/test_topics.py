@@ -1,5 +1,7 @@
 """Publishing and subscribing. The broker names are made up, and no broker is contacted."""
 
+import time
+
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -9,11 +11,12 @@ from tastewire.operators.topic_health import partition_balance
 from tastewire.operators.wire import decode_records
 from tastewire.sources.tables import read_table
 from tastewire.sources.topics import FolderTopic, open_topic
+from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.archive import TopicArchive, TopicProgress
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.run import running
-from tests.compare import clock, rows
-from tests.tables import as_table, event
+from tests.compare import at, clock, rows
+from tests.tables import as_table, event, payload
 
 
 def events_of(spark, *users):
@@ -46,6 +49,16 @@ def test_jobs_trigger_every_ten_seconds_by_default(spark, tmp_path, monkeypatch)
     assert asked == {"processingTime": "10 seconds"}
 
 
+def test_heartbeats_close_the_last_batch_of_a_quiet_topic(spark, tmp_path):
+    topic, job = FolderTopic(spark, str(tmp_path / "topic")), AlertLog(spark, str(tmp_path / "job"))
+    only_record = as_table("topic_records", [(0, 0, at(0), payload(1, 10, 5.0, clock(0)))])
+    spark.createDataFrame(only_record).write.parquet(topic.folder.path)
+    deadline = time.monotonic() + 120
+    while job.result().isEmpty() and time.monotonic() < deadline:
+        run_jobs([job], topic.folder.path, AVAILABLE_NOW, "earliest", heartbeats=True)
+    assert rows(job.result().select("stamp", "alert_type")) == [(clock(10), "TRENDING_ITEM")]
+
+
 def test_no_user_is_split_on_a_topic_that_we_publish(spark, awkward, tmp_path):
     publish_events(read_table(spark, awkward, "interactions"), str(tmp_path))
     balance = partition_balance(decode_records(FolderTopic(spark, str(tmp_path)).read()))
@@ -62,12 +75,18 @@ def test_events_pass_through_the_kafka_connectors_columns_and_options(spark, mon
     monkeypatch.setattr(DataStreamReader, "load", lambda _: sent[0].withColumns(brokers_part))
 
     publish_events(events_of(spark, 1), "kafka://one:9092,two:9092")
-    records = open_topic(spark, "kafka://one:9092/ratings").subscribe("unused")
+    records = open_topic(spark, "kafka://one:9092/ratings?kafka.security.protocol=SSL").subscribe("unused")
     assert calls == [
         "kafka",
         {"kafka.bootstrap.servers": "one:9092,two:9092", "topic": "user-interactions"},
         "kafka",
-        {"kafka.bootstrap.servers": "one:9092", "subscribe": "ratings", "startingOffsets": "latest"},
+        {
+            "kafka.bootstrap.servers": "one:9092",
+            "kafka.security.protocol": "SSL",
+            "subscribe": "ratings",
+            "startingOffsets": "latest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        },
     ]
     assert sent[0].dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
     decoded = decode_records(records).select("record_offset", "record_key", "user_id", "item_id", "rating", "sent_at")

@@ -14,8 +14,8 @@ from tastewire.model.kernels import solve_non_negative
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import NothingToScore, backtest
 from tastewire.operators.ratings import valid_ratings
-from tastewire.plans import inputs_sql, training
-from tastewire.plans.inputs import model_in_service, stored_tallies, valid_history
+from tastewire.plans import inputs_sql, recommendations, training
+from tastewire.plans.inputs import live_ratings, model_in_service, stored_tallies, valid_history
 from tastewire.session import ROWS_PER_TASK
 from tastewire.sources.ratings_csv import read_ratings_csv
 from tastewire.sources.tables import read_table, table_path
@@ -54,7 +54,8 @@ def assert_nearly_optimal(weights, ratings):
     assert np.isfinite(weights.weight).all() and (weights.weight >= 0).all()
     values = ratings.rating.to_numpy(np.float64)
     users, items = (
-        by_id(weights[weights.side == side], "entity_id").loc[ratings[f"{side}_id"]].to_numpy() for side in ("user", "item")
+        by_id(weights[weights.side == side], "entity_id").loc[ratings[f"{side}_id"]].to_numpy()
+        for side in ("user", "item")
     )
 
     def objective(left, right):
@@ -87,7 +88,14 @@ def test_hot_ids_are_split_for_the_fit_and_come_back_whole(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    "query", [training.als_fit, training.als_temporal_backtest, training.als_refresh, training.als_fold_in]
+    "query",
+    [
+        training.als_fit,
+        training.als_temporal_backtest,
+        training.als_refresh,
+        training.als_fold_in,
+        recommendations.recommend_newcomers,
+    ],
 )
 def test_no_ratings_give_no_rows(spark, empty, query):
     assert rows(query(spark, empty)) == []
@@ -116,7 +124,7 @@ def test_training_from_files_refits_above_the_gate_and_replaces_the_model(spark,
     assert half.valid_rows == pytest.approx(whole.valid_rows / 2, rel=0.05)
     assert half.refitted and half.final_rmse != half.first_rmse
     assert half.model_rank == ModelStore(spark, paths[1]).load().rank == 20
-    assert [row.rank_no for row in report.preview] == [1, 2, 3, 4, 5] * 5
+    assert [row.rank_no for row in report.preview.collect()] == [1, 2, 3, 4, 5] * 5
 
 
 @pytest.mark.parametrize("count", [0, 30])
@@ -185,9 +193,12 @@ def test_the_refresh_fits_one_rating_per_pair_with_live_ones_first(spark, data_d
 
 
 def test_folded_in_users_get_the_minimiser(spark, data_dir):
-    newcomers = f"WITH {inputs_sql.VALID_EVENTS} FROM live ANTI JOIN user_factors USING (user_id) NATURAL JOIN item_factors"
+    newcomers = f"""
+        WITH {inputs_sql.VALID_EVENTS}
+        FROM live ANTI JOIN user_factors USING (user_id) NATURAL JOIN item_factors"""
     ratings = run_sql(newcomers, data_dir).to_pandas()
-    expected = least_loss_vectors(ratings.user_id, np.stack(ratings.features).astype(float), ratings.rating.to_numpy(float))
+    features = np.stack(ratings.features).astype(float)
+    expected = least_loss_vectors(ratings.user_id, features, ratings.rating.to_numpy(float))
     found = pandas_of(training.als_fold_in(spark, data_dir))
     assert list(by_id(found, "user_id").index) == list(expected.index)
     np.testing.assert_allclose(by_id(found, "user_id"), expected, atol=1e-6)
@@ -197,6 +208,29 @@ def test_folded_in_users_get_the_minimiser(spark, data_dir):
         assert row.loss == pytest.approx(loss(expected.loc[row.user_id].to_numpy(), np.stack(own.features), own.rating))
 
 
+def test_newcomers_get_the_best_unrated_items_for_their_folded_in_vectors(spark, data_dir):
+    vectors = by_id(pandas_of(training.als_fold_in(spark, data_dir)), "user_id")
+    items = pandas_of(read_table(spark, data_dir, "item_factors")).set_index("item_id").features
+    rated = pandas_of(live_ratings(spark, data_dir)).groupby("user_id").item_id.unique()
+    lists = pandas_of(recommendations.recommend_newcomers(spark, data_dir)).sort_values("rank_no")
+    assert sorted(lists.user_id.unique()) == list(vectors.index) != []
+    for user, listed in lists.groupby("user_id"):
+        scores = pd.Series(np.stack(items) @ vectors.loc[user].to_numpy(), items.index)
+        unrated = scores.drop(rated[user], errors="ignore")
+        np.testing.assert_allclose(listed.score, unrated.nlargest(5), atol=1e-5)
+        np.testing.assert_allclose(listed.score, unrated[listed.item_id], atol=1e-5)
+
+
+def test_admitting_newcomers_leaves_the_known_vectors_alone(spark, awkward, tmp_path):
+    store, events = ModelStore(spark, str(tmp_path)), read_table(spark, awkward, "interactions")
+    model = model_in_service(spark, awkward)
+    store.save(model)
+    admitted = jobs.admit_newcomers(events, store)
+    assert admitted == store.load().user_count - model.user_count > 0
+    assert model.weights().exceptAll(store.load().weights()).isEmpty()
+    assert (jobs.admit_newcomers(events, store), store.version()) == (0, 2)
+
+
 @pytest.mark.parametrize("scale", [1e-3, 1, 1e3])
 def test_the_solver_meets_the_optimality_conditions_on_degenerate_systems(scale):
     chance = np.random.default_rng(5)

@@ -10,7 +10,7 @@ import pytest
 
 from tastewire.operators.wire import decode_records, encode_events
 from tastewire.plans.inputs import stored_events
-from tastewire.plans.topic import interaction_publish
+from tastewire.plans.topic import interaction_publish, user_keyed_records
 from tastewire.schemas import EVENT_FIELDS
 from tests.compare import assert_same_rows, at, pandas_of
 from tests.tables import as_table
@@ -58,8 +58,9 @@ def test_each_field_is_read_on_its_own(spark):
 def test_anything_but_one_object_gives_no_fields(spark):
     whole = spelled()
     payloads = [None, b"", b"ping", b"null", b"7", whole[:-1], whole[:30], b"[%s]" % whole, whole + b" x", whole * 2]
-    payloads += [whole + b"," + whole, whole + b"]}", whole.replace(b'"', b"'"), spelled(rating="NaN"), spelled(more=",")]
-    payloads += [spelled(user="01"), whole.decode().encode("utf-16"), spelled(more=', "x": "é"').decode().encode("latin-1")]
+    payloads += [whole + b"," + whole, whole + b"]}", whole.replace(b'"', b"'")]
+    payloads += [spelled(rating="NaN"), spelled(more=","), spelled(user="01")]
+    payloads += [whole.decode().encode("utf-16"), spelled(more=', "x": "é"').decode().encode("latin-1")]
     assert decode(spark, payloads) == [NOTHING] * len(payloads)
 
 
@@ -78,7 +79,8 @@ def test_mutated_payloads_decode_as_with_pythons_parser(spark):
 
     def mutate(payload):
         place = chance.randrange(len(payload))
-        return payload[:place] + bytes([chance.choice(b'{}[]",:. -+0e\\\n\xff')]) + payload[place + chance.randint(0, 2) :]
+        stray = bytes([chance.choice(b'{}[]",:. -+0e\\\n\xff')])
+        return payload[:place] + stray + payload[place + chance.randint(0, 2) :]
 
     chance = random.Random(3)
     payloads = [mutate(spelled("123", "456", "4.25")) for _ in range(4000)]
@@ -98,6 +100,7 @@ def test_published_events_come_back_unchanged_and_keyed_by_user(spark, request,
     data_dir = request.getfixturevalue(tables)
     published = interaction_publish(spark, data_dir)
     assert_same_rows(published.select(*EVENT_FIELDS), stored_events(spark, data_dir).select(*EVENT_FIELDS))
+    assert_same_rows(published.drop(*EVENT_FIELDS), user_keyed_records(spark, data_dir))
 
     records = pandas_of(published)
     assert (records.record_key == records.user_id.astype(str)).all()
