@@ -3,10 +3,10 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastewire.functions.once import with_computed
+from tastewire.functions.once import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
@@ -24,8 +24,7 @@ def _integer(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
 
 def _whole_number(value: Column) -> Column:
@@ -44,37 +43,40 @@ NUMBER_OR_NAN = FieldType("DOUBLE", _number_or_nan)
 TEXT = FieldType("STRING")
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
-    """Add the struct ``name``; null unless ``text`` is exactly one JSON object whose ``fields`` fit their types.
+def json_object(text: Column, fields: Mapping[str, FieldType]) -> Column:
+    """A struct of ``fields``; null unless ``text`` is exactly one UTF-8 JSON object.
 
-    ``from_json`` ignores whatever follows the first value and salvages parts of broken objects,
-    so the text is parsed inside an envelope whose end is reached only if it is well formed.
+    A field that is missing or of the wrong type is null. Only the few objects that do not fit the types
+    are parsed a second time, into the much slower variants.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    members = ", ".join(f"`{field}` {sql_type}" for field, sql_type in fields.items())
-    schema = f"values ARRAY<STRUCT<{members}>>, closed BOOLEAN, fault STRING"
-    parsed = F.col(name)
-    is_intact = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
-    opened = F.when(is_intact, F.get(parsed["values"], 0))
-    return rows.withColumn(name, F.from_json(envelope, schema, _STRICT)).withColumn(name, opened)
+    text = F.try_validate_utf8(text)
+    well_typed = _parse(text, {name: field.sql_type for name, field in fields.items()})
+    if not any(field.from_variant for field in fields.values()):
+        return well_typed
+
+    def checked(values: Column) -> Column:
+        members = (
+            (field.from_variant(values[name]) if field.from_variant else values[name]).alias(name)
+            for name, field in fields.items()
+        )
+        return F.when(values.isNotNull(), F.struct(*members))
+
+    any_types = {name: "VARIANT" if field.from_variant else field.sql_type for name, field in fields.items()}
+    return F.coalesce(well_typed, let(_parse(text, any_types), checked))
 
 
-def with_json_fields(rows: DataFrame, text: Column, fields: Mapping[str, FieldType]) -> DataFrame:
-    """Add a column for each of ``fields``.
+def _parse(text: Column, types: Mapping[str, str]) -> Column:
+    """The object in ``text``; null if there is anything else in it, or if a field does not fit its type.
 
-    A field that is missing or of the wrong type is null, and all are unless ``text`` is one UTF-8 JSON object.
-    Only the few records that do not fit the types are parsed a second time, into the much slower variants.
+    ``from_json`` ignores whatever follows the first value and salvages parts of broken objects,
+    so the text is parsed inside an envelope whose end is reached only if it is well formed.
     """
-    exact_types = {name: field.sql_type for name, field in fields.items()}
-    any_types = {name: "VARIANT" if field.from_variant else field.sql_type for name, field in fields.items()}
-    readable = F.try_validate_utf8(text)
-    parsed = with_json_object(rows, "well_typed", readable, exact_types)
-    parsed = with_json_object(parsed, "ill_typed", F.when(F.col("well_typed").isNull(), readable), any_types)
 
-    def read(name: str, field: FieldType) -> Column:
-        doubtful = F.col("ill_typed")[name]
-        checked = field.from_variant(doubtful) if field.from_variant else doubtful
-        return F.coalesce(F.col("well_typed")[name], checked)
+    def opened(envelope: Column) -> Column:
+        is_intact = envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["values"]) == 1)
+        return F.when(is_intact, F.get(envelope["values"], 0))
 
-    columns = {name: read(name, field) for name, field in fields.items()}
-    return with_computed(parsed, **columns).drop("well_typed", "ill_typed")
+    members = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+    schema = f"values ARRAY<STRUCT<{members}>>, closed BOOLEAN, fault STRING"
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return let(F.from_json(wrapped, schema, _STRICT), opened)

@@ -1,14 +1,25 @@
 """Keeping a costly expression from being evaluated more than once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add ``columns`` so that each is evaluated once per row.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body names it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct``, which is evaluated once per row. A null struct gives null fields.
 
     After a plain projection the optimizer copies an expression into every later filter on it.
     It cannot do so across a generator, here one that yields exactly one row.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.select("*", F.inline(F.array(struct)))
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each of which is evaluated once per row."""
+    return with_fields(rows, F.struct(*(column.alias(name) for name, column in columns.items())))

@@ -3,13 +3,15 @@
 The sums are written out term by term because ``aggregate`` and ``zip_with`` are interpreted, not compiled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def entries(vector: str, rank: int) -> list[str]:
     """SQL for the first ``rank`` entries of ``vector`` in double precision."""
-    return [f"double({vector}[{dim}])" for dim in range(rank)]
+    return [f"double(get({vector}, {dim}))" for dim in range(rank)]
 
 
 def dot(left: str, right: str, rank: int) -> Column:
@@ -17,9 +19,9 @@ def dot(left: str, right: str, rank: int) -> Column:
     return F.expr(" + ".join(f"{a} * {b}" for a, b in zip(entries(left, rank), entries(right, rank))))
 
 
-def squared_distance(left: str, right: str, rank: int) -> Column:
-    """The squared Euclidean distance between two vectors."""
-    return F.expr(" + ".join(f"pow({a} - {b}, 2)" for a, b in zip(entries(left, rank), entries(right, rank))))
+def squared_distance(left: Sequence[str], right: Sequence[str]) -> Column:
+    """The squared Euclidean distance between two points, given SQL for their coordinates."""
+    return F.expr(" + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right)))
 
 
 def mean_vector(vector: str, rank: int) -> Column:

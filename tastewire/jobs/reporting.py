@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_metrics, last_written
+from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_metrics, last_written_user_windows
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.files import Folder
 from tastewire.sources.scratch import materialize
 from tastewire.sources.tables import read_output
 from tastewire.sources.versions import Versions
-from tastewire.sources.window_files import read_item_windows, read_user_windows
+from tastewire.sources.window_files import read_windows
 
 RECENT_WINDOWS = 10
 
@@ -21,22 +21,14 @@ _COMPACTED = (
 
 def refresh_dashboard(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
     """The five dashboard panels, from the most recent windows of both folders and the alert log."""
-    items, users = map(materialize, read_recent_windows(spark, item_path, user_path))
-    return dashboard_panels(items, users, read_alert_log_tail(spark, log_path, FEED_LENGTH))
+    windows = materialize(read_windows(spark, item_path, user_path, RECENT_WINDOWS).drop("position"))
+    return dashboard_panels(windows, read_alert_log_tail(spark, log_path, FEED_LENGTH))
 
 
 def headline_report(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
     """One row: the totals of the most recent windows, and the ``alert_count`` of the whole log."""
-    alert_count = read_alert_log(spark, log_path).agg(F.count("*")).scalar()
-    return headline_metrics(*read_recent_windows(spark, item_path, user_path)).withColumn("alert_count", alert_count)
-
-
-def read_recent_windows(
-    spark: SparkSession, item_path: str, user_path: str, last: int = RECENT_WINDOWS
-) -> tuple[DataFrame, DataFrame]:
-    """The item windows and the user windows with the ``last`` latest ends of their folder."""
-    items, users = read_item_windows(spark, item_path, last), read_user_windows(spark, user_path, last)
-    return items.drop("position"), users.drop("position")
+    metrics = headline_metrics(read_windows(spark, item_path, user_path, RECENT_WINDOWS))
+    return metrics.withColumn("alert_count", read_alert_log(spark, log_path).agg(F.count("*")).scalar())
 
 
 class CompactedActivity:
@@ -49,7 +41,7 @@ class CompactedActivity:
 
     def compact(self, user_path: str) -> None:
         """Replace the dates that occur in the JSON-lines folder ``user_path``. Other dates stay as they are."""
-        rows = last_written(read_user_windows(self.spark, user_path), "user_id")
+        rows = last_written_user_windows(read_windows(self.spark, user_path=user_path))
         with self.folder.staging() as staged:
             # Rebalancing gives a small date one file and still spreads a large one over many tasks.
             rows.hint("rebalance", "end_date").write.partitionBy("end_date").parquet(staged.path)

@@ -88,10 +88,14 @@ def listed_ratings(recommender: Recommender, tallies: DataFrame) -> DataFrame:
     """One row per batch and known active user; bit r - 1 of ``rated`` says that they rated their rank r there."""
     if recommender.k > 64:
         raise ValueError("follow-ups are tracked for lists of at most 64 items")
-    known = tallies.join(recommender.model.users, "user_id", "left_semi")
     bits = recommender.lists(tallies).select(*PAIR, F.expr("shiftleft(1L, rank_no - 1)").alias("bit"))
-    visits = known.join(bits, list(PAIR), "left").groupBy("batch_start", "user_id")
-    return visits.agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("rated"))
+    visits = (
+        tallies.join(bits, list(PAIR), "left")
+        .groupBy("batch_start", "user_id")
+        .agg(F.coalesce(F.bit_or("bit"), F.lit(0)).alias("rated"))
+    )
+    # Only now that a hot account is down to one row per batch is it joined by user.
+    return visits.join(recommender.model.users, "user_id", "left_semi")
 
 
 def follow_ups(visits: DataFrame, horizon: int = FOLLOW_UP_SECONDS, length: int = BATCH_SECONDS) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastewire.functions.once import with_computed
-from tastewire.functions.vectors import mean_vector, squared_distance
+from tastewire.functions.vectors import entries, mean_vector, squared_distance
+from tastewire.model.matching import over_cores
 from tastewire.operators.ratings import SEED
 from tastewire.sources.tables import literal_rows
 
@@ -22,8 +23,10 @@ def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED)
     Segments are numbered from 0 in order of their lowest user. There are fewer than asked for
     only if there are fewer distinct vectors.
     """
-    if users.isEmpty():
+    count = users.count()
+    if not count:
         return literal_rows(users.sparkSession, [], _SEGMENTED)
+    users = over_cores(users, count)
     # MLlib's block solver fails when it finds fewer starting centres than it was asked for.
     estimator = KMeans(k=segments, seed=seed, solver="row")
     fitted = estimator.fit(users.select(array_to_vector("features").alias("features")))
@@ -41,16 +44,18 @@ def taste_segments(users: DataFrame, segments: int = SEGMENTS, seed: int = SEED)
 
     rows = [(cluster.cluster, number, cluster.users, cluster.mean) for number, cluster in enumerate(clusters)]
     labelled = assigned.join(F.broadcast(literal_rows(users.sparkSession, rows, _LEGEND)), "cluster")
-    distance = F.sqrt(squared_distance("features", "mean", rank))
+    distance = F.sqrt(squared_distance(entries("features", rank), entries("mean", rank)))
     return labelled.select("user_id", "segment", "segment_size", distance.alias("distance"))
 
 
 def _with_nearest(users: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add ``cluster``, the place of the nearest centre."""
-    literals = (f"array({', '.join(f'{entry!r}D' for entry in centre)})" for centre in centres)
-    gaps = F.array(*(squared_distance("features", centre, len(centres[0])) for centre in literals))
+    # Reading each entry once keeps the generated code small enough for the JVM to compile.
+    point = {f"x{dim}": F.expr(f"ifnull({entry}, 0)") for dim, entry in enumerate(entries("features", len(centres[0])))}
+    gaps = F.array(*(squared_distance(list(point), [f"{entry!r}D" for entry in centre]) for centre in centres))
     nearest = F.array_position("gaps", F.array_min("gaps")).cast("int")
-    return with_computed(users, gaps=gaps).select("user_id", "features", nearest.alias("cluster"))
+    measured = with_computed(with_computed(users, **point), gaps=gaps)
+    return measured.select("user_id", "features", nearest.alias("cluster"))
 
 
 def _describe(assigned: DataFrame, rank: int) -> list[Row]:

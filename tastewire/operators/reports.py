@@ -1,4 +1,4 @@
-"""Reports over stored item windows, user windows and the alert log."""
+"""Reports over the alert log and over stored windows, which hold items and users told apart by ``side``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,45 +11,41 @@ from tastewire.operators.ranking import leaderboard
 FEED_LENGTH = 20
 METRICS = ("total_interactions", "total_items", "total_users", "avg_rating")
 
+_BOUNDS = ("window_start", "window_end")
 
-def both_sides(items: DataFrame, users: DataFrame) -> DataFrame:
-    """Item and user windows in one shape, told apart by ``side``."""
 
-    def shaped(windows: DataFrame, side: str, count: str, *measures: str) -> DataFrame:
-        entity = F.lit(side).alias("side"), F.col(f"{side}_id").alias("entity_id")
-        return windows.select(*entity, "window_start", "window_end", F.col(count).alias("event_count"), *measures)
-
-    return union_all(
-        shaped(items, "item", "interaction_count", "avg_rating", "trending_score"),
-        shaped(users, "user", "interactions_count", "avg_rating"),
-    )
+def item_side(windows: DataFrame) -> DataFrame:
+    """The item windows, with ``item_id`` and ``interaction_count``."""
+    own_names = F.col("entity_id").alias("item_id"), F.col("event_count").alias("interaction_count")
+    return windows.where("side = 'item'").select(*_BOUNDS, *own_names, "avg_rating", "trending_score")
 
 
 def backfill_scores(items: DataFrame) -> DataFrame:
     """Derive each missing ``trending_score`` and mark it ``is_derived``. A missing count is 1, a missing mean 0."""
     derived = trending_score(F.coalesce("interaction_count", F.lit(1)), F.coalesce("avg_rating", F.lit(0.0)))
-    marked = items.withColumn("is_derived", F.col("trending_score").isNull())
+    marked = items.withColumn("is_derived", F.isnull("trending_score"))
     return marked.withColumn("trending_score", F.coalesce("trending_score", derived))
 
 
-def top_item_windows(items: DataFrame, k: int = 10) -> DataFrame:
+def top_item_windows(windows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-scoring item windows. An item may appear several times."""
     order = [*best_first("trending_score"), "window_start", F.desc_nulls_last("avg_rating")]
-    best = leaderboard(backfill_scores(items), order, k)
+    best = leaderboard(backfill_scores(item_side(windows)), order, k)
     return best.select("rank_no", "item_id", "window_start", "avg_rating", "trending_score")
 
 
-def popular_items(items: DataFrame, k: int = 5) -> DataFrame:
+def popular_items(windows: DataFrame, k: int = 5) -> DataFrame:
     """What to recommend to anyone, without a model: the ``k`` best item windows, rounded for display."""
     rounded = (two_decimals(F.col(name)).alias(name) for name in ("avg_rating", "trending_score"))
-    return top_item_windows(items, k).select("rank_no", "item_id", *rounded)
+    return top_item_windows(windows, k).select("rank_no", "item_id", *rounded)
 
 
-def top_user_windows(users: DataFrame, k: int = 10) -> DataFrame:
+def top_user_windows(windows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest user windows. A user may appear several times."""
-    order = [F.desc("interactions_count"), "user_id", "window_start", F.desc_nulls_last("avg_rating")]
-    best = leaderboard(users.where(F.col("interactions_count").isNotNull()), order, k)
-    return best.select("rank_no", "user_id", "window_start", "interactions_count", "avg_rating")
+    order = [F.desc("event_count"), "entity_id", "window_start", F.desc_nulls_last("avg_rating")]
+    best = leaderboard(windows.where("side = 'user' AND event_count IS NOT NULL"), order, k)
+    user_id, count = F.col("entity_id").alias("user_id"), F.col("event_count").alias("interactions_count")
+    return best.select("rank_no", user_id, "window_start", count, "avg_rating")
 
 
 def latest_alerts(log: DataFrame, k: int = FEED_LENGTH) -> DataFrame:
@@ -57,14 +53,13 @@ def latest_alerts(log: DataFrame, k: int = FEED_LENGTH) -> DataFrame:
     return leaderboard(log, [F.desc("position")], k).select("rank_no", "stamp", "alert_type", "message").fillna("")
 
 
-def headline_metrics(items: DataFrame, users: DataFrame) -> DataFrame:
+def headline_metrics(windows: DataFrame) -> DataFrame:
     """One row of totals, each 0 where there is nothing to go on.
 
     Windows overlap, so ``total_interactions`` counts an event once for each window it is in.
     ``avg_rating`` is the plain mean of the item windows' means.
     """
-    entities = both_sides(items, users).groupBy("side", "entity_id")
-    totals = entities.agg(
+    totals = windows.groupBy("side", "entity_id").agg(
         F.sum("event_count").alias("events"),
         F.sum("avg_rating").alias("mean_sum"),
         F.count("avg_rating").alias("means"),
@@ -79,29 +74,30 @@ def headline_metrics(items: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_panels(items: DataFrame, users: DataFrame, log: DataFrame) -> DataFrame:
+def dashboard_panels(windows: DataFrame, log: DataFrame) -> DataFrame:
     """The five panels as rows of ``panel``, ``rank_no``, ``label`` and ``amount``."""
 
     def panel(name: str, rows: DataFrame, label: str, amount: Column) -> DataFrame:
         shown = F.col(label).cast("string").alias("label"), amount.cast("double").alias("amount")
         return rows.select(F.lit(name).alias("panel"), "rank_no", *shown)
 
-    metrics = headline_metrics(items, users).unpivot([], METRICS, "metric", "value")
+    metrics = headline_metrics(windows).unpivot([], METRICS, "metric", "value")
     metrics = metrics.withColumn("rank_no", F.array_position(F.lit(list(METRICS)), F.col("metric")).cast("int"))
     return union_all(
-        panel("trending", top_item_windows(items), "item_id", F.col("trending_score")),
-        panel("activity", top_user_windows(users), "user_id", F.col("interactions_count")),
+        panel("trending", top_item_windows(windows), "item_id", F.col("trending_score")),
+        panel("activity", top_user_windows(windows), "user_id", F.col("interactions_count")),
         panel("metrics", metrics, "metric", F.col("value")),
         panel("alerts", latest_alerts(log), "message", F.lit(None)),
-        panel("recommendations", popular_items(items), "item_id", F.col("trending_score")),
+        panel("recommendations", popular_items(windows), "item_id", F.col("trending_score")),
     )
 
 
-def last_written(windows: DataFrame, entity: str) -> DataFrame:
-    """One row per window and ``entity``: the one written last, its ``end_date`` and the number of ``copies``."""
-    key = ["window_start", "window_end", entity]
-    measures = [name for name in windows.columns if name not in (*key, "position")]
-    latest = windows.groupBy(*key).agg(
-        *(F.max_by(name, "position").alias(name) for name in measures), F.count("*").alias("copies")
+def last_written_user_windows(windows: DataFrame) -> DataFrame:
+    """One row per window and user: the one written last, its ``end_date`` and the number of ``copies``."""
+    copies = windows.where("side = 'user'").groupBy(*_BOUNDS, F.col("entity_id").alias("user_id"))
+    return copies.agg(
+        utc_date(F.col("window_end")).alias("end_date"),
+        F.max_by("event_count", "position").alias("interactions_count"),
+        F.max_by("avg_rating", "position").alias("avg_rating"),
+        F.count("*").alias("copies"),
     )
-    return latest.select(*key, utc_date(F.col("window_end")).alias("end_date"), *measures, "copies")

@@ -1,22 +1,38 @@
 """The topic's wire format: one UTF-8 JSON object of ``user_id``, ``item_id``, ``rating`` and ``timestamp``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import INTEGER, NUMBER_OR_NAN, TEXT, with_json_fields
+from tastewire.functions.json_fields import INTEGER, NUMBER_OR_NAN, TEXT, json_object
+from tastewire.functions.once import let, with_fields
 
 TOPIC_PARTITIONS = 3
 
 # The fields of a payload, in the order in which they are sent.
 _PAYLOAD = {"user_id": INTEGER, "item_id": INTEGER, "rating": NUMBER_OR_NAN, "timestamp": TEXT}
+# How producers spell them: nothing else, plain decimal numbers, and a time of digits and separators.
+_DIGITS = r"-?+(?:0|[1-9]\d*+)"
+_USUAL_PAYLOAD = (
+    rf'\{{"user_id": ?+({_DIGITS}), ?+"item_id": ?+({_DIGITS}), ?+'
+    rf'"rating": ?+({_DIGITS}(?:\.\d++)?+), ?+"timestamp": ?+"([-0-9: ]*+)"\}}'
+)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id``, ``rating`` and ``sent_at``, read from ``payload``. No record is dropped.
 
     A field of the wrong type is null, and all are null unless the payload is one JSON object.
+    Payloads in the usual spelling are cut up by one pattern, which is faster than the parser that reads all others.
     """
-    fields = with_json_fields(records, F.col("payload").cast("string"), _PAYLOAD)
+    text = F.col("payload").cast("string")
+
+    def decoded(parts: Column) -> Column:
+        usual = (parts[no].try_cast(field.sql_type).alias(name) for no, (name, field) in enumerate(_PAYLOAD.items()))
+        return F.when(parts[0] != "", F.struct(*usual)).otherwise(json_object(text, _PAYLOAD))
+
+    # Any other payload matches the second alternative, which leaves four empty parts.
+    parts = F.split(F.regexp_replace(text, rf"(?s)\A(?:{_USUAL_PAYLOAD}\z|.*)", "$1,$2,$3,$4"), ",")
+    fields = with_fields(records, let(parts, decoded))
     return fields.withColumn("rating", F.col("rating").cast("float")).withColumnRenamed("timestamp", "sent_at")
 
 

@@ -9,7 +9,7 @@ from tastewire.operators.alerts import logged_subjects
 from tastewire.plans.inputs import output_path
 from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.tables import table_path
-from tastewire.sources.window_files import read_item_windows, read_user_windows
+from tastewire.sources.window_files import read_windows
 
 _ITEMS, _USERS, _LOG = "trend_lines", "activity_lines", "alert_lines"
 
@@ -28,33 +28,32 @@ def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_output_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the ten latest windows of each folder."""
-    items, users = reporting.read_recent_windows(spark, table_path(data_dir, _ITEMS), table_path(data_dir, _USERS))
-    return reports.both_sides(items, users)
+    return _both_folders(spark, data_dir, reporting.RECENT_WINDOWS).drop("position")
 
 
 def trending_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored item windows, with a trending score derived where none was written."""
-    return reports.backfill_scores(_item_windows(spark, data_dir)).drop("position")
+    return reports.backfill_scores(reports.item_side(read_windows(spark, table_path(data_dir, _ITEMS))))
 
 
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over everything in both folders."""
-    return reports.headline_metrics(_item_windows(spark, data_dir), _user_windows(spark, data_dir))
+    return reports.headline_metrics(_both_folders(spark, data_dir))
 
 
 def top_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scoring item windows ever stored."""
-    return reports.top_item_windows(_item_windows(spark, data_dir))
+    return reports.top_item_windows(read_windows(spark, table_path(data_dir, _ITEMS)))
 
 
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best recent item windows with their mean rating, to recommend without a model."""
-    return reports.popular_items(read_item_windows(spark, table_path(data_dir, _ITEMS), reporting.RECENT_WINDOWS))
+    return reports.popular_items(read_windows(spark, table_path(data_dir, _ITEMS), last=reporting.RECENT_WINDOWS))
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest user windows ever stored."""
-    return reports.top_user_windows(_user_windows(spark, data_dir))
+    return reports.top_user_windows(read_windows(spark, user_path=table_path(data_dir, _USERS)))
 
 
 def window_output_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +78,8 @@ def alert_log_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_subjects(_alert_log(spark, data_dir))
 
 
-def _item_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_item_windows(spark, table_path(data_dir, _ITEMS))
-
-
-def _user_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_user_windows(spark, table_path(data_dir, _USERS))
+def _both_folders(spark: SparkSession, data_dir: str, last: int | None = None) -> DataFrame:
+    return read_windows(spark, table_path(data_dir, _ITEMS), table_path(data_dir, _USERS), last)
 
 
 def _alert_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tastewire.operators.batches import active_users, item_stats, top_by_votes, top_trending, user_activity
 from tastewire.operators.events import timed_events
 from tastewire.operators.lateness import lateness_sweep
+from tastewire.operators.reports import item_side
 from tastewire.operators.windows import item_windows, rank_changes, user_windows
 from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies, valid_history
 from tastewire.sources.tables import read_table, table_path
-from tastewire.sources.window_files import read_item_windows
+from tastewire.sources.window_files import read_windows
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.run import run_replay
@@ -70,7 +71,7 @@ def window_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item windows of the raw topic as the dashboard finds them in the analytics job's JSON folder."""
     job = WindowAnalytics(spark, output_path(spark), emit_changes=False)
     run_replay([job], table_path(data_dir, "topic_records"))
-    return read_item_windows(spark, job.item_path).drop("position")
+    return item_side(read_windows(spark, job.item_path))
 
 
 def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

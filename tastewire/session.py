@@ -45,7 +45,7 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
-def rows_per_trigger(spark: SparkSession, state_rows_per_event: int) -> int | None:
+def rows_per_trigger(spark: SparkSession, state_rows_per_event: float) -> int | None:
     """How many stored rows a replay hands to one trigger.
 
     By default, as many as the executors' memory has room for the state of; any number (None) if they leave none.
@@ -56,7 +56,7 @@ def rows_per_trigger(spark: SparkSession, state_rows_per_event: int) -> int | No
         return None
     executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     memory = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    return max(_LEAST_ROWS_PER_TRIGGER, memory // (_BYTES_PER_STATE_ROW * state_rows_per_event))
+    return max(_LEAST_ROWS_PER_TRIGGER, int(memory / (_BYTES_PER_STATE_ROW * state_rows_per_event)))
 
 
 @contextmanager

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import with_json_object
+from tastewire.functions.json_fields import TEXT, json_object
 from tastewire.functions.once import with_computed
 from tastewire.sources.files import Folder
 from tastewire.sources.lines import read_lines, trigger_folders
 
 # The fields of a log line.
-_ENTRY = {"timestamp": "STRING", "alert_type": "STRING", "message": "STRING"}
+_ENTRY = {"timestamp": TEXT, "alert_type": TEXT, "message": TEXT}
 _TAIL_GROWTH = 8
 
 
@@ -33,6 +33,5 @@ def read_alert_log_tail(spark: SparkSession, path: str, entries: int) -> DataFra
 
 
 def _parse_entries(lines: DataFrame) -> DataFrame:
-    parsed = with_json_object(lines, "parsed", F.col("line"), _ENTRY)
-    entries = with_computed(parsed, entry=F.col("parsed")).where(F.col("entry").isNotNull())
+    entries = with_computed(lines, entry=json_object(F.col("line"), _ENTRY)).where(F.col("entry").isNotNull())
     return entries.select("position", F.col("entry.timestamp").alias("stamp"), "entry.alert_type", "entry.message")

@@ -32,6 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._location)
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -7,6 +7,8 @@ from tastewire.operators.frames import spread
 from tastewire.sources.files import TRIGGER_PREFIX, Folder
 from tastewire.sources.tables import literal_rows
 
+_PACKED = "line_id BIGINT, file_name STRING, line STRING"
+
 
 def read_lines(
     spark: SparkSession, path: str, suffix: str = "", missing_ok: bool = False, last_triggers: int | None = None
@@ -15,19 +17,22 @@ def read_lines(
 
     ``path`` is a text file, a folder tree of text files, or a ``.parquet`` table into which such files
     were packed as ``line_id``, ``line`` and, if there were several, ``file_name``.
-    ``position`` is unique and rises in file order; its type is not fixed.
+    ``position`` is a struct that is unique and rises in file order.
     Of a folder that only a streaming job has written to, ``last_triggers`` reads just the newest subfolders.
     """
     source = Folder(spark, path)
     if missing_ok and not source.exists():
-        return literal_rows(spark, [], "file_name STRING, position BIGINT, line STRING")
+        return _unpack(literal_rows(spark, [], _PACKED), suffix)
     if source.path.endswith(".parquet"):
-        return spread(_packed_lines(spark, source.path, suffix))
+        return spread(_unpack(spark.read.schema(_PACKED).parquet(source.path), suffix))
     newest = trigger_folders(source)[-last_triggers:] if last_triggers else []
     files = spark.read.text(newest or source.path, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", line_no)
-    return files.select(_file_name().alias("file_name"), position.alias("position"), F.col("value").alias("line"))
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    position = _position(
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    )
+    return files.select(file_name.alias("file_name"), position, F.col("value").alias("line"))
 
 
 def trigger_folders(source: Folder) -> list[str]:
@@ -38,15 +43,10 @@ def trigger_folders(source: Folder) -> list[str]:
     return []
 
 
-def _file_name() -> Column:
-    """Spark gives the name as part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _unpack(packed: DataFrame, suffix: str) -> DataFrame:
+    wanted = packed.where(F.isnull("file_name") | F.col("file_name").endswith(suffix))
+    return wanted.select("file_name", _position(F.lit(""), F.lit(0).cast("bigint"), F.col("line_id")), "line")
 
 
-def _packed_lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    table = spark.read.parquet(path)
-    if "file_name" in table.columns:
-        table = table.where(F.col("file_name").endswith(suffix))
-    else:
-        table = table.withColumn("file_name", _file_name())
-    return table.select("file_name", F.col("line_id").alias("position"), "line")
+def _position(file: Column, split: Column, line: Column) -> Column:
+    return F.struct(file.alias("file"), split.alias("split"), line.alias("line")).alias("position")

@@ -14,6 +14,14 @@ from tastewire.sources.scratch import scratch_folder
 END_OF_TIME = "9999-01-01T00:00:00Z"
 MOST_SLICES = 256
 
+_ROWS_WORTH_A_FILE = 25_000
+_TRIGGER_BYTES_PER_CORE = 256 << 20
+
+
+def unordered_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of events or topic records, streamed where it lies, a few splits per core in each trigger."""
+    return _stream_files(spark.read.parquet(path), path, maxBytesPerTrigger=cores(spark) * _TRIGGER_BYTES_PER_CORE)
+
 
 class Replay:
     """A Parquet table of events or topic records, streamed in slices of rising ``arrived_at``.
@@ -31,20 +39,14 @@ class Replay:
         self._scratch = scratch_folder(spark, "replay")
         self._waiting, self._arrived = self._scratch / "waiting", self._scratch / "arrived"
         self._arrived.create()
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream: DataFrame = reader.parquet(self._arrived.path)
+        self.stream = spark.readStream.schema(table.schema).parquet(self._arrived.path, recursiveFileLookup=True)
         if slices > 1:
             _write_slices(table, slices, self._waiting)
         else:
-            # The braces make a pattern of the name, which the file source needs to accept a single file.
-            parent, slash, name = str(path).rstrip("/").rpartition("/")
-            whole = reader.parquet(f"{parent}{slash}{{{name}}}")
-            if "payload" in table.columns and has_few_splits(table):
-                whole = whole.repartition(cores(spark))
-            self.stream = whole.union(self.stream)
-        self._undelivered = self._waiting.names("slice=") or ["slice=0000"]
+            self.stream = _stream_files(table, path).union(self.stream)
+        self._undelivered = sorted(int(name.removeprefix("slice=")) for name in self._waiting.names("slice=")) or [0]
         heartbeat = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast("timestamp").alias("arrived_at"))
-        heartbeat.write.mode("append").parquet((self._waiting / self._undelivered[-1]).path)
+        heartbeat.write.mode("append").parquet((self._waiting / f"slice={self._undelivered[-1]}").path)
 
     def __enter__(self) -> Self:
         return self
@@ -56,27 +58,36 @@ class Replay:
         """Add one slice to the stream, if any is left. Let the jobs catch up before adding another."""
         if not self._undelivered:
             return False
-        name = self._undelivered.pop(0)
-        (self._waiting / name).publish_as(self._arrived / name.removeprefix("slice="))
+        number = self._undelivered.pop(0)
+        (self._waiting / f"slice={number}").publish_as(self._arrived / str(number))
         return True
 
 
+def _stream_files(table: DataFrame, path: str, **options: int) -> DataFrame:
+    """The files of ``table``, which was read from ``path``, as a stream."""
+    spark = table.sparkSession
+    # The braces make a pattern of the name, which the file source needs to accept a single file.
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    pattern = f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path
+    stream = spark.readStream.schema(table.schema).options(**options).parquet(pattern)
+    return stream.repartition(cores(spark)) if "payload" in table.columns and has_few_splits(table) else stream
+
+
 def _write_slices(table: DataFrame, slices: int, folder: Folder) -> None:
-    """Write ``table`` in slices of about equal size, each spread over as many files as there are cores."""
+    """Write ``table`` in slices of about equal size, each in enough files to keep all cores busy."""
     arrival = F.unix_micros("arrived_at")
     shares = [step / slices for step in range(1, slices)]
-    bounds = sorted(set(table.agg(F.percentile_approx(arrival, shares, 20 * slices)).first()[0] or []))
-    sliced = table.withColumn("slice", _slice_name(arrival, bounds, 0))
-    if sliced.rdd.getNumPartitions() < slices * cores(table.sparkSession):
-        sliced = sliced.repartition(cores(table.sparkSession))
-    sliced.write.partitionBy("slice").parquet(folder.path)
+    rows, bounds = table.agg(F.count("*"), F.percentile_approx(arrival, shares, 20 * slices)).first()
+    sliced = table.withColumn("slice", _slice_number(arrival, sorted(set(bounds or [])), 0))
+    file_rows = max(_ROWS_WORTH_A_FILE, rows // (slices * cores(table.sparkSession)))
+    sliced.write.partitionBy("slice").option("maxRecordsPerFile", file_rows).parquet(folder.path)
 
 
-def _slice_name(arrival: Column, bounds: list[int], first: int) -> Column:
+def _slice_number(arrival: Column, bounds: list[int], first: int) -> Column:
     """Search the sorted upper ``bounds`` of the slices from number ``first`` on."""
     if not bounds:
-        return F.lit(f"{first:04d}")
+        return F.lit(first)
     middle = len(bounds) // 2
-    earlier = _slice_name(arrival, bounds[:middle], first)
-    later = _slice_name(arrival, bounds[middle + 1 :], first + middle + 1)
+    earlier = _slice_number(arrival, bounds[:middle], first)
+    later = _slice_number(arrival, bounds[middle + 1 :], first + middle + 1)
     return F.when(arrival <= bounds[middle], earlier).otherwise(later)

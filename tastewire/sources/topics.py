@@ -82,7 +82,8 @@ class FolderTopic:
                 latest = self.read().groupBy("partition_no").agg(F.max("record_offset").alias("skip_to"))
                 latest.write.parquet(staged.path)
                 staged.publish_as(saved)
-        marked = records.join(self.spark.read.parquet(saved.path), "partition_no", "left")
+        # The saved offsets are one row per partition.
+        marked = records.join(F.broadcast(self.spark.read.parquet(saved.path)), "partition_no", "left")
         return marked.where(F.col("skip_to").isNull() | (F.col("record_offset") > F.col("skip_to"))).drop("skip_to")
 
     def publish(self, records: DataFrame) -> None:

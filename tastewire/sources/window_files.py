@@ -4,59 +4,76 @@ A bad line costs only itself, files that were never committed (any name not endi
 are ignored, and a missing folder is empty. A measure that is absent or not a number is null.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, with_json_fields
-from tastewire.functions.once import with_computed
+from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, json_object
+from tastewire.functions.once import with_computed, with_fields
 from tastewire.functions.times import parse_instant
+from tastewire.operators.frames import union_all
+from tastewire.operators.ranking import top_per_group
 from tastewire.sources.lines import read_lines
 
-# The measures of an item line and of a user line. Both kinds also hold the window and their id.
-_ITEM_MEASURES = {"interaction_count": WHOLE_NUMBER, "avg_rating": NUMBER, "trending_score": NUMBER}
-_USER_MEASURES = {"interactions_count": WHOLE_NUMBER, "avg_rating": NUMBER}
-_WINDOW = FieldType("STRUCT<start STRING, end STRING>")
-
+# The fields of a line. The item's and the user's id and count have different names, and only items have a score.
+_FIELDS = {
+    "window": FieldType("STRUCT<start STRING, end STRING>"),
+    "item_id": INTEGER,
+    "user_id": INTEGER,
+    "interaction_count": WHOLE_NUMBER,
+    "interactions_count": WHOLE_NUMBER,
+    "avg_rating": NUMBER,
+    "trending_score": NUMBER,
+}
 _FILE_BUCKETS = 1024
 
 
-def read_item_windows(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
-    """Rows of ``position``, the bounds, ``item_id``, ``interaction_count``, ``avg_rating`` and ``trending_score``.
-
-    With ``last``, only the rows of that many latest distinct window ends.
-    """
-    return _read_windows(spark, path, "item_id", _ITEM_MEASURES, last)
-
-
-def read_user_windows(spark: SparkSession, path: str, last: int | None = None) -> DataFrame:
-    """Rows of ``position``, the bounds, ``user_id``, ``interactions_count`` and ``avg_rating``.
+def read_windows(
+    spark: SparkSession, item_path: str | None = None, user_path: str | None = None, last: int | None = None
+) -> DataFrame:
+    """The windows of either folder or both; with ``last``, only those of each folder's latest distinct ends.
 
-    With ``last``, only the rows of that many latest distinct window ends.
+    The columns are ``side``, ``entity_id``, ``window_start``, ``window_end``, ``event_count``, ``avg_rating``,
+    ``trending_score`` and the line's ``position``.
     """
-    return _read_windows(spark, path, "user_id", _USER_MEASURES, last)
-
-
-def _read_windows(
-    spark: SparkSession, path: str, key: str, measures: Mapping[str, FieldType], last: int | None
-) -> DataFrame:
     # The analytics job closes windows in order, at least one per trigger folder, so older folders are not opened.
-    lines = read_lines(spark, path, ".json", missing_ok=True, last_triggers=last)
-    windows = _parse_windows(lines, key, measures)
-    if last is not None:
-        # The pass that finds the latest ends also notes which files hold them, so the rest are parsed only once.
-        # Files are noted by hash bucket, which bounds the list however many there are.
-        bucket, end = F.pmod(F.hash("file_name"), F.lit(_FILE_BUCKETS)), F.unix_micros("window_end")
-        ends = windows.groupBy(end.alias("end")).agg(F.collect_set(bucket).alias("buckets"))
-        latest = ends.orderBy(F.desc("end")).take(last)
-        wanted = lines.where(bucket.isin({number for row in latest for number in row.buckets}))
-        windows = _parse_windows(wanted, key, measures).where(end.isin([row.end for row in latest]))
+    folders = [
+        read_lines(spark, path, ".json", missing_ok=True, last_triggers=last).withColumn("side", F.lit(side))
+        for side, path in (("item", item_path), ("user", user_path))
+        if path is not None
+    ]
+    lines = union_all(*folders)
+    windows = _parse_windows(lines) if last is None else _parse_latest_windows(lines, last)
     return windows.drop("file_name")
 
 
-def _parse_windows(lines: DataFrame, key: str, measures: Mapping[str, FieldType]) -> DataFrame:
-    fields = with_json_fields(lines, F.col("line"), {"window": _WINDOW, key: INTEGER, **measures})
-    bounds = {f"window_{bound}": parse_instant(F.col("window")[bound]) for bound in ("start", "end")}
-    windows = with_computed(fields, **bounds).dropna(subset=[*bounds, key])
-    return windows.select("file_name", "position", *bounds, key, *measures)
+def _parse_windows(lines: DataFrame) -> DataFrame:
+    windows = with_computed(
+        with_fields(lines, json_object(F.col("line"), _FIELDS)),
+        window_start=parse_instant(F.col("window.start")),
+        window_end=parse_instant(F.col("window.end")),
+    ).selectExpr(
+        "side",
+        "IF(side = 'item', item_id, user_id) AS entity_id",
+        "window_start",
+        "window_end",
+        "IF(side = 'item', interaction_count, interactions_count) AS event_count",
+        "avg_rating",
+        "IF(side = 'item', trending_score, NULL) AS trending_score",
+        "position",
+        "file_name",
+    )
+    return windows.dropna(subset=["entity_id", "window_start", "window_end"])
+
+
+def _parse_latest_windows(lines: DataFrame, last: int) -> DataFrame:
+    """The pass that finds the latest ends also notes which files hold them, so only those are parsed again.
+
+    Files are noted by hash bucket, which bounds the list however many there are.
+    """
+    bucket = F.pmod(F.hash("side", "file_name"), F.lit(_FILE_BUCKETS))
+    label = F.concat("side", F.unix_micros("window_end"))
+    ends = _parse_windows(lines).groupBy("side", "window_end").agg(F.collect_set(bucket).alias("buckets"))
+    latest = top_per_group(ends, ["side"], [F.desc("window_end")], last).withColumn("label", label)
+    found = latest.select("label", "buckets").collect()
+    wanted = lines.where(bucket.isin({number for end in found for number in end.buckets}))
+    return _parse_windows(wanted).where(label.isin([end.label for end in found]))

@@ -59,6 +59,8 @@ class TopicArchive(StreamJob):
 class TopicProgress(StreamJob):
     """Keeps, per partition, how many records a subscriber has taken and how far it has come, to watch it for lag."""
 
+    decodes_payloads = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = UpsertTable(self.folder / "progress", _PROGRESS, key=["partition_no"])

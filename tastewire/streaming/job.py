@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastewire.operators.wire import decode_records
 from tastewire.session import cores, default_settings, is_local
 from tastewire.sources.files import Folder
 
@@ -34,12 +35,15 @@ class StreamJob(ABC):
 
     - ``trigger``: its usual trigger interval;
     - ``settings``: Spark settings that it wants, which yield to any that the session names;
-    - ``state_rows_per_event``: the most rows that one event can add to the state stores, by which replays are sized.
+    - ``state_rows_per_event``: how many rows an event may leave in the state stores until the watermark passes.
+      Replays are sized by it, and 0 says that the job has no watermark and takes events in any order;
+    - ``decodes_payloads``: off if it looks only at the records' positions.
     """
 
     trigger: ClassVar[str] = "10 seconds"
     settings: ClassVar[dict[str, str]] = {}
-    state_rows_per_event: int = 0
+    state_rows_per_event: float = 0
+    decodes_payloads: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,8 +63,9 @@ class StreamJob(ABC):
     def release(self) -> None:
         """Free what the job keeps in the executors' memory, once it has stopped."""
 
-    def start(self, events: DataFrame, trigger: str | None = None) -> Iterator[StreamingQuery]:
-        """Start the queries one by one. ``trigger`` is an interval or ``available-now``."""
+    def start(self, stream: DataFrame, trigger: str | None = None) -> Iterator[StreamingQuery]:
+        """Start the queries one by one, on events or topic records. ``trigger`` is an interval or ``available-now``."""
+        events = decode_records(stream) if self.decodes_payloads and "payload" in stream.columns else stream
         trigger = trigger or self.trigger
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         for name, writer in self.writers(events).items():

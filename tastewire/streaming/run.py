@@ -7,10 +7,9 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tastewire.operators.wire import decode_records
 from tastewire.session import rows_per_trigger
-from tastewire.sources.replay import Replay
-from tastewire.streaming.job import StreamJob
+from tastewire.sources.replay import Replay, unordered_stream
+from tastewire.streaming.job import AVAILABLE_NOW, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +20,11 @@ _POLL_SECONDS = 1
 @contextmanager
 def running(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None = None) -> Iterator[list[StreamingQuery]]:
     """Run ``jobs`` on a stream of events or of topic records, and stop them all after the block."""
-    events = decode_records(stream) if "payload" in stream.columns else stream
     queries = []
     with ExitStack() as afterwards:
         for job in jobs:
             afterwards.callback(job.release)
-            for query in job.start(events, trigger):
+            for query in job.start(stream, trigger):
                 afterwards.callback(query.stop)
                 queries.append(query)
         yield queries
@@ -45,18 +43,24 @@ def run_replay(jobs: Sequence[StreamJob], table_path: str, least_slices: int = 1
     """Run ``jobs`` over a whole stored table of events or topic records, until every window has closed."""
     spark = jobs[0].spark
     slice_rows = rows_per_trigger(spark, sum(job.state_rows_per_event for job in jobs))
-    with Replay(spark, table_path, slice_rows, least_slices) as replay:
-        replay.deliver_next()
-        with running(jobs, replay.stream, _REPLAY_TRIGGER) as queries:
-            while True:
-                for query in queries:
-                    query.processAllAvailable()
-                if not replay.deliver_next():
-                    break
+    if slice_rows is None and least_slices == 1:
+        run_live(jobs, unordered_stream(spark, table_path), AVAILABLE_NOW)
+    else:
+        with Replay(spark, table_path, slice_rows, least_slices) as replay:
+            _run_slices(jobs, replay)
     for job in jobs:
         job.finish()
 
 
+def _run_slices(jobs: Sequence[StreamJob], replay: Replay) -> None:
+    has_news = replay.deliver_next()
+    with running(jobs, replay.stream, _REPLAY_TRIGGER) as queries:
+        while has_news:
+            for query in queries:
+                query.processAllAvailable()
+            has_news = replay.deliver_next()
+
+
 class _DropWarnings:
     """Records come in order of arrival, so the watermark drops none unless the source's clock is at fault."""
 

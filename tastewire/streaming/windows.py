@@ -69,7 +69,8 @@ class WindowAudience(ClosedWindows):
 
     name = "window_audience"
     schema = f"{_BOUNDS}, event_count BIGINT, approx_users BIGINT, approx_items BIGINT"
-    state_rows_per_event = 0
+    # All events of a window share one row.
+    state_rows_per_event = 0.01
 
     def aggregate(self, events: DataFrame) -> DataFrame:
         return window_audience(events, "arrived_at")

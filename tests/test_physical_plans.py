@@ -45,9 +45,9 @@ def test_log_lines_are_parsed_once(spark, tiny):
 @pytest.mark.parametrize("query", [topic.partition_balance, reports.trending_score_backfill])
 def test_records_are_parsed_once_unless_they_do_not_fit_their_types(spark, tiny, query):
     plan = final_plan(query(spark, tiny))
-    retry, first = (line for line in plan.splitlines() if "from_json(" in line)
     assert plan.count("from_json(") == 2
-    assert "VariantType" not in first and "CASE WHEN isnull(well_typed" in retry
+    before, first, retry = plan.split("from_json(")
+    assert "coalesce(" in before.splitlines()[-1] and "VariantType" not in first and "VariantType" in retry
 
 
 @pytest.mark.parametrize(

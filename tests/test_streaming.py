@@ -1,6 +1,9 @@
 """Streaming jobs across triggers, stops and crashes."""
 
+import os
 import re
+import time
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -19,6 +22,7 @@ from tastewire.plans import (
 )
 from tastewire.plans.inputs import model_in_service, replay_table, valid_history
 from tastewire.session import ROWS_PER_TRIGGER, rows_per_trigger
+from tastewire.sources import replay as replay_module
 from tastewire.sources.replay import Replay
 from tastewire.sources.scratch import shared_folder
 from tastewire.sources.tables import table_path
@@ -118,12 +122,25 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward, tm
     writer = replay.stream.writeStream.foreachBatch(lambda part, _: slices.append(rows(part.select("arrived_at"))))
     while replay.deliver_next():
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    *arrivals, heartbeat = [time for part in slices for time in part]
+    *arrivals, heartbeat = [moment for part in slices for moment in part]
     assert len(slices) == 5
     assert arrivals == rows(spark.read.parquet(table_path(awkward, "interactions")).select("arrived_at"))
     assert heartbeat > arrivals[-1]
 
 
+@pytest.mark.parametrize("layout", [None, "partition_no"])
+def test_a_table_of_many_files_is_replayed_whole(spark, awkward, tmp_path, monkeypatch, layout):
+    table = table_path(tmp_path, "topic_records")
+    spark.read.parquet(table_path(awkward, "topic_records")).repartition(3).write.parquet(table, partitionBy=layout)
+    for age, path in enumerate(Path(table).rglob("*.parquet")):
+        os.utime(path, (0, time.time() - age * 30 * 86_400))
+    monkeypatch.setattr(replay_module, "_TRIGGER_BYTES_PER_CORE", 16_000 // spark.sparkContext.defaultParallelism)
+    archive, log = TopicArchive(spark, str(tmp_path / "archive")), AlertLog(spark, str(tmp_path / "log"))
+    assert_same_rows(replay_table(tmp_path, "topic_records", archive), run_sql(topic_sql.ARCHIVE_SUMMARY, awkward))
+    assert len({path.name for path in tmp_path.glob("archive/events/*/trigger=*")}) > 1
+    assert_same_rows(replay_table(tmp_path, "topic_records", log), run_sql(alerts_sql.TOPIC_ALERTS, awkward))
+
+
 def test_replays_are_sliced_by_the_state_that_their_jobs_keep(spark):
     assert rows_per_trigger(spark, 0) is None
     assert rows_per_trigger(spark, 1) == pytest.approx(3 * rows_per_trigger(spark, 3), abs=3)

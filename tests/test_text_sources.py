@@ -5,12 +5,12 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
-from tastewire.jobs.reporting import CompactedActivity, read_recent_windows, refresh_dashboard
-from tastewire.operators.reports import latest_alerts
+from tastewire.jobs.reporting import CompactedActivity, refresh_dashboard
+from tastewire.operators.reports import item_side, latest_alerts
 from tastewire.schemas import RATING_FIELDS
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.ratings_csv import HEADER, read_ratings_csv
-from tastewire.sources.window_files import read_item_windows
+from tastewire.sources.window_files import read_windows
 from tests.compare import at, rows, settings
 
 
@@ -66,7 +66,7 @@ def test_a_bad_window_line_costs_only_itself(spark, tmp_path):
     quoted_id = window_line(0, item_id="4")
     write_lines(tmp_path / "a.json", good[:50], "", good, quoted_id, '{"item_id":5}', shifted, untyped)
     write_lines(tmp_path / "b.json.tmp", good)
-    assert rows(read_item_windows(spark, str(tmp_path)).drop("position")) == [
+    assert rows(item_side(read_windows(spark, str(tmp_path)))) == [
         (0, 30, 1, 2, 4.0, 8.0),
         (0, 30, 2, None, None, None),
         (0, 30, 3, 2, None, None),
@@ -76,7 +76,7 @@ def test_a_bad_window_line_costs_only_itself(spark, tmp_path):
 def test_only_the_newest_parts_of_a_streamed_folder_are_opened(spark, tmp_path):
     for trigger in range(14):
         write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", window_line(10 * trigger, item_id=trigger))
-    items, _ = read_recent_windows(spark, str(tmp_path), str(tmp_path / "missing"))
+    items = item_side(read_windows(spark, str(tmp_path), str(tmp_path / "missing"), last=10))
     assert rows(items.select("item_id")) == [(trigger,) for trigger in range(4, 14)]
     assert len(items.inputFiles()) == 10
 
@@ -85,7 +85,7 @@ def test_recent_windows_are_found_whatever_files_hold_them(spark, tmp_path):
     for number in range(30):
         write_lines(tmp_path / f"{number}.json", window_line(number * 7 % 15 * 10, item_id=number))
     write_lines(tmp_path / "unusable.json", window_line(999), window_line(999, item_id=1)[:-1])
-    recent = read_item_windows(spark, str(tmp_path), last=2)
+    recent = item_side(read_windows(spark, str(tmp_path), last=2))
     assert rows(recent.select("window_start", "item_id")) == [(130, 4), (130, 19), (140, 2), (140, 17)]
 
 
