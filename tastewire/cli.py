@@ -15,7 +15,7 @@ from tastewire.operators.ratings import SEED, valid_ratings
 from tastewire.operators.wire import TOPIC_PARTITIONS
 from tastewire.plans.catalogue import named_queries
 from tastewire.session import build_session
-from tastewire.sources.scratch import scratch_scope
+from tastewire.storage.scratch import scratch_scope
 from tastewire.streaming import alerting, analytics, archive, late_data, model_upkeep, running_totals, serving, windows
 from tastewire.streaming.job import StreamJob
 

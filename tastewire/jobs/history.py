@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.ratings import latest_ratings, merge_ratings, valid_ratings, with_verdict
 from tastewire.schemas import RATING, RATING_FIELDS
-from tastewire.sources.files import Folder
 from tastewire.sources.ratings_csv import read_ratings_csv
-from tastewire.sources.tables import read_output
-from tastewire.sources.versions import Versions
+from tastewire.storage.files import Folder
+from tastewire.storage.tables import read_output
+from tastewire.storage.versions import Versions
 
 
 def clean_ratings(ratings: DataFrame, output_path: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_metrics, last_written_user_windows
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
-from tastewire.sources.files import Folder
-from tastewire.sources.scratch import materialize
-from tastewire.sources.tables import read_output
-from tastewire.sources.versions import Versions
 from tastewire.sources.window_files import read_windows
+from tastewire.storage.files import Folder
+from tastewire.storage.scratch import materialize
+from tastewire.storage.tables import read_output
+from tastewire.storage.versions import Versions
 
 RECENT_WINDOWS = 10
 

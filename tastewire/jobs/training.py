@@ -16,8 +16,8 @@ from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import SEED, first_users, overlay_live, sample_ratings, valid_ratings
 from tastewire.schemas import PAIR
 from tastewire.sources.ratings_csv import read_ratings_csv
-from tastewire.sources.scratch import materialize, scratch_scope
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.scratch import materialize, scratch_scope
+from tastewire.storage.tables import literal_rows
 
 _SUMMARY = (
     "valid_rows BIGINT, train_rows BIGINT, test_rows BIGINT, scored_rows BIGINT, first_rmse DOUBLE, "
@@ -98,7 +98,7 @@ def admit_newcomers(events: DataFrame, store: ModelStore) -> int:
     model = store.load()
     newcomers = newcomer_model(model, valid_events(events))
     if newcomers.user_count:
-        store.save(replace(model, users=model.users.union(newcomers.users)))
+        store.save(replace(model, users=model.users.unionByName(newcomers.users)))
     return newcomers.user_count
 
 

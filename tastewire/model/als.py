@@ -16,8 +16,8 @@ from tastewire.operators.frames import by_side, lookup, numbered_in_blocks
 from tastewire.operators.ratings import SEED
 from tastewire.schemas import PAIR
 from tastewire.session import cores, rows_per_task
-from tastewire.sources.scratch import materialize, shared_folder
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.scratch import materialize, shared_folder
+from tastewire.storage.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -137,5 +137,5 @@ class TrainingSet:
         hot = self._slots[side].where(F.col("piece") == 2).select(key)
         ratings = lookup(self._ratings, hot, key, self._most_splits * _SLOT_BYTES)
         solved = best_vectors(model, ratings, side, regularisation).select(key, F.col("features").cast("array<float>"))
-        factors = materialize(model.factors(side).join(hot, key, "left_anti").union(solved))
+        factors = materialize(model.factors(side).join(hot, key, "left_anti").unionByName(solved))
         return replace(model, users=factors) if side == "user" else replace(model, items=factors)

@@ -16,7 +16,7 @@ from tastewire.model.matching import VectorIndex, best_matches, over_cores, sear
 from tastewire.model.recommend import LIST_LENGTH
 from tastewire.operators.frames import spread
 from tastewire.operators.ranking import top_per_group
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def _complete_lists(found: DataFrame, users: DataFrame, everyone: VectorIndex, k
     """Compare the few users whose cells held too few neighbours with everyone."""
     short = materialize(users.join(found.where(F.col("rank_no") == k), "id", "left_anti"))
     if count := short.count():
-        return found.join(short, "id", "left_anti").union(everyone.search(short, k, query_count=count))
+        return found.join(short, "id", "left_anti").unionByName(everyone.search(short, k, query_count=count))
     return found
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.frames import lookup, union_all
 from tastewire.schemas import PAIR
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 ITERATIONS = 10
 DAMPING = 10

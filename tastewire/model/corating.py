@@ -19,7 +19,7 @@ from tastewire.operators.frames import lookup, numbered_in_blocks
 from tastewire.operators.ranking import top_per_group
 from tastewire.schemas import PAIR
 from tastewire.session import cores, rows_per_task
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 LEAST_SHARED = 2
 _STRIP_ROWS = 64

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastewire.functions.vectors import dot, entries
 from tastewire.model.factors import FactorModel
 from tastewire.model.kernels import solve_non_negative
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 REGULARISATION = 0.1
 

@@ -22,7 +22,7 @@ from tastewire.model.factors import vector_bytes
 from tastewire.model.kernels import as_vectors, top_matches
 from tastewire.operators.ranking import top_per_group
 from tastewire.session import cores, fits_broadcast, rows_per_task
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.tables import literal_rows
 
 MATCH = "id BIGINT, rank_no INT, match_id BIGINT, score DOUBLE"
 COSINE_DECIMALS = 9

@@ -9,7 +9,7 @@ from tastewire.functions.once import with_computed
 from tastewire.functions.vectors import entries, mean_vector, squared_distance
 from tastewire.model.matching import over_cores
 from tastewire.operators.ratings import SEED
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.tables import literal_rows
 
 SEGMENTS = 8
 

@@ -5,9 +5,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.model.factors import SIDES, FactorModel
-from tastewire.sources.files import Folder
-from tastewire.sources.tables import literal_rows, read_output
-from tastewire.sources.versions import Versions
+from tastewire.storage.files import Folder
+from tastewire.storage.tables import literal_rows, read_output
+from tastewire.storage.versions import Versions
 
 _METADATA = "rank INT"
 

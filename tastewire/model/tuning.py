@@ -16,7 +16,7 @@ from tastewire.model.factors import FactorModel
 from tastewire.operators.quantiles import exact_quantile
 from tastewire.operators.ratings import SEED, TRAIN_SHARE, split_counts, split_ratings
 from tastewire.schemas import PAIR
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

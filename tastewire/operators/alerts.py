@@ -13,7 +13,7 @@ from tastewire.functions.scores import mean_text
 from tastewire.functions.times import format_clock, seconds
 from tastewire.operators.batches import BATCH_SECONDS, with_batch
 from tastewire.schemas import PAIR
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.tables import literal_rows
 
 TRENDING_ITEM = "TRENDING_ITEM"
 USER_SPIKE = "USER_SPIKE"

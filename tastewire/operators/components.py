@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewire.operators.components import connected_components
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 
 _PUSH = ["batch_start", "item_id"]
 

@@ -8,7 +8,7 @@ from tastewire.jobs.history import RatingTable, clean_ratings
 from tastewire.operators.ratings import first_users, sample_ratings, split_counts, split_ratings, valid_ratings
 from tastewire.plans.inputs import output_path, valid_history
 from tastewire.sources.ratings_csv import read_ratings_csv
-from tastewire.sources.tables import read_table, table_path, with_position
+from tastewire.storage.tables import read_table, table_path, with_position
 
 log = logging.getLogger(__name__)
 

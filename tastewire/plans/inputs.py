@@ -6,8 +6,8 @@ from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
 from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.ratings import valid_ratings
-from tastewire.sources.scratch import scratch_folder
-from tastewire.sources.tables import read_table, table_path
+from tastewire.storage.scratch import scratch_folder
+from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.run import run_replay
 

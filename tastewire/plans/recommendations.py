@@ -8,7 +8,7 @@ from tastewire.model import approximate, corating, evaluation, fold_in, recommen
 from tastewire.model.recommend import Recommender
 from tastewire.plans.inputs import live_ratings, model_in_service, output_path, replay_table, valid_history
 from tastewire.schemas import PAIR
-from tastewire.sources.tables import read_table
+from tastewire.storage.tables import read_table
 from tastewire.streaming.model_upkeep import FollowUps
 from tastewire.streaming.serving import FallbackFeed, PersonalTrendsFeed, RecommendationFeed
 

@@ -8,8 +8,8 @@ from tastewire.operators import reports
 from tastewire.operators.alerts import logged_subjects
 from tastewire.plans.inputs import output_path
 from tastewire.sources.alert_log import read_alert_log
-from tastewire.sources.tables import table_path
 from tastewire.sources.window_files import read_windows
+from tastewire.storage.tables import table_path
 
 _ITEMS, _USERS, _LOG = "trend_lines", "activity_lines", "alert_lines"
 

@@ -11,8 +11,8 @@ from tastewire.operators.frames import spread
 from tastewire.operators.wire import decode_records, encode_events
 from tastewire.plans.inputs import output_path, replay_table, stored_events
 from tastewire.schemas import EVENT_FIELDS, PAIR
-from tastewire.sources.tables import read_table
 from tastewire.sources.topics import FolderTopic
+from tastewire.storage.tables import read_table
 from tastewire.streaming.archive import CurrentRatings, TopicArchive
 from tastewire.streaming.running_totals import HotKeys
 

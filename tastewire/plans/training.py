@@ -12,7 +12,7 @@ from tastewire.model.fold_in import fold_in_users
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut, backtest
 from tastewire.plans.inputs import live_ratings, model_in_service, output_path, replay_table, valid_history
-from tastewire.sources.tables import literal_rows, read_table, table_path
+from tastewire.storage.tables import literal_rows, read_table, table_path
 from tastewire.streaming.model_upkeep import ModelErrorWatch, ModelRefresher
 from tastewire.streaming.serving import RecommendationFeed
 

@@ -8,8 +8,8 @@ from tastewire.operators.lateness import lateness_sweep
 from tastewire.operators.reports import item_side
 from tastewire.operators.windows import item_windows, rank_changes, user_windows
 from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies, valid_history
-from tastewire.sources.tables import read_table, table_path
 from tastewire.sources.window_files import read_windows
+from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.run import run_replay

@@ -1 +1 @@
-"""Where data comes from and goes to: tables, text folders, topics and the shared scratch folder."""
+"""Where data comes from: topics, replayed tables, CSV exports, window folders and the alert log."""

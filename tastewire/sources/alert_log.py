@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import TEXT, json_object
 from tastewire.functions.once import with_computed
-from tastewire.sources.files import Folder
 from tastewire.sources.lines import read_lines, trigger_folders
+from tastewire.storage.files import Folder
 
 # The fields of a log line.
 _ENTRY = {"timestamp": TEXT, "alert_type": TEXT, "message": TEXT}

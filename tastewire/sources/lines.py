@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import spread
-from tastewire.sources.files import TRIGGER_PREFIX, Folder
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.files import TRIGGER_PREFIX, Folder
+from tastewire.storage.tables import literal_rows
 
 _PACKED = "line_id BIGINT, file_name STRING, line STRING"
 

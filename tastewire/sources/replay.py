@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.frames import has_few_splits
 from tastewire.session import cores
-from tastewire.sources.files import Folder
-from tastewire.sources.scratch import scratch_folder
+from tastewire.storage.files import Folder
+from tastewire.storage.scratch import scratch_folder
 
 END_OF_TIME = "9999-01-01T00:00:00Z"
 MOST_SLICES = 256

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tastewire.schemas import TOPIC_RECORD
 from tastewire.session import cores
-from tastewire.sources.files import Folder
-from tastewire.sources.tables import read_output
+from tastewire.storage.files import Folder
+from tastewire.storage.tables import read_output
 
 DEFAULT_TOPIC = "user-interactions"
 _KAFKA = "kafka://"

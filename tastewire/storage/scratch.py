@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.session import is_local
-from tastewire.sources.files import Folder, OwnFolder
+from tastewire.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

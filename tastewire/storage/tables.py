@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastewire.sources.files import Folder
+from tastewire.storage.files import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tastewire.sources.files import Folder, OwnFolder
+from tastewire.storage.files import Folder, OwnFolder
 
 _PREFIX = "version="
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastewire.operators.wire import decode_records
 from tastewire.session import cores, default_settings, is_local
-from tastewire.sources.files import Folder
+from tastewire.storage.files import Folder
 
 AVAILABLE_NOW = "available-now"
 

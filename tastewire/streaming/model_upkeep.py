@@ -12,7 +12,7 @@ from tastewire.model.store import ModelStore
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import latest_ratings, overlay_live
 from tastewire.schemas import PAIR
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 from tastewire.streaming.clock import closed_batches
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.serving import ModelJob
@@ -87,7 +87,7 @@ class FollowUps(ModelJob):
         return self.settled.read()
 
     def _advance(self, tallies: DataFrame, trigger: int) -> None:
-        visits = materialize(self.waiting.before(trigger).union(listed_ratings(self.recommender, tallies)))
+        visits = materialize(self.waiting.before(trigger).unionByName(listed_ratings(self.recommender, tallies)))
         is_due = F.col("batch_start") + seconds(self.horizon) <= tallies.agg(F.max("batch_start")).scalar()
         self.settled.append(follow_ups(visits, self.horizon).where(is_due), trigger)
         self.waiting.hold(visits.where(~is_due), trigger)

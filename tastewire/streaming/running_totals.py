@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastewire.functions.times import interval_start, seconds_between
 from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.frames import by_side
-from tastewire.sources.scratch import materialize
+from tastewire.storage.scratch import materialize
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import UpsertTable
 

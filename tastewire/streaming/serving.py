@@ -14,8 +14,8 @@ from tastewire.model.recommend import LIST_LENGTH, Recommender
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds, is_high_rated, repeated_ratings
 from tastewire.operators.batches import pair_counts, top_trending
-from tastewire.sources.scratch import materialize, scratch_scope
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.scratch import materialize, scratch_scope
+from tastewire.storage.tables import literal_rows
 from tastewire.streaming.clock import closed_batches, first_visits
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import AppendTable, each_trigger

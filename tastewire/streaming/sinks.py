@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.ranking import first_per_group
-from tastewire.sources.files import TRIGGER_PREFIX, Folder, OwnFolder
-from tastewire.sources.scratch import materialize, scratch_scope
-from tastewire.sources.tables import read_output
+from tastewire.storage.files import TRIGGER_PREFIX, Folder, OwnFolder
+from tastewire.storage.scratch import materialize, scratch_scope
+from tastewire.storage.tables import read_output
 
 
 def each_trigger(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.alerts import Thresholds, high_rated, window_spikes
 from tastewire.operators.windows import SESSION_GAP, Sliding, item_windows, user_bursts, user_sessions, window_audience
-from tastewire.sources.tables import read_output
+from tastewire.storage.tables import read_output
 from tastewire.streaming.clock import on_arrival_clock
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.sinks import UpsertTable

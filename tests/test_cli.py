@@ -8,7 +8,7 @@ from tastewire import cli
 from tastewire.model.store import ModelStore
 from tastewire.plans import history_sql, trends_sql
 from tastewire.plans.inputs import model_in_service
-from tastewire.sources.tables import table_path
+from tastewire.storage.tables import table_path
 from tests.compare import assert_same_rows, pandas_of, run_sql
 
 

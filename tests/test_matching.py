@@ -13,7 +13,7 @@ from tastewire.model.recommend import item_audience
 from tastewire.plans import recommendations, recommendations_sql
 from tastewire.plans.inputs import model_in_service, valid_history
 from tastewire.session import BROADCAST_BYTES, ROWS_PER_TASK
-from tastewire.sources.tables import literal_rows, read_table
+from tastewire.storage.tables import literal_rows, read_table
 from tests.compare import assert_same_rows, final_plan, pandas_of, rows, run_sql, settings
 
 STRATEGIES = {

@@ -9,8 +9,8 @@ from tastewire.operators.quantiles import exact_quantile
 from tastewire.operators.ratings import sample_ratings, split_ratings
 from tastewire.plans import history
 from tastewire.plans.inputs import valid_history
-from tastewire.sources.files import Folder
-from tastewire.sources.tables import literal_rows, read_table, table_path, with_position
+from tastewire.storage.files import Folder
+from tastewire.storage.tables import literal_rows, read_table, table_path, with_position
 from tests.compare import assert_same_rows, pandas_of, rows
 from tests.tables import write_tables
 

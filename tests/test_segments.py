@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tastewire.plans.recommendations import taste_segments
-from tastewire.sources.tables import read_table
+from tastewire.storage.tables import read_table
 from tests.compare import pandas_of, rows
 from tests.tables import write_tables
 

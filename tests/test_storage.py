@@ -9,9 +9,9 @@ from tastewire.model.factors import FactorModel
 from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
 from tastewire.plans.inputs import model_in_service, valid_history
-from tastewire.sources import scratch
-from tastewire.sources.files import Folder
-from tastewire.sources.tables import literal_rows
+from tastewire.storage import scratch
+from tastewire.storage.files import Folder
+from tastewire.storage.tables import literal_rows
 from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable
 from tests.compare import assert_same_rows, rows
 

@@ -24,8 +24,8 @@ from tastewire.plans.inputs import model_in_service, replay_table, valid_history
 from tastewire.session import ROWS_PER_TRIGGER, rows_per_trigger
 from tastewire.sources import replay as replay_module
 from tastewire.sources.replay import Replay
-from tastewire.sources.scratch import shared_folder
-from tastewire.sources.tables import table_path
+from tastewire.storage.scratch import shared_folder
+from tastewire.storage.tables import table_path
 from tastewire.streaming.alerting import AlertLog, RepeatRatings
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.archive import CurrentRatings, TopicArchive

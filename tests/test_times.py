@@ -3,7 +3,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tastewire.functions.times import format_clock, interval_start, parse_clock, utc_date
-from tastewire.sources.tables import literal_rows
+from tastewire.storage.tables import literal_rows
 from tests.compare import rows
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from tastewire.jobs.live import publish_events, run_jobs
 from tastewire.operators.topic_health import partition_balance
 from tastewire.operators.wire import decode_records
-from tastewire.sources.tables import read_table
 from tastewire.sources.topics import FolderTopic, open_topic
+from tastewire.storage.tables import read_table
 from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.archive import TopicArchive, TopicProgress
 from tastewire.streaming.job import AVAILABLE_NOW

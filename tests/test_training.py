@@ -18,7 +18,7 @@ from tastewire.plans import inputs_sql, recommendations, training
 from tastewire.plans.inputs import live_ratings, model_in_service, stored_tallies, valid_history
 from tastewire.session import ROWS_PER_TASK
 from tastewire.sources.ratings_csv import read_ratings_csv
-from tastewire.sources.tables import read_table, table_path
+from tastewire.storage.tables import read_table, table_path
 from tests.compare import assert_same_rows, pandas_of, rows, run_sql, settings
 from tests.tables import write_tables
 
