@@ -90,7 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastewire").setLevel(logging.INFO)
-    options.handler(SparkSession.getActiveSession() or build_session(f"tastewire {options.command}"), options)
+    try:
+        options.handler(SparkSession.getActiveSession() or build_session(f"tastewire {options.command}"), options)
+    except KeyboardInterrupt:
+        raise SystemExit(f"{options.command} was interrupted") from None
 
 
 def _parser() -> ArgumentParser:

@@ -7,6 +7,7 @@ records or events. A topic is followed until the job is stopped; a table is repl
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
@@ -27,6 +28,14 @@ def publish_events(events: DataFrame, destination: str, partitions: int = TOPIC_
     open_topic(events.sparkSession, destination).publish(encode_events(complete_events(events), partitions))
 
 
+def publish_stream(
+    events: DataFrame, destination: str, checkpoint_path: str, partitions: int = TOPIC_PARTITIONS
+) -> StreamingQuery:
+    """Keep publishing a stream of events. As with any Kafka sink, a trigger that is run again sends its rows again."""
+    writer = events.writeStream.foreachBatch(lambda rows, _: publish_events(rows, destination, partitions))
+    return writer.start(checkpointLocation=checkpoint_path)
+
+
 def run_jobs(
     jobs: Sequence[StreamJob],
     source: str,

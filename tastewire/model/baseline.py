@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.frames import lookup, union_all
 from tastewire.schemas import PAIR
+from tastewire.session import default_settings
 from tastewire.storage.scratch import materialize
 
 ITERATIONS = 10
@@ -12,6 +13,8 @@ DAMPING = 10
 
 _OFFSET_BYTES = 48
 _ITERATIONS_PER_PLAN = 5
+# Without stage numbers in their names, all iterations run the same generated classes, which are compiled once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -28,7 +31,8 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
     totals = ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
     pairs = totals.repartition("user_id").sortWithinPartitions("user_id").persist()
     try:
-        return materialize(_alternate(pairs, iterations, damping))
+        with default_settings(ratings.sparkSession, _SHARED_CODE):
+            return materialize(_alternate(pairs, iterations, damping))
     finally:
         pairs.unpersist()
 

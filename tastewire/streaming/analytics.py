@@ -1,5 +1,7 @@
 """Sliding-window item trends and user activity for the dashboard."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tastewire.operators.alerts import Thresholds, is_high_rated
 from tastewire.operators.windows import Sliding, entity_windows, with_bounds
 from tastewire.streaming.clock import on_arrival_clock
-from tastewire.streaming.job import StreamJob
+from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
 from tastewire.streaming.sinks import AppendTable
 
 _CHANGE = (
@@ -27,6 +29,8 @@ class WindowAnalytics(StreamJob):
     ``item``, ``high_rated`` and ``user``: to the table ``changes`` or, with ``console``, to the terminal.
     """
 
+    settings: ClassVar = {"changes": NO_EMPTY_TRIGGERS}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,8 +45,8 @@ class WindowAnalytics(StreamJob):
         self.rating_threshold = rating_threshold
         self.emit_changes = emit_changes
         self.console = console
-        # Each query keeps an event's windows for its item and for its user.
-        self.state_rows_per_event = (2 if emit_changes else 1) * 2 * sliding.overlap
+        # Each query keeps an event's windows for its item and for its user, that of the changes for two triggers.
+        self.state_rows_per_event = (3 if emit_changes else 1) * 2 * sliding.overlap
         self.changes = AppendTable(self.folder / "changes", _CHANGE, partition_by="feed")
         self._closed = AppendTable(self.folder / "windows", _LINE, partition_by="side", file_format="json")
         self.item_path, self.user_path = ((self._closed.folder / f"side={side}").path for side in ("item", "user"))

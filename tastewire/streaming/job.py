@@ -12,6 +12,8 @@ from tastewire.session import cores, default_settings, is_local
 from tastewire.storage.files import Folder
 
 AVAILABLE_NOW = "available-now"
+# For queries in update mode, whose triggers without input would emit nothing. State then lasts one trigger longer.
+NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # On a cluster, state may outgrow the heap.
@@ -34,14 +36,14 @@ class StreamJob(ABC):
     Starting it again on the same folder resumes it without loss or repeats. A subclass may set:
 
     - ``trigger``: its usual trigger interval;
-    - ``settings``: Spark settings that it wants, which yield to any that the session names;
+    - ``settings``: Spark settings by query name, which yield to any that the session names;
     - ``state_rows_per_event``: how many rows an event may leave in the state stores until the watermark passes.
       Replays are sized by it, and 0 says that the job has no watermark and takes events in any order;
     - ``decodes_payloads``: off if it looks only at the records' positions.
     """
 
     trigger: ClassVar[str] = "10 seconds"
-    settings: ClassVar[dict[str, str]] = {}
+    settings: ClassVar[dict[str, dict[str, str]]] = {}
     state_rows_per_event: float = 0
     decodes_payloads: ClassVar[bool] = True
 
@@ -70,15 +72,15 @@ class StreamJob(ABC):
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         for name, writer in self.writers(events).items():
             checkpoint = self.folder / "_checkpoints" / name
-            with default_settings(self.spark, self._query_settings()):
+            with default_settings(self.spark, self._query_settings(name)):
                 query = writer.trigger(**timing).option("checkpointLocation", checkpoint.path).start()
             yield query
 
-    def _query_settings(self) -> dict[str, str]:
+    def _query_settings(self, name: str) -> dict[str, str]:
         return {
             "spark.sql.shuffle.partitions": str(cores(self.spark)),
             "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
             **({} if is_local(self.spark) else _STATE_ON_DISK),
             **(_LOCAL_CHECKPOINTS if self.folder.is_local() else {}),
-            **self.settings,
+            **self.settings.get(name, {}),
         }

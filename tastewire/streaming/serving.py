@@ -17,7 +17,7 @@ from tastewire.operators.batches import pair_counts, top_trending
 from tastewire.storage.scratch import materialize, scratch_scope
 from tastewire.storage.tables import literal_rows
 from tastewire.streaming.clock import closed_batches, first_visits
-from tastewire.streaming.job import StreamJob
+from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
 from tastewire.streaming.sinks import AppendTable, each_trigger
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ class RecommendationFeed(ModelJob):
     trigger are also shown on the terminal.
     """
 
-    state_rows_per_event = 1
+    settings: ClassVar = {"recommendations": NO_EMPTY_TRIGGERS}
+    state_rows_per_event = 2
 
     def __init__(
         self,

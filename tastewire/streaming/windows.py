@@ -10,7 +10,7 @@ from tastewire.operators.alerts import Thresholds, high_rated, window_spikes
 from tastewire.operators.windows import SESSION_GAP, Sliding, item_windows, user_bursts, user_sessions, window_audience
 from tastewire.storage.tables import read_output
 from tastewire.streaming.clock import on_arrival_clock
-from tastewire.streaming.job import StreamJob
+from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
 from tastewire.streaming.sinks import UpsertTable
 
 _BOUNDS = "window_start TIMESTAMP, window_end TIMESTAMP"
@@ -85,7 +85,7 @@ class UserSessions(ClosedWindows):
         "event_count BIGINT, item_count BIGINT, avg_rating DOUBLE"
     )
     # Without this, every event of a hot account would be shuffled to one task.
-    settings: ClassVar = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings: ClassVar = {name: {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}}
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = SESSION_GAP):
         super().__init__(spark, folder)
@@ -98,7 +98,8 @@ class UserSessions(ClosedWindows):
 class CurrentItemWindows(StreamJob):
     """Keeps a table of item windows, open ones included, fresh by upserting only what each trigger changed."""
 
-    state_rows_per_event = Sliding().overlap
+    settings: ClassVar = {"current_windows": NO_EMPTY_TRIGGERS}
+    state_rows_per_event = 2 * Sliding().overlap
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

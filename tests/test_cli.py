@@ -65,7 +65,7 @@ def test_the_dashboard_keeps_refreshing_until_it_is_interrupted(spark, awkward,
     pause = Mock(side_effect=[None, KeyboardInterrupt])
     monkeypatch.setattr(cli, "time", Mock(monotonic=lambda: 0, sleep=pause))
     paths = (table_path(awkward, name) for name in ("trend_lines", "activity_lines", "alert_lines"))
-    with pytest.raises(KeyboardInterrupt):
+    with pytest.raises(SystemExit, match="interrupted"):
         run("dashboard", *paths, "--every", 3)
     assert capsys.readouterr().out.count("total_users") == 2
     pause.assert_called_with(3)

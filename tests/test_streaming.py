@@ -158,7 +158,7 @@ def test_a_finished_job_leaves_no_scratch_files_and_no_cached_model(spark, awkwa
 
 
 def test_records_out_of_arrival_order_are_reported(spark, inbox, output, caplog):
-    job = CurrentItemWindows(spark, str(output))
+    job = HighRatedWindows(spark, str(output))
     inbox.feed(job, [event(1, 10, 5.0, 100)])
     assert "out of order" not in caplog.text
     inbox.feed(job, [event(1, 10, 5.0, 0)])

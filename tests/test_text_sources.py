@@ -73,6 +73,15 @@ def test_a_bad_window_line_costs_only_itself(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_sparks_own_json_sink_is_read_by_its_commit_log(spark, tmp_path):
+    source = write_lines(tmp_path / "source" / "a.json", window_line(0, item_id=1), window_line(10, item_id=2))
+    stream = spark.readStream.json(source, "window STRUCT<start TIMESTAMP, end TIMESTAMP>, item_id INT")
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.start(str(tmp_path / "sink"), "json").awaitTermination()
+    sink = write_lines(tmp_path / "sink" / "never-committed.json", window_line(20, item_id=3))
+    assert rows(read_windows(spark, sink, last=1).select("window_start", "entity_id")) == [(10, 2)]
+
+
 def test_only_the_newest_parts_of_a_streamed_folder_are_opened(spark, tmp_path):
     for trigger in range(14):
         write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", window_line(10 * trigger, item_id=trigger))

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tastewire.jobs.live import publish_events, run_jobs
+from tastewire.jobs.live import publish_events, publish_stream, run_jobs
+from tastewire.operators.events import complete_events
 from tastewire.operators.topic_health import partition_balance
 from tastewire.operators.wire import decode_records
+from tastewire.schemas import EVENT_FIELDS
+from tastewire.sources.replay import unordered_stream
 from tastewire.sources.topics import FolderTopic, open_topic
-from tastewire.storage.tables import read_table
+from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.archive import TopicArchive, TopicProgress
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.run import running
-from tests.compare import at, clock, rows
+from tests.compare import assert_same_rows, at, clock, rows
 from tests.tables import as_table, event, payload
 
 
@@ -65,6 +68,17 @@ def test_no_user_is_split_on_a_topic_that_we_publish(spark, awkward, tmp_path):
     assert rows(balance.select("partition_no", "split_users")) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_republishing_a_stream_brings_each_users_events_together(spark, awkward, tmp_path):
+    scattered = decode_records(unordered_stream(spark, table_path(awkward, "topic_records")))
+    query = publish_stream(scattered, str(tmp_path / "keyed"), str(tmp_path / "checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    before = complete_events(decode_records(read_table(spark, awkward, "topic_records")))
+    after = decode_records(FolderTopic(spark, str(tmp_path / "keyed")).read())
+    assert_same_rows(after.select(*EVENT_FIELDS), before.select(*EVENT_FIELDS))
+    assert [partition_balance(topic).where("split_users > 0").count() for topic in (before, after)] == [4, 0]
+
+
 def test_events_pass_through_the_kafka_connectors_columns_and_options(spark, monkeypatch):
     calls, sent = [], []
     for builder in (DataFrameWriter, DataStreamReader):
