@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.frames import lookup, union_all
 from tastewire.schemas import PAIR
-from tastewire.session import default_settings
+from tastewire.session import cores, default_settings
 from tastewire.storage.scratch import materialize
 
 ITERATIONS = 10
@@ -29,7 +29,8 @@ def fit_offsets(ratings: DataFrame, iterations: int = ITERATIONS, damping: float
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     totals = ratings.groupBy(*PAIR).agg(F.count("*").alias("times"), F.sum("rating").alias("total"))
-    pairs = totals.repartition("user_id").sortWithinPartitions("user_id").persist()
+    tasks = max(cores(ratings.sparkSession), ratings.rdd.getNumPartitions())
+    pairs = totals.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
     try:
         with default_settings(ratings.sparkSession, _SHARED_CODE):
             return materialize(_alternate(pairs, iterations, damping))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.vectors import dot
 from tastewire.operators.frames import lookup, union_all
+from tastewire.session import cores
 
 SIDES = ("user", "item")
 
@@ -49,7 +50,8 @@ class FactorModel:
 
         Users are laid out by id, so a join with a trigger's rows never shuffles them again.
         """
-        return FactorModel(self.users.repartition("user_id").persist(), self.items.persist(), self.rank)
+        users = self.users.repartition(cores(self.users.sparkSession), "user_id")
+        return FactorModel(users.persist(), self.items.persist(), self.rank)
 
     def release(self) -> None:
         self.users.unpersist()

@@ -6,7 +6,7 @@ from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
 from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.ratings import valid_ratings
-from tastewire.storage.scratch import scratch_folder
+from tastewire.storage.scratch import scratch_folder, scratch_scope
 from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.run import run_replay
@@ -43,6 +43,9 @@ def output_path(spark: SparkSession) -> str:
 
 
 def replay_table(data_dir: str, name: str, *jobs: StreamJob, least_slices: int = 1) -> DataFrame:
-    """Stream a whole table through ``jobs`` and return the first one's result."""
-    run_replay(jobs, table_path(data_dir, name), least_slices)
+    """Stream a whole table through ``jobs``, keeping no checkpoints afterwards, and return the first one's result."""
+    with scratch_scope():
+        for job in jobs:
+            job.checkpoints = scratch_folder(job.spark, "checkpoints")
+        run_replay(jobs, table_path(data_dir, name), least_slices)
     return jobs[0].result()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.jobs import reporting
-from tastewire.jobs.live import monitoring_jobs, run_jobs
+from tastewire.jobs.live import monitoring_jobs
 from tastewire.operators import reports
 from tastewire.operators.alerts import logged_subjects
-from tastewire.plans.inputs import output_path
+from tastewire.plans.inputs import output_path, replay_table
 from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.window_files import read_windows
 from tastewire.storage.tables import table_path
@@ -22,7 +22,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures from the files that analytics and alerting write, side by side, for the raw topic."""
     analytics, alerting = monitoring_jobs(spark, output_path(spark))
-    run_jobs([analytics, alerting], table_path(data_dir, "topic_records"))
+    replay_table(data_dir, "topic_records", analytics, alerting)
     return reporting.headline_report(spark, analytics.item_path, analytics.user_path, alerting.log_path)
 
 

@@ -9,10 +9,9 @@ from tastewire.operators.reports import item_side
 from tastewire.operators.windows import item_windows, rank_changes, user_windows
 from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies, valid_history
 from tastewire.sources.window_files import read_windows
-from tastewire.storage.tables import read_table, table_path
+from tastewire.storage.tables import read_table
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.late_data import EventTimeWindows
-from tastewire.streaming.run import run_replay
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
 from tastewire.streaming.windows import CurrentItemWindows, UserSessions, WindowAudience
 
@@ -70,7 +69,7 @@ def stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item windows of the raw topic as the dashboard finds them in the analytics job's JSON folder."""
     job = WindowAnalytics(spark, output_path(spark), emit_changes=False)
-    run_replay([job], table_path(data_dir, "topic_records"))
+    replay_table(data_dir, "topic_records", job)
     return item_side(read_windows(spark, job.item_path))
 
 

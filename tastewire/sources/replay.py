@@ -1,19 +1,18 @@
 """Reading a stored table as a stream, so that backfills run the same code as live jobs."""
 
 import math
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import has_few_splits
 from tastewire.session import cores
-from tastewire.storage.files import Folder
-from tastewire.storage.scratch import scratch_folder
+from tastewire.storage.files import Folder, OwnFolder
 
 END_OF_TIME = "9999-01-01T00:00:00Z"
 MOST_SLICES = 256
 
+_IN_PLACE = "table_in_place"
 _ROWS_WORTH_A_FILE = 25_000
 _TRIGGER_BYTES_PER_CORE = 256 << 20
 
@@ -30,37 +29,36 @@ class Replay:
     such row, but it moves their watermark and so closes every window.
 
     A slice has about ``slice_rows`` rows, or any number if that is None. A table of one slice is read where it
-    lies; a larger one is first laid out by slice in the scratch folder, for the length of a ``with`` block.
+    lies, and a larger one is first laid out by slice in ``folder``. Slices are delivered by renaming them there,
+    so a replay that finds the folder in place goes on where the last one stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_rows: int | None = None, least_slices: int = 1):
+    def __init__(self, path: str, folder: Folder, slice_rows: int | None = None, least_slices: int = 1):
+        spark, layout = folder.spark, folder / "slices"
         table = spark.read.parquet(path)
-        slices = max(least_slices, min(MOST_SLICES, math.ceil(table.count() / slice_rows)) if slice_rows else 1)
-        self._scratch = scratch_folder(spark, "replay")
-        self._waiting, self._arrived = self._scratch / "waiting", self._scratch / "arrived"
+        self._own_layout: OwnFolder | None = None
+        if not layout.exists():
+            slices = min(MOST_SLICES, math.ceil(table.count() / slice_rows)) if slice_rows else 1
+            with folder.staging() as staged:
+                _lay_out(table, max(least_slices, slices), staged)
+                self._own_layout = staged.publish_as(layout)
+        self._waiting, self._arrived = layout / "waiting", layout / "arrived"
         self._arrived.create()
         self.stream = spark.readStream.schema(table.schema).parquet(self._arrived.path, recursiveFileLookup=True)
-        if slices > 1:
-            _write_slices(table, slices, self._waiting)
-        else:
-            self.stream = _stream_files(table, path).union(self.stream)
-        self._undelivered = sorted(int(name.removeprefix("slice=")) for name in self._waiting.names("slice=")) or [0]
-        heartbeat = spark.range(1, numPartitions=1).select(F.lit(END_OF_TIME).cast("timestamp").alias("arrived_at"))
-        heartbeat.write.mode("append").parquet((self._waiting / f"slice={self._undelivered[-1]}").path)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._scratch.remove()
+        if (layout / _IN_PLACE).exists():
+            self.stream = _stream_files(table, path).unionByName(self.stream)
 
     def deliver_next(self) -> bool:
         """Add one slice to the stream, if any is left. Let the jobs catch up before adding another."""
-        if not self._undelivered:
-            return False
-        number = self._undelivered.pop(0)
-        (self._waiting / f"slice={number}").publish_as(self._arrived / str(number))
-        return True
+        numbers = _slice_numbers(self._waiting)
+        if numbers:
+            (self._waiting / f"slice={min(numbers)}").rename_to(self._arrived / str(min(numbers)))
+        return bool(numbers)
+
+    def discard_slices(self) -> None:
+        """Once the jobs have taken everything: remove the copy of the table, unless an earlier run made it."""
+        if self._own_layout:
+            (self._own_layout / "arrived").remove()
 
 
 def _stream_files(table: DataFrame, path: str, **options: int) -> DataFrame:
@@ -73,6 +71,21 @@ def _stream_files(table: DataFrame, path: str, **options: int) -> DataFrame:
     return stream.repartition(cores(spark)) if "payload" in table.columns and has_few_splits(table) else stream
 
 
+def _lay_out(table: DataFrame, slices: int, layout: Folder) -> None:
+    waiting = layout / "waiting"
+    if slices > 1:
+        _write_slices(table, slices, waiting)
+    else:
+        (layout / _IN_PLACE).create()
+    end = F.lit(END_OF_TIME).cast("timestamp").alias("arrived_at")
+    last = waiting / f"slice={max(_slice_numbers(waiting), default=0)}"
+    table.sparkSession.range(1, numPartitions=1).select(end).write.mode("append").parquet(last.path)
+
+
+def _slice_numbers(folder: Folder) -> list[int]:
+    return [int(name.removeprefix("slice=")) for name in folder.names("slice=")]
+
+
 def _write_slices(table: DataFrame, slices: int, folder: Folder) -> None:
     """Write ``table`` in slices of about equal size, each in enough files to keep all cores busy."""
     arrival = F.unix_micros("arrived_at")

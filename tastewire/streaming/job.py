@@ -31,7 +31,7 @@ _LOCAL_CHECKPOINTS = {
 
 
 class StreamJob(ABC):
-    """A job over a stream of events that keeps its outputs and checkpoints in one folder.
+    """A job over a stream of events that keeps its outputs in one folder, and by default its ``checkpoints`` too.
 
     Starting it again on the same folder resumes it without loss or repeats. A subclass may set:
 
@@ -50,6 +50,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.checkpoints = self.folder / "_checkpoints"
 
     @abstractmethod
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -71,7 +72,7 @@ class StreamJob(ABC):
         trigger = trigger or self.trigger
         timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
         for name, writer in self.writers(events).items():
-            checkpoint = self.folder / "_checkpoints" / name
+            checkpoint = self.checkpoints / name
             with default_settings(self.spark, self._query_settings(name)):
                 query = writer.trigger(**timing).option("checkpointLocation", checkpoint.path).start()
             yield query

@@ -40,25 +40,33 @@ def run_live(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None =
 
 
 def run_replay(jobs: Sequence[StreamJob], table_path: str, least_slices: int = 1) -> None:
-    """Run ``jobs`` over a whole stored table of events or topic records, until every window has closed."""
+    """Run ``jobs`` over a whole stored table of events or topic records, until every window has closed.
+
+    A replay that was stopped is resumed by running the same jobs over the same table again.
+    """
     spark = jobs[0].spark
+    folder = jobs[0].checkpoints / "replays" / type(jobs[0]).__name__
     slice_rows = rows_per_trigger(spark, sum(job.state_rows_per_event for job in jobs))
-    if slice_rows is None and least_slices == 1:
-        run_live(jobs, unordered_stream(spark, table_path), AVAILABLE_NOW)
+    if slice_rows or least_slices > 1 or folder.exists():
+        _run_slices(jobs, Replay(table_path, folder, slice_rows, least_slices))
     else:
-        with Replay(spark, table_path, slice_rows, least_slices) as replay:
-            _run_slices(jobs, replay)
+        run_live(jobs, unordered_stream(spark, table_path), AVAILABLE_NOW)
     for job in jobs:
         job.finish()
 
 
 def _run_slices(jobs: Sequence[StreamJob], replay: Replay) -> None:
-    has_news = replay.deliver_next()
+    replay.deliver_next()
     with running(jobs, replay.stream, _REPLAY_TRIGGER) as queries:
-        while has_news:
-            for query in queries:
-                query.processAllAvailable()
-            has_news = replay.deliver_next()
+        _catch_up(queries)
+        while replay.deliver_next():
+            _catch_up(queries)
+    replay.discard_slices()
+
+
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
 
 class _DropWarnings:

@@ -3,6 +3,7 @@
 import os
 import re
 import time
+from itertools import count
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -24,6 +25,7 @@ from tastewire.plans.inputs import model_in_service, replay_table, valid_history
 from tastewire.session import ROWS_PER_TRIGGER, rows_per_trigger
 from tastewire.sources import replay as replay_module
 from tastewire.sources.replay import Replay
+from tastewire.storage.files import Folder
 from tastewire.storage.scratch import shared_folder
 from tastewire.storage.tables import table_path
 from tastewire.streaming.alerting import AlertLog, RepeatRatings
@@ -33,7 +35,7 @@ from tastewire.streaming.clock import first_visits
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, ModelRefresher
-from tastewire.streaming.run import run_live, running
+from tastewire.streaming.run import run_live, run_replay, running
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
 from tastewire.streaming.serving import BatchHighlights, FallbackFeed, PersonalTrendsFeed, RecommendationFeed
 from tastewire.streaming.windows import CurrentItemWindows, HighRatedWindows, UserSessions, UserSpikeWindows
@@ -118,16 +120,44 @@ def test_crashes_in_mid_batch_lose_and_repeat_nothing(spark, awkward, inbox, out
 
 
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward, tmp_path):
-    replay, slices = Replay(spark, table_path(awkward, "interactions"), least_slices=5), []
+    folder = Folder(spark, str(tmp_path / "replay"))
+    replay, slices = Replay(table_path(awkward, "interactions"), folder, least_slices=5), []
     writer = replay.stream.writeStream.foreachBatch(lambda part, _: slices.append(rows(part.select("arrived_at"))))
     while replay.deliver_next():
-        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "query")).awaitTermination()
     *arrivals, heartbeat = [moment for part in slices for moment in part]
     assert len(slices) == 5
     assert arrivals == rows(spark.read.parquet(table_path(awkward, "interactions")).select("arrived_at"))
     assert heartbeat > arrivals[-1]
 
 
+@pytest.mark.parametrize(("slices", "fatal_write"), [(1, 1), (4, 2), (4, 4)])
+def test_a_replay_that_failed_goes_on_where_it_stopped(spark, awkward, output, slices, fatal_write):
+    table, writes = table_path(awkward, "topic_records"), count(1)
+
+    class Unlucky(AlertLog):
+        def log_alerts(self, tallies, trigger):
+            if next(writes) == fatal_write:
+                raise OSError("disk full")
+            super().log_alerts(tallies, trigger)
+
+    with pytest.raises(Exception, match="disk full"):
+        run_replay([Unlucky(spark, str(output))], table, slices)
+    for _ in range(2):
+        job = Unlucky(spark, str(output))
+        run_replay([job], table)
+        assert_same_rows(job.result(), run_sql(alerts_sql.TOPIC_ALERTS, awkward))
+    assert next(writes) == slices + 2
+
+
+def test_a_finished_replay_drops_its_copy_and_does_nothing_when_repeated(spark, awkward, output):
+    for _ in range(2):
+        job = CurrentItemWindows(spark, str(output))
+        run_replay([job], table_path(awkward, "interactions"), least_slices=2)
+        assert_same_rows(job.result(), run_sql(trends_sql.ARRIVAL_ITEM_WINDOWS, awkward))
+        assert list(output.glob("_checkpoints/**/*.parquet")) == []
+
+
 @pytest.mark.parametrize("layout", [None, "partition_no"])
 def test_a_table_of_many_files_is_replayed_whole(spark, awkward, tmp_path, monkeypatch, layout):
     table = table_path(tmp_path, "topic_records")
