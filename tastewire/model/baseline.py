@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastewire.operators.frames import lookup, union_all
 from tastewire.schemas import PAIR
-from tastewire.session import cores, default_settings
+from tastewire.session import cores, default_settings, fits_broadcast
 from tastewire.storage.scratch import materialize
 
 ITERATIONS = 10
@@ -45,13 +45,16 @@ def _alternate(pairs: DataFrame, iterations: int, damping: float) -> DataFrame:
     refitted = count.alias("rating_count"), (residual / (count + damping)).alias("offset")
     same_user = Window.partitionBy("user_id")
     user_offset = residual.over(same_user) / (count.over(same_user) + damping)
+    item_bytes = item_count * _OFFSET_BYTES
+    # A lookup that cannot broadcast reads its table twice, so chaining those would double the plan at each step.
+    chained = _ITERATIONS_PER_PLAN if fits_broadcast(pairs.sparkSession, item_bytes) else 1
 
     with_user_offsets = pairs.withColumn("offset", F.lit(0.0))
     for remaining in reversed(range(iterations)):
         items = with_user_offsets.groupBy("item_id").agg(*refitted)
-        if remaining % _ITERATIONS_PER_PLAN == 0:
+        if remaining % chained == 0:
             items = materialize(items)
-        with_item_offsets = lookup(pairs, items.select("item_id", "offset"), "item_id", item_count * _OFFSET_BYTES)
+        with_item_offsets = lookup(pairs, items.select("item_id", "offset"), "item_id", item_bytes)
         with_user_offsets = with_item_offsets.withColumn("offset", user_offset)
     users = with_item_offsets.groupBy("user_id").agg(*refitted)
 

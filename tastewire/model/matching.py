@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tastewire.functions.scores import at_decimals
 from tastewire.model.factors import vector_bytes
 from tastewire.model.kernels import as_vectors, top_matches
+from tastewire.operators.frames import lookup
 from tastewire.operators.ranking import top_per_group
 from tastewire.session import cores, fits_broadcast, rows_per_task
+from tastewire.storage.scratch import materialize
 from tastewire.storage.tables import literal_rows
 
 MATCH = "id BIGINT, rank_no INT, match_id BIGINT, score DOUBLE"
@@ -29,6 +31,8 @@ COSINE_DECIMALS = 9
 
 _VECTORS_WORTH_A_TASK = 2_500
 _VECTORS_PER_SPLIT = 100_000
+_MOST_VECTORS_PER_TILE_SIDE = 50_000
+_CELL_BYTES = 48
 
 
 class VectorIndex:
@@ -144,9 +148,11 @@ def search_cells(
 
     grid = blocks(queries, "query_blocks")
     grid = grid.withColumn("blocks", F.lit(1)) if few_candidates else grid.join(blocks(candidates, "blocks"), "cell")
-    left = queries.join(grid, "cell").withColumn("query_block", _block("id", F.col("query_blocks")))
+    grid = materialize(grid)
+    grid_bytes = grid.count() * _CELL_BYTES
+    left = lookup(queries, grid, "cell", grid_bytes).withColumn("query_block", _block("id", F.col("query_blocks")))
     left = left.withColumn("block", _all(F.col("blocks"))).withColumn("excluded", _own_id(skip_self))
-    right = candidates.join(grid, "cell").withColumn("block", _block("id", F.col("blocks")))
+    right = lookup(candidates, grid, "cell", grid_bytes).withColumn("block", _block("id", F.col("blocks")))
     right = right.withColumn("query_block", _all(F.col("query_blocks")))
     return _match_tiles(left, right, ["cell"], k, cosine)
 
@@ -189,7 +195,7 @@ def _typed(vectors: DataFrame) -> DataFrame:
 
 def _tile_side(rows: DataFrame) -> int:
     """A tile's work is the square of its side, so it holds far fewer rows than a task could."""
-    return max(1, min(rows_per_task(rows.sparkSession), 50_000))
+    return max(1, min(rows_per_task(rows.sparkSession), _MOST_VECTORS_PER_TILE_SIDE))
 
 
 def _block(column: str, blocks: Column | int) -> Column:

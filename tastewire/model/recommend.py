@@ -7,7 +7,8 @@ from tastewire.functions.vectors import is_nonzero
 from tastewire.model.factors import FactorModel, rank_of
 from tastewire.model.matching import VectorIndex, over_cores, search_cells
 from tastewire.operators.batches import active_users, top_trending
-from tastewire.operators.frames import union_all
+from tastewire.operators.frames import join_summary, union_all
+from tastewire.storage.scratch import materialize
 
 LIST_LENGTH = 5
 TRENDING_CANDIDATES = 20
@@ -50,12 +51,12 @@ class Recommender:
 
     def serve_with_fallback(self, tallies: DataFrame) -> DataFrame:
         """A list for every active user: the model's, or for a cold user the batch's trending items."""
-        visits = active_users(tallies)
+        visits = materialize(active_users(tallies))
         cold = visits.join(self.model.users, "user_id", "left_anti")
         trending = top_trending(tallies, self.k).withColumnRenamed("trending_score", "score")
         return union_all(
             self.serve(visits).withColumn("origin", F.lit("model")),
-            cold.join(trending, "batch_start").select(*SERVING, F.lit("trending").alias("origin")),
+            join_summary(cold, trending, "batch_start").select(*SERVING, F.lit("trending").alias("origin")),
         )
 
     def serve_among_trending(self, tallies: DataFrame, candidates: int = TRENDING_CANDIDATES) -> DataFrame:
@@ -65,7 +66,8 @@ class Recommender:
             known = self.model.with_features(rows, side)
             return known.select(F.unix_seconds("batch_start"), f"{side}_id", f"{side}_features").toDF(*_IN_CELL)
 
-        users, items = in_cells(active_users(tallies), "user"), in_cells(top_trending(tallies, candidates), "item")
+        users = in_cells(materialize(active_users(tallies)), "user")
+        items = in_cells(top_trending(tallies, candidates), "item")
         matches = search_cells(users, items, self.k, few_candidates=True)
         return matches.select(F.timestamp_seconds("cell"), "id", "rank_no", "match_id", "score").toDF(*SERVING)
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewire.session import cores, fits_broadcast
+from tastewire.storage.scratch import materialize
 
 HOT_KEYS = 10_000
 
+_BYTES_PER_FIELD = 16
+
 
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether reading ``scan`` would leave most cores idle."""
@@ -31,19 +34,29 @@ def by_side(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(*sides)))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per ``key`` without sending a hot key to one task.
+def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], table_bytes: int, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row or a few per ``key`` without sending a hot key to one task.
 
     A table whose counted size allows it is broadcast. Otherwise only its entries for the ``HOT_KEYS``
     most frequent keys are, and no key that is left to the shuffle holds more than one row in ``HOT_KEYS``.
     """
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), key, how)
-    hot = F.broadcast(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key))
+    key = [key] if isinstance(key, str) else key
+    hot = F.broadcast(rows.groupBy(key).count().orderBy(F.desc("count"), *key).limit(HOT_KEYS).select(key))
     frequent = rows.join(hot, key, "left_semi").join(F.broadcast(table.join(hot, key, "left_semi")), key, how)
     return frequent.unionByName(rows.join(hot, key, "left_anti").join(table, key, how))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join ``rows`` to a ``summary`` of their groups, which is first written down and counted for :func:`lookup`.
+
+    A plain join would send a hot group to one task: Spark splits no skewed partition that feeds an aggregate.
+    """
+    summary = materialize(summary)
+    return lookup(rows, summary, key, summary.count() * len(summary.columns) * _BYTES_PER_FIELD)
+
+
 def numbered_in_blocks(rows: DataFrame, key: list[str], blocks: int) -> DataFrame:
     """Hash rows with a unique ``key`` into ``blocks``, adding ``block`` and, from 0 in key order, ``place``."""
     hashed = rows.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int"))

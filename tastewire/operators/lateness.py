@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tastewire.functions.times import interval_start
 from tastewire.operators.batches import batch_window
+from tastewire.operators.frames import join_summary
 from tastewire.operators.windows import Sliding, with_bounds
+from tastewire.storage.scratch import materialize
 
 LATENESS_SWEEP = (0, 10, 30, 60, 300, 3600)
 
@@ -39,7 +41,7 @@ def pane_windows(panes: DataFrame, sliding: Sliding = Sliding(), earlier_clock:
     # This window spans one row per batch, however many events there are.
     before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     clock = F.greatest(F.max("latest").over(before), F.lit(earlier_clock))
-    clocked = panes.join(batches.select("batch_start", clock.alias("clock")), "batch_start")
+    clocked = join_summary(panes, batches.select("batch_start", clock.alias("clock")), "batch_start")
     return with_bounds(clocked.select(sliding.over("pane"), "*"))
 
 
@@ -50,7 +52,7 @@ def is_open(clock: Column, lateness: Column | int) -> Column:
 
 def lateness_sweep(timed: DataFrame, sweep: Sequence[int] = LATENESS_SWEEP, sliding: Sliding = Sliding()) -> DataFrame:
     """For each ``lateness_s`` of ``sweep``: how many events would count in all, some and none of their windows."""
-    trials = pane_windows(event_time_panes(timed, sliding), sliding)
+    trials = pane_windows(materialize(event_time_panes(timed, sliding)), sliding)
     trials = trials.withColumn("lateness_s", F.explode(F.lit(sorted(set(sweep)))))
     panes = trials.groupBy("lateness_s", "batch_start", "pane", "interaction_count").agg(
         F.count_if(is_open(F.col("clock"), F.col("lateness_s"))).alias("open_windows")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewire.operators.components import connected_components
+from tastewire.operators.frames import join_summary
 from tastewire.storage.scratch import materialize
 
 _PUSH = ["batch_start", "item_id"]
@@ -21,19 +22,19 @@ def manipulation_rings(repeats: DataFrame) -> DataFrame:
     """Each linked user's ``ring_id`` (its lowest user) and ``ring_size``, from the repeated ratings per batch."""
     edges = _edges_with_degrees(materialize(repeats.select("user_id", *_PUSH)))
     links = _links_from_users(edges).union(_links_from_pushes(edges)).distinct()
-    members = connected_components(links)
+    members = materialize(connected_components(links))
     rings = members.groupBy("component").agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
-    return members.join(rings, "component").select(F.col("node").alias("user_id"), "ring_id", "ring_size")
+    return join_summary(members, rings, "component").select(F.col("node").alias("user_id"), "ring_id", "ring_size")
 
 
 def _edges_with_degrees(edges: DataFrame) -> DataFrame:
     """Add both degrees, leaving out pushes by one user and users of one item, which can be in no link."""
     pushes = edges.groupBy(*_PUSH).agg(F.count("*").alias("push_degree"))
-    shared = edges.join(pushes.where(F.col("push_degree") > 1), _PUSH)
+    shared = join_summary(edges, pushes.where(F.col("push_degree") > 1), _PUSH)
     users = shared.groupBy("user_id").agg(
         F.count("*").alias("user_degree"), (F.min("item_id") < F.max("item_id")).alias("several_items")
     )
-    return materialize(shared.join(users.where("several_items").drop("several_items"), "user_id"))
+    return materialize(join_summary(shared, users.where("several_items").drop("several_items"), "user_id"))
 
 
 def _links_from_users(edges: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def _links_from_pushes(edges: DataFrame) -> DataFrame:
     lesser = F.struct("other_degree", "other_batch", "other_item") < F.struct("push_degree", *_PUSH)
     both = [*_PUSH, "other_batch", "other_item"]
     walks = starts.join(ends, "user_id").where((F.col("other_item") != F.col("item_id")) & lesser)
+    walks = materialize(walks.select("user_id", *both))
     crews = walks.groupBy(*both).agg(F.min("user_id").alias("right"), F.count("*").alias("users"))
-    tied = walks.join(crews.where(F.col("users") > 1), both).where(F.col("user_id") != F.col("right"))
+    tied = join_summary(walks, crews.where(F.col("users") > 1), both).where(F.col("user_id") != F.col("right"))
     return tied.select(F.col("user_id").alias("left"), "right")

@@ -15,8 +15,10 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
+            # The tests run thousands of tiny plans, so compiling and describing them is most of their work.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so all tests run in an unusual one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
