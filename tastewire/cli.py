@@ -1,6 +1,7 @@
 """The command line: ``python -m tastewire COMMAND``."""
 
 import logging
+import signal
 import time
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -91,11 +92,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastewire").setLevel(logging.INFO)
     try:
-        options.handler(SparkSession.getActiveSession() or build_session(f"tastewire {options.command}"), options)
+        options.handler(SparkSession.getActiveSession() or _start_session(options.command), options)
     except KeyboardInterrupt:
         raise SystemExit(f"{options.command} was interrupted") from None
 
 
+def _start_session(command: str) -> SparkSession:
+    spark = build_session(f"tastewire {command}")
+    # Either signal is to stop the queries in order. PySpark's own handler would fail their running triggers instead.
+    for stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop, signal.default_int_handler)
+    return spark
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tastewire", description="Rating analytics, alerting and recommendation on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -25,7 +25,7 @@ def recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_newcomers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five items that they have not rated yet for the live users whom the model does not know, by folding them in."""
+    """For each live user whom the model does not know: five items beyond those that they are folded in from."""
     model, ratings = model_in_service(spark, data_dir), live_ratings(spark, data_dir)
     return Recommender(fold_in.newcomer_model(model, ratings)).lists(seen=model.of_unknown_users(ratings))
 

@@ -1,6 +1,7 @@
 """Running streaming jobs side by side, on a live stream or on a stored table."""
 
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -14,7 +15,7 @@ from tastewire.streaming.job import AVAILABLE_NOW, StreamJob
 log = logging.getLogger(__name__)
 
 _REPLAY_TRIGGER = "50 milliseconds"
-_POLL_SECONDS = 1
+_POLL_SECONDS = 0.05
 
 
 @contextmanager
@@ -35,7 +36,10 @@ def run_live(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None =
     with running(jobs, stream, trigger) as queries:
         active, drops = list(queries), _DropWarnings()
         while active:
-            active = [query for query in active if not query.awaitTermination(_POLL_SECONDS / len(active))]
+            for query in _wait_for_an_end(active):
+                # This raises the query's failure, if it has one.
+                query.awaitTermination()
+                active.remove(query)
             drops.check(queries)
 
 
@@ -55,6 +59,17 @@ def run_replay(jobs: Sequence[StreamJob], table_path: str, least_slices: int = 1
         job.finish()
 
 
+def _wait_for_an_end(queries: Sequence[StreamingQuery], patience: float = 1.0) -> list[StreamingQuery]:
+    """The queries that have ended; none if all outlast ``patience`` seconds.
+
+    It waits in Python, because an interrupt during a call into the JVM breaks the connection.
+    """
+    deadline = time.monotonic() + patience
+    while not (ended := [query for query in queries if not query.isActive]) and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    return ended
+
+
 def _run_slices(jobs: Sequence[StreamJob], replay: Replay) -> None:
     replay.deliver_next()
     with running(jobs, replay.stream, _REPLAY_TRIGGER) as queries:

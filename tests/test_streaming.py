@@ -171,6 +171,22 @@ def test_a_table_of_many_files_is_replayed_whole(spark, awkward, tmp_path, monke
     assert_same_rows(replay_table(tmp_path, "topic_records", log), run_sql(alerts_sql.TOPIC_ALERTS, awkward))
 
 
+@pytest.mark.parametrize(
+    ("kind", "table", "sql"),
+    [
+        (WindowAnalytics, "topic_records", trends_sql.TOPIC_WINDOWS),
+        (UserSessions, "interactions", trends_sql.USER_SESSIONS),
+    ],
+    ids=["windows", "sessions"],
+)
+def test_on_a_cluster_state_is_kept_on_disk(spark, awkward, output, monkeypatch, kind, table, sql):
+    monkeypatch.setattr("tastewire.streaming.job.is_local", lambda _: False)
+    job = kind(spark, str(output))
+    run_replay([job], table_path(awkward, table), least_slices=2)
+    assert_same_rows(job.result(), run_sql(sql, awkward))
+    assert any(output.glob("_checkpoints/*/state/**/*.changelog"))
+
+
 def test_replays_are_sliced_by_the_state_that_their_jobs_keep(spark):
     assert rows_per_trigger(spark, 0) is None
     assert rows_per_trigger(spark, 1) == pytest.approx(3 * rows_per_trigger(spark, 3), abs=3)
