@@ -7,7 +7,6 @@ from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.window_files import read_windows
 from tastewire.storage.files import Folder
-from tastewire.storage.scratch import materialize
 from tastewire.storage.tables import read_output
 from tastewire.storage.versions import Versions
 
@@ -21,7 +20,7 @@ _COMPACTED = (
 
 def refresh_dashboard(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
     """The five dashboard panels, from the most recent windows of both folders and the alert log."""
-    windows = materialize(read_windows(spark, item_path, user_path, RECENT_WINDOWS).drop("position"))
+    windows = read_windows(spark, item_path, user_path, RECENT_WINDOWS)
     return dashboard_panels(windows, read_alert_log_tail(spark, log_path, FEED_LENGTH))
 
 

@@ -4,15 +4,15 @@ A bad line costs only itself, files that were never committed (any name not endi
 are ignored, and a missing folder is empty. A measure that is absent or not a number is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, json_object
 from tastewire.functions.once import with_computed, with_fields
 from tastewire.functions.times import parse_instant
 from tastewire.operators.frames import union_all
-from tastewire.operators.ranking import top_per_group
 from tastewire.sources.lines import read_lines
+from tastewire.storage.scratch import materialize
 
 # The fields of a line. The item's and the user's id and count have different names, and only items have a score.
 _FIELDS = {
@@ -24,7 +24,8 @@ _FIELDS = {
     "avg_rating": NUMBER,
     "trending_score": NUMBER,
 }
-_FILE_BUCKETS = 1024
+_END_FIELD = r'"end"\s*+:\s*+"([^"]*+)"'
+_REACH_GROWTH = 8
 
 
 def read_windows(
@@ -42,8 +43,7 @@ def read_windows(
         if path is not None
     ]
     lines = union_all(*folders)
-    windows = _parse_windows(lines) if last is None else _parse_latest_windows(lines, last)
-    return windows.drop("file_name")
+    return _parse_windows(lines) if last is None else _parse_latest_windows(lines, last)
 
 
 def _parse_windows(lines: DataFrame) -> DataFrame:
@@ -60,20 +60,37 @@ def _parse_windows(lines: DataFrame) -> DataFrame:
         "avg_rating",
         "IF(side = 'item', trending_score, NULL) AS trending_score",
         "position",
-        "file_name",
     )
     return windows.dropna(subset=["entity_id", "window_start", "window_end"])
 
 
 def _parse_latest_windows(lines: DataFrame, last: int) -> DataFrame:
-    """The pass that finds the latest ends also notes which files hold them, so only those are parsed again.
+    """Parse only the lines that spell out one of the latest ends, or that have escapes and so might hide one.
 
-    Files are noted by hash bucket, which bounds the list however many there are.
+    An end may be spelled out only by unusable lines, so the search reaches further back until enough are real.
     """
-    bucket = F.pmod(F.hash("side", "file_name"), F.lit(_FILE_BUCKETS))
-    label = F.concat("side", F.unix_micros("window_end"))
-    ends = _parse_windows(lines).groupBy("side", "window_end").agg(F.collect_set(bucket).alias("buckets"))
-    latest = top_per_group(ends, ["side"], [F.desc("window_end")], last).withColumn("label", label)
-    found = latest.select("label", "buckets").collect()
-    wanted = lines.where(bucket.isin({number for end in found for number in end.buckets}))
-    return _parse_windows(wanted).where(label.isin([end.label for end in found]))
+    spelled = F.regexp_extract_all("line", F.lit(_END_FIELD))
+    texts = lines.select("side", F.explode(spelled).alias("text")).distinct()
+    claims = with_computed(texts, window_end=parse_instant(F.col("text"))).dropna()
+    reach = 2 * last
+    while True:
+        claimed = _latest_ends(claims, reach)
+        wanted = F.lit(sorted({end.text for end in claimed})).cast("array<string>")
+        is_likely = F.arrays_overlap(spelled, wanted) | F.col("line").contains("\\")
+        windows = materialize(_parse_windows(lines.where(is_likely)))
+        found = _latest_ends(windows.select("side", "window_end").distinct(), last)
+        searched_to = {end.side: end.micros for end in claimed if end.place == reach}
+        needed_to = {end.side: end.micros for end in found if end.place == last}
+        if all(side in needed_to and needed_to[side] >= micros for side, micros in searched_to.items()):
+            break
+        reach *= _REACH_GROWTH
+    for side, micros in needed_to.items():
+        windows = windows.where((F.col("side") != side) | (F.unix_micros("window_end") >= micros))
+    return windows
+
+
+def _latest_ends(ends: DataFrame, count: int) -> list[Row]:
+    """Of distinct ``ends``, those at each side's ``count`` latest instants, with ``micros`` and ``place`` from 1."""
+    place = F.dense_rank().over(Window.partitionBy("side").orderBy(F.desc("window_end")))
+    latest = ends.withColumn("place", place).where(F.col("place") <= count)
+    return latest.withColumn("micros", F.unix_micros("window_end")).drop("window_end").collect()

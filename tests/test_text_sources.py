@@ -9,6 +9,7 @@ from tastewire.jobs.reporting import CompactedActivity, refresh_dashboard
 from tastewire.operators.reports import item_side, latest_alerts
 from tastewire.schemas import RATING_FIELDS
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
+from tastewire.sources.lines import read_lines
 from tastewire.sources.ratings_csv import HEADER, read_ratings_csv
 from tastewire.sources.window_files import read_windows
 from tests.compare import at, rows, settings
@@ -85,9 +86,10 @@ def test_a_folder_of_sparks_own_json_sink_is_read_by_its_commit_log(spark, tmp_p
 def test_only_the_newest_parts_of_a_streamed_folder_are_opened(spark, tmp_path):
     for trigger in range(14):
         write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", window_line(10 * trigger, item_id=trigger))
+    write_lines(tmp_path / "trigger=0000000003" / "decoy.json", window_line(9999, item_id=-1))
     items = item_side(read_windows(spark, str(tmp_path), str(tmp_path / "missing"), last=10))
     assert rows(items.select("item_id")) == [(trigger,) for trigger in range(4, 14)]
-    assert len(items.inputFiles()) == 10
+    assert len(read_lines(spark, str(tmp_path), last_triggers=10).inputFiles()) == 10
 
 
 def test_recent_windows_are_found_whatever_files_hold_them(spark, tmp_path):
@@ -98,6 +100,18 @@ def test_recent_windows_are_found_whatever_files_hold_them(spark, tmp_path):
     assert rows(recent.select("window_start", "item_id")) == [(130, 4), (130, 19), (140, 2), (140, 17)]
 
 
+def test_the_latest_ends_are_found_behind_unusable_lines_and_in_any_spelling(spark, tmp_path):
+    without_ids = [window_line(1000 + 10 * step) for step in range(100)]
+    escaped = window_line(90, item_id=1).replace('"end"', r'"\u0065nd"')
+    spaced = window_line(80, item_id=2).replace('"end":', '"end" \t: ').replace("+00:00", ".000Z")
+    misleading = window_line(0, item_id=3, end=at(5000).isoformat())
+    usual = [window_line(start, item_id=4) for start in (60, 70, 80)]
+    items = write_lines(tmp_path / "items" / "a.json", *without_ids, escaped, spaced, misleading, *usual)
+    users = write_lines(tmp_path / "users" / "a.json", window_line(-500, user_id=5))
+    found = read_windows(spark, items, users, last=3).select("entity_id", "window_start")
+    assert rows(found) == [(1, 90), (2, 80), (4, 70), (4, 80), (5, -500)]
+
+
 @pytest.mark.parametrize(("entries", "opened"), [(4, 8), (5, 64), (40, 70)])
 def test_a_streamed_log_is_read_back_only_as_far_as_needed(spark, tmp_path, entries, opened):
     for trigger in range(70):
