@@ -1,45 +1,69 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction of what each task can see."""
 
-from pyspark.sql import DataFrame
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tastewire.operators.frames import salted_join
+from tastewire.session import rows_per_task
 from tastewire.storage.scratch import materialize
 
+# Tasks carry these few functions with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` on the ``edges`` from ``left`` to a different ``right``, the ``component`` it lies in.
+    """For each ``node`` on the ``edges`` from ``left`` to ``right``, the node that names its ``component``.
 
-    In every pass each node joins the neighbour with the least hash, which removes a fixed share of the nodes
-    whatever the graph's shape. Passes go on until no edge is left, so their number is logarithmic.
+    Every pass deals the edges out evenly, whatever the degrees, to tasks of a bounded size. A task merges the nodes
+    that its edges connect into one of them, drawn by a new hash in each pass. Only a node that several tasks merged
+    differently leaves edges for the next pass, and never as many as it had.
     """
-    edges = materialize(edges.select("left", "right"))
+    written = Observation()
+    edges = materialize(edges.select("left", "right").observe(written, F.count("*").alias("edges")))
     moves = []
-    while not edges.isEmpty():
-        moves.append(materialize(_least_neighbours(edges, seed=len(moves))))
-        edges = materialize(_contract(edges, moves[-1]))
-    if not moves:
-        return edges.select(F.col("left").alias("node"), F.col("right").alias("component"))
-    return _follow(moves)
-
-
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    left, right = (F.xxhash64(F.lit(seed), end) for end in ("left", "right"))
-    lesser = F.when(left < right, F.col("left")).otherwise(F.col("right"))
-    offers = edges.select(F.explode(F.array("left", "right")).alias("node"), lesser.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target"))
+    while count := written.get["edges"]:
+        tasks = math.ceil(count / rows_per_task(edges.sparkSession))
+        merged = edges.repartition(tasks).mapInArrow(partial(_merge_nodes, seed=len(moves)), "node LONG, root LONG")
+        roots = merged.groupBy("node").agg(F.collect_set("root").alias("roots"))
+        written = Observation()
+        roots = materialize(roots.observe(written, F.sum(F.size("roots") - 1).alias("edges")))
+        target = F.array_min("roots")
+        moves.append(roots.select("node", target.alias("target")))
+        edges = roots.select(target.alias("left"), F.explode(F.array_remove("roots", target)).alias("right"))
+    return _follow(moves) if moves else edges.toDF("node", "component")
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("left", "right"):
-        edges = edges.join(moves.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
-    ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return edges.where(F.col("left") != F.col("right")).select(*ends).distinct()
+def _merge_nodes(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Each node of a task's edges with the node of least hash that these edges connect it to."""
+    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not ends:
+        return
+    nodes, ends = np.unique(np.concatenate(ends, axis=1).astype(np.int64), return_inverse=True)
+    mask, factor = np.random.default_rng(seed).integers(1 << 64, size=2, dtype=np.uint64)
+    by_hash = np.argsort((nodes.view(np.uint64) ^ mask) * (factor | 1))
+    nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends]
+    roots = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, onward := roots[roots]):
+            roots = onward
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
 def _follow(moves: list[DataFrame]) -> DataFrame:
     """Compose the passes from the last and smallest to the first."""
     ends = moves[-1].toDF("node", "component")
     for move in reversed(moves[:-1]):
-        onward = move.join(ends.withColumnRenamed("node", "target"), "target", "left")
-        ends = onward.select("node", F.coalesce("component", "target").alias("component"))
+        onward = salted_join(move, ends.withColumnRenamed("node", "target"), "target", "left")
+        ends = materialize(onward.select("node", F.coalesce("component", "target").alias("component")))
     return ends

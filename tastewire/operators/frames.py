@@ -1,15 +1,16 @@
 """General building blocks for shaping plans."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastewire.session import cores, fits_broadcast
+from tastewire.session import cores, fits_broadcast, shuffle_partitions
 from tastewire.storage.scratch import materialize
 
-HOT_KEYS = 10_000
-
+_SKETCH_KEYS = 4096
+_LEAST_HOT_ROWS = 100
 _BYTES_PER_FIELD = 16
 
 
@@ -37,15 +38,37 @@ def by_side(rows: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str | list[str], table_bytes: int, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row or a few per ``key`` without sending a hot key to one task.
 
-    A table whose counted size allows it is broadcast. Otherwise only its entries for the ``HOT_KEYS``
-    most frequent keys are, and no key that is left to the shuffle holds more than one row in ``HOT_KEYS``.
+    A table whose counted size allows it is broadcast, and any other goes through :func:`salted_join`.
     """
     if fits_broadcast(rows.sparkSession, table_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that deals the ``rows`` of each hot key out over as many tasks as their share calls for.
+
+    One pass over the key alone finds the hot keys, and only their entries of ``table`` are copied.
+    ``how`` is ``inner`` or a left join.
+    """
     key = [key] if isinstance(key, str) else key
-    hot = F.broadcast(rows.groupBy(key).count().orderBy(F.desc("count"), *key).limit(HOT_KEYS).select(key))
-    frequent = rows.join(hot, key, "left_semi").join(F.broadcast(table.join(hot, key, "left_semi")), key, how)
-    return frequent.unionByName(rows.join(hot, key, "left_anti").join(table, key, how))
+    hot = _salts_of_hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key, how)
+    hashes = F.array(*(F.lit(value).cast("long") for value in hot))
+    fingerprint = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+    salts = F.coalesce(F.try_element_at(F.map_from_arrays(hashes, F.lit(list(hot.values()))), fingerprint), F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: list[str]) -> dict[int, int]:
+    """By their hashes, the keys that would fill half a shuffle partition, and how many such halves each fills."""
+    frequent = F.expr(f"approx_top_k(fingerprint, {_SKETCH_KEYS}, {_SKETCH_KEYS})")
+    counted, total = rows.select(F.xxhash64(*key).alias("fingerprint")).agg(frequent, F.count("*")).first()
+    share = max(_LEAST_HOT_ROWS, total / (2 * shuffle_partitions(rows.sparkSession)))
+    return {fingerprint: math.ceil(count / share) for fingerprint, count in counted if count > share}
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:

@@ -35,13 +35,18 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is cut before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     """Whether data of a counted size may be copied to every executor."""
     return size_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many ratings a task may hold in memory. Larger groups are split."""
+    """How many ratings or graph edges a task may hold in memory. Larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 

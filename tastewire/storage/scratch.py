@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+import warnings
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -8,11 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastewire.session import is_local
+from tastewire.session import default_settings, is_local
 from tastewire.storage.files import Folder, OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a written table again, so they need not wait for garbage collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,9 +33,12 @@ def shared_folder(spark: SparkSession) -> Folder:
         temporary = Folder(spark, Path(tempfile.gettempdir()).as_uri()).fresh("tastewire")
         temporary.remove_on_exit()
         path = temporary.path
+    folder = Folder(spark, path)
+    if folder.is_local() and not is_local(spark):
+        warnings.warn(f"{CHECKPOINT_DIR} is the local path {path}, which every executor must mount", stacklevel=2)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return folder
 
 
 @contextmanager
@@ -60,5 +67,6 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     table = scratch_folder(spark, "table").path
-    rows.write.mode("append").parquet(table)
+    with default_settings(rows.sparkSession, _DROP_SHUFFLES):
+        rows.write.mode("append").parquet(table, compression="zstd")
     return spark.read.schema(rows.schema).parquet(table)

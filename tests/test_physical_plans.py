@@ -66,12 +66,17 @@ def test_nothing_is_cross_joined(spark, awkward, tight_limits, query):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_leaves_a_hot_key_spread_out(spark, tight_limits, monkeypatch, how):
-    monkeypatch.setattr(frames, "HOT_KEYS", 20)
+def test_a_lookup_too_large_to_broadcast_leaves_a_hot_key_spread_out(spark, tight_limits, how):
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id END AS key"
     facts = spark.range(0, 24_000, 1, 8).selectExpr("id", key)
     table = spark.range(0, 24_000, 2).selectExpr("id AS key", "-id AS value")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = frames.lookup(facts, table, "key", table_bytes=1, how=how)
         assert_same_rows(joined, facts.join(table, "key", how))
-        assert pandas_of(joined.select(F.spark_partition_id().alias("task"))).task.value_counts().max() < 3000
+        tasks = pandas_of(joined.select("key", F.spark_partition_id().alias("task")))
+        assert tasks[tasks.key == 0].task.value_counts().max() < 3000
+
+
+def test_factors_too_large_to_broadcast_are_joined_in_one_scan_of_the_ratings(spark, tiny, tight_limits):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert final_plan(training.als_predict(spark, tiny)).count("ratings.parquet") == 1
