@@ -1,30 +1,33 @@
 """Groups of near duplicates: bands propose pairs, b-bit signatures rank them, and full shingle sets decide.
 
-Copies of one text are a single node. The pairs of a band's bucket are never listed. Each pass lets a node propose only
-its best few partners from *other* groups, which ties even a huge group together with a few links per node. What
-is then left in mixed buckets goes into the next pass, with more partners per node, until no node has had to hold any
-back. The groups are therefore those that confirming all pairs of all buckets would give.
+Copies of one text are a single node, and the pairs of a band's bucket never become rows.
+
+1. Every node has its best few partners confirmed. That ties even a huge group together with a few links per node.
+2. Only pairs from different components can still change a group. In each bucket, the nodes outside its largest
+   component meet all others in tiles of a bounded size, and a text travels once per tile in which it is needed.
+
+The groups are therefore those that confirming all pairs of all buckets would give.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tastewire.llm.batches import even_ranges, expand_ranges, whole_groups
+from tastewire.llm.batches import even_ranges, expand_ranges, run_starts, whole_groups
 from tastewire.llm.documents import DOCUMENT_KEY, keyed, restored
-from tastewire.llm.signatures import SIGNED_SCHEMA, MinHash
+from tastewire.llm.signatures import SIGNED_SCHEMA, MinHash, ShingleSets
 from tastewire.operators.components import connected_components
 from tastewire.operators.frames import salted_join
 from tastewire.storage.scratch import materialize
 
 TILE_NODES = 256
 
-_FIRST_PARTNERS = 4
-_PARTNER_GROWTH = 64
+_PARTNERS = 4
+_SEAT = ["tile", "node", "component", "asks"]
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -67,8 +70,8 @@ def _leaders(rows: DataFrame, signed: DataFrame, minhash: MinHash, tile_nodes: i
     components = _components(rows, nodes, minhash, tile_nodes)
 
     own = nodes.select("node", "digest", F.struct(*DOCUMENT_KEY, "doc_id").alias("own"))
-    linked = materialize(own.drop("digest").join(components, "node"))
-    led = salted_join(linked.drop("own"), linked.groupBy("component").agg(F.min("own").alias("leader")), "component")
+    firsts = own.join(components, "node").groupBy("component").agg(F.min("own").alias("leader"))
+    led = salted_join(components, firsts, "component")
     leader = F.coalesce("leader", "own")
     is_leader = leader == F.col("own")
     return own.join(led, "node", "left").select("digest", leader.alias("leader"), is_leader.alias("is_leader"))
@@ -78,40 +81,30 @@ def _components(rows: DataFrame, nodes: DataFrame, minhash: MinHash, tile_nodes:
     """The ``component`` of each ``node`` that has a link."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sizes, largest = _written(sizes, F.max("size"))
     members = materialize(salted_join(members, sizes, "bucket"))
     paired = nodes.join(members.select("node").distinct(), "node").select(*DOCUMENT_KEY, "node", "signature")
     paired = rows.select(*DOCUMENT_KEY, "text").join(paired, DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY)
     paired = materialize(paired.drop(*DOCUMENT_KEY))
 
-    links = nodes.select(F.col("node").alias("left"), F.col("node").alias("right")).limit(0)
-    components = links.toDF("node", "component")
-    tiles, covers_buckets, partners = _own_tiles(members, tile_nodes), largest <= tile_nodes, _FIRST_PARTNERS
-    while True:
-        proposed = _proposals(tiles.join(paired.drop("text"), "node"), minhash, partners)
-        proposed, most_partners = _written(proposed, F.max("choice"))
-        confirmed, found = _written(_confirmed(proposed, paired, minhash), F.count("*"))
-        if found:
-            components = connected_components(links := links.union(confirmed))
-        if covers_buckets and most_partners < partners:
-            return components
-        tiles, covers_buckets = _crossing_tiles(members, components, tile_nodes), True
-        partners *= _PARTNER_GROWTH
+    best = _best_pairs(_own_tiles(members, tile_nodes), paired, minhash)
+    components = connected_components(_links(best, paired, minhash))
+    contested = _contested_seats(_crossing_tiles(members, components, tile_nodes), paired, minhash)
+    return connected_components(_links(contested, paired, minhash).union(components))
 
 
 def _own_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles in which a node meets one random block of each of its buckets."""
+    """Seats at which a node meets one random block of each of its buckets. A seat that ``asks`` meets the others."""
     tile = F.xxhash64("bucket", _block(_blocks("size", tile_nodes))).alias("tile")
     return members.select(tile, "node", F.col("node").alias("component"), F.explode(F.lit([True, False])).alias("asks"))
 
 
 def _crossing_tiles(members: DataFrame, components: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles in which the nodes outside a bucket's largest component meet all of the bucket."""
+    """Seats at which the nodes outside a bucket's largest component meet all of the bucket."""
     members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = materialize(members)
     shares = members.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = materialize(shares.agg(largest, (F.sum("count") - F.max("count")).alias("others")).where("others > 0"))
+    mixed = shares.agg(largest, (F.sum("count") - F.max("count")).alias("others")).where("others > 0")
     rows, columns = _blocks("others", tile_nodes), _blocks("size", tile_nodes)
 
     def seat(row: Column, column: Column, asks: bool) -> Column:
@@ -131,46 +124,75 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
 
-def _proposals(tiles: DataFrame, minhash: MinHash, partners: int) -> DataFrame:
-    """The pairs in which one node is among the other's best ``partners``, and as which ``choice`` at the latest."""
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    best = partial(_best_in_tiles, minhash=minhash, partners=partners)
-    offers = in_order.mapInArrow(best, "node LONG, other LONG, estimate DOUBLE")
-    choice = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("estimate"), "other"))
-    chosen = offers.withColumn("choice", choice).where(F.col("choice") <= partners)
-    ends = F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right")
-    return chosen.groupBy(*ends).agg(F.max("choice").alias("choice"))
-
-
-def _best_in_tiles(batches: Iterator[pa.RecordBatch], minhash: MinHash, partners: int) -> Iterator[pa.RecordBatch]:
-    """For each node that asks in a tile, the most similar nodes of other components that answer there."""
-    for seats in whole_groups(batches, "tile"):
-        tile, node, component, asks = (seats[name].to_numpy(False) for name in ("tile", "node", "component", "asks"))
-        signatures = seats["signature"].flatten().to_numpy().reshape(len(seats), -1)
-        askers, answerers = np.flatnonzero(asks), np.flatnonzero(~asks)
-        firsts, ends = (np.searchsorted(tile[answerers], tile[askers], side) for side in ("left", "right"))
-        counts = ends - firsts
-        for some in even_ranges(counts, _PAIRS_AT_ONCE):
-            left, right = np.repeat(askers[some], counts[some]), answerers[expand_ranges(firsts[some], counts[some])]
-            estimates = minhash.estimate(signatures[left], signatures[right])
-            likely = np.flatnonzero((estimates >= minhash.least_estimate) & (component[left] != component[right]))
-            ranked = likely[np.lexsort((-estimates[likely], left[likely]))]
-            best = ranked[np.arange(len(ranked)) - np.searchsorted(left[ranked], left[ranked]) < partners]
-            yield pa.record_batch({"node": node[left[best]], "other": node[right[best]], "estimate": estimates[best]})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough. A pair's two texts are fetched side by side, each only once."""
-    ends = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("node"))
-    fetched = salted_join(ends, texts.select("node", "text"), "node").repartition("left", "right")
-    sides = (F.max(F.when(F.col("node") == F.col(end), F.col("text"))) for end in ("left", "right"))
-    are_linked = F.arrow_udf(lambda left, right: minhash.are_linked(left, right), "BOOLEAN")
-    both = fetched.groupBy("left", "right").agg(*sides).toDF("left", "right", "left_text", "right_text")
-    return both.where(are_linked("left_text", "right_text")).select("left", "right")
+def _best_pairs(seats: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """A tile of two seats for each pair in which one node is among the other's ``_PARTNERS`` most similar."""
 
+    def offer(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        node = some["node"].to_numpy()
+        for left, right, estimates in _likely_pairs(some, minhash):
+            ranked = np.lexsort((-estimates, left))
+            best = ranked[np.arange(len(left)) - np.searchsorted(left, left) < _PARTNERS]
+            yield pa.record_batch({"node": node[left[best]], "other": node[right[best]], "estimate": estimates[best]})
 
-def _written(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
-    """``rows`` as a scratch table, and an aggregate that is taken while they are written. It is 0 without rows."""
-    observed = Observation()
-    table = materialize(rows.observe(observed, figure.alias("figure")))
-    return table, observed.get["figure"] or 0
+    offers = _by_tile(seats.join(nodes.drop("text"), "node"), offer, "node LONG, other LONG, estimate DOUBLE")
+    choice = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("estimate"), "other"))
+    chosen = offers.withColumn("choice", choice).where(F.col("choice") <= _PARTNERS)
+    tile = F.xxhash64(F.least("node", "other"), F.greatest("node", "other")).alias("tile")
+    ends = chosen.select(tile, F.posexplode(F.sort_array(F.array("node", "other"))).alias("end", "node"))
+    ends = ends.repartition("node").distinct()
+    return ends.select("tile", "node", F.col("node").alias("component"), (F.col("end") == 0).alias("asks"))
+
+
+def _contested_seats(seats: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The seats whose signature is close enough to another in their tile to be worth their text."""
+
+    def contested(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_contested = np.zeros(len(some), bool)
+        for left, right, _ in _likely_pairs(some, minhash):
+            is_contested[left] = is_contested[right] = True
+        yield some.select(_SEAT).filter(is_contested)
+
+    return _by_tile(seats.join(nodes.drop("text"), "node"), contested, seats.select(_SEAT).schema.toNullable())
+
+
+def _links(seats: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The components that two seats of a tile link, judged on their full sets."""
+
+    def confirm(some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tile, component = some["tile"].to_numpy(), some["component"].to_numpy()
+        sets, current, links = None, None, set()
+        for left, right, _ in _likely_pairs(some, minhash):
+            starts = run_starts(left)
+            for asker, others in zip(left[starts], np.split(right, starts[1:])):
+                if tile[asker] != current:
+                    sets, current = ShingleSets(some["text"], minhash), tile[asker]
+                links.update((component[asker], other) for other in component[others[sets.are_linked(asker, others)]])
+        yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), ["left", "right"])
+
+    return _by_tile(seats.join(nodes, "node"), confirm, "left LONG, right LONG")
+
+
+def _by_tile(
+    seats: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """What ``work`` yields for batches of whole tiles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in whole_groups(batches, "tile"):
+            yield from work(some)
+
+    return seats.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+
+
+def _likely_pairs(seats: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In pieces: rows that ask, rows of other components that answer in their tile, and their high enough estimates."""
+    tile, component, asks = (seats[name].to_numpy(False) for name in ("tile", "component", "asks"))
+    signatures = seats["signature"].flatten().to_numpy().reshape(len(seats), -1)
+    askers, answerers = np.flatnonzero(asks), np.flatnonzero(~asks)
+    firsts, ends = (np.searchsorted(tile[answerers], tile[askers], side) for side in ("left", "right"))
+    counts = ends - firsts
+    for some in even_ranges(counts, _PAIRS_AT_ONCE):
+        left, right = np.repeat(askers[some], counts[some]), answerers[expand_ranges(firsts[some], counts[some])]
+        estimates = minhash.estimate(signatures[left], signatures[right])
+        is_likely = (estimates >= minhash.least_estimate) & (component[left] != component[right])
+        yield left[is_likely], right[is_likely], estimates[is_likely]

@@ -2,8 +2,10 @@
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -71,25 +73,10 @@ class MinHash:
         deviation = math.sqrt(agreeing * (1 - agreeing) / self.minima) / (1 - self._chance)
         return self.percent / 100 - _SAFE_DEVIATIONS * deviation
 
-    def are_linked(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        """Whether the texts are linked, row by row, judged on their full sets."""
-        verdicts, last, ours = [], None, set()
-        for text, other in zip(*(texts.cast(pa.binary()) for texts in (left, right))):
-            if text != last:
-                last, ours = text, self._shingles(text.as_py())
-            theirs = self._shingles(other.as_py())
-            shared = len(ours & theirs)
-            verdicts.append(shared > 0 and 100 * shared >= self.percent * (len(ours) + len(theirs) - shared))
-        return pa.array(verdicts, pa.bool_())
-
     @property
     def _chance(self) -> float:
         return 0.5**self.bits
 
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
-
     def _shingle_hashes(self, words: list[bytes]) -> np.ndarray:
         shingles = hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         for shift in range(1, min(self.shingle_words, len(words))):
@@ -111,6 +98,32 @@ class MinHash:
         return buckets
 
 
+class ShingleSets:
+    """The full shingle sets of a few similar texts among ``texts``, each built once when it is first compared."""
+
+    def __init__(self, texts: pa.Array, minhash: MinHash):
+        self._texts = texts
+        self._minhash = minhash
+        self._numbers: dict[tuple[bytes, ...], int] = defaultdict(count().__next__)
+        self._sets: dict[int, np.ndarray] = {}
+
+    def are_linked(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Whether the text in ``row`` is linked with each of those in ``others``. All must have a word."""
+        ours, *theirs = (self._set(each) for each in (row, *others.tolist()))
+        is_ours = np.zeros(len(self._numbers), bool)
+        is_ours[ours] = True
+        sizes = np.array([len(each) for each in theirs])
+        shared = np.add.reduceat(is_ours[np.concatenate(theirs)], np.cumsum(sizes) - sizes, dtype=np.int64)
+        return 100 * shared >= self._minhash.percent * (len(ours) + sizes - shared)
+
+    def _set(self, row: int) -> np.ndarray:
+        if row not in self._sets:
+            words = self._texts[row].as_buffer().to_pybytes().lower().split()
+            shingles = set(zip(*(words[shift:] for shift in range(min(self._minhash.shingle_words, len(words))))))
+            self._sets[row] = np.fromiter(map(self._numbers.__getitem__, shingles), np.int32, len(shingles))
+        return self._sets[row]
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = values * _ODD
     return values ^ (values >> 32)

@@ -67,16 +67,14 @@ def test_one_link_between_two_large_groups_is_found(spark):
 
 
 def test_a_hot_group_costs_a_few_comparisons_per_document(spark, tight_limits, monkeypatch):
-    compared, confirmed = [], near_duplicates._confirmed
-    monkeypatch.setattr(
-        near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest)
-    )
+    seated, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda seats, *rest: seated.append(seats) or links(seats, *rest))
     spark.conf.set(ROWS_PER_TASK, 800)
     writer = Writer()
     original = writer.sentence(300)
     texts = [original] * 300 + [writer.edited(original, 1) for _ in range(600)]
     assert {row[2] for row in rows(find_near_duplicates(documents(spark, enumerate(texts)), tile_nodes=32))} == {0}
-    assert sum(compared) < 5 * 600
+    assert sum(seats.count() for seats in seated) < 2 * 5 * 600
 
 
 def test_rows_without_an_id_or_listed_twice(spark):
