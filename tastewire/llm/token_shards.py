@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastewire.llm.batches import list_array, list_values, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, keyed
-from tastewire.llm.tokenizer import encode_words, load_tokenizer, split_words
+from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words
 from tastewire.llm.wavelet import WaveletMatrix
 
 SHARD_SCHEMA = (
@@ -36,13 +36,14 @@ def write_token_shards(
     end id alone. Every row is written, repeated or not; rows without an id come last, and rows that share one go by
     a hash of their text. Other columns are ignored, and no rows give no shards.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": load_tokenizer(tokenizer_path)})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part_start = 0
+        # A worker keeps its copy of a broadcast from task to task, and with it the cache.
+        cache, part_start = shared.value.setdefault("cache", WordCache(shared.value["tokenizer"])), 0
         for rows in text_slices(batches, shard_bytes):
             words = split_words(rows["text"])
-            ids, offsets = list_values(words.joined(encode_words(tokenizer.value, words.distinct)))
+            ids, offsets = list_values(words.joined(cache.encode(words.distinct)))
             ids = np.insert(ids, offsets[1:], end_id)
             yield _shard_row(rows, part_start, ids, offsets[1:] + np.arange(1, len(offsets)))
             part_start += len(ids)

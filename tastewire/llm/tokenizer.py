@@ -96,3 +96,30 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
         encoded.append(list_array(np.array(tokens.ids, np.int32), offsets_of(lengths)))
     return pa.concat_arrays(encoded)
+
+
+def places_among(words: pa.Array, listed: pa.Array) -> np.ndarray:
+    """Each of the distinct ``words``' place among the distinct ``listed`` ones, or -1. Only the former are hashed."""
+    found = pc.index_in(listed, words).fill_null(len(words)).to_numpy()
+    places = np.full(len(words) + 1, -1)
+    places[found] = np.arange(len(found))
+    return places[:-1]
+
+
+class WordCache:
+    """Encodes words, and remembers the first that it meets, which include all frequent ones, up to a size."""
+
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 32 << 20):
+        self._tokenizer = tokenizer
+        self._max_bytes = max_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The token ids of each of the distinct ``words``."""
+        places = places_among(words, self._words)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, encode_words(self._tokenizer, new)])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
