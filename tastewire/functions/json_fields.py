@@ -1,7 +1,8 @@
 """Strict reading of JSON objects, in which a field of the wrong type costs only that field."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,30 +10,49 @@ from pyspark.sql import functions as F
 from tastewire.functions.once import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A word that no input can know, so none can forge the envelope around it or the tag of a number.
+_NONCE = f"n{uuid4().hex[-16:]}"
+
+# The JSON grammar, as far as the patterns below need it.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_SCALAR = rf"{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_MEMBER = rf"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_FLAT_VALUE = rf"(?:\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}})"
+
+# Spark's parser follows 1,000 levels of nesting, of which the envelope takes some.
+_PARSER_DEPTH = 990
+MAX_DEPTH = 5000
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """A field's Spark type and, for numbers, how to read it from a variant that may hold anything."""
+    """A field's Spark type and, unless it is a struct, how to read it from a text in which numbers are tagged."""
 
     sql_type: str
-    from_variant: Callable[[Column], Column] | None = None
+    from_tagged: Callable[[Column], Column] | None = None
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.regexp_extract(value, rf"\A{_NONCE}(-?\d++)\z", 1).try_cast("bigint")
 
 
 def _number(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    return F.regexp_extract(value, rf"\A{_NONCE}(.++)", 1).try_cast("double")
 
 
 def _whole_number(value: Column) -> Column:
-    return F.when(_number(value) % 1 == 0, value.try_cast("bigint"))
+    return F.coalesce(_integer(value), F.when(_number(value) % 1 == 0, _number(value).try_cast("bigint")))
 
 
 def _number_or_nan(value: Column) -> Column:
-    return F.coalesce(_number(value), F.when(value.try_cast("string") == "NaN", float("nan")))
+    return F.coalesce(_number(value), F.when(value == "NaN", float("nan")))
+
+
+def _text(value: Column) -> Column:
+    untagged = F.regexp_replace(value, rf'"?{_NONCE}([^"]*+)"?', "$1")
+    return F.when(value.contains(_NONCE), untagged).otherwise(value)
 
 
 # Numbers must be unquoted. INTEGER takes 3 only, WHOLE_NUMBER also 3.0, and TEXT any value as its JSON text.
@@ -40,43 +60,60 @@ INTEGER = FieldType("BIGINT", _integer)
 WHOLE_NUMBER = FieldType("BIGINT", _whole_number)
 NUMBER = FieldType("DOUBLE", _number)
 NUMBER_OR_NAN = FieldType("DOUBLE", _number_or_nan)
-TEXT = FieldType("STRING")
+TEXT = FieldType("STRING", _text)
 
 
 def json_object(text: Column, fields: Mapping[str, FieldType]) -> Column:
-    """A struct of ``fields``; null unless ``text`` is exactly one UTF-8 JSON object.
+    """A struct of ``fields``; null unless ``text`` is exactly one UTF-8 JSON object, at most ``MAX_DEPTH`` deep.
 
-    A field that is missing or of the wrong type is null. Only the few objects that do not fit the types
-    are parsed a second time, into the much slower variants.
+    A field that is missing or of the wrong type is null. To that end numbers are turned into tagged strings and
+    every field is parsed as text, which cannot fail and keeps a number's spelling. Where no field is text, only the
+    few objects that do not fit their types need that.
     """
-    text = F.try_validate_utf8(text)
-    well_typed = _parse(text, {name: field.sql_type for name, field in fields.items()})
-    if not any(field.from_variant for field in fields.values()):
-        return well_typed
 
-    def checked(values: Column) -> Column:
+    def converted(values: Column) -> Column:
         members = (
-            (field.from_variant(values[name]) if field.from_variant else values[name]).alias(name)
+            (field.from_tagged(values[name]) if field.from_tagged else values[name]).alias(name)
             for name, field in fields.items()
         )
         return F.when(values.isNotNull(), F.struct(*members))
 
-    any_types = {name: "VARIANT" if field.from_variant else field.sql_type for name, field in fields.items()}
-    return F.coalesce(well_typed, let(_parse(text, any_types), checked))
+    text = F.try_validate_utf8(text)
+    next_number = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!{_SPACE}:)'
+    tagged = F.regexp_replace(_shallow(text, fields), next_number, f'$1"{_NONCE}$2"')
+    as_texts = {name: "STRING" if field.from_tagged else field.sql_type for name, field in fields.items()}
+    field_by_field = let(_parse(tagged, as_texts), converted)
+    if TEXT in fields.values():
+        return field_by_field
+    return F.coalesce(_parse(text, {name: field.sql_type for name, field in fields.items()}), field_by_field)
+
+
+def _shallow(text: Column, wanted: Iterable[str]) -> Column:
+    """``text``, but if it may nest too deeply, with null for its well-formed arrays and objects from the inside out.
+
+    The outermost object and the values of the ``wanted`` names stay.
+    """
+    spared = rf'\A{_SPACE}\{{|"(?:{"|".join(wanted)})"{_SPACE}:{_SPACE}[\[{{]'
+    innermost = rf'\G((?:{spared}|{_STRING}|(?!{_FLAT_VALUE})[^"])*+){_FLAT_VALUE}'
+    excess = F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(MAX_DEPTH)) - _PARSER_DEPTH
+    passes = F.array_repeat(F.lit(True), excess)
+    flattened = F.aggregate(passes, text, lambda rest, _: F.regexp_replace(rest, innermost, "$1null"))
+    return F.when(F.octet_length(text) > 2 * _PARSER_DEPTH, flattened).otherwise(text)
 
 
 def _parse(text: Column, types: Mapping[str, str]) -> Column:
     """The object in ``text``; null if there is anything else in it, or if a field does not fit its type.
 
-    ``from_json`` ignores whatever follows the first value and salvages parts of broken objects,
-    so the text is parsed inside an envelope whose end is reached only if it is well formed.
+    ``from_json`` ignores whatever follows the first value and salvages parts of broken objects. So the text is parsed
+    as the first of two elements of an envelope, and the second is reached only if the text is one well-formed value.
     """
 
     def opened(envelope: Column) -> Column:
-        is_intact = envelope["closed"] & envelope["fault"].isNull() & (F.size(envelope["values"]) == 1)
-        return F.when(is_intact, F.get(envelope["values"], 0))
+        values = envelope[_NONCE]
+        is_intact = envelope["fault"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_NONCE]
+        return F.when(is_intact, F.get(values, 0).dropFields(_NONCE))
 
     members = ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
-    schema = f"values ARRAY<STRUCT<{members}>>, closed BOOLEAN, fault STRING"
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    schema = f"{_NONCE} ARRAY<STRUCT<{members}, {_NONCE} BOOLEAN>>, fault STRING"
+    wrapped = F.concat(F.lit(f'{{"{_NONCE}":['), text, F.lit(f',{{"{_NONCE}":true}}]}}'))
     return let(F.from_json(wrapped, schema, _STRICT), opened)

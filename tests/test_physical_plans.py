@@ -38,16 +38,14 @@ def test_top_k_is_cut_before_the_shuffle(spark, tiny):
     assert "TakeOrderedAndProject(limit=10" in final_plan(reports.top_trending_windows(spark, tiny))
 
 
-def test_log_lines_are_parsed_once(spark, tiny):
-    assert final_plan(reports.alert_log_scan(spark, tiny)).count("from_json(") == 1
+@pytest.mark.parametrize("query", [reports.alert_log_scan, topic.partition_balance])
+def test_log_lines_and_payloads_are_parsed_once(spark, tiny, query):
+    assert final_plan(query(spark, tiny)).count("from_json(") == 1
 
 
-@pytest.mark.parametrize("query", [topic.partition_balance, reports.trending_score_backfill])
-def test_records_are_parsed_once_unless_they_do_not_fit_their_types(spark, tiny, query):
-    plan = final_plan(query(spark, tiny))
-    assert plan.count("from_json(") == 2
-    before, first, retry = plan.split("from_json(")
-    assert "coalesce(" in before.splitlines()[-1] and "VariantType" not in first and "VariantType" in retry
+def test_window_lines_are_parsed_once_unless_they_do_not_fit_their_types(spark, tiny):
+    before, first, retry = final_plan(reports.trending_score_backfill(spark, tiny)).split("from_json(")
+    assert "coalesce(" in before.splitlines()[-1] and "DoubleType" in first and "DoubleType" not in retry
 
 
 @pytest.mark.parametrize(

@@ -47,6 +47,12 @@ def test_each_field_is_read_on_its_own(spark):
         spelled(time='""'): (1, 2, 4.5, ""),
         spelled(time=r'"a\"bé"'): (1, 2, 4.5, 'a"bé'),
         spelled(time="1704067201"): (1, 2, 4.5, "1704067201"),
+        spelled(time="1.50"): (1, 2, 4.5, "1.50"),
+        spelled(time='[1e3,"2",true]'): (1, 2, 4.5, '[1e3,"2",true]'),
+        spelled(rating='{"a":1,"a":2}'): (1, 2, None, TIME),
+        spelled(user="9" * 1200, more=', "x": ' + "9" * 1200): (None, 2, 4.5, TIME),
+        spelled(more=', "x": ' + "[" * 1100 + "]" * 1100): (1, 2, 4.5, TIME),
+        spelled(time="[7]", more=', "x": ' + '{"]": [1, ' * 600 + "2" + "]}" * 600): (1, 2, 4.5, "[7]"),
         spelled(time='{"s":1}'): (1, 2, 4.5, '{"s":1}'),
         spelled(more=', "user_id": 7, "item_id": "x"'): (7, None, 4.5, TIME),
         spelled().replace(b"user_id", b"USER_ID"): (None, 2, 4.5, TIME),
@@ -59,6 +65,8 @@ def test_anything_but_one_object_gives_no_fields(spark):
     whole = spelled()
     payloads = [None, b"", b"ping", b"null", b"7", whole[:-1], whole[:30], b"[%s]" % whole, whole + b" x", whole * 2]
     payloads += [whole + b"," + whole, whole + b"]}", whole.replace(b'"', b"'")]
+    payloads += [whole + b'],"x":[1', whole + b'],"closed":true} junk', whole + b'],"values":[' + whole]
+    payloads += [spelled(more=", 1: 2"), spelled(more=', "x": ' + "[" * 1100 + "1,," + "]" * 1100)]
     payloads += [spelled(rating="NaN"), spelled(more=","), spelled(user="01")]
     payloads += [whole.decode().encode("utf-16"), spelled(more=', "x": "é"').decode().encode("latin-1")]
     assert decode(spark, payloads) == [NOTHING] * len(payloads)
