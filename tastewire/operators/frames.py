@@ -71,13 +71,13 @@ def _salts_of_hot_keys(rows: DataFrame, key: list[str]) -> dict[int, int]:
     return {fingerprint: math.ceil(count / share) for fingerprint, count in counted if count > share}
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str]) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``summary`` of their groups, which is first written down and counted for :func:`lookup`.
 
     A plain join would send a hot group to one task: Spark splits no skewed partition that feeds an aggregate.
     """
     summary = materialize(summary)
-    return lookup(rows, summary, key, summary.count() * len(summary.columns) * _BYTES_PER_FIELD)
+    return lookup(rows, summary, key, summary.count() * len(summary.columns) * _BYTES_PER_FIELD, how)
 
 
 def numbered_in_blocks(rows: DataFrame, key: list[str], blocks: int) -> DataFrame:

@@ -3,60 +3,102 @@
 A *push* is an item in a batch, and the users who rated it repeatedly there take part in it. Two users are
 linked if they share pushes of two different items: a four-cycle in the graph of users and pushes.
 
-Pairing up a push's users would blow up on a hot item, and pairing up a user's pushes on a hot account.
-Each cycle is instead found from its busiest corner only (Chiba and Nishizeki, 1985). A walk then never
-passes *through* a hot user or push, and an edge costs the smaller of its two degrees. The result is exact.
+Pairing up a push's users would blow up on a crew, and pairing up a user's pushes on a hot account. So:
+
+1. Each user is tried against one leader of each of their pushes. That ties a crew together with one row per edge.
+2. Only links between different components can still change a ring. Each such cycle is found from its busiest corner
+   (Chiba and Nishizeki, 1985), so no walk passes *through* a hot user or push, and users of a push's largest
+   component are not paired with each other.
+
+The result is exact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewire.operators.components import connected_components
-from tastewire.operators.frames import join_summary
+from tastewire.operators.frames import join_summary, salted_join
 from tastewire.storage.scratch import materialize
 
 _PUSH = ["batch_start", "item_id"]
+_OTHER_PUSH = ["other_batch", "other_item"]
 
 
 def manipulation_rings(repeats: DataFrame) -> DataFrame:
     """Each linked user's ``ring_id`` (its lowest user) and ``ring_size``, from the repeated ratings per batch."""
-    edges = _edges_with_degrees(materialize(repeats.select("user_id", *_PUSH)))
-    links = _links_from_users(edges).union(_links_from_pushes(edges)).distinct()
-    members = materialize(connected_components(links))
+    edges = _open_edges(materialize(repeats.select("user_id", *_PUSH, F.col("user_id").alias("component"))))
+    members = materialize(connected_components(_links_to_leaders(edges)))
+
+    placed = join_summary(edges.select("user_id", *_PUSH), members.toDF("user_id", "component"), "user_id", "left")
+    edges = _open_edges(placed.withColumn("component", F.coalesce("component", "user_id")))
+    if not edges.isEmpty():
+        edges = _with_largest_component(edges)
+        links = _links_from_users(edges).union(_links_from_pushes(edges)).distinct()
+        members = materialize(connected_components(links.union(members)))
     rings = members.groupBy("component").agg(F.min("node").alias("ring_id"), F.count("*").alias("ring_size"))
     return join_summary(members, rings, "component").select(F.col("node").alias("user_id"), "ring_id", "ring_size")
 
 
-def _edges_with_degrees(edges: DataFrame) -> DataFrame:
-    """Add both degrees, leaving out pushes by one user and users of one item, which can be in no link."""
-    pushes = edges.groupBy(*_PUSH).agg(F.count("*").alias("push_degree"))
-    shared = join_summary(edges, pushes.where(F.col("push_degree") > 1), _PUSH)
+def _open_edges(edges: DataFrame) -> DataFrame:
+    """Add both degrees, leaving out pushes within one component and users of one item, which give no new link."""
+    pushes = edges.groupBy(*_PUSH).agg(
+        F.count("*").alias("push_degree"), (F.min("component") < F.max("component")).alias("is_mixed")
+    )
+    shared = join_summary(edges, pushes.where("is_mixed").drop("is_mixed"), _PUSH)
     users = shared.groupBy("user_id").agg(
         F.count("*").alias("user_degree"), (F.min("item_id") < F.max("item_id")).alias("several_items")
     )
     return materialize(join_summary(shared, users.where("several_items").drop("several_items"), "user_id"))
 
 
+def _links_to_leaders(edges: DataFrame) -> DataFrame:
+    """Links between users and the busiest users of their pushes."""
+    leaders = edges.groupBy(*_PUSH).agg(F.max(F.struct("user_degree", "user_id"))["user_id"].alias("other_user"))
+    return _met_on_several_items(join_summary(edges, leaders, _PUSH).where(F.col("user_id") != F.col("other_user")))
+
+
+def _with_largest_component(edges: DataFrame) -> DataFrame:
+    """Add each push's ``largest`` component, and whether the user ``is_outside`` it."""
+    shares = edges.groupBy(*_PUSH, "component").count().groupBy(*_PUSH)
+    largest = shares.agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    return materialize(join_summary(edges, largest, _PUSH).withColumn("is_outside", F.expr("component != largest")))
+
+
 def _links_from_users(edges: DataFrame) -> DataFrame:
-    """Links whose busiest corner is a user: walk through lesser pushes to lesser users."""
-    starts = edges.where(F.col("user_degree") >= F.col("push_degree"))
-    ends = edges.select(*_PUSH, F.col("user_id").alias("other_user"), F.col("user_degree").alias("other_degree"))
-    walks = starts.join(ends, _PUSH).where(F.struct("other_degree", "other_user") < F.struct("user_degree", "user_id"))
-    met = walks.groupBy("user_id", "other_user").agg((F.min("item_id") < F.max("item_id")).alias("several_items"))
-    return met.where("several_items").select(F.col("user_id").alias("left"), F.col("other_user").alias("right"))
+    """Links whose busiest corner is a user: walk through lesser pushes to lesser users of other components."""
+    sought = F.explode(F.when(F.col("is_outside"), F.lit([True, False])).otherwise(F.lit([True])))
+    starts = edges.where(F.col("user_degree") >= F.col("push_degree")).withColumn("is_outside", sought)
+    ends = edges.select(*_PUSH, "is_outside", "user_id", "user_degree", "component")
+    ends = ends.toDF(*_PUSH, "is_outside", "other_user", "other_degree", "other_component")
+    lesser = F.struct("other_degree", "other_user") < F.struct("user_degree", "user_id")
+    walks = salted_join(starts, ends, [*_PUSH, "is_outside"]).where(lesser & F.expr("component != other_component"))
+    return _met_on_several_items(walks)
 
 
 def _links_from_pushes(edges: DataFrame) -> DataFrame:
     """Links whose busiest corner is a push: walk through lesser users to lesser pushes of other items.
 
+    The push's largest component walks only towards pushes that one of the others has reached, and that it is in.
     All users on the walks between two pushes are linked, so tying each to the lowest keeps them connected.
     """
-    starts = edges.where(F.col("push_degree") > F.col("user_degree"))
-    ends = edges.select("user_id", "push_degree", *_PUSH).toDF("user_id", "other_degree", "other_batch", "other_item")
-    lesser = F.struct("other_degree", "other_batch", "other_item") < F.struct("push_degree", *_PUSH)
-    both = [*_PUSH, "other_batch", "other_item"]
-    walks = starts.join(ends, "user_id").where((F.col("other_item") != F.col("item_id")) & lesser)
-    walks = materialize(walks.select("user_id", *both))
+    starts, both = edges.where(F.col("push_degree") > F.col("user_degree")), [*_PUSH, *_OTHER_PUSH]
+    ends = edges.select("user_id", "component", "push_degree", *_PUSH)
+    ends = ends.toDF("user_id", "largest", "other_degree", *_OTHER_PUSH)
+
+    def walk(some_starts: DataFrame, some_ends: DataFrame) -> DataFrame:
+        lesser = F.struct("other_degree", *_OTHER_PUSH) < F.struct("push_degree", *_PUSH)
+        steps = salted_join(some_starts, some_ends.drop("largest"), "user_id")
+        return materialize(steps.where(F.expr("other_item != item_id") & lesser).select("user_id", "largest", *both))
+
+    outside, target = walk(starts.where("is_outside"), ends), [*_OTHER_PUSH, "largest"]
+    reached = materialize(join_summary(outside, ends.select(target).distinct(), target))
+    inside = join_summary(starts.where("NOT is_outside"), reached.select(_PUSH).distinct(), _PUSH)
+    walks = outside.unionByName(walk(inside, join_summary(ends, reached.select(target).distinct(), target)))
     crews = walks.groupBy(*both).agg(F.min("user_id").alias("right"), F.count("*").alias("users"))
     tied = join_summary(walks, crews.where(F.col("users") > 1), both).where(F.col("user_id") != F.col("right"))
     return tied.select(F.col("user_id").alias("left"), "right")
+
+
+def _met_on_several_items(meetings: DataFrame) -> DataFrame:
+    met = meetings.groupBy("user_id", "other_user").agg((F.min("item_id") < F.max("item_id")).alias("several_items"))
+    return met.where("several_items").select(F.col("user_id").alias("left"), F.col("other_user").alias("right"))

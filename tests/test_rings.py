@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastewire.operators.components import connected_components
+from tastewire.operators.frames import salted_join
 from tastewire.operators.rings import manipulation_rings
+from tastewire.storage.scratch import materialize
 from tests.compare import pandas_of, rows
 
 
@@ -47,7 +49,42 @@ def test_a_huge_crew_and_two_tireless_accounts_cost_no_pairs(spark):
     assert rows(rings) == [(-2, 2, 2), (0, 100_000, 100_000)]
 
 
-def test_long_chains_become_single_components(spark):
+def test_links_that_no_leader_is_part_of_are_found_between_crews(spark, tight_limits):
+    chance, pushes = random.Random(3), set()
+    for crew in range(30):
+        pushes |= {(10 * crew + user, batch, 2 * crew + batch % 2) for user in range(6) for batch in range(4)}
+    for stray in range(1000, 1150):
+        for _ in range(2):
+            crew, batch = (stray + chance.randrange(2)) % 30, chance.randrange(4)
+            pushes.add((stray, batch, 2 * crew + batch % 2))
+            pushes.add((10 * chance.randrange(30) + chance.randrange(20), batch, 2 * crew + batch % 2))
+    table = spark.createDataFrame(sorted(pushes), "user_id BIGINT, batch_start BIGINT, item_id BIGINT")
+    expected = rings_by_brute_force(pushes)
+    assert 3 < len({ring for _, ring, _ in expected}) < 30
+    assert rows(manipulation_rings(table)) == expected
+
+
+@pytest.mark.parametrize(("pushes", "missed_share"), [(200, 0), (800, 0.1)])
+def test_a_large_crews_tables_stay_linear_in_its_edges(spark, monkeypatch, pushes, missed_share):
+    def counted(frame):
+        table = materialize(frame)
+        sizes.append(table.count())
+        return table
+
+    sizes = []
+    monkeypatch.setattr("tastewire.operators.rings.materialize", counted)
+    monkeypatch.setattr("tastewire.operators.rings.salted_join", lambda *sides: counted(salted_join(*sides)))
+    crew = spark.range(1000 * pushes).where(F.pmod(F.hash("id"), F.lit(100)) >= 100 * missed_share)
+    crew = crew.selectExpr("id % 1000 AS user_id", "id div 1000 AS batch_start", "id div 1000 % 7 AS item_id")
+    # Each bystander is in one push of the crew, and in one of another item with the next bystander.
+    guests = spark.range(pushes).selectExpr("-1 - id", "id", "id % 7")
+    elsewhere = spark.range(pushes).selectExpr("-1 - id", "id div 2", "99")
+    rings = manipulation_rings(crew.union(guests).union(elsewhere)).groupBy("ring_id", "ring_size").count()
+    assert rows(rings) == [(0, 1000, 1000)]
+    assert max(sizes) <= 1002 * pushes
+
+
+def test_long_chains_become_single_components(spark, tight_limits):
     edges = spark.range(599).where("id != 299").select(F.col("id").alias("left"), (F.col("id") + 1).alias("right"))
     components = pandas_of(connected_components(edges)).groupby("component").node.agg(["min", "max", "count"])
     assert sorted(map(tuple, components.to_numpy())) == [(0, 299, 300), (300, 599, 300)]
