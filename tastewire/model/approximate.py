@@ -5,7 +5,6 @@ nothing about how the vectors are spread. Every user is served, and every listed
 """
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +13,30 @@ from tastewire.functions.vectors import is_nonzero
 from tastewire.model.factors import FactorModel, rank_of
 from tastewire.model.matching import VectorIndex, best_matches, over_cores, search_cells
 from tastewire.model.recommend import LIST_LENGTH
-from tastewire.operators.frames import spread
+from tastewire.operators.frames import spread, union_all
 from tastewire.operators.ranking import top_per_group
 from tastewire.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_SCOUTS = 512
-_CELLS_PER_ROOT = 2
+SCOUTS = 512
+CELL_SIZE = 64
 
+_PIVOT_PROBES = 8
+_PROBE_GROWTH = 4
 
-def shortlist_recommendations(model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96) -> DataFrame:
+
+def shortlist_recommendations(
+    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, scouts: int = SCOUTS
+) -> DataFrame:
     """Each user's ``k`` best items from a shortlist: the items that are among some sampled user's best.
 
     Few items ever top a list, so the shortlist is a small part of the catalogue, and users are never shuffled.
+    The sample starts at about ``scouts`` users and grows until the expected recall is reached.
     """
     users, items = model.vectors("user"), model.vectors("item")
     catalogue = VectorIndex(items, model.rank)
-    share = min(1.0, _SCOUTS / max(1, model.user_count))
+    share = min(1.0, scouts / max(1, model.user_count))
     while True:
         scouted = catalogue.search(_sample(users, share, "scouts"), k)
         listed = materialize(scouted.groupBy(F.col("match_id").alias("id")).count())
@@ -46,64 +51,72 @@ def shortlist_recommendations(model: FactorModel, k: int = LIST_LENGTH, recall:
     return shortlist.search(over_cores(users, model.user_count), k).toDF("user_id", "rank_no", "item_id", "score")
 
 
-def similar_users(user_factors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9) -> DataFrame:
+def similar_users(
+    user_factors: DataFrame, k: int = LIST_LENGTH, recall: float = 0.9, scouts: int = SCOUTS, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """For each user whose vector is not zero, ``k`` other such users with a high cosine.
 
-    Sampled users become pivots, everyone is filed in the cell of their nearest pivot, and a user is compared
-    only with the cells of their few nearest pivots. Work grows as the number of users to the power 1.5.
+    Everyone is filed in a :class:`CellIndex` and compared only with their few nearest cells. How many that takes for
+    the ``recall`` is measured on ``scouts`` users. Those whose cells hold too few neighbours then search more.
     """
     users = user_factors.select(F.col("user_id").alias("id"), "features").where(is_nonzero("features"))
     # Of users with equal vectors only the k + 1 lowest ids can ever be listed, so copies cannot crowd a cell.
     candidates = materialize(top_per_group(users, [F.xxhash64("features"), "features"], ["id"], k + 1).drop("rank_no"))
-    everyone = VectorIndex(candidates, rank_of(candidates), cosine=True, skip_self=True)
-    if everyone.size <= _SCOUTS:
-        matches = everyone.search(users, k)
-    else:
-        matches = _complete_lists(materialize(_search_nearby(users, everyone, k, recall)), users, everyone, k)
-    return matches.toDF("user_id", "rank_no", "similar_user_id", "similarity")
+    index = CellIndex(VectorIndex(candidates, rank_of(candidates), cosine=True, skip_self=True), cell_size)
+    sample = materialize(users.orderBy(F.xxhash64(F.lit("scouts"), "id")).limit(scouts))
+    probes = index.probes_needed(sample, k, recall)
+    log.info("searching %d of %d cells per user", probes, index.cells)
 
+    waiting, lists = spread(users), []
+    while True:
+        found = materialize(index.search(waiting, k, probes))
+        waiting = materialize(waiting.join(found.where(F.col("rank_no") == k), "id", "left_anti"))
+        if probes >= index.cells or waiting.isEmpty():
+            return union_all(found, *lists).toDF("user_id", "rank_no", "similar_user_id", "similarity")
+        lists.append(found.join(waiting, "id", "left_anti"))
+        probes *= _PROBE_GROWTH
 
-def _complete_lists(found: DataFrame, users: DataFrame, everyone: VectorIndex, k: int) -> DataFrame:
-    """Compare the few users whose cells held too few neighbours with everyone."""
-    short = materialize(users.join(found.where(F.col("rank_no") == k), "id", "left_anti"))
-    if count := short.count():
-        return found.join(short, "id", "left_anti").unionByName(everyone.search(short, k, query_count=count))
-    return found
 
+class CellIndex:
+    """The candidates of an ``exact`` cosine index, filed in cells of about ``cell_size`` around sampled pivots.
 
-def _search_nearby(users: DataFrame, everyone: VectorIndex, k: int, recall: float) -> DataFrame:
-    candidates = everyone.candidates
-    chosen = _sample(candidates, _CELLS_PER_ROOT / math.sqrt(everyone.size), "pivots")
-    pivots = VectorIndex(chosen, everyone.rank, cosine=True)
+    The pivots are filed in the same way, level by level, until as few are left as a search would meet anyway.
+    A search so costs a bounded number of cells on each of a logarithmic number of levels.
+    """
 
-    def filed(vectors: DataFrame, cells: int) -> DataFrame:
-        nearest = pivots.search(vectors, cells).select("id", F.col("match_id").alias("cell"))
+    def __init__(self, exact: VectorIndex, cell_size: int):
+        self.exact = exact
+        sampled = _sample(exact.candidates, 1 / cell_size, f"pivots among {exact.size}")
+        chosen = materialize(sampled.union(exact.candidates.orderBy("id").limit(1)).dropDuplicates(["id"]))
+        pivots = VectorIndex(chosen, exact.rank, cosine=True)
+        self.cells = pivots.size
+        self.pivots = CellIndex(pivots, cell_size) if self.cells > _PIVOT_PROBES * cell_size else pivots
+        self.residents = self._filed(exact.candidates, 1)
+
+    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+        """Each query's ``k`` best matches in its ``probes`` nearest cells."""
+        probing = self._filed(queries, probes or max(k, _PIVOT_PROBES))
+        found = search_cells(probing, self.residents, k, cosine=True, skip_self=self.exact.skip_self)
+        return best_matches(found, k, cosine=True)
+
+    def probes_needed(self, scouts: DataFrame, k: int, recall: float) -> int:
+        """How many cells the few ``scouts`` have to search to find the share ``recall`` of their true neighbours."""
+        homes = self.residents.select(F.col("id").alias("match_id"), "cell")
+        neighbours = self.exact.search(scouts, k, query_count=scouts.count())
+        wanted = materialize(homes.join(F.broadcast(neighbours), "match_id").select("id", "cell"))
+        depth = _PROBE_GROWTH * _PIVOT_PROBES
+        while True:
+            nearest = self.pivots.search(scouts, depth).select("id", F.col("match_id").alias("cell"), "rank_no")
+            needed = wanted.join(nearest, ["id", "cell"], "left").fillna({"rank_no": depth + 1})
+            probes = needed.agg(F.percentile_approx("rank_no", recall)).first()[0] or 1
+            if probes <= depth:
+                return probes
+            depth *= _PROBE_GROWTH
+
+    def _filed(self, vectors: DataFrame, cells: int) -> DataFrame:
+        nearest = self.pivots.search(vectors, cells).select("id", F.col("match_id").alias("cell"))
         return materialize(vectors.join(nearest, "id"))
 
-    residents = filed(candidates, 1)
-    scouts = users.orderBy(F.xxhash64(F.lit("scouts"), "id")).limit(_SCOUTS)
-    probes = _probes_needed(materialize(scouts), everyone, pivots, residents, k, recall)
-    log.info("searching %d of %d cells per user", probes, pivots.size)
-    found = search_cells(filed(spread(users), probes), residents, k, cosine=True, skip_self=True)
-    return best_matches(found, k, cosine=True)
-
-
-def _probes_needed(
-    scouts: DataFrame, everyone: VectorIndex, pivots: VectorIndex, residents: DataFrame, k: int, recall: float
-) -> int:
-    """How many of its nearest cells a scout has to search to find the share ``recall`` of its true neighbours."""
-    homes = residents.select(F.col("id").alias("match_id"), "cell")
-    neighbours = everyone.search(scouts, k, query_count=_SCOUTS)
-    wanted = materialize(homes.join(F.broadcast(neighbours), "match_id").select("id", "cell"))
-    depth = 32
-    while True:
-        nearest = pivots.search(scouts, depth).select("id", F.col("match_id").alias("cell"), "rank_no")
-        needed = wanted.join(nearest, ["id", "cell"], "left").fillna({"rank_no": depth + 1})
-        probes = needed.agg(F.percentile_approx("rank_no", recall)).first()[0] or 1
-        if probes <= depth:
-            return probes
-        depth *= 4
-
 
 def _sample(vectors: DataFrame, share: float, purpose: str) -> DataFrame:
     """About ``share`` of the vectors, the same under any partitioning."""

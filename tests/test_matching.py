@@ -136,6 +136,11 @@ def test_similar_users_among_copies_tight_clusters_and_loners(spark):
         assert neighbour_recall(users, similar_users(users)) >= 0.8
 
 
+def test_pivots_that_are_filed_in_cells_themselves_keep_the_recall(spark):
+    users = vectors(spark, np.random.default_rng(5).random((4000, 10)) ** 3, "user_id")
+    assert neighbour_recall(users, similar_users(users, scouts=100, cell_size=12)) >= 0.8
+
+
 def test_users_in_thin_cells_still_get_whole_lists(spark):
     users = vectors(spark, np.random.default_rng(4).random((700, 10)), "user_id")
     lists = pandas_of(similar_users(users, k=20, recall=0.01))
