@@ -5,13 +5,16 @@ import signal
 import time
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastewire.jobs import history, live, reporting, training
 from tastewire.model.evaluation import RMSE_GATE
+from tastewire.model.export import ModelExport
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds
+from tastewire.operators.events import ALLOWED_LATENESS
 from tastewire.operators.ratings import SEED, valid_ratings
 from tastewire.operators.wire import TOPIC_PARTITIONS
 from tastewire.plans.catalogue import named_queries
@@ -29,6 +32,7 @@ _SHOWN_ROWS = 50
 _STREAM_JOBS: dict[str, type[StreamJob]] = {
     "analytics": analytics.WindowAnalytics,
     "alerts": alerting.AlertLog,
+    "alert-onsets": alerting.AlertOnsets,
     "highlights": serving.BatchHighlights,
     "archive": archive.TopicArchive,
     "progress": archive.TopicProgress,
@@ -69,19 +73,25 @@ _ARGUMENTS = {
     "job": {"choices": _STREAM_JOBS, "metavar": "job", "help": "one of: %(choices)s"},
     "jobs": {"nargs": "+", "choices": _STREAM_JOBS, "metavar": "job", "help": "any of: %(choices)s"},
     "sample": {"type": float, "default": 1.0, "help": "the share of the ratings to train and test on"},
-    "gate": {"type": float, "default": RMSE_GATE, "help": "the test error above which to refit"},
+    "gate": {"type": float, "default": RMSE_GATE, "help": "the highest error that a model may have"},
     "seed": {"type": int, "default": SEED, "help": "the seed of the sample and the split"},
     "partitions": {"type": int, "default": TOPIC_PARTITIONS, "help": "the topic's partitions"},
     "trigger": {"help": "an interval such as '10 seconds', or available-now; else the job's own"},
     "starting": {"choices": ["latest", "earliest"], "default": "latest", "help": "the offsets of a new job"},
-    "heartbeats": {"action": "store_true", "help": "close batches by the wall clock while the topic is quiet"},
+    "heartbeats": {"action": "store_true", "help": "move the watermark by the wall clock"},
+    "delay": {"type": int, "default": ALLOWED_LATENESS, "help": "the seconds to wait for records out of order"},
+    "period": {"type": int, "default": model_upkeep.RETRAINING_SECONDS, "help": "the seconds between retrainings"},
+    "keep-replaced": {"action": "store_true", "help": "keep the last two models for jobs that are serving from them"},
+    "details": {"action": "store_true", "help": "add mean ratings and the alerts' stamps and types"},
+    "at": {"type": datetime.fromisoformat, "help": "show only the panels of this ISO time, by default in UTC"},
     "console": {"action": "store_true", "help": "show each trigger's news on the terminal"},
     "rating-above": {"type": float, "default": Thresholds.rating, "help": "flag an item whose mean rating is higher"},
     "events-above": {"type": int, "default": Thresholds.activity, "help": "flag a user with more events in a batch"},
     "repeats-above": {"type": int, "default": Thresholds.repeats, "help": "flag a pair with more events in a batch"},
     "every": {"type": float, "metavar": "SECONDS", "help": "keep refreshing on the terminal at this interval"},
 }
-_FOLLOWING = ("--trigger", "--starting", "--heartbeats")
+_FOLLOWING = ("--trigger", "--starting", "--heartbeats", "--delay")
+_RETRAINING = ("--csv", "--history", "--period", "--keep-replaced")
 _THRESHOLDS = ("--rating-above", "--events-above", "--repeats-above")
 
 _commands: dict[Handler, Sequence[str]] = {}
@@ -143,20 +153,35 @@ def _tune(spark: SparkSession, options: Namespace) -> None:
     _show(training.search_settings(spark.read.parquet(options.history), options.model))
 
 
-@_command("history", "events", "model")
+@_command("history", "events", "model", "--keep-replaced")
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Retrain on history plus stored live events and replace the saved model."""
     ratings, events = spark.read.parquet(options.history), spark.read.parquet(options.events)
-    _show(training.refresh_model(ratings, events, ModelStore(spark, options.model)).groupBy("side", "is_new").count())
+    _show(training.refresh_model(ratings, events, _store(spark, options)).groupBy("side", "is_new").count())
 
 
-@_command("events", "model")
+@_command("history", "events", "model", "--gate", "--keep-replaced")
+def _promote(spark: SparkSession, options: Namespace) -> None:
+    """Fit a candidate on the history, and replace the saved model only if it does better on live events."""
+    ratings, events = spark.read.parquet(options.history), spark.read.parquet(options.events)
+    _show(training.promote_if_better(ratings, events, _store(spark, options), options.gate))
+
+
+@_command("events", "model", "--keep-replaced")
 def _fold_in(spark: SparkSession, options: Namespace) -> None:
     """Add the unknown users of stored live events to the saved model, without retraining."""
-    admitted = training.admit_newcomers(spark.read.parquet(options.events), ModelStore(spark, options.model))
+    admitted = training.admit_newcomers(spark.read.parquet(options.events), _store(spark, options))
     log.info("added %d users to the model", admitted)
 
 
+@_command("model", "output")
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Export the saved model in the form that MLlib's ALSModel loads."""
+    export = ModelExport(spark, options.output)
+    export.write(ModelStore(spark, options.model).load())
+    log.info("exported the model to %s", export.model_path)
+
+
 @_command("model", "output", "--users")
 def _recommend(spark: SparkSession, options: Namespace) -> None:
     """Write the saved model's lists as a table."""
@@ -201,27 +226,34 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
     _run([alerting.AlertLog(spark, options.output, _thresholds(options), options.console)], options)
 
 
+@_command("source", "output", *_FOLLOWING, *_THRESHOLDS)
+def _onsets(spark: SparkSession, options: Namespace) -> None:
+    """Log and print each alert as soon as its deciding event is read, and its withdrawal."""
+    _run([alerting.AlertOnsets(spark, options.output, _thresholds(options), console=True)], options)
+
+
 @_command("source", "output", *_FOLLOWING, "--console", *_THRESHOLDS)
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Run analytics and alerts side by side."""
     _run(live.monitoring_jobs(spark, options.output, _thresholds(options), options.console), options)
 
 
-@_command(
-    "source", "model", "output", *_FOLLOWING, "--console", "--rating-above", "--repeats-above", "--csv", "--history"
-)
+@_command("source", "model", "output", *_FOLLOWING, "--console", "--rating-above", "--repeats-above", *_RETRAINING)
 def _serve(spark: SparkSession, options: Namespace) -> None:
     """Stream recommendations, trends and warnings, always from the newest saved model.
 
-    With --csv a model is trained first if the folder has none. With --history it is retrained as events arrive.
+    With --csv a model is trained first if the folder has none. With --history it is retrained every --period.
     """
     if options.csv:
         training.train_if_missing(spark, options.csv, options.model)
-    store = ModelStore(spark, options.model, keep_replaced=True)
+    store, folder, console = _store(spark, options), options.output, options.console
     thresholds = Thresholds(rating=options.rating_above, repeats=options.repeats_above)
-    jobs: list[StreamJob] = [*live.serving_jobs(spark, options.output, store, thresholds, options.console)]
     if options.history:
-        jobs.append(model_upkeep.ModelRefresher(spark, options.output, _valid_history(spark, options.history), store))
+        ratings = _valid_history(spark, options.history)
+        feed = model_upkeep.RetrainingFeed(spark, folder, ratings, store, options.period, console=console)
+        jobs = feed, serving.BatchHighlights(spark, folder, thresholds, console)
+    else:
+        jobs = live.serving_jobs(spark, folder, store, thresholds, console)
     _run(jobs, options)
 
 
@@ -237,7 +269,7 @@ def _result(spark: SparkSession, options: Namespace) -> None:
     _deliver(_named_job(spark, options.job, options.folder, options).result(), options.output)
 
 
-@_command("items", "activity", "log", "--output", "--every")
+@_command("items", "activity", "log", "--output", "--every", "--details")
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute the five dashboard panels."""
     if options.every is not None and options.output:
@@ -245,13 +277,21 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
     while True:
         started = time.monotonic()
         with scratch_scope():
-            panels = reporting.refresh_dashboard(spark, options.items, options.activity, options.log)
+            panels = reporting.refresh_dashboard(spark, options.items, options.activity, options.log, options.details)
             _deliver(panels.orderBy("panel", "rank_no"), options.output)
         if options.every is None:
             return
         time.sleep(max(0.0, started + options.every - time.monotonic()))
 
 
+@_command("items", "activity", "log", "--at", "--output")
+def _playback(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the trending, activity and alert panels of a past run, with all details."""
+    moment = options.at and options.at.replace(tzinfo=options.at.tzinfo or UTC)
+    panels = reporting.play_back_dashboard(spark, options.items, options.activity, options.log, moment)
+    _deliver(panels.orderBy("shown_at", "panel", "rank_no"), options.output)
+
+
 @_command("activity", "output")
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Compact the JSON files of user windows into a dated table."""
@@ -279,7 +319,11 @@ def _named_job(spark: SparkSession, name: str, folder: str, options: Namespace)
 
 
 def _run(jobs: Sequence[StreamJob], options: Namespace) -> None:
-    live.run_jobs(jobs, options.source, options.trigger, options.starting, options.heartbeats)
+    live.run_jobs(jobs, options.source, options.trigger, options.starting, options.heartbeats, options.delay)
+
+
+def _store(spark: SparkSession, options: Namespace) -> ModelStore:
+    return ModelStore(spark, options.model, options.keep_replaced)
 
 
 def _thresholds(options: Namespace) -> Thresholds:

@@ -45,7 +45,7 @@ class RatingTable:
 
     def merge_csv(self, csv_path: str) -> None:
         """Merge in the valid lines of a CSV export."""
-        export = valid_ratings(read_ratings_csv(self.spark, csv_path))
+        export = valid_ratings(read_ratings_csv(self.spark, csv_path, numbered=False))
         self._replace(merge_ratings(self.read().select(*RATING_FIELDS), export.select(*RATING_FIELDS)))
 
     def _replace(self, rows: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds
-from tastewire.operators.events import complete_events
+from tastewire.operators.events import ALLOWED_LATENESS, complete_events
 from tastewire.operators.wire import TOPIC_PARTITIONS, encode_events
 from tastewire.sources.topics import open_topic
 from tastewire.streaming.alerting import AlertLog
@@ -42,13 +42,17 @@ def run_jobs(
     trigger: str | None = None,
     starting: str = "latest",
     heartbeats: bool = False,
+    delay: int = ALLOWED_LATENESS,
 ) -> None:
-    """Run streaming jobs side by side on ``source``.
+    """Run streaming jobs side by side on ``source``, waiting ``delay`` seconds for records that are out of order.
 
-    The other arguments apply to topics only. With ``heartbeats`` batches and windows close by the wall clock,
-    even while the topic is quiet.
+    The other arguments apply to topics only. While a topic is quiet, jobs that work batch by batch close their last
+    batches by themselves. ``heartbeats`` moves the watermark of the others by the wall clock.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    is_table = source.rstrip("/").endswith(".parquet")
+    for job in jobs:
+        job.delay, job.follows_topic = delay, not is_table
+    if is_table:
         run_replay(jobs, source)
     else:
         records = open_topic(jobs[0].spark, source).subscribe(jobs[0].folder.path, starting)

@@ -1,12 +1,22 @@
 """Jobs over the files that the streaming jobs leave behind."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.operators.reports import FEED_LENGTH, dashboard_panels, headline_metrics, last_written_user_windows
+from tastewire.operators.reports import (
+    DETAILS,
+    FEED_LENGTH,
+    dashboard_panels,
+    headline_metrics,
+    last_written_user_windows,
+    past_panels,
+)
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
 from tastewire.sources.window_files import read_windows
 from tastewire.storage.files import Folder
+from tastewire.storage.scratch import materialize
 from tastewire.storage.tables import read_output
 from tastewire.storage.versions import Versions
 
@@ -18,10 +28,27 @@ _COMPACTED = (
 )
 
 
-def refresh_dashboard(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
-    """The five dashboard panels, from the most recent windows of both folders and the alert log."""
+def refresh_dashboard(
+    spark: SparkSession, item_path: str, user_path: str, log_path: str, details: bool = False
+) -> DataFrame:
+    """The five dashboard panels, from the most recent windows of both folders and the alert log.
+
+    ``details`` adds the mean rating beside each item and user, and each alert's stamp and type.
+    """
     windows = read_windows(spark, item_path, user_path, RECENT_WINDOWS)
-    return dashboard_panels(windows, read_alert_log_tail(spark, log_path, FEED_LENGTH))
+    panels = dashboard_panels(windows, read_alert_log_tail(spark, log_path, FEED_LENGTH))
+    return panels if details else panels.drop(*DETAILS)
+
+
+def play_back_dashboard(
+    spark: SparkSession, item_path: str, user_path: str, log_path: str, moment: datetime | None = None
+) -> DataFrame:
+    """The trending, activity and alert panels as of every past window end, or only as they stood at a ``moment``."""
+    panels = past_panels(read_windows(spark, item_path, user_path), read_alert_log(spark, log_path), RECENT_WINDOWS)
+    if moment is None:
+        return panels
+    earlier = materialize(panels.where(F.col("shown_at") <= moment))
+    return earlier.where(F.col("shown_at") == earlier.agg(F.max("shown_at")).scalar())
 
 
 def headline_report(spark: SparkSession, item_path: str, user_path: str, log_path: str) -> DataFrame:
@@ -36,7 +63,6 @@ class CompactedActivity:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._dates: dict[str, Versions] = {}
 
     def compact(self, user_path: str) -> None:
         """Replace the dates that occur in the JSON-lines folder ``user_path``. Other dates stay as they are."""
@@ -45,12 +71,9 @@ class CompactedActivity:
             # Rebalancing gives a small date one file and still spreads a large one over many tasks.
             rows.hint("rebalance", "end_date").write.partitionBy("end_date").parquet(staged.path)
             for date in staged.names("end_date="):
-                self._versions(date).adopt(staged / date)
+                Versions(self.folder / date).adopt(staged / date)
 
     def read(self) -> DataFrame:
-        dates = {date: self._versions(date) for date in self.folder.names("end_date=")}
+        dates = {date: Versions(self.folder / date) for date in self.folder.names("end_date=")}
         current = [f"{date}/{versions.name()}" for date, versions in dates.items() if versions.number()]
         return read_output(self.folder, _COMPACTED, current)
-
-    def _versions(self, date: str) -> Versions:
-        return self._dates.setdefault(date, Versions(self.folder / date))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastewire.model.als import AlsSettings, fit_als
-from tastewire.model.evaluation import RMSE_GATE, fit_by_entity
+from tastewire.model.evaluation import RMSE_GATE, fit_by_entity, squared_error
 from tastewire.model.factors import FactorModel
 from tastewire.model.fold_in import newcomer_model
 from tastewire.model.recommend import Recommender
@@ -27,6 +28,10 @@ _SEARCH = (
     "model_rank INT, regularisation DOUBLE, valid_rows BIGINT, scored_rows BIGINT, "
     "train_rmse DOUBLE, test_rmse DOUBLE, is_best BOOLEAN"
 )
+_PROMOTION = (
+    "model_name STRING, user_count BIGINT, item_count BIGINT, covered_rows BIGINT, shared_rows BIGINT, "
+    "rmse DOUBLE, in_service BOOLEAN"
+)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,8 @@ def train_if_missing(spark: SparkSession, csv_path: str, model_path: str) -> Non
     """Fit on all valid CSV ratings and save the model, unless an earlier run already has."""
     store = ModelStore(spark, model_path)
     if not store.version():
-        store.save(fit_als(materialize(valid_ratings(read_ratings_csv(spark, csv_path)).select(*PAIR, "rating"))))
+        ratings = valid_ratings(read_ratings_csv(spark, csv_path, numbered=False))
+        store.save(fit_als(materialize(ratings.select(*PAIR, "rating"))))
 
 
 @scratch_scope()
@@ -92,6 +98,36 @@ def refresh_model(history: DataFrame, events: DataFrame, store: ModelStore) -> D
     return report
 
 
+@scratch_scope()
+def promote_if_better(history: DataFrame, events: DataFrame, store: ModelStore, gate: float = RMSE_GATE) -> DataFrame:
+    """Fit a candidate on ``history``, and replace the model in ``store`` only if it does better on the ``events``.
+
+    Both are judged on the valid events that both can score, and the candidate must also pass the ``gate``.
+    The comparison is returned, and added to the JSON lines in the store's folder ``promotions``.
+    """
+    models = {"current": store.load(), "candidate": fit_als(valid_ratings(history))}
+    errors = valid_events(events).select(*PAIR, "rating")
+    for name, model in models.items():
+        errors = model.score(errors).select(*errors.columns, squared_error().alias(name))
+    is_shared = F.isnotnull("current") & F.isnotnull("candidate")
+    shared, covered, rmse = errors.agg(
+        F.count_if(is_shared),
+        F.struct(*(F.count(name).alias(name) for name in models)),
+        F.struct(*(F.sqrt(F.avg(F.when(is_shared, F.col(name)))).alias(name) for name in models)),
+    ).first()
+    winner = "candidate" if shared and rmse.candidate <= gate and rmse.candidate < rmse.current else "current"
+    rows = [
+        (name, model.user_count, model.item_count, covered[name], shared, rmse[name], name == winner)
+        for name, model in models.items()
+    ]
+    if winner == "candidate":
+        store.save(models[winner])
+    comparison = literal_rows(store.spark, rows, _PROMOTION)
+    recorded = comparison.withColumns({"decided_at": F.current_timestamp(), "version": F.lit(store.version())})
+    recorded.write.mode("append").json((store.folder / "promotions").path)
+    return comparison
+
+
 @scratch_scope()
 def admit_newcomers(events: DataFrame, store: ModelStore) -> int:
     """Add the unknown users among ``events`` to the model in ``store``, without retraining. Return their number."""

@@ -15,7 +15,7 @@ from tastewire.model.fold_in import REGULARISATION, best_vectors
 from tastewire.operators.frames import by_side, lookup, numbered_in_blocks
 from tastewire.operators.ratings import SEED
 from tastewire.schemas import PAIR
-from tastewire.session import cores, rows_per_task
+from tastewire.session import als_blocks, cores, rows_per_task
 from tastewire.storage.scratch import materialize, shared_folder
 from tastewire.storage.tables import literal_rows
 
@@ -29,17 +29,22 @@ _SLOT_BYTES = 64
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The penalty on a vector is ``regularisation`` times its rating count times its squared length."""
+    """The penalty on a vector is ``regularisation`` times its rating count times its squared length.
+
+    MLlib draws its starting vectors block by block. Fix ``blocks`` to get the same model on any number of cores;
+    by default their number follows the ratings and the cores.
+    """
 
     rank: int = 10
     iterations: int = 10
     regularisation: float = REGULARISATION
     seed: int = SEED
+    blocks: int | None = None
 
 
 def fit_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model on valid ratings."""
-    return TrainingSet(ratings).fit(settings)
+    return TrainingSet(ratings, settings.blocks).fit(settings)
 
 
 class TrainingSet:
@@ -50,7 +55,7 @@ class TrainingSet:
     After the fit such an id is solved again as one vector over all of its ratings.
     """
 
-    def __init__(self, ratings: DataFrame):
+    def __init__(self, ratings: DataFrame, blocks: int | None = None):
         self.spark = ratings.sparkSession
         self._ratings = ratings.select(*PAIR, "rating")
         entities = by_side(self._ratings).groupBy("side", "entity_id")
@@ -66,7 +71,7 @@ class TrainingSet:
 
         task_rows = rows_per_task(self.spark)
         useful_cores = min(cores(self.spark), math.ceil(self.size / _ROWS_WORTH_A_BLOCK))
-        self._blocks = max(1, useful_cores, math.ceil(self.size / task_rows))
+        self._blocks = blocks or als_blocks(self.spark) or max(1, useful_cores, math.ceil(self.size / task_rows))
         self._slot_rows = min(task_rows, max(_ROWS_WORTH_A_SPLIT, self.size // self._blocks))
         self._split_sides = [side for side in SIDES if self.size and self._sides[side].busiest > self._slot_rows]
         mapped = (side for side, row in self._sides.items() if row.has_wide_ids or side in self._split_sides)
@@ -83,7 +88,7 @@ class TrainingSet:
         estimator = ALS(userCol="user_slot", itemCol="item_slot", nonnegative=True, seed=settings.seed)
         estimator.setParams(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation)
         started = time.monotonic()
-        fitted = estimator.setNumBlocks(self._blocks).fit(self.slotted)
+        fitted = estimator.setNumBlocks(settings.blocks or self._blocks).fit(self.slotted)
         users = self._by_id("user", fitted.userFactors, settings.rank)
         model = FactorModel(users, self._by_id("item", fitted.itemFactors, settings.rank), settings.rank)
         for side in self._split_sides:

@@ -1,7 +1,9 @@
 """The hand-over of a model from training to serving."""
 
+import math
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.model.factors import SIDES, FactorModel
@@ -9,7 +11,7 @@ from tastewire.storage.files import Folder
 from tastewire.storage.tables import literal_rows, read_output
 from tastewire.storage.versions import Versions
 
-_METADATA = "rank INT"
+_METADATA = "rank INT, fitted_until BIGINT"
 
 
 class ModelStore:
@@ -27,13 +29,18 @@ class ModelStore:
         """A number that rises with every save; 0 before the first."""
         return self._versions.number()
 
-    def save(self, model: FactorModel) -> None:
+    def fitted_until(self) -> float:
+        """The second of arrival time before which the current model has seen the stream, if it has followed one."""
+        until = self._metadata(self.version()).fitted_until if self.version() else None
+        return -math.inf if until is None else until
+
+    def save(self, model: FactorModel, fitted_until: int | None = None) -> None:
         with self._versions.next() as staged:
             for side in SIDES:
                 factors = model.factors(side)
                 typed = factors.select(F.col(f"{side}_id").cast("bigint"), F.col("features").cast("array<float>"))
                 typed.write.parquet((staged / f"{side}_factors").path)
-            literal_rows(self.spark, [(model.rank,)], _METADATA).write.json((staged / "metadata").path)
+            literal_rows(self.spark, [(model.rank, fitted_until)], _METADATA).write.json((staged / "metadata").path)
 
     def load(self, version: int | None = None) -> FactorModel:
         """The current model or a given version. A folder written by MLlib's ``ALSModel.save`` is read too."""
@@ -41,10 +48,15 @@ class ModelStore:
         if not version:
             return self._load_mllib()
         saved = self.folder / self._versions.name(version)
+        if not saved.exists():
+            raise FileNotFoundError(f"{self.folder.path} holds no model of version {version}")
         users, items = (
             read_output(saved / f"{side}_factors", f"{side}_id BIGINT, features ARRAY<FLOAT>") for side in SIDES
         )
-        return FactorModel(users, items, self.spark.read.json((saved / "metadata").path, _METADATA).first()["rank"])
+        return FactorModel(users, items, self._metadata(version)["rank"])
+
+    def _metadata(self, version: int) -> Row:
+        return self.spark.read.json((self.folder / self._versions.name(version) / "metadata").path, _METADATA).first()
 
     def _load_mllib(self) -> FactorModel:
         if not (self.folder / "userFactors").exists():

@@ -6,7 +6,7 @@ Every comparison is strict, no rule has a minimum count, and nothing is suppress
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastewire.functions.scores import mean_text
@@ -98,9 +98,34 @@ def alert_records(alerts: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:
     return alerts.select(stamp.alias("stamp"), "alert_type", _by_type(messages).alias("message"))
 
 
-def in_log_order(records: DataFrame) -> DataFrame:
-    """Alert records sorted by time, then by rule."""
-    return records.orderBy("stamp", _by_type({name: place for place, name in enumerate(MESSAGES)}), "message")
+def in_log_order(records: DataFrame, *coarser: str) -> DataFrame:
+    """Alert records sorted by time, then by rule. The sort may begin with columns that tell the time ``coarser``."""
+    rule = _by_type({name: place for place, name in enumerate(MESSAGES)})
+    return records.orderBy(*coarser, "stamp", rule, "message")
+
+
+def alert_onsets(events: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """For each event that ``is_fresh``, the alerts that it has ``raised`` or ``withdrawn`` in its batch so far.
+
+    The batch's other events count as earlier. A sort holds one subject's events of one batch.
+    """
+    subjects = {TRENDING_ITEM: F.col("item_id"), USER_SPIKE: F.col("user_id"), RATING_MANIPULATION: _subject()}
+    rules = F.create_map(*(part for name, ids in subjects.items() for part in (F.lit(name), ids.cast("string"))))
+    judged = with_batch(events).select("*", F.explode(rules).alias("alert_type", "subject"))
+    so_far = Window.partitionBy("batch_start", "alert_type", "subject").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = so_far.orderBy("is_fresh", "arrived_at", "partition_no", "record_offset")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+
+    def holds(frame: WindowSpec) -> Column:
+        measure = F.when(F.col("alert_type") == TRENDING_ITEM, F.avg("rating").over(frame))
+        exceeds = measure.otherwise(F.count("*").over(frame)) > _by_type(thresholds.by_alert_type())
+        return F.coalesce(exceeds, F.lit(False))
+
+    action = F.when(holds(so_far) > holds(earlier), "raised").when(holds(so_far) < holds(earlier), "withdrawn")
+    changes = judged.withColumns({"action": action, "event_count": F.count("*").over(so_far)})
+    return changes.where("is_fresh AND action IS NOT NULL").select(
+        "partition_no", "record_offset", "alert_type", "batch_start", "arrived_at", "subject", "action", "event_count"
+    )
 
 
 def alert_episodes(alerts: DataFrame, length: int = BATCH_SECONDS) -> DataFrame:

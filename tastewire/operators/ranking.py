@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Enough for the microseconds of all years from 1 to 9999.
+_TIME_BITS = 59
+
 
 def top_per_group(rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank_no`` from 1.
@@ -23,3 +26,27 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 def leaderboard(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows overall, with ``rank_no`` from 1. Only ``k`` rows leave each task."""
     return rows.orderBy(*order).limit(k).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_as_of(
+    rows: DataFrame, time: str, moments: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
+    """For each time in the one column of ``moments``, each group's first ``k`` rows of that ``time`` or before.
+
+    Time is cut into blocks of every power of two. The past of any moment is a few of these blocks, and a row can
+    only be among its first if it is among its block's. No task so has to run along the whole timeline.
+    """
+
+    def blocks(tick: Column, bit: int) -> Column:
+        def holding(level: Column) -> Column:
+            return F.struct(level.alias("level"), F.call_function("shiftright", tick, level + 1).alias("number"))
+
+        levels = F.filter(F.sequence(F.lit(0), F.lit(_TIME_BITS - 1)), lambda level: F.bit_get(tick, level) == bit)
+        return F.explode(F.transform(levels, holding))
+
+    # A time is before another if it has 0 in the highest bit in which they differ.
+    (moment,), shift = moments.columns, 1 << (_TIME_BITS - 1)
+    rows = top_per_group(rows, [*group, time], order, k).withColumn("block", blocks(F.unix_micros(time) + shift, 0))
+    pasts = moments.distinct().withColumn("block", blocks(F.unix_micros(moment) + shift + 1, 1))
+    seen = pasts.join(top_per_group(rows, [*group, "block"], order, k), "block").drop("block")
+    return top_per_group(seen, [moment, *group], order, k)

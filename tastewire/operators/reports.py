@@ -1,15 +1,19 @@
 """Reports over the alert log and over stored windows, which hold items and users told apart by ``side``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastewire.functions.once import with_computed
 from tastewire.functions.scores import best_first, trending_score, two_decimals
-from tastewire.functions.times import utc_date
+from tastewire.functions.times import interval_start, parse_clock, utc_date
 from tastewire.operators.frames import union_all
-from tastewire.operators.ranking import leaderboard
+from tastewire.operators.ranking import leaderboard, top_as_of, top_per_group
+from tastewire.operators.windows import Sliding
+from tastewire.storage.scratch import materialize
 
 FEED_LENGTH = 20
 METRICS = ("total_interactions", "total_items", "total_users", "avg_rating")
+DETAILS = ("avg_rating", "stamp", "alert_type")
 
 _BOUNDS = ("window_start", "window_end")
 
@@ -75,11 +79,12 @@ def headline_metrics(windows: DataFrame) -> DataFrame:
 
 
 def dashboard_panels(windows: DataFrame, log: DataFrame) -> DataFrame:
-    """The five panels as rows of ``panel``, ``rank_no``, ``label`` and ``amount``."""
+    """The five panels as rows of ``panel``, ``rank_no``, ``label``, ``amount`` and the ``DETAILS`` that apply."""
 
     def panel(name: str, rows: DataFrame, label: str, amount: Column) -> DataFrame:
         shown = F.col(label).cast("string").alias("label"), amount.cast("double").alias("amount")
-        return rows.select(F.lit(name).alias("panel"), "rank_no", *shown)
+        details = (detail for detail in DETAILS if detail in rows.columns)
+        return rows.select(F.lit(name).alias("panel"), "rank_no", *shown, *details)
 
     metrics = headline_metrics(windows).unpivot([], METRICS, "metric", "value")
     metrics = metrics.withColumn("rank_no", F.array_position(F.lit(list(METRICS)), F.col("metric")).cast("int"))
@@ -92,6 +97,54 @@ def dashboard_panels(windows: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def past_panels(windows: DataFrame, log: DataFrame, recent: int, k: int = 10) -> DataFrame:
+    """The trending, activity and alert panels as they were ``shown_at`` every window end, with all their details.
+
+    A moment sees each side's ``recent`` latest ends, and the entries that are stamped no later than itself.
+    """
+    is_item = F.col("side") == "item"
+    scored = backfill_scores(windows.withColumnRenamed("event_count", "interaction_count")).withColumns(
+        {
+            "panel": F.when(is_item, "trending").otherwise("activity"),
+            "amount": F.when(is_item, F.col("trending_score")).otherwise(F.col("interaction_count")),
+        }
+    )
+    order = [*best_first("amount", "entity_id"), F.desc("position")]
+    best = materialize(top_per_group(scored, ["panel", "window_end"], order, k))
+    ends = best.where("rank_no = 1").select("panel", "window_end")
+    moments = ends.select(F.col("window_end").alias("shown_at"))
+    seen = top_as_of(ends, "window_end", moments, ["panel"], [F.desc("window_end")], recent).drop("rank_no")
+    charts = seen.join(best.dropna(subset="amount"), ["panel", "window_end"])
+    charts = top_per_group(charts, ["shown_at", "panel"], order, k)
+
+    entries = with_computed(log, stamped_at=parse_clock(F.col("stamp"))).dropna(subset="stamped_at")
+    feeds = top_as_of(entries, "stamped_at", moments, [], [F.desc("position")], FEED_LENGTH)
+    return union_all(
+        charts.select("shown_at", "panel", "rank_no", "entity_id", "amount", "avg_rating"),
+        feeds.select("shown_at", F.lit("alerts").alias("panel"), "rank_no", "stamp", "alert_type", "message"),
+    )
+
+
+def hourly_charts(windows: DataFrame, sliding: Sliding = Sliding()) -> DataFrame:
+    """Each item's ranked totals per hour, counting overlapping windows and those written twice only once.
+
+    A window belongs to the hour of its start, and needs a positive count and a mean.
+    """
+    usable = windows.where("side = 'item' AND event_count > 0 AND avg_rating IS NOT NULL")
+    copies = usable.groupBy(*_BOUNDS, F.col("entity_id").alias("item_id"))
+    last = copies.agg(*(F.max_by(name, "position").alias(name) for name in ("event_count", "avg_rating")))
+    count, mean = F.sum("event_count") / sliding.overlap, F.expr("sum(event_count * avg_rating) / sum(event_count)")
+    hours = last.groupBy(interval_start(F.col("window_start"), 3600).alias("hour_start"), "item_id").agg(
+        F.count("*").alias("window_count"),
+        count.alias("event_count"),
+        mean.alias("avg_rating"),
+        trending_score(count, mean).alias("trending_score"),
+    )
+    # By now an hour has one row per item.
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(*best_first("trending_score")))
+    return hours.select(*hours.columns[:2], rank.alias("rank_no"), *hours.columns[2:])
+
+
 def last_written_user_windows(windows: DataFrame) -> DataFrame:
     """One row per window and user: the one written last, its ``end_date`` and the number of ``copies``."""
     copies = windows.where("side = 'user'").groupBy(*_BOUNDS, F.col("entity_id").alias("user_id"))

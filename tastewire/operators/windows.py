@@ -1,4 +1,7 @@
-"""Statistics over sliding windows and sessions. All but :func:`rank_changes` work on streams as on tables."""
+"""Statistics over sliding windows and sessions.
+
+All but :func:`entity_windows` and :func:`rank_changes` work on streams as on tables.
+"""
 
 from dataclasses import dataclass
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastewire.functions.scores import best_first, trending_score
-from tastewire.functions.times import seconds
+from tastewire.functions.times import interval_start, seconds
 from tastewire.operators.frames import by_side
 
 SESSION_GAP = 60
@@ -57,10 +60,18 @@ def user_windows(events: DataFrame, time: str, sliding: Sliding = Sliding()) ->
     return with_bounds(windows)
 
 
-def entity_windows(events: DataFrame, time: str, sliding: Sliding = Sliding()) -> DataFrame:
-    """Item and user windows from one pass, told apart by ``side``. Only items have a ``trending_score``."""
-    windows = by_side(events).groupBy(sliding.over(time), "side", "entity_id")
-    totals = windows.agg(F.count("*").alias("event_count"), F.avg("rating").alias("avg_rating"))
+def entity_windows(events: DataFrame, time: str, flag: str, sliding: Sliding = Sliding()) -> DataFrame:
+    """Item and user windows from one pass, told apart by ``side``. Only items have a ``trending_score``.
+
+    Events are summed per slide before they are spread over windows. A window has the ``flag`` if an event in it has.
+    """
+    panes = by_side(events).groupBy(interval_start(F.col(time), sliding.slide).alias("pane"), "side", "entity_id")
+    panes = panes.agg(F.count("*").alias("events"), F.sum("rating").alias("rating_sum"), F.bool_or(flag).alias(flag))
+    totals = panes.groupBy(sliding.over("pane"), "side", "entity_id").agg(
+        F.sum("events").alias("event_count"),
+        (F.sum("rating_sum") / F.sum("events")).alias("avg_rating"),
+        F.bool_or(flag).alias(flag),
+    )
     score = F.when(F.col("side") == "item", trending_score(F.col("event_count"), F.col("avg_rating")))
     return with_bounds(totals).withColumn("trending_score", score)
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastewire.operators import alerts, rings
 from tastewire.operators.batches import item_stats, pair_counts, top_trending, user_activity
 from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies
-from tastewire.streaming.alerting import AlertLog, RepeatRatings
+from tastewire.streaming.alerting import AlertLog, AlertOnsets, RepeatRatings
 from tastewire.streaming.windows import HighRatedWindows, UserSpikeWindows
 
 
@@ -67,6 +67,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(data_dir, "topic_records", AlertLog(spark, output_path(spark)))
 
 
+def stream_alert_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the raw topic that raise or withdraw an alert in their batch, logged as they are read."""
+    return replay_table(data_dir, "topic_records", AlertOnsets(spark, output_path(spark)))
+
+
 def alert_window_high_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed item windows whose final mean rating exceeds 4.5."""
     return replay_table(data_dir, "interactions", HighRatedWindows(spark, output_path(spark)))

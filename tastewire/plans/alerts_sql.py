@@ -99,3 +99,20 @@ reach(user_id, other) AS (
     UNION
     SELECT reach.user_id, links.other FROM reach JOIN links ON links.user_id = reach.other)
 SELECT user_id, min(other) AS ring_id, count(*) AS ring_size FROM reach GROUP BY ALL"""
+
+ALERT_ONSETS = f"""
+WITH {TOPIC_EVENTS},
+subjects AS (
+    SELECT *, unnest(['TRENDING_ITEM', 'USER_SPIKE', 'RATING_MANIPULATION']) AS alert_type,
+           unnest([item_id::TEXT, user_id::TEXT, user_id || ':' || item_id]) AS subject
+    FROM events),
+judged AS (
+    SELECT *, count(*) OVER so_far AS event_count,
+           CASE alert_type WHEN 'TRENDING_ITEM' THEN avg(rating) OVER so_far > 4.5
+                           WHEN 'USER_SPIKE' THEN event_count > 10 ELSE event_count > 1 END AS holds
+    FROM subjects
+    WINDOW so_far AS (PARTITION BY batch_start, alert_type, subject ORDER BY arrived_at, partition_no, record_offset))
+SELECT partition_no, record_offset, alert_type, batch_start, arrived_at, subject,
+       if(holds, 'raised', 'withdrawn') AS action, event_count
+FROM judged
+QUALIFY holds <> lag(holds, 1, false) OVER (PARTITION BY batch_start, alert_type, subject ORDER BY event_count)"""

@@ -77,7 +77,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_latency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each trigger took to compute and write its lists, with the stream cut into at least four."""
+    """How long each trigger took for its batches and users, write included, with the stream cut into four."""
     feed = RecommendationFeed(spark, output_path(spark), model_in_service(spark, data_dir))
     replay_table(data_dir, "interactions", feed, least_slices=4)
     return feed.latencies.read()

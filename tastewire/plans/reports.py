@@ -19,6 +19,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.refresh_dashboard(spark, *(table_path(data_dir, name) for name in (_ITEMS, _USERS, _LOG)))
 
 
+def dashboard_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trending, activity and alert panels as of every past window end, for reviewing a run."""
+    return reporting.play_back_dashboard(spark, *(table_path(data_dir, name) for name in (_ITEMS, _USERS, _LOG)))
+
+
 def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures from the files that analytics and alerting write, side by side, for the raw topic."""
     analytics, alerting = monitoring_jobs(spark, output_path(spark))
@@ -36,6 +41,11 @@ def trending_score_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.backfill_scores(reports.item_side(read_windows(spark, table_path(data_dir, _ITEMS))))
 
 
+def trend_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored item windows rolled up into hourly charts."""
+    return reports.hourly_charts(read_windows(spark, table_path(data_dir, _ITEMS)))
+
+
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals over everything in both folders."""
     return reports.headline_metrics(_both_folders(spark, data_dir))

@@ -1,7 +1,7 @@
 """The results of the report queries, stated in SQL."""
 
 from tastewire.plans.alerts_sql import TOPIC_ALERTS
-from tastewire.plans.inputs_sql import json_integer, json_number, json_object
+from tastewire.plans.inputs_sql import EVENT_TIME, json_integer, json_number, json_object
 from tastewire.plans.trends_sql import TOPIC_WINDOWS
 
 
@@ -123,3 +123,39 @@ WITH windows AS ({TOPIC_WINDOWS}),
 items AS (SELECT *, entity_id AS item_id, event_count AS interaction_count FROM windows WHERE side = 'item'),
 users AS (SELECT *, entity_id AS user_id FROM windows WHERE side = 'user'), {_RECENT_ITEMS}, {_RECENT_USERS}
 SELECT *, (SELECT count(*) FROM ({TOPIC_ALERTS})) AS alert_count FROM ({_metrics("recent_items", "recent_users")})"""
+
+PAST_PANELS = f"""
+WITH {_ITEMS}, {_USERS}, {_LOG},
+charted AS (
+    SELECT 'trending' AS panel, window_end, line_id, item_id AS entity_id, trending_score AS amount, avg_rating
+    FROM items
+    UNION ALL
+    SELECT 'activity', window_end, line_id, user_id, interactions_count, avg_rating FROM users),
+moments AS (SELECT DISTINCT window_end AS shown_at FROM charted),
+seen AS (
+    FROM moments JOIN (SELECT DISTINCT panel, window_end FROM charted) ON window_end <= shown_at
+    QUALIFY row_number() OVER (PARTITION BY shown_at, panel ORDER BY window_end DESC) <= 10),
+stamped AS (SELECT *, {EVENT_TIME} AS stamped_at FROM (SELECT *, stamp AS sent_at FROM entries))
+SELECT shown_at, panel,
+       row_number() OVER (
+           PARTITION BY shown_at, panel ORDER BY round(amount, 6) DESC, entity_id, line_id DESC)::INT AS rank_no,
+       entity_id, amount, avg_rating, NULL::TEXT AS stamp, NULL::TEXT AS alert_type, NULL::TEXT AS message
+FROM seen JOIN charted USING (panel, window_end) WHERE amount IS NOT NULL QUALIFY rank_no <= 10
+UNION ALL
+SELECT shown_at, 'alerts', row_number() OVER (PARTITION BY shown_at ORDER BY line_id DESC)::INT AS rank_no,
+       NULL, NULL, NULL, stamp, alert_type, message
+FROM moments JOIN stamped ON stamped_at <= shown_at QUALIFY rank_no <= 20"""
+
+HOURLY_CHARTS = f"""
+WITH {_ITEMS},
+kept AS (
+    FROM items WHERE interaction_count > 0 AND avg_rating IS NOT NULL
+    QUALIFY line_id = max(line_id) OVER (PARTITION BY item_id, window_start, window_end)),
+hours AS (
+    SELECT date_trunc('hour', window_start) AS hour_start, item_id, count(*) AS window_count,
+           sum(interaction_count) / 3 AS events, sum(interaction_count * avg_rating) / sum(interaction_count) AS mean
+    FROM kept GROUP BY ALL)
+SELECT hour_start, item_id,
+       row_number() OVER (PARTITION BY hour_start ORDER BY round(events * mean, 6) DESC, item_id)::INT AS rank_no,
+       window_count, events AS event_count, mean AS avg_rating, events * mean AS trending_score
+FROM hours"""

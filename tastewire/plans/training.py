@@ -7,13 +7,14 @@ from tastewire.jobs import training
 from tastewire.model.als import TrainingSet
 from tastewire.model.baseline import fit_offsets
 from tastewire.model.evaluation import RMSE_GATE, model_error
+from tastewire.model.export import ModelExport
 from tastewire.model.factors import per_dimension
 from tastewire.model.fold_in import fold_in_users
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut, backtest
 from tastewire.plans.inputs import live_ratings, model_in_service, output_path, replay_table, valid_history
 from tastewire.storage.tables import literal_rows, read_table, table_path
-from tastewire.streaming.model_upkeep import ModelErrorWatch, ModelRefresher
+from tastewire.streaming.model_upkeep import ModelErrorWatch, RetrainingFeed
 from tastewire.streaming.serving import RecommendationFeed
 
 _ATTEMPT = (
@@ -80,6 +81,19 @@ def als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.refresh_model(*(read_table(spark, data_dir, name) for name in ("ratings", "interactions")), store)
 
 
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model and one fitted on the history, compared on the live ratings. The better one is in service."""
+    tables = (read_table(spark, data_dir, name) for name in ("ratings", "interactions"))
+    return training.promote_if_better(*tables, _copy_of_saved_model(spark, data_dir))
+
+
+def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's weights as MLlib loads them from an export, with the ids under which they are stored."""
+    export = ModelExport(spark, output_path(spark))
+    export.write(model_in_service(spark, data_dir))
+    return per_dimension(export.read()).select("side", "entity_id", "dim", "stored_id", "is_remapped", "weight")
+
+
 def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the live users that the saved model does not know."""
     vectors = fold_in_users(model_in_service(spark, data_dir), live_ratings(spark, data_dir))
@@ -98,15 +112,14 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists served, with their ``model_version``, while each third of the stream brings a retraining."""
-    store, folder = _copy_of_saved_model(spark, data_dir), output_path(spark)
-    feed = RecommendationFeed(spark, folder, store)
-    refresher = ModelRefresher(spark, folder, valid_history(spark, data_dir), store)
-    replay_table(data_dir, "interactions", feed, refresher, least_slices=3)
+    """The lists served, with their ``model_version``, while each full hour of arrival time brings a retraining."""
+    store = _copy_of_saved_model(spark, data_dir)
+    feed = RetrainingFeed(spark, output_path(spark), valid_history(spark, data_dir), store)
+    replay_table(data_dir, "interactions", feed)
     return feed.served.read()
 
 
 def _copy_of_saved_model(spark: SparkSession, data_dir: str) -> ModelStore:
-    store = ModelStore(spark, output_path(spark), keep_replaced=True)
+    store = ModelStore(spark, output_path(spark))
     store.save(model_in_service(spark, data_dir))
     return store

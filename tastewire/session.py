@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+ALS_BLOCKS = "spark.tastewire.alsBlocks"
 BROADCAST_BYTES = "spark.tastewire.broadcastBytes"
 ROWS_PER_TASK = "spark.tastewire.rowsPerTask"
 ROWS_PER_TRIGGER = "spark.tastewire.rowsPerTrigger"
@@ -50,6 +51,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def als_blocks(spark: SparkSession) -> int | None:
+    """The number of blocks that every fit of this session is to use, if one is set."""
+    return int(spark.conf.get(ALS_BLOCKS, "0")) or None
+
+
 def rows_per_trigger(spark: SparkSession, state_rows_per_event: float) -> int | None:
     """How many stored rows a replay hands to one trigger.
 

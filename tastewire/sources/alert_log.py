@@ -1,12 +1,15 @@
 """The JSON-lines alert log."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import TEXT, json_object
 from tastewire.functions.once import with_computed
-from tastewire.sources.lines import read_lines, trigger_folders
-from tastewire.storage.files import Folder
+from tastewire.sources.lines import read_lines, read_parts
+from tastewire.storage.dated import newest_first
+from tastewire.storage.files import TRIGGER_PREFIX, Folder
 
 # The fields of a log line.
 _ENTRY = {"timestamp": TEXT, "alert_type": TEXT, "message": TEXT}
@@ -22,14 +25,14 @@ def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alert_log_tail(spark: SparkSession, path: str, entries: int) -> DataFrame:
-    """At least the last ``entries`` rows of the log. Of a streamed log, older trigger folders are not opened."""
-    folders, wanted = len(trigger_folders(Folder(spark, path))), _TAIL_GROWTH
-    while wanted < folders:
-        tail = _parse_entries(read_lines(spark, path, last_triggers=wanted))
-        if len(tail.take(entries)) == entries:
+    """At least the last ``entries`` rows of the log. Of a streamed log, older folders are neither listed nor opened."""
+    wanted = _TAIL_GROWTH
+    while True:
+        parts = list(islice(newest_first(Folder(spark, path), TRIGGER_PREFIX), wanted))
+        tail = _parse_entries(read_parts(spark, parts))
+        if len(parts) < wanted or len(tail.take(entries)) == entries:
             return tail
         wanted *= _TAIL_GROWTH
-    return read_alert_log(spark, path)
 
 
 def _parse_entries(lines: DataFrame) -> DataFrame:

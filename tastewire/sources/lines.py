@@ -1,32 +1,36 @@
 """Text input as rows of ``file_name``, ``position`` and ``line``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastewire.operators.frames import spread
-from tastewire.storage.files import TRIGGER_PREFIX, Folder
+from tastewire.operators.frames import join_summary, spread
+from tastewire.storage.files import Folder
+from tastewire.storage.scratch import materialize
 from tastewire.storage.tables import literal_rows
 
 _PACKED = "line_id BIGINT, file_name STRING, line STRING"
 
 
-def read_lines(
-    spark: SparkSession, path: str, suffix: str = "", missing_ok: bool = False, last_triggers: int | None = None
-) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, suffix: str = "", missing_ok: bool = False) -> DataFrame:
     """The lines of the files under ``path`` whose names end in ``suffix``.
 
     ``path`` is a text file, a folder tree of text files, or a ``.parquet`` table into which such files
     were packed as ``line_id``, ``line`` and, if there were several, ``file_name``.
     ``position`` is a struct that is unique and rises in file order.
-    Of a folder that only a streaming job has written to, ``last_triggers`` reads just the newest subfolders.
     """
     source = Folder(spark, path)
-    if missing_ok and not source.exists():
+    return read_parts(spark, [] if missing_ok and not source.exists() else [source.path], suffix)
+
+
+def read_parts(spark: SparkSession, paths: Sequence[str], suffix: str = "") -> DataFrame:
+    """As :func:`read_lines`, for any number of a tree's subfolders."""
+    if not paths:
         return _unpack(literal_rows(spark, [], _PACKED), suffix)
-    if source.path.endswith(".parquet"):
-        return spread(_unpack(spark.read.schema(_PACKED).parquet(source.path), suffix))
-    newest = trigger_folders(source)[-last_triggers:] if last_triggers else []
-    files = spark.read.text(newest or source.path, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    if _is_packed(paths[0]):
+        return spread(_unpack(spark.read.schema(_PACKED).parquet(*paths), suffix))
+    files = spark.read.text(list(paths), recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     position = _position(
@@ -35,12 +39,25 @@ def read_lines(
     return files.select(file_name.alias("file_name"), position, F.col("value").alias("line"))
 
 
-def trigger_folders(source: Folder) -> list[str]:
-    """The paths of the subfolders that a streaming job wrote, oldest first; none if ``source`` holds other data."""
-    names = [name for name in source.names() if not name.startswith(("_", "."))]
-    if all(name.startswith(TRIGGER_PREFIX) for name in names):
-        return [f"{source.path}/{name}" for name in names]
-    return []
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_lines`, with a ``position`` that is the same wherever the folder lies and however it is split.
+
+    That is the file's path below the folder and the line's number in it, which costs a copy of the lines.
+    """
+    source, lines = Folder(spark, path), read_lines(spark, path)
+    if _is_packed(source.path):
+        return lines
+    lines = materialize(lines.selectExpr("file_name", "position.file", "position.split", "position.line AS id", "line"))
+    splits = lines.groupBy("file", "split").agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
+    shifts = splits.select("file", "split", (before - F.col("first_id")).alias("shift"))
+    below = F.regexp_replace("file", f"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{source.depth()}}}", "")
+    position = _position(below, F.lit(0).cast("bigint"), F.col("id") + F.col("shift"))
+    return join_summary(lines, shifts, ["file", "split"]).select("file_name", position, "line")
+
+
+def _is_packed(path: str) -> bool:
+    return path.endswith(".parquet")
 
 
 def _unpack(packed: DataFrame, suffix: str) -> DataFrame:

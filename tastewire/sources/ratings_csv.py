@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tastewire.functions.csv_fields import csv_fields, csv_float, csv_integer
 from tastewire.functions.once import with_computed
 from tastewire.schemas import RATING_FIELDS
-from tastewire.sources.lines import read_lines
+from tastewire.sources.lines import read_lines, read_numbered_lines
 
 # The first line of an export.
 HEADER = "userId,movieId,rating,timestamp"
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed, unvalidated ratings of a CSV file or a folder of them."""
-    return parse_ratings(read_lines(spark, path))
+def read_ratings_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """The typed, unvalidated ratings of a CSV file or a folder of them.
+
+    Seeded samples and splits need ``numbered`` lines to be repeatable. Other uses are cheaper without.
+    """
+    return parse_ratings(read_numbered_lines(spark, path) if numbered else read_lines(spark, path))
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:

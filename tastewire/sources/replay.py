@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.operators.frames import has_few_splits
+from tastewire.schemas import EVENT_FIELDS
 from tastewire.session import cores
 from tastewire.storage.files import Folder, OwnFolder
 
 END_OF_TIME = "9999-01-01T00:00:00Z"
-MOST_SLICES = 256
 
+_STREAMED = ("partition_no", "record_offset", "arrived_at", "payload", *EVENT_FIELDS)
 _IN_PLACE = "table_in_place"
 _ROWS_WORTH_A_FILE = 25_000
 _TRIGGER_BYTES_PER_CORE = 256 << 20
@@ -36,24 +37,26 @@ class Replay:
     def __init__(self, path: str, folder: Folder, slice_rows: int | None = None, least_slices: int = 1):
         spark, layout = folder.spark, folder / "slices"
         table = spark.read.parquet(path)
+        streamed = table.select(*(name for name in table.columns if name in _STREAMED))
         self._own_layout: OwnFolder | None = None
         if not layout.exists():
-            slices = min(MOST_SLICES, math.ceil(table.count() / slice_rows)) if slice_rows else 1
+            slices = math.ceil(table.count() / slice_rows) if slice_rows else 1
             with folder.staging() as staged:
-                _lay_out(table, max(least_slices, slices), staged)
+                _lay_out(streamed, max(least_slices, slices), staged)
                 self._own_layout = staged.publish_as(layout)
         self._waiting, self._arrived = layout / "waiting", layout / "arrived"
         self._arrived.create()
-        self.stream = spark.readStream.schema(table.schema).parquet(self._arrived.path, recursiveFileLookup=True)
+        self._undelivered = iter(sorted(_slice_numbers(self._waiting)))
+        self.stream = spark.readStream.schema(streamed.schema).parquet(self._arrived.path, recursiveFileLookup=True)
         if (layout / _IN_PLACE).exists():
-            self.stream = _stream_files(table, path).unionByName(self.stream)
+            self.stream = _stream_files(table, path).select(streamed.columns).unionByName(self.stream)
 
     def deliver_next(self) -> bool:
         """Add one slice to the stream, if any is left. Let the jobs catch up before adding another."""
-        numbers = _slice_numbers(self._waiting)
-        if numbers:
-            (self._waiting / f"slice={min(numbers)}").rename_to(self._arrived / str(min(numbers)))
-        return bool(numbers)
+        number = next(self._undelivered, None)
+        if number is not None:
+            (self._waiting / f"slice={number}").rename_to(self._arrived / str(number))
+        return number is not None
 
     def discard_slices(self) -> None:
         """Once the jobs have taken everything: remove the copy of the table, unless an earlier run made it."""
@@ -87,20 +90,20 @@ def _slice_numbers(folder: Folder) -> list[int]:
 
 
 def _write_slices(table: DataFrame, slices: int, folder: Folder) -> None:
-    """Write ``table`` in slices of about equal size, each in enough files to keep all cores busy."""
+    """Write ``table`` in slices of about equal size, each in just enough files to keep all cores busy."""
     arrival = F.unix_micros("arrived_at")
-    shares = [step / slices for step in range(1, slices)]
+    shares = F.expr(f"array({', '.join(f'{step} / {slices}' for step in range(1, slices))})")
     rows, bounds = table.agg(F.count("*"), F.percentile_approx(arrival, shares, 20 * slices)).first()
-    sliced = table.withColumn("slice", _slice_number(arrival, sorted(set(bounds or [])), 0))
+    sliced = table.withColumn("slice", _slice_number(arrival, sorted(set(bounds or [])))).hint("rebalance", "slice")
     file_rows = max(_ROWS_WORTH_A_FILE, rows // (slices * cores(table.sparkSession)))
     sliced.write.partitionBy("slice").option("maxRecordsPerFile", file_rows).parquet(folder.path)
 
 
-def _slice_number(arrival: Column, bounds: list[int], first: int) -> Column:
-    """Search the sorted upper ``bounds`` of the slices from number ``first`` on."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    earlier = _slice_number(arrival, bounds[:middle], first)
-    later = _slice_number(arrival, bounds[middle + 1 :], first + middle + 1)
-    return F.when(arrival <= bounds[middle], earlier).otherwise(later)
+def _slice_number(arrival: Column, bounds: list[int]) -> Column:
+    """How many of the slices' sorted upper ``bounds`` lie before ``arrival``, by binary search."""
+    listed = F.expr(f"array({', '.join(map(str, bounds))})").cast("array<bigint>")
+
+    def narrowed(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) < arrival, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)]), F.lit(0), narrowed)

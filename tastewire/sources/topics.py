@@ -16,6 +16,10 @@ from tastewire.storage.tables import read_output
 
 DEFAULT_TOPIC = "user-interactions"
 _KAFKA = "kafka://"
+_LOG_APPEND_TIME = 1
+_PRODUCER_STAMPED = "records bear their producer's clock; set the topic's message.timestamp.type to LogAppendTime"
+# What a trigger takes from a backlog by default, for each core.
+_TRIGGER_RECORDS, _TRIGGER_BYTES = 1_000_000, 256 << 20
 
 
 class KafkaTopic:
@@ -31,7 +35,8 @@ class KafkaTopic:
     def subscribe(self, job_folder: str, starting: str = "latest") -> DataFrame:
         """The records from the ``latest`` or ``earliest`` offsets on. A job's checkpoints override ``starting``."""
         # Offset ranges are split over all cores, so neither few partitions nor a hot one hold decoding back.
-        options = {"minPartitions": str(cores(self.spark)), **self.options}
+        tasks = cores(self.spark)
+        options = {"minPartitions": str(tasks), "maxOffsetsPerTrigger": str(tasks * _TRIGGER_RECORDS), **self.options}
         options |= {"subscribe": self.name, "startingOffsets": starting}
         return self.from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
@@ -40,10 +45,12 @@ class KafkaTopic:
 
     @staticmethod
     def from_kafka(rows: DataFrame) -> DataFrame:
+        """A record that the broker has not stamped fails the job: one fast clock would make all others late."""
+        is_stamped = F.col("timestampType") == _LOG_APPEND_TIME
         return rows.select(
             F.col("partition").alias("partition_no"),
             F.col("offset").alias("record_offset"),
-            F.col("timestamp").alias("arrived_at"),
+            F.when(is_stamped, F.col("timestamp")).otherwise(F.raise_error(_PRODUCER_STAMPED)).alias("arrived_at"),
             F.col("key").alias("record_key"),
             F.col("value").alias("payload"),
         )
@@ -72,7 +79,8 @@ class FolderTopic:
         The latest offsets are saved under ``job_folder`` on first use, so that a restart skips nothing more.
         """
         self.folder.create()
-        records = self.spark.readStream.schema(TOPIC_RECORD).parquet(self.folder.path)
+        files = self.spark.readStream.option("maxBytesPerTrigger", cores(self.spark) * _TRIGGER_BYTES)
+        records = files.schema(TOPIC_RECORD).parquet(self.folder.path)
         if starting == "earliest":
             return records
         job = Folder(self.spark, job_folder)

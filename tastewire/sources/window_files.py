@@ -4,14 +4,20 @@ A bad line costs only itself, files that were never committed (any name not endi
 are ignored, and a missing folder is empty. A measure that is absent or not a number is null.
 """
 
+import math
+from collections.abc import Mapping
+from itertools import islice
+
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, json_object
 from tastewire.functions.once import with_computed, with_fields
-from tastewire.functions.times import parse_instant
+from tastewire.functions.times import MICROS, parse_instant
 from tastewire.operators.frames import union_all
-from tastewire.sources.lines import read_lines
+from tastewire.sources.lines import read_lines, read_parts
+from tastewire.storage.dated import UNTIL_PREFIX, last_second, newest_first
+from tastewire.storage.files import Folder
 from tastewire.storage.scratch import materialize
 
 # The fields of a line. The item's and the user's id and count have different names, and only items have a score.
@@ -34,16 +40,25 @@ def read_windows(
     """The windows of either folder or both; with ``last``, only those of each folder's latest distinct ends.
 
     The columns are ``side``, ``entity_id``, ``window_start``, ``window_end``, ``event_count``, ``avg_rating``,
-    ``trending_score`` and the line's ``position``.
+    ``trending_score`` and the line's ``position``. With ``last``, a folder that is laid out by window end is opened
+    only as far back as its layout could hold such an end. A folder of any other layout is read whole.
     """
-    # The analytics job closes windows in order, at least one per trigger folder, so older folders are not opened.
-    folders = [
-        read_lines(spark, path, ".json", missing_ok=True, last_triggers=last).withColumn("side", F.lit(side))
-        for side, path in (("item", item_path), ("user", user_path))
-        if path is not None
-    ]
-    lines = union_all(*folders)
-    return _parse_windows(lines) if last is None else _parse_latest_windows(lines, last)
+    paths = {side: path for side, path in (("item", item_path), ("user", user_path)) if path is not None}
+    if last is None:
+        return _parse_windows(_sided({side: read_lines(spark, path, ".json", True) for side, path in paths.items()}))
+    trees, opened = {side: Folder(spark, path) for side, path in paths.items()}, last
+    while True:
+        parts = {side: list(islice(newest_first(tree, UNTIL_PREFIX), opened + 1)) for side, tree in trees.items()}
+        lines = _sided({side: read_parts(spark, newest[:opened], ".json") for side, newest in parts.items()})
+        windows, needed_to = _parse_latest_windows(lines, last)
+        unopened = [(side, last_second(trees[side], part)) for side in parts for part in parts[side][opened:]]
+        if all((second + 1) * MICROS <= needed_to.get(side, -math.inf) for side, second in unopened):
+            return windows
+        opened *= _REACH_GROWTH
+
+
+def _sided(lines: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(*(each.withColumn("side", F.lit(side)) for side, each in lines.items()))
 
 
 def _parse_windows(lines: DataFrame) -> DataFrame:
@@ -64,10 +79,11 @@ def _parse_windows(lines: DataFrame) -> DataFrame:
     return windows.dropna(subset=["entity_id", "window_start", "window_end"])
 
 
-def _parse_latest_windows(lines: DataFrame, last: int) -> DataFrame:
+def _parse_latest_windows(lines: DataFrame, last: int) -> tuple[DataFrame, dict[str, int]]:
     """Parse only the lines that spell out one of the latest ends, or that have escapes and so might hide one.
 
     An end may be spelled out only by unusable lines, so the search reaches further back until enough are real.
+    With the windows comes the earliest end among them, in microseconds, for each side that has enough.
     """
     spelled = F.regexp_extract_all("line", F.lit(_END_FIELD))
     texts = lines.select("side", F.explode(spelled).alias("text")).distinct()
@@ -86,7 +102,7 @@ def _parse_latest_windows(lines: DataFrame, last: int) -> DataFrame:
         reach *= _REACH_GROWTH
     for side, micros in needed_to.items():
         windows = windows.where((F.col("side") != side) | (F.unix_micros("window_end") >= micros))
-    return windows
+    return windows, needed_to
 
 
 def _latest_ends(ends: DataFrame, count: int) -> list[Row]:

@@ -29,6 +29,10 @@ class Folder:
         """Whether this is a ``file:`` path."""
         return self._system.getUri().getScheme() == "file"
 
+    def depth(self) -> int:
+        """How many names its absolute path has."""
+        return self._system.makeQualified(self._location).depth()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -70,7 +74,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this process made through :meth:`Folder.fresh`. No other kind can be removed."""
+    """A folder that this process made through :meth:`Folder.fresh`, under any later name. No other can be removed."""
 
     def __truediv__(self, name: str) -> "OwnFolder":
         return OwnFolder(self.spark, f"{self.path}/{name}")

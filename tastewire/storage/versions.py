@@ -2,28 +2,31 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from tastewire.storage.files import Folder, OwnFolder
 
+RUN_ID = uuid4().hex
+
 _PREFIX = "version="
+_MARKER = "_written_by-"
+_KEPT_FOR_READERS = 2
 
 
 class Versions:
     """Numbered copies of one data set, of which the highest is current.
 
-    A version appears whole or not at all, so a stopped writer leaves the previous one in place.
-    A version that this object wrote is removed once it is replaced or, with ``keep_replaced``, two versions later.
-    Versions from earlier runs are never touched.
+    A version appears whole or not at all, so a stopped writer leaves the previous one in place. Only then are the
+    versions that it replaces retired; with ``keep_replaced``, all but the last two, which running readers may need.
     """
 
     def __init__(self, folder: Folder, keep_replaced: bool = False):
         self.folder = folder
-        self._kept = 3 if keep_replaced else 1
-        self._written: list[OwnFolder] = []
+        self._kept = 1 + keep_replaced * _KEPT_FOR_READERS
 
     def number(self) -> int:
         """The current version's number, counted from 1; 0 if there is none."""
-        return max((int(name.removeprefix(_PREFIX)) for name in self.folder.names(_PREFIX)), default=0)
+        return max(self._numbers(), default=0)
 
     def name(self, number: int | None = None) -> str:
         """The subfolder of a version, by default the current one."""
@@ -31,9 +34,9 @@ class Versions:
 
     def adopt(self, finished: OwnFolder) -> None:
         """Make a finished folder the current version."""
-        self._written.append(finished.publish_as(self.folder / self.name(self.number() + 1)))
-        if len(self._written) > self._kept:
-            self._written.pop(0).remove()
+        mark(finished).publish_as(self.folder / self.name(self.number() + 1))
+        for number in self._numbers()[: -self._kept]:
+            retire(self.folder, self.name(number))
 
     @contextmanager
     def next(self) -> Iterator[OwnFolder]:
@@ -41,3 +44,27 @@ class Versions:
         with self.folder.staging() as staged:
             yield staged
             self.adopt(staged)
+
+    def _numbers(self) -> list[int]:
+        numbers = (name.removeprefix(_PREFIX) for name in self.folder.names(_PREFIX))
+        return sorted(int(number) for number in numbers if number.isdecimal())
+
+
+def mark(finished: OwnFolder) -> OwnFolder:
+    """Note in a folder which run wrote it, so that it can be retired."""
+    (finished / f"{_MARKER}{RUN_ID}").create()
+    return finished
+
+
+def retire(parent: Folder, name: str) -> None:
+    """Take a replaced subfolder out of its data set, if the library wrote it.
+
+    It is removed only if this run wrote it. That of an earlier run keeps all its files under the name
+    ``_replaced-...``, which no reader opens.
+    """
+    replaced = parent / name
+    markers = replaced.names(_MARKER)
+    if markers == [f"{_MARKER}{RUN_ID}"]:
+        OwnFolder(parent.spark, replaced.path).remove()
+    elif markers:
+        replaced.rename_to(parent / f"_replaced-{name.removeprefix(_PREFIX)}-{uuid4().hex}")

@@ -4,47 +4,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastewire.operators.alerts import Thresholds, alert_records, fired_alerts, in_log_order, repeated_ratings
+from tastewire.operators.alerts import (
+    Thresholds,
+    alert_onsets,
+    alert_records,
+    fired_alerts,
+    in_log_order,
+    repeated_ratings,
+)
 from tastewire.operators.events import complete_events
 from tastewire.operators.ranking import top_per_group
 from tastewire.schemas import PAIR
-from tastewire.streaming.clock import closed_batches
+from tastewire.storage.dated import DATED, with_date_and_hour
+from tastewire.storage.scratch import materialize
+from tastewire.streaming.batching import BatchJob, Step
 from tastewire.streaming.job import StreamJob
-from tastewire.streaming.sinks import AppendTable, UpsertTable, each_trigger
+from tastewire.streaming.sinks import AppendTable, UpsertTable, each_trigger, show_all
 
 _LOG_LINE = "timestamp STRING, alert_type STRING, message STRING"
+_ONSET = (
+    "partition_no INT, record_offset BIGINT, alert_type STRING, batch_start TIMESTAMP, arrived_at TIMESTAMP, "
+    "subject STRING, action STRING, event_count BIGINT"
+)
 _PAIR_HISTORY = (
     "user_id BIGINT, item_id BIGINT, rating_count BIGINT, first_at TIMESTAMP, flagged_at TIMESTAMP, "
     "last_at TIMESTAMP, min_rating FLOAT, max_rating FLOAT"
 )
 
 
-class AlertLog(StreamJob):
-    """Applies the three alert rules to every batch and appends the alerts to the JSON-lines log ``log_path``.
+class AlertLog(BatchJob):
+    """Applies the three alert rules to every whole batch and appends the alerts to the JSON-lines log ``log_path``.
 
-    With ``console`` the first alerts of each trigger are also shown on the terminal.
+    With ``console`` every alert is also printed.
     """
 
-    state_rows_per_event = 1
+    name = "alerts"
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), console: bool = False):
         super().__init__(spark, folder)
         self.thresholds = thresholds
-        self._log = AppendTable(self.folder / "alerts", _LOG_LINE, file_format="json", echo=console)
+        self.console = console
+        self._log = AppendTable(self.folder / self.name, _LOG_LINE, DATED, "json")
         self.log_path = self._log.folder.path
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": each_trigger(closed_batches(events), self.log_alerts)}
+    def handle(self, step: Step) -> None:
+        if step.has_closed:
+            self.log_alerts(step.closed_tallies(), step.trigger)
 
     def log_alerts(self, tallies: DataFrame, trigger: int) -> None:
         """Log the alerts of whole batches. A trigger that is already in the log changes nothing."""
-        records = in_log_order(alert_records(fired_alerts(tallies, self.thresholds)))
-        self._log.append(records.withColumnRenamed("stamp", "timestamp"), trigger)
+        records = alert_records(fired_alerts(tallies, self.thresholds))
+        if self.console:
+            records = materialize(records)
+            show_all(in_log_order(records))
+        # The writer keeps this order only if it begins with the columns of the layout.
+        dated = in_log_order(with_date_and_hour(records, F.col("stamp")), *DATED)
+        self._log.append(dated.withColumnRenamed("stamp", "timestamp"), trigger)
 
     def result(self) -> DataFrame:
         return self._log.read().withColumnRenamed("timestamp", "stamp")
 
 
+class AlertOnsets(BatchJob):
+    """Raises each alert in the trigger that reads its deciding event, and withdraws it if later ones undo it.
+
+    With ``console`` every logged row is also printed.
+    """
+
+    name = "alert_onsets"
+
+    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), console: bool = False):
+        super().__init__(spark, folder)
+        self.thresholds = thresholds
+        self._log = AppendTable(self.folder / self.name, _ONSET, echo=self._echo if console else None)
+
+    def handle(self, step: Step) -> None:
+        if step.has_fresh:
+            self._log.append(alert_onsets(step.events, self.thresholds), step.trigger)
+
+    def result(self) -> DataFrame:
+        return self._log.read()
+
+    @staticmethod
+    def _echo(onsets: DataFrame) -> None:
+        show_all(onsets.orderBy("arrived_at", "partition_no", "record_offset"))
+
+
 class RepeatRatings(StreamJob):
     """Flags the users who rate an item more than once anywhere in the stream, however far apart.
 

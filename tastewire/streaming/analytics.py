@@ -1,16 +1,15 @@
 """Sliding-window item trends and user activity for the dashboard."""
 
-from typing import ClassVar
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tastewire.functions.times import format_clock
 from tastewire.operators.alerts import Thresholds, is_high_rated
 from tastewire.operators.windows import Sliding, entity_windows, with_bounds
-from tastewire.streaming.clock import on_arrival_clock
-from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
-from tastewire.streaming.sinks import AppendTable
+from tastewire.storage.dated import DATED, until_name, with_date_and_hour
+from tastewire.storage.scratch import materialize
+from tastewire.streaming.batching import BatchJob, Step
+from tastewire.streaming.sinks import AppendTable, show_first
 
 _CHANGE = (
     "feed STRING, trigger BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, entity_id BIGINT, "
@@ -22,14 +21,15 @@ _LINE = (
 )
 
 
-class WindowAnalytics(StreamJob):
+class WindowAnalytics(BatchJob):
     """Appends each closed item and user window once to the JSON-lines folders ``item_path`` and ``user_path``.
 
-    With ``emit_changes`` every trigger also emits the windows that changed, open ones included, as the feeds
-    ``item``, ``high_rated`` and ``user``: to the table ``changes`` or, with ``console``, to the terminal.
+    The folders are laid out by window end. With ``emit_changes`` every trigger also emits the windows that changed,
+    open ones included, as the feeds ``item``, ``high_rated`` and ``user``: to the table ``changes`` or, with
+    ``console``, to the terminal. Both outputs come from one aggregation.
     """
 
-    settings: ClassVar = {"changes": NO_EMPTY_TRIGGERS}
+    name = "windows"
 
     def __init__(
         self,
@@ -45,16 +45,21 @@ class WindowAnalytics(StreamJob):
         self.rating_threshold = rating_threshold
         self.emit_changes = emit_changes
         self.console = console
-        # Each query keeps an event's windows for its item and for its user, that of the changes for two triggers.
-        self.state_rows_per_event = (3 if emit_changes else 1) * 2 * sliding.overlap
-        self.changes = AppendTable(self.folder / "changes", _CHANGE, partition_by="feed")
-        self._closed = AppendTable(self.folder / "windows", _LINE, partition_by="side", file_format="json")
+        self.memory = sliding.length
+        self.changes = AppendTable(self.folder / "changes", _CHANGE, ["feed"])
+        self._closed = AppendTable(self.folder / "windows", _LINE, ["side", *DATED], "json")
         self.item_path, self.user_path = ((self._closed.folder / f"side={side}").path for side in ("item", "user"))
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = entity_windows(on_arrival_clock(events), "arrived_at", self.sliding)
-        closed = {"windows": _as_lines(windows).writeStream.foreachBatch(self._closed.append)}
-        return closed | {"changes": self._change_writer(windows)} if self.emit_changes else closed
+    def handle(self, step: Step) -> None:
+        end = F.unix_seconds("window_end")
+        windows = entity_windows(step.events, "arrived_at", "is_fresh", self.sliding).where(end > step.closed_from)
+        if self.emit_changes and step.has_fresh:
+            windows = materialize(windows)
+            self._emit(windows.where("is_fresh").drop("is_fresh"), step.trigger)
+        if step.has_closed:
+            lines = _as_lines(windows.where(end <= step.closed_until))
+            dated = with_date_and_hour(lines, format_clock(F.col("window.end")))
+            self._closed.append_as(dated, until_name(step.closed_until))
 
     def result(self) -> DataFrame:
         """The closed windows of both folders, told apart by ``side``."""
@@ -69,13 +74,14 @@ class WindowAnalytics(StreamJob):
             F.when(F.col("side") == "item", is_high_rated(self.rating_threshold)).alias("high_rated"),
         )
 
-    def _change_writer(self, windows: DataFrame) -> DataStreamWriter:
+    def _emit(self, changed: DataFrame, trigger: int) -> None:
         stands_out = (F.col("side") == "item") & is_high_rated(self.rating_threshold)
         feeds = F.when(stands_out, F.lit(["item", "high_rated"])).otherwise(F.array("side"))
-        writer = windows.select(F.explode(feeds).alias("feed"), "*").drop("side").writeStream.outputMode("update")
+        changes = changed.select(F.explode(feeds).alias("feed"), "*").drop("side")
         if self.console:
-            return writer.format("console").option("truncate", False)
-        return writer.foreachBatch(self.changes.append)
+            show_first(changes)
+        else:
+            self.changes.append(changes, trigger)
 
 
 def _as_lines(windows: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ class TopicArchive(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = AppendTable(self.folder / "events", f"{_ORIGIN_SCHEMA}, {_TIMED_RATING}", "arrival_date")
+        self.events = AppendTable(self.folder / "events", f"{_ORIGIN_SCHEMA}, {_TIMED_RATING}", ["arrival_date"])
         self.quarantine = AppendTable(
-            self.folder / "quarantine", f"{_ORIGIN_SCHEMA}, payload BINARY, verdict STRING", "arrival_date"
+            self.folder / "quarantine", f"{_ORIGIN_SCHEMA}, payload BINARY, verdict STRING", ["arrival_date"]
         )
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:

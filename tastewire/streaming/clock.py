@@ -9,9 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastewire.operators.batches import batch_window
-from tastewire.operators.events import ALLOWED_LATENESS
-from tastewire.schemas import EVENT_FIELDS, PAIR
+from tastewire.schemas import EVENT_FIELDS
 
 
 def with_heartbeats(stream: DataFrame) -> DataFrame:
@@ -23,27 +21,8 @@ def with_heartbeats(stream: DataFrame) -> DataFrame:
     return stream.unionByName(ticks.select(F.col("timestamp").alias("arrived_at")), allowMissingColumns=True)
 
 
-def on_arrival_clock(events: DataFrame, required: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+def on_arrival_clock(events: DataFrame, delay: int, required: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """The events that have all ``required`` fields, under a watermark that every record moves, usable or not."""
-    watermarked = events.withWatermark("arrived_at", f"{ALLOWED_LATENESS} seconds")
+    watermarked = events.withWatermark("arrived_at", f"{delay} seconds")
     # Naming the time column keeps the optimizer from moving this filter ahead of the watermark.
     return watermarked.dropna(subset=[*required, "arrived_at"])
-
-
-def closed_batches(events: DataFrame) -> DataFrame:
-    """The tallies of each batch. In append mode a batch reaches the sink whole, in one trigger, once it is over."""
-    pairs = on_arrival_clock(events).groupBy(batch_window(), *PAIR)
-    tallies = pairs.agg(F.count("*").alias("event_count"), F.sum("rating").alias("rating_sum"))
-    return tallies.select(F.col("window.start").alias("batch_start"), *PAIR, "event_count", "rating_sum")
-
-
-def first_visits(events: DataFrame) -> DataFrame:
-    """Each ``batch_start`` and ``user_id``. In update mode it reaches the sink once, without waiting for the end.
-
-    ``dropDuplicates`` would shuffle every event of a hot account to one task. An aggregation combines them
-    first, and a visit is new while all of its events stem from one trigger.
-    """
-    stamped = on_arrival_clock(events).withColumn("triggered_at", F.current_timestamp())
-    is_new = F.min("triggered_at") == F.max("triggered_at")
-    visits = stamped.groupBy(batch_window(), "user_id").agg(is_new.alias("is_new"))
-    return visits.where("is_new").select(F.col("window.start").alias("batch_start"), "user_id")

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastewire.operators.events import ALLOWED_LATENESS
 from tastewire.operators.wire import decode_records
 from tastewire.session import cores, default_settings, is_local
 from tastewire.storage.files import Folder
@@ -15,6 +16,8 @@ AVAILABLE_NOW = "available-now"
 # For queries in update mode, whose triggers without input would emit nothing. State then lasts one trigger longer.
 NO_EMPTY_TRIGGERS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# The first start fixes the partitions of a job's state, when a growing cluster may have only a few cores yet.
+_LEAST_CLUSTER_PARTITIONS = 64
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # On a cluster, state may outgrow the heap.
 _STATE_ON_DISK = {
@@ -38,19 +41,26 @@ class StreamJob(ABC):
     - ``trigger``: its usual trigger interval;
     - ``settings``: Spark settings by query name, which yield to any that the session names;
     - ``state_rows_per_event``: how many rows an event may leave in the state stores until the watermark passes.
-      Replays are sized by it, and 0 says that the job has no watermark and takes events in any order;
+      Replays are sized by it;
+    - ``needs_order``: on if it has a watermark but no such rows, and so cannot take events in any order;
     - ``decodes_payloads``: off if it looks only at the records' positions.
+
+    Whoever runs a job may set its ``delay``, the seconds by which the watermark trails the arrivals, and
+    ``follows_topic``, which says that the stream may fall quiet without having ended.
     """
 
-    trigger: ClassVar[str] = "10 seconds"
+    trigger = "10 seconds"
     settings: ClassVar[dict[str, dict[str, str]]] = {}
     state_rows_per_event: float = 0
+    needs_order: ClassVar[bool] = False
     decodes_payloads: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.checkpoints = self.folder / "_checkpoints"
+        self.delay = ALLOWED_LATENESS
+        self.follows_topic = False
 
     @abstractmethod
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
@@ -78,10 +88,11 @@ class StreamJob(ABC):
             yield query
 
     def _query_settings(self, name: str) -> dict[str, str]:
+        partitions = max(cores(self.spark), 1 if is_local(self.spark) else _LEAST_CLUSTER_PARTITIONS)
         return {
-            "spark.sql.shuffle.partitions": str(cores(self.spark)),
+            "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.maxBatchesToRetainInMemory": "1",
             **({} if is_local(self.spark) else _STATE_ON_DISK),
-            **(_LOCAL_CHECKPOINTS if self.folder.is_local() else {}),
+            **(_LOCAL_CHECKPOINTS if self.checkpoints.is_local() else {}),
             **self.settings.get(name, {}),
         }

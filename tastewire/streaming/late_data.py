@@ -36,7 +36,7 @@ class EventTimeWindows(StreamJob):
         self.open = HeldRows(self.folder / "open_windows", f"{_COUNTED}, rating_sum DOUBLE, latest TIMESTAMP")
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = on_arrival_clock(with_event_time(events), [*EVENT_FIELDS, "event_time"])
+        timed = on_arrival_clock(with_event_time(events), self.delay, [*EVENT_FIELDS, "event_time"])
         panes = event_time_panes(timed, self.sliding, by=["item_id"])
         return {"event_time_windows": each_trigger(panes, self._advance)}
 

@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastewire.functions.times import interval_start, seconds
+from tastewire.functions.times import interval_start
 from tastewire.model.als import AlsSettings, fit_als
 from tastewire.model.evaluation import FOLLOW_UP_SECONDS, RMSE_GATE, follow_ups, listed_ratings, squared_error
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
+from tastewire.operators.batches import BATCH_SECONDS, active_users
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import latest_ratings, overlay_live
 from tastewire.schemas import PAIR
 from tastewire.storage.scratch import materialize
-from tastewire.streaming.clock import closed_batches
-from tastewire.streaming.job import StreamJob
-from tastewire.streaming.serving import ModelJob
+from tastewire.streaming.batching import BatchJob, Step
+from tastewire.streaming.serving import ModelJob, RecommendationFeed
 from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable, each_trigger
 
+RETRAINING_SECONDS = 3600
+
 _COUNTS = ("event_count", "cold_user_events", "cold_item_events", "scored_events")
 _ERRORS = ", ".join(["minute_start TIMESTAMP", *(f"{name} BIGINT" for name in _COUNTS), "squared_error DOUBLE"])
 _FOLLOW_UP = "batch_start TIMESTAMP, served_users BIGINT, followed_users BIGINT, followed_items BIGINT"
@@ -35,7 +37,7 @@ class ModelErrorWatch(ModelJob):
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         minute = interval_start(F.col("arrived_at"), 60).alias("minute_start")
         ratings = valid_events(events).select(minute, *PAIR, "rating")
-        return {"model_error": ratings.writeStream.foreachBatch(self._measure)}
+        return {"model_error": each_trigger(ratings, self._measure)}
 
     def result(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("squared_error", "scored_events"))
@@ -58,15 +60,15 @@ def _add_up_minutes(parts: DataFrame) -> DataFrame:
     return parts.groupBy("minute_start").agg(*(F.sum(name).alias(name) for name in (*_COUNTS, "squared_error")))
 
 
-class FollowUps(ModelJob):
+class FollowUps(ModelJob, BatchJob):
     """Counts, per batch, the served users who rate one of their listed items within ``horizon`` seconds.
 
     A batch is written once its horizon has passed, and only visits inside the horizon are kept as state.
     Nothing is final sooner than that, so the job triggers rarely.
     """
 
+    name = "follow_ups"
     trigger = "2 minutes"
-    state_rows_per_event = 1
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, horizon: int = FOLLOW_UP_SECONDS):
         super().__init__(spark, folder, model)
@@ -74,8 +76,9 @@ class FollowUps(ModelJob):
         self.settled = AppendTable(self.folder / "follow_ups", _FOLLOW_UP)
         self.waiting = HeldRows(self.folder / "open_visits", "batch_start TIMESTAMP, user_id BIGINT, rated BIGINT")
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"follow_ups": each_trigger(closed_batches(events), self._advance)}
+    def handle(self, step: Step) -> None:
+        if step.has_closed:
+            self._advance(materialize(step.closed_tallies().select("batch_start", *PAIR).distinct()), step)
 
     def finish(self) -> None:
         last = self.waiting.next_trigger()
@@ -86,40 +89,60 @@ class FollowUps(ModelJob):
     def result(self) -> DataFrame:
         return self.settled.read()
 
-    def _advance(self, tallies: DataFrame, trigger: int) -> None:
-        visits = materialize(self.waiting.before(trigger).unionByName(listed_ratings(self.recommender, tallies)))
-        is_due = F.col("batch_start") + seconds(self.horizon) <= tallies.agg(F.max("batch_start")).scalar()
-        self.settled.append(follow_ups(visits, self.horizon).where(is_due), trigger)
-        self.waiting.hold(visits.where(~is_due), trigger)
+    def _advance(self, pairs: DataFrame, step: Step) -> None:
+        visits = materialize(self.waiting.before(step.trigger).unionByName(listed_ratings(self.recommender, pairs)))
+        is_due = F.unix_seconds("batch_start") + self.horizon < step.closed_until
+        self.settled.append(follow_ups(visits, self.horizon).where(is_due), step.trigger)
+        self.waiting.hold(visits.where(~is_due), step.trigger)
 
 
-class ModelRefresher(StreamJob):
-    """Refits on the valid ``history`` plus all live ratings at every trigger, and saves the model to ``store``.
+class RetrainingFeed(RecommendationFeed):
+    """Serves whole batches, and refits on the valid ``history`` plus the live ratings as arrival time passes.
 
-    The trigger interval is the retraining period. A feed that serves from the same store switches over by itself.
+    Arrival time is cut into epoch-aligned periods of ``period`` seconds. Before a period's first batch is served, a
+    model is fitted on the ratings that arrived before the period and replaces that in ``store``. No batch is so served
+    by a model that has seen it or anything later, and triggers and restarts change neither the fits nor who gets which.
     """
 
-    trigger = "1 hour"
+    # Each model's share of a trigger is published before the next fit, so a repeated trigger need not serve it again.
+    layout = ("model_version",)
 
     def __init__(
-        self, spark: SparkSession, folder: str, history: DataFrame, store: ModelStore, als: AlsSettings = AlsSettings()
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame,
+        store: ModelStore,
+        period: int = RETRAINING_SECONDS,
+        als: AlsSettings = AlsSettings(),
+        console: bool = False,
     ):
-        super().__init__(spark, folder)
+        if period <= 0 or period % BATCH_SECONDS:
+            raise ValueError("the period must be a whole number of batches")
+        super().__init__(spark, folder, store, console=console)
         self.history = history
-        self.store = store
+        self.period = period
         self.als = als
         self.live = UpsertTable(self.folder / "live_ratings", _LIVE_RATING, merge=_last_arrived)
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"refresh": each_trigger(valid_events(events).select(*PAIR, "rating", "arrived_at"), self._refit)}
-
-    def result(self) -> DataFrame:
-        """The newest model's vectors."""
-        return self.store.load().entities()
-
-    def _refit(self, ratings: DataFrame, trigger: int) -> None:
-        self.live.upsert(_last_arrived(ratings), trigger)
-        self.store.save(fit_als(materialize(overlay_live(self.history, self.live.read())), self.als))
+    def handle(self, step: Step) -> None:
+        if not step.has_closed:
+            return
+        ratings = valid_events(step.closed_events()).select(*PAIR, "rating", "arrived_at")
+        visits = materialize(active_users(step.closed_tallies()))
+        period = F.unix_seconds(interval_start(F.col("batch_start"), self.period))
+        for (start,) in sorted(visits.select(period).distinct().collect()):
+            fitted_until = self._store.fitted_until()
+            if start > fitted_until:
+                self._refit(self.live.read().unionByName(ratings).where(F.unix_seconds("arrived_at") < start), start)
+            if start >= fitted_until:
+                self._serve(visits.where(period == start), step.trigger)
+        self._record_latency(visits, step)
+        self.live.upsert(_last_arrived(ratings), step.trigger)
+
+    def _refit(self, live: DataFrame, until: int) -> None:
+        if not live.isEmpty():
+            self._store.save(fit_als(materialize(overlay_live(self.history, live)), self.als), until)
 
 
 def _last_arrived(ratings: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tastewire.session import rows_per_trigger
 from tastewire.sources.replay import Replay, unordered_stream
+from tastewire.streaming.batching import with_shared_feed
 from tastewire.streaming.job import AVAILABLE_NOW, StreamJob
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ def running(jobs: Sequence[StreamJob], stream: DataFrame, trigger: str | None =
     with ExitStack() as afterwards:
         for job in jobs:
             afterwards.callback(job.release)
+        for job in with_shared_feed(jobs):
             for query in job.start(stream, trigger):
                 afterwards.callback(query.stop)
                 queries.append(query)
@@ -51,7 +53,7 @@ def run_replay(jobs: Sequence[StreamJob], table_path: str, least_slices: int = 1
     spark = jobs[0].spark
     folder = jobs[0].checkpoints / "replays" / type(jobs[0]).__name__
     slice_rows = rows_per_trigger(spark, sum(job.state_rows_per_event for job in jobs))
-    if slice_rows or least_slices > 1 or folder.exists():
+    if slice_rows or least_slices > 1 or folder.exists() or any(job.needs_order for job in jobs):
         _run_slices(jobs, Replay(table_path, folder, slice_rows, least_slices))
     else:
         run_live(jobs, unordered_stream(spark, table_path), AVAILABLE_NOW)

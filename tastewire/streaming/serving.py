@@ -7,25 +7,26 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.model.factors import FactorModel
 from tastewire.model.recommend import LIST_LENGTH, Recommender
 from tastewire.model.store import ModelStore
 from tastewire.operators.alerts import Thresholds, is_high_rated, repeated_ratings
-from tastewire.operators.batches import pair_counts, top_trending
-from tastewire.storage.scratch import materialize, scratch_scope
-from tastewire.storage.tables import literal_rows
-from tastewire.streaming.clock import closed_batches, first_visits
-from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
-from tastewire.streaming.sinks import AppendTable, each_trigger
+from tastewire.operators.batches import pair_counts, top_trending, with_batch
+from tastewire.storage.scratch import materialize
+from tastewire.streaming.batching import BatchJob, Step
+from tastewire.streaming.job import StreamJob
+from tastewire.streaming.sinks import AppendTable, show_first
 
 log = logging.getLogger(__name__)
 
 LATENCY_TARGET = 5.0
 
 _SERVED = "batch_start TIMESTAMP, user_id BIGINT, rank_no INT, item_id BIGINT, score DOUBLE"
-_LATENCY = "active_users BIGINT, latency_s DOUBLE, within_target BOOLEAN"
+_LATENCY = (
+    "trigger BIGINT, first_batch TIMESTAMP, last_batch TIMESTAMP, batch_count BIGINT, active_users BIGINT, "
+    "latency_s DOUBLE, within_target BOOLEAN"
+)
 _TRENDING = (
     "batch_start TIMESTAMP, rank_no INT, item_id BIGINT, interaction_count BIGINT, avg_rating DOUBLE, "
     "trending_score DOUBLE, high_rated BOOLEAN"
@@ -44,16 +45,16 @@ class ModelJob(StreamJob):
         self.recommender.release()
 
 
-class RecommendationFeed(ModelJob):
+class RecommendationFeed(ModelJob, BatchJob):
     """Writes the model's list for each known user once per batch, in the trigger that first sees them there.
 
     ``source`` is a model, or a store whose newest model is taken up between triggers without a restart.
-    ``latencies`` records how long each trigger took, write included. With ``console`` the first rows of each
-    trigger are also shown on the terminal.
+    ``latencies`` records how long each trigger took, write included, for which batches and how many distinct users.
+    With ``console`` the first rows of each trigger are also shown on the terminal.
     """
 
-    settings: ClassVar = {"recommendations": NO_EMPTY_TRIGGERS}
-    state_rows_per_event = 2
+    name = "recommendations"
+    layout: ClassVar[tuple[str, ...]] = ()
 
     def __init__(
         self,
@@ -68,32 +69,40 @@ class RecommendationFeed(ModelJob):
         self._version = self._store.version() if self._store else None
         super().__init__(spark, folder, self._store.load(self._version) if self._store else source, k)
         self.latency_target = latency_target
-        self.served = AppendTable(self.folder / "recommendations", f"{_SERVED}, model_version INT", echo=console)
-        self.latencies = AppendTable(self.folder / "latencies", f"trigger BIGINT, {_LATENCY}")
-
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"recommendations": first_visits(events).writeStream.outputMode("update").foreachBatch(self._serve)}
+        echo = show_first if console else None
+        self.served = AppendTable(self.folder / self.name, f"{_SERVED}, model_version INT", self.layout, echo=echo)
+        self.latencies = AppendTable(self.folder / "latencies", _LATENCY)
+
+    def handle(self, step: Step) -> None:
+        if not step.has_fresh:
+            return
+        visits = with_batch(step.events).groupBy("batch_start", "user_id").agg(F.every("is_fresh").alias("is_new"))
+        visits = materialize(visits.where("is_new").drop("is_new"))
+        if not visits.isEmpty():
+            self._serve(visits, step.trigger)
+            self._record_latency(visits, step)
 
     def result(self) -> DataFrame:
         return self.served.read().drop("model_version")
 
-    def _serve(self, rows: DataFrame, trigger: int) -> None:
-        started = time.monotonic()
+    def _serve(self, visits: DataFrame, trigger: int) -> None:
         self._take_up_new_model()
-        with scratch_scope():
-            visits = materialize(rows, self.spark)
-            active = visits.count()
-            if not active:
-                return
-            lists = self.recommender.serve(visits)
-            self.served.append(lists.withColumn("model_version", F.lit(self._version).cast("int")), trigger)
-        self._record_latency(trigger, active, time.monotonic() - started)
-
-    def _record_latency(self, trigger: int, active: int, latency: float) -> None:
+        lists = self.recommender.serve(visits)
+        self.served.append(lists.withColumn("model_version", F.lit(self._version).cast("int")), trigger)
+
+    def _record_latency(self, visits: DataFrame, step: Step) -> None:
+        latency = time.monotonic() - step.started
         in_time = latency < self.latency_target
-        level = logging.INFO if in_time else logging.WARNING
-        log.log(level, "trigger %d: %d active users served in %.3f s", trigger, active, latency)
-        self.latencies.append(literal_rows(self.spark, [(active, latency, in_time)], _LATENCY), trigger)
+        log.log(logging.INFO if in_time else logging.WARNING, "trigger %d was served in %.3f s", step.trigger, latency)
+        served = visits.agg(
+            F.min("batch_start").alias("first_batch"),
+            F.max("batch_start").alias("last_batch"),
+            F.count_distinct("batch_start").alias("batch_count"),
+            F.count_distinct("user_id").alias("active_users"),
+            F.lit(latency).alias("latency_s"),
+            F.lit(in_time).alias("within_target"),
+        )
+        self.latencies.append(served, step.trigger)
 
     def _take_up_new_model(self) -> None:
         version = self._store.version() if self._store else None
@@ -104,19 +113,21 @@ class RecommendationFeed(ModelJob):
             log.info("now serving model version %d", version)
 
 
-class BatchHighlights(StreamJob):
+class BatchHighlights(BatchJob):
     """Writes each batch's top trending items, flagging the highly rated, and the pairs rated repeatedly in it."""
 
-    state_rows_per_event = 1
+    name = "highlights"
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), console: bool = False):
         super().__init__(spark, folder)
         self.thresholds = thresholds
-        self.trending = AppendTable(self.folder / "trending", _TRENDING, echo=console)
-        self.repeats = AppendTable(self.folder / "repeats", _REPEAT, echo=console)
+        echo = show_first if console else None
+        self.trending = AppendTable(self.folder / "trending", _TRENDING, echo=echo)
+        self.repeats = AppendTable(self.folder / "repeats", _REPEAT, echo=echo)
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"highlights": each_trigger(closed_batches(events), self._write)}
+    def handle(self, step: Step) -> None:
+        if step.has_closed:
+            self._write(step.closed_tallies(), step.trigger)
 
     def result(self) -> DataFrame:
         return self.trending.read()
@@ -127,12 +138,10 @@ class BatchHighlights(StreamJob):
         self.repeats.append(repeated_ratings(pair_counts(tallies), self.thresholds.repeats), trigger)
 
 
-class TrendAwareFeed(ModelJob):
+class TrendAwareFeed(ModelJob, BatchJob):
     """Writes lists that depend on what trends in a batch, and so have to wait for its end."""
 
-    name: ClassVar[str]
     schema: ClassVar[str] = _SERVED
-    state_rows_per_event = 1
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = LIST_LENGTH):
         super().__init__(spark, folder, model, k)
@@ -142,15 +151,13 @@ class TrendAwareFeed(ModelJob):
     def lists(self, tallies: DataFrame) -> DataFrame:
         """The lists for whole batches."""
 
-    def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: each_trigger(closed_batches(events), self._serve)}
+    def handle(self, step: Step) -> None:
+        if step.has_closed:
+            self.served.append(self.lists(step.closed_tallies()), step.trigger)
 
     def result(self) -> DataFrame:
         return self.served.read()
 
-    def _serve(self, tallies: DataFrame, trigger: int) -> None:
-        self.served.append(self.lists(tallies), trigger)
-
 
 class FallbackFeed(TrendAwareFeed):
     """Serves every active user: known users from the model, cold ones with the batch's trending items."""

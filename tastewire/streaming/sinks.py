@@ -36,34 +36,52 @@ def _trigger_name(trigger: int) -> str:
     return f"{TRIGGER_PREFIX}{trigger:010d}"
 
 
+def show_first(rows: DataFrame) -> None:
+    """Show the first of a trigger's rows on the terminal."""
+    rows.show(truncate=False)
+
+
+def show_all(rows: DataFrame) -> None:
+    """Print every row as a JSON line, fetching one partition at a time."""
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"timeZone": "UTC"})).toLocalIterator():
+        print(line)
+
+
 class AppendTable:
-    """A plain folder tree that gains one ``trigger=N`` folder per trigger and value of ``partition_by``.
+    """A plain folder tree that gains one ``trigger=N`` folder per trigger and combination of ``partition_by``.
 
-    With ``echo`` the first rows of each trigger are also shown on the terminal.
+    ``echo`` is shown each trigger's rows once they are written.
     """
 
     def __init__(
         self,
         folder: Folder,
         schema: str,
-        partition_by: str | None = None,
+        partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        echo: bool = False,
+        echo: Callable[[DataFrame], None] | None = None,
     ):
         self.folder = folder
         self.schema = schema
-        self._partition_by = partition_by
+        self._partition_by = list(partition_by)
         self._format = file_format
         self._echo = echo
 
     def append(self, rows: DataFrame, trigger: int) -> None:
+        self.append_as(rows, _trigger_name(trigger))
+
+    def append_as(self, rows: DataFrame, name: str) -> None:
+        """Append under another ``name``, which only one trigger may use, and use again if it is repeated."""
         with self.folder.staging() as staged:
             written = staged / "rows"
             rows.write.save(written.path, self._format, partitionBy=self._partition_by, timeZone="UTC")
             if self._echo:
-                self.folder.spark.read.load(written.path, self._format, rows.schema).show(truncate=False)
-            for part in written.names(f"{self._partition_by}=") if self._partition_by else [""]:
-                target = self.folder / part / _trigger_name(trigger)
+                self._echo(self.folder.spark.read.load(written.path, self._format, rows.schema))
+            parts = [""]
+            for column in self._partition_by:
+                parts = [f"{part}{value}/" for part in parts for value in (written / part).names(f"{column}=")]
+            for part in parts:
+                target = self.folder / f"{part}{name}"
                 if not target.exists():
                     (written / part).publish_as(target)
 

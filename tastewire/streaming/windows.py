@@ -29,7 +29,7 @@ class ClosedWindows(StreamJob):
         """The windows of complete, watermarked events."""
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = self.aggregate(on_arrival_clock(events))
+        windows = self.aggregate(on_arrival_clock(events, self.delay))
         return {self.name: windows.writeStream.format("parquet").option("path", (self.folder / self.name).path)}
 
     def result(self) -> DataFrame:
@@ -106,7 +106,7 @@ class CurrentItemWindows(StreamJob):
         self.table = UpsertTable(self.folder / "current_windows", _ITEM_WINDOW, key=["window_start", "item_id"])
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = item_windows(on_arrival_clock(events), "arrived_at")
+        windows = item_windows(on_arrival_clock(events, self.delay), "arrived_at")
         return {"current_windows": windows.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from tastewire.model.store import ModelStore
 from tastewire.plans import history_sql, trends_sql
 from tastewire.plans.inputs import model_in_service
 from tastewire.storage.tables import table_path
-from tests.compare import assert_same_rows, pandas_of, run_sql
+from tests.compare import assert_same_rows, pandas_of, rows, run_sql
 
 
 def run(*arguments):
@@ -36,6 +36,8 @@ def test_monitor_then_dashboard_and_compaction(spark, awkward, tmp_path):
     panels = pandas_of(spark.read.parquet(str(tmp_path / "panels")))
     assert set(panels.panel) == {"trending", "activity", "metrics", "alerts", "recommendations"}
     assert panels[panels.panel == "alerts"].label.str.contains("unusually high activity").all()
+    run("playback", items, users, tmp_path / "alerts", "--at", "2024-01-01T00:00:05", "--output", tmp_path / "past")
+    assert rows(spark.read.parquet(str(tmp_path / "past")).select("shown_at").distinct()) == [(0,)]
     run("compact", users, tmp_path / "compacted")
     assert len(list((tmp_path / "compacted").glob("end_date=*"))) == 2
 
@@ -48,7 +50,10 @@ def test_clean_merge_tune_and_refresh(spark, awkward, tmp_path):
     assert_same_rows(merged, run_sql(history_sql.MERGED_RATINGS, awkward))
     run("tune", valid, tmp_path / "model")
     run("refresh", valid, table_path(awkward, "interactions"), tmp_path / "model")
+    run("promote", valid, table_path(awkward, "interactions"), tmp_path / "model", "--gate", 0)
     assert ModelStore(spark, str(tmp_path / "model")).version() == 2
+    run("export", tmp_path / "model", tmp_path / "export")
+    assert (tmp_path / "export" / "model" / "userFactors").exists()
 
 
 def test_fold_in_then_watch_the_models_error(spark, awkward, tmp_path):

@@ -33,6 +33,7 @@ STATED = [
     (alerts.alert_window_high_rated, alerts_sql.HIGH_RATED_WINDOWS),
     (alerts.alert_window_user_spike, alerts_sql.USER_SPIKE_WINDOWS),
     (alerts.manipulation_rings, alerts_sql.MANIPULATION_RINGS),
+    (alerts.stream_alert_onsets, alerts_sql.ALERT_ONSETS),
     (alerts.stream_alerts, alerts_sql.TOPIC_ALERTS),
     (alerts.stream_repeat_ratings, alerts_sql.REPEATS_IN_STREAM),
     (history.rating_range_filter, history_sql.VALID_RATINGS),
@@ -52,6 +53,7 @@ STATED = [
     (recommendations.stream_recommendations, recommendations_sql.LISTS_PER_TOPIC_BATCH),
     (reports.alert_log_scan, reports_sql.LOG_ENTRIES),
     (reports.alert_log_subjects, reports_sql.LOGGED_SUBJECTS),
+    (reports.dashboard_playback, reports_sql.PAST_PANELS),
     (reports.dashboard_refresh, reports_sql.DASHBOARD_PANELS),
     (reports.latest_alerts, reports_sql.LATEST_ALERTS),
     (reports.popular_recommendations, reports_sql.POPULAR_ITEMS),
@@ -60,6 +62,7 @@ STATED = [
     (reports.top_active_users, reports_sql.TOP_USER_WINDOWS),
     (reports.top_trending_windows, reports_sql.TOP_ITEM_WINDOWS),
     (reports.topic_to_dashboard, reports_sql.TOPIC_HEADLINES),
+    (reports.trend_hourly_rollup, reports_sql.HOURLY_CHARTS),
     (reports.trending_score_backfill, reports_sql.BACKFILLED_SCORES),
     (reports.window_output_compaction, reports_sql.COMPACTED_USER_WINDOWS),
     (topic.assign_event_time, topic_sql.EVENT_TIMES),

@@ -2,16 +2,19 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
+from tastewire.jobs.history import RatingTable
+from tastewire.model.export import ModelExport
 from tastewire.model.factors import FactorModel
 from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
+from tastewire.plans import training
 from tastewire.plans.inputs import model_in_service, valid_history
-from tastewire.storage import scratch
+from tastewire.storage import scratch, versions
 from tastewire.storage.files import Folder
-from tastewire.storage.tables import literal_rows
+from tastewire.storage.tables import literal_rows, table_path
 from tastewire.streaming.sinks import AppendTable, HeldRows, UpsertTable
 from tests.compare import assert_same_rows, rows
 
@@ -23,9 +26,9 @@ def entries(spark, *pairs):
 
 
 def test_a_saved_model_replaces_the_earlier_one_and_loads_unchanged(spark, awkward, tiny, tmp_path):
-    store, model = ModelStore(spark, str(tmp_path)), model_in_service(spark, awkward)
-    store.save(model_in_service(spark, tiny))
-    store.save(model)
+    model = model_in_service(spark, awkward)
+    ModelStore(spark, str(tmp_path)).save(model_in_service(spark, tiny))
+    ModelStore(spark, str(tmp_path)).save(model)
     loaded = ModelStore(spark, str(tmp_path)).load()
     assert loaded.rank == 10
     assert_same_rows(loaded.weights(), model.weights())
@@ -41,11 +44,49 @@ def test_a_failed_save_leaves_the_model_loadable(spark, awkward, tmp_path):
     assert_same_rows(store.load().weights(), model.weights())
 
 
-def test_saving_removes_nothing_that_was_there_before(spark, awkward, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    for _ in range(2):
+def test_an_earlier_runs_model_is_set_aside_and_foreign_files_are_left_alone(spark, awkward, tmp_path, monkeypatch):
+    (tmp_path / "version=000001").mkdir()
+    foreign = [tmp_path / "notes.txt", tmp_path / "version=000001" / "notes.txt"]
+    for path in foreign:
+        path.write_text("keep")
+    for run in ("earlier", "later"):
+        monkeypatch.setattr(versions, "RUN_ID", run)
         ModelStore(spark, str(tmp_path)).save(model_in_service(spark, awkward))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["notes.txt", "version=000001", "version=000002"]
+    with pytest.raises(FileNotFoundError, match="no model of version 2"):
+        ModelStore(spark, str(tmp_path)).load(2)
+    assert all(path.exists() for path in foreign) and any(tmp_path.glob("_replaced-000002-*/user_factors/*.parquet"))
+
+
+def test_a_plain_read_of_the_merged_history_has_one_row_per_pair(spark, awkward, tmp_path, monkeypatch):
+    RatingTable(spark, str(tmp_path)).start_from(valid_history(spark, awkward))
+    for run in (versions.RUN_ID, "later"):
+        monkeypatch.setattr(versions, "RUN_ID", run)
+        RatingTable(spark, str(tmp_path)).merge_csv(table_path(awkward, "rating_lines"))
+        pairs = spark.read.parquet(str(tmp_path)).select("user_id", "item_id")
+        assert pairs.count() == pairs.distinct().count() > 0
+
+
+def test_an_export_replaces_the_last_and_serves_in_plain_mllib(spark, awkward, tight_limits, tmp_path):
+    narrow, wide = [-(2**31) + step for step in range(0, 90, 3)] + [2**31 - 1], [2**31 + step for step in range(60)]
+    vectors = [(user, [float(place), 0.5]) for place, user in enumerate(narrow + wide + [-(2**63)])]
+    users = spark.createDataFrame(vectors, "user_id BIGINT, features ARRAY<FLOAT>")
+    items = spark.createDataFrame([(7, [1.0, 2.0])], "item_id BIGINT, features ARRAY<FLOAT>")
+    for model in (model_in_service(spark, awkward), FactorModel(users, items, 2)):
+        export = ModelExport(spark, str(tmp_path))
+        export.write(model)
+    assert [path.name for path in tmp_path.iterdir()] == ["model"]
+    stored = rows(export.read().where("side = 'user'").select("entity_id", "features", "stored_id", "is_remapped"))
+    assert [row[:2] for row in stored] == sorted(vectors) and len({row[2] for row in stored}) == len(vectors)
+    assert all(is_remapped == (user not in narrow) == (user != own) for user, _, own, is_remapped in stored)
+    pairs = spark.createDataFrame([(narrow[2], 7), (narrow[2], 8)], "userId INT, movieId INT")
+    assert rows(ALSModel.load(export.model_path).transform(pairs)) == [(narrow[2], 7, 3.0)]
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_the_exported_weights_are_the_models(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    exported = training.model_export(spark, data_dir).drop("stored_id", "is_remapped")
+    assert_same_rows(exported, model_in_service(spark, data_dir).weights())
 
 
 def test_a_store_in_use_keeps_the_two_models_before_the_current_one(spark, awkward, tmp_path):
@@ -69,12 +110,12 @@ def test_a_model_saved_by_mllib_gives_mllibs_lists(spark, tiny, tmp_path):
     assert [score for _, score in ours] == pytest.approx([score for _, score in theirs], abs=1e-4)
 
 
-@pytest.mark.parametrize("partition_by", [None, "key"])
+@pytest.mark.parametrize("partition_by", [[], ["key"], ["key", "tens"]])
 def test_a_repeated_trigger_appends_nothing(spark, tmp_path, partition_by):
     table = AppendTable(Folder(spark, str(tmp_path / "table")), ENTRY, partition_by)
     assert rows(table.read()) == []
     for trigger in (0, 1, 1):
-        table.append(entries(spark, (1, trigger), (2, trigger)), trigger)
+        table.append(entries(spark, (1, trigger), (2, trigger)).withColumn("tens", F.lit(0)), trigger)
     assert rows(table.read()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
 

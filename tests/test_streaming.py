@@ -1,7 +1,7 @@
 """Streaming jobs across triggers, stops and crashes."""
 
+import json
 import os
-import re
 import time
 from itertools import count
 from pathlib import Path
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tastewire.jobs.live import monitoring_jobs, serving_jobs
+from tastewire.jobs.training import refresh_model
 from tastewire.model.recommend import Recommender
 from tastewire.model.store import ModelStore
 from tastewire.plans import (
@@ -24,23 +26,29 @@ from tastewire.plans import (
 from tastewire.plans.inputs import model_in_service, replay_table, valid_history
 from tastewire.session import ROWS_PER_TRIGGER, rows_per_trigger
 from tastewire.sources import replay as replay_module
+from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.replay import Replay
 from tastewire.storage.files import Folder
 from tastewire.storage.scratch import shared_folder
 from tastewire.storage.tables import table_path
-from tastewire.streaming.alerting import AlertLog, RepeatRatings
+from tastewire.streaming.alerting import AlertLog, AlertOnsets, RepeatRatings
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.archive import CurrentRatings, TopicArchive
-from tastewire.streaming.clock import first_visits
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.late_data import EventTimeWindows
-from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, ModelRefresher
+from tastewire.streaming.model_upkeep import FollowUps, ModelErrorWatch, RetrainingFeed
 from tastewire.streaming.run import run_live, run_replay, running
-from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
+from tastewire.streaming.running_totals import DecayedTrending, HotKeys, ReceptionShift
 from tastewire.streaming.serving import BatchHighlights, FallbackFeed, PersonalTrendsFeed, RecommendationFeed
-from tastewire.streaming.windows import CurrentItemWindows, HighRatedWindows, UserSessions, UserSpikeWindows
-from tests.compare import assert_same_rows, at, final_plan, pandas_of, rows, run_sql, settings
-from tests.tables import as_table, event
+from tastewire.streaming.windows import (
+    CurrentItemWindows,
+    HighRatedWindows,
+    UserSessions,
+    UserSpikeWindows,
+    WindowAudience,
+)
+from tests.compare import assert_same_rows, at, clock, pandas_of, rows, run_sql, settings
+from tests.tables import as_table, event, payload, write_tables
 
 
 class Inbox:
@@ -85,6 +93,7 @@ def forget_last_commits(output):
 RESUMABLE = [
     (WindowAnalytics, None, "topic_records", trends_sql.TOPIC_WINDOWS),
     (AlertLog, None, "topic_records", alerts_sql.TOPIC_ALERTS),
+    (AlertOnsets, None, "topic_records", alerts_sql.ALERT_ONSETS),
     (TopicArchive, None, "topic_records", topic_sql.ARCHIVE_SUMMARY),
     (RecommendationFeed, model_in_service, "topic_records", recommendations_sql.LISTS_PER_TOPIC_BATCH),
     (CurrentRatings, None, "interactions", topic_sql.CURRENT_RATINGS),
@@ -108,7 +117,17 @@ def test_crashes_in_mid_batch_lose_and_repeat_nothing(spark, awkward, inbox, out
     def restarted():
         return kind(spark, str(output), *([given(spark, awkward)] if given else []))
 
-    records, arrival = pq.read_table(table_path(awkward, table)), pc.field("arrived_at")
+    assert_same_rows(result_after_crashes(restarted, table_path(awkward, table), inbox, output), run_sql(sql, awkward))
+
+
+@pytest.mark.parametrize("kind", [HotKeys, WindowAudience])
+def test_crashes_change_nothing_in_sketches(spark, awkward, inbox, output, tmp_path, kind):
+    crashed = result_after_crashes(lambda: kind(spark, str(output)), table_path(awkward, "interactions"), inbox, output)
+    assert rows(crashed) == rows(replay_table(awkward, "interactions", kind(spark, str(tmp_path / "unbroken")))) != []
+
+
+def result_after_crashes(restarted, table, inbox, output):
+    records, arrival = pq.read_table(table), pc.field("arrived_at")
     for part in (arrival < at(-18), (arrival >= at(-18)) & (arrival < at(502))):
         inbox.feed(restarted(), records.filter(part))
         forget_last_commits(output)
@@ -116,7 +135,16 @@ def test_crashes_in_mid_batch_lose_and_repeat_nothing(spark, awkward, inbox, out
     job = restarted()
     inbox.feed(job, records.from_pylist([{"arrived_at": at(10**6)}], records.schema))
     job.finish()
-    assert_same_rows(job.result(), run_sql(sql, awkward))
+    return job.result()
+
+
+def test_a_replay_has_as_many_slices_as_asked_for_and_one_file_in_each(spark, tmp_path):
+    table = spark.range(15_000).selectExpr("timestamp_seconds(id) AS arrived_at", "id AS user_id", "id AS unused")
+    table.repartition(8).write.parquet(str(tmp_path / "table"))
+    replay = Replay(str(tmp_path / "table"), Folder(spark, str(tmp_path / "replay")), slice_rows=50)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("replay/**/*.parquet")]
+    assert len(sizes) == 300 + 1 and max(sizes) < 60
+    assert replay.stream.columns == ["arrived_at", "user_id"]
 
 
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward, tmp_path):
@@ -211,11 +239,56 @@ def test_records_out_of_arrival_order_are_reported(spark, inbox, output, caplog)
     assert "dropped 3 rows that arrived out of order" in caplog.text
 
 
-def test_a_hot_accounts_visits_are_combined_before_the_shuffle(spark):
-    fields = "0L AS user_id", "id AS item_id", "4F AS rating", "'' AS sent_at", "timestamp_micros(id) AS arrived_at"
-    visits = first_visits(spark.range(10_000).selectExpr(*fields))
-    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*partial_min", final_plan(visits))
-    assert visits.count() == 1
+def top_ratings(*places):
+    """Records of a 5.0 rating for the item with the number of the record's arrival second, by partition and second."""
+    records = [(second, partition, at(second), payload(1, second, 5.0, clock(0))) for partition, second in places]
+    return as_table("topic_records", records)
+
+
+@pytest.mark.parametrize(("delay", "logged", "late"), [(10, [1, 50], [(1, 12)]), (45, [1, 12, 50], [])])
+def test_a_lagging_partitions_record_is_counted_or_kept_as_late(spark, inbox, output, delay, logged, late):
+    job = AlertLog(spark, str(output))
+    job.delay = delay
+    for places in ([(0, 1), (0, 50)], [(1, 12)], [(0, 999)]):
+        inbox.feed(job, top_ratings(*places))
+    assert sorted(int(message.split()[1]) for (message,) in rows(job.result().select("message"))) == logged
+    assert rows(job.late.read().select("partition_no", "item_id")) == late
+
+
+def test_batches_wait_for_a_partition_that_is_working_off_a_backlog(spark, inbox, output):
+    job = AlertLog(spark, str(output))
+    for places in ([(0, 500), (1, 1)], [(0, 510), (1, 100)], [(0, 999)]):
+        inbox.feed(job, top_ratings(*places))
+    assert job.result().count() == 4 and job.late.read().isEmpty()
+
+
+def test_every_alert_is_printed_and_logged_in_order(spark, inbox, output, capsys):
+    job, seconds = AlertLog(spark, str(output), console=True), range(0, 9000, 30)
+    inbox.feed(job, top_ratings(*((0, second) for second in [*reversed(seconds), 10**6])))
+    stamps = [clock(second + 10) for second in seconds]
+    assert [json.loads(line)["stamp"] for line in capsys.readouterr().out.splitlines()] == stamps
+    assert [row.stamp for row in read_alert_log(spark, job.log_path).orderBy("position").collect()] == stamps
+
+
+def test_an_onset_is_logged_by_the_trigger_that_reads_its_event(spark, inbox, output, capsys):
+    job, logged = AlertOnsets(spark, str(output), console=True), []
+    for offset, rating in enumerate((5.0, 3.0)):
+        inbox.feed(job, as_table("topic_records", [(offset, 0, at(offset), payload(1, 10, rating, clock(0)))]))
+        logged.append(rows(job.result().select("record_offset", "alert_type", "subject", "action", "event_count")))
+    raised, withdrawn = (0, "TRENDING_ITEM", "10", "raised", 1), (1, "TRENDING_ITEM", "10", "withdrawn", 2)
+    assert logged == [[raised], [raised, (1, "RATING_MANIPULATION", "1:10", "raised", 2), withdrawn]]
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def test_jobs_side_by_side_decode_each_record_once_and_are_resumed_together(spark, awkward, inbox, output):
+    jobs = [*serving_jobs(spark, str(output), model_in_service(spark, awkward)), *monitoring_jobs(spark, str(output))]
+    inbox.add(top_ratings((0, 1), (0, 2), (0, 99)))
+    with running(jobs, inbox.stream(), AVAILABLE_NOW) as (query,):
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    assert not any(job.result().isEmpty() for job in jobs)
+    with pytest.raises(ValueError, match="cannot be resumed for alerts"):
+        run_live([AlertLog(spark, str(output))], inbox.stream(), AVAILABLE_NOW)
 
 
 def test_an_event_can_be_late_for_some_of_its_windows(spark, inbox, output):
@@ -245,7 +318,8 @@ def test_each_trigger_emits_only_what_changed_and_closed_windows_get_the_line_fo
     assert rows(job.result()) == []
 
     inbox.feed(job, [event(3, 30, 1.0, 20)])
-    lines = {line for path in output.glob("windows/*/*/*.json") for line in path.read_text().splitlines()}
+    files = output.glob("windows/*/utc_date=2024-01-01/utc_hour=00/until=20240101T000010/*.json")
+    lines = {line for path in files for line in path.read_text().splitlines()}
     window = '{"window":{"start":"2023-12-31T23:59:40.000Z","end":"2024-01-01T00:00:10.000Z"},'
     assert lines == {
         window + '"item_id":10,"avg_rating":3.5,"interaction_count":2,"trending_score":7.0}',
@@ -272,10 +346,12 @@ def test_highlights_hold_each_batchs_top_items_and_repeats(spark, awkward, outpu
     assert_same_rows(job.repeats.read(), run_sql(alerts_sql.REPEATS_PER_BATCH, awkward))
 
 
-def test_every_trigger_with_users_has_a_latency(spark, awkward):
-    latencies = pandas_of(recommendations.batch_latency_check(spark, awkward))
-    assert len(latencies) == latencies.trigger.nunique() == 4
-    assert latencies.active_users.sum() == len(run_sql(trends_sql.BATCH_ACTIVE_USERS, awkward))
+def test_every_latency_names_its_batches_and_their_distinct_users(spark, tmp_path):
+    events = [event(1 + second % 2, 10, 4.0, second) for second in range(120)]
+    factors = {"user_factors": [(1, [1.0] * 10)], "item_factors": [(10, [1.0] * 10)]}
+    found = recommendations.batch_latency_check(spark, write_tables(tmp_path, interactions=events, **factors))
+    assert [row[:5] for row in rows(found)] == [(n, 30 * n, 30 * n + 20, 3, 2) for n in range(4)]
+    latencies = pandas_of(found)
     assert (latencies.latency_s > 0).all() and (latencies.within_target == (latencies.latency_s < 5)).all()
 
 
@@ -290,11 +366,10 @@ def test_a_running_feed_takes_up_a_retrained_model(spark, awkward, inbox, output
     store = ModelStore(spark, str(output / "model"), keep_replaced=True)
     store.save(model_in_service(spark, awkward))
     feed, newcomer = RecommendationFeed(spark, str(output), store), 777
-    refresher = ModelRefresher(spark, str(output), valid_history(spark, awkward), store)
     inbox.add([event(1, 10, 5.0, 0), event(newcomer, 10, 5.0, 0)])
     with running([feed], inbox.stream(), "100 milliseconds") as (query,):
         query.processAllAvailable()
-        run_live([refresher], inbox.stream(), AVAILABLE_NOW)
+        refresh_model(valid_history(spark, awkward), spark.read.parquet(str(inbox.folder)), store)
         inbox.add([event(newcomer, 11, 4.0, 10)])
         query.processAllAvailable()
     served = feed.served.read()
@@ -303,10 +378,28 @@ def test_a_running_feed_takes_up_a_retrained_model(spark, awkward, inbox, output
     assert_same_rows(fresh, Recommender(store.load()).lists(fresh))
 
 
-def test_later_batches_are_served_by_later_models(spark, awkward):
-    served = pandas_of(training.stream_model_refresh(spark, awkward)).sort_values(["batch_start", "model_version"])
-    assert served.model_version.is_monotonic_increasing and set(served.model_version) == {1, 2, 3}
-    assert (served.groupby(["batch_start", "user_id"]).size() == 5).all()
+def test_the_size_of_triggers_does_not_change_which_model_serves_a_batch(spark, awkward):
+    served = []
+    for size in (700, 10**6):
+        with settings(spark, {ROWS_PER_TRIGGER: size}):
+            lists = training.stream_model_refresh(spark, awkward)
+            served.append(rows(lists.groupBy("batch_start", "user_id", "model_version").count()))
+    assert served[0] == served[1]
+    assert {(start >= 0, version, length) for start, _, version, length in served[0]} == {(False, 1, 5), (True, 2, 5)}
+
+
+def test_no_batch_is_served_by_a_model_that_saw_it_even_after_a_crash(spark, awkward, inbox, output):
+    store = ModelStore(spark, str(output / "model"))
+    store.save(model_in_service(spark, awkward))
+    # User 1 is known from the start. The others become known through the period in which they first rate.
+    visits = {0: [1, 777], 50: [777], 60: [777, 888], 110: [888], 130: [888], 999: [1]}
+    inbox.add([event(user, 10, 5.0, second) for second, users in visits.items() for user in users])
+    for _ in range(2):
+        feed = RetrainingFeed(spark, str(output), valid_history(spark, awkward), store, period=60)
+        run_live([feed], inbox.stream(), AVAILABLE_NOW)
+        forget_last_commits(output)
+    served = feed.served.read().groupBy("batch_start", "user_id", "model_version").count()
+    assert rows(served) == [(0, 1, 1, 5), (60, 777, 2, 5), (130, 888, 3, 5)]
 
 
 def test_one_failing_job_stops_the_others(spark, inbox, output):

@@ -5,14 +5,16 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
-from tastewire.jobs.reporting import CompactedActivity, refresh_dashboard
+from tastewire.jobs.reporting import CompactedActivity, play_back_dashboard, refresh_dashboard
+from tastewire.operators.ratings import split_ratings
 from tastewire.operators.reports import item_side, latest_alerts
 from tastewire.schemas import RATING_FIELDS
 from tastewire.sources.alert_log import read_alert_log, read_alert_log_tail
-from tastewire.sources.lines import read_lines
 from tastewire.sources.ratings_csv import HEADER, read_ratings_csv
 from tastewire.sources.window_files import read_windows
-from tests.compare import at, rows, settings
+from tastewire.storage import versions
+from tastewire.storage.files import Folder
+from tests.compare import at, clock, rows, settings
 
 
 def write_lines(path, *lines):
@@ -55,6 +57,18 @@ def test_csv_rows_know_their_file(spark, tmp_path):
     ]
 
 
+def test_a_copied_or_differently_split_csv_folder_gives_the_same_split(spark, tmp_path):
+    def split(folder, split_bytes):
+        for name in ("a.csv", "more/a.csv"):
+            write_lines(folder / name, HEADER, *(f"{line % 7},1,4.0,{line}" for line in range(400)))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            return rows(split_ratings(read_ratings_csv(spark, str(folder))).select("position.*", "rated_at", "side"))
+
+    whole = split(tmp_path / "here", 1 << 20)
+    assert [row[:4] for row in whole[:400]] == [("/a.csv", 0, line + 1, line) for line in range(400)]
+    assert split(tmp_path / "a copy" / "there", 700) == whole
+
+
 def test_a_missing_csv_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_ratings_csv(spark, str(tmp_path / "missing"))
@@ -83,13 +97,36 @@ def test_a_folder_of_sparks_own_json_sink_is_read_by_its_commit_log(spark, tmp_p
     assert rows(read_windows(spark, sink, last=1).select("window_start", "entity_id")) == [(10, 2)]
 
 
-def test_only_the_newest_parts_of_a_streamed_folder_are_opened(spark, tmp_path):
+def dated_part(tree, end):
+    return tree / f"utc_date={at(end):%Y-%m-%d}" / f"utc_hour={at(end):%H}" / f"until={at(end):%Y%m%dT%H%M%S}"
+
+
+@pytest.mark.parametrize("layout", ["by trigger", "by end"])
+def test_cut_lines_in_the_newest_folders_cost_no_window(spark, tmp_path, layout):
+    for number in range(15):
+        start = 10 * number - 100
+        line = window_line(start, item_id=number)
+        part = dated_part(tmp_path, start + 30) if layout == "by end" else tmp_path / f"trigger={number:010d}"
+        write_lines(part / "part.json", line if number < 12 else line[:-5])
+    items = item_side(read_windows(spark, str(tmp_path), str(tmp_path / "missing"), last=10))
+    assert rows(items.select("item_id")) == [(number,) for number in range(2, 12)]
+
+
+def test_the_latest_window_is_found_in_an_old_trigger_folder(spark, tmp_path):
     for trigger in range(14):
         write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", window_line(10 * trigger, item_id=trigger))
-    write_lines(tmp_path / "trigger=0000000003" / "decoy.json", window_line(9999, item_id=-1))
-    items = item_side(read_windows(spark, str(tmp_path), str(tmp_path / "missing"), last=10))
-    assert rows(items.select("item_id")) == [(trigger,) for trigger in range(4, 14)]
-    assert len(read_lines(spark, str(tmp_path), last_triggers=10).inputFiles()) == 10
+    write_lines(tmp_path / "trigger=0000000003" / "late.json", window_line(9999, item_id=-1))
+    items = item_side(read_windows(spark, str(tmp_path), last=10))
+    assert rows(items.select("item_id")) == [(-1,), *((trigger,) for trigger in range(5, 14))]
+
+
+def test_a_refresh_lists_only_the_newest_hours_of_a_folder_laid_out_by_end(spark, tmp_path, monkeypatch):
+    for number in range(300):
+        write_lines(dated_part(tmp_path, 600 * number + 30) / "part.json", window_line(600 * number, item_id=number))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder, prefix="": listed.append(folder.path) or names(folder, prefix))
+    assert rows(read_windows(spark, str(tmp_path), last=10).select("entity_id")) == [(n,) for n in range(290, 300)]
+    assert [path.rpartition("/")[2] for path in listed[1:]] == ["utc_date=2024-01-03", "utc_hour=01", "utc_hour=00"]
 
 
 def test_recent_windows_are_found_whatever_files_hold_them(spark, tmp_path):
@@ -116,12 +153,35 @@ def test_the_latest_ends_are_found_behind_unusable_lines_and_in_any_spelling(spa
 def test_a_streamed_log_is_read_back_only_as_far_as_needed(spark, tmp_path, entries, opened):
     for trigger in range(70):
         line = json.dumps({"message": str(trigger)}) if trigger % 2 else ""
-        write_lines(tmp_path / f"trigger={trigger:010d}" / "part.json", line)
+        write_lines(dated_part(tmp_path, 2000 * trigger).with_name(f"trigger={trigger:010d}") / "part.json", line)
     tail = read_alert_log_tail(spark, str(tmp_path), entries)
     assert len(tail.inputFiles()) == opened
     assert rows(latest_alerts(tail, entries)) == rows(latest_alerts(read_alert_log(spark, str(tmp_path)), entries))
 
 
+def test_log_lines_that_only_begin_with_an_object_are_skipped(spark, tmp_path):
+    garbled = ['{"message":"m"}],"x":[1', '{"message":"m"}],"closed":true} junk', '{"message":"m"},{"message":"n"}']
+    write_lines(tmp_path / "log.json", *garbled, '{"message":"kept","timestamp":1.50}')
+    assert rows(read_alert_log(spark, str(tmp_path)).drop("position")) == [("1.50", None, "kept")]
+
+
+def test_panels_show_their_details_now_and_at_a_past_moment(spark, tmp_path):
+    lines = (window_line(start, item_id=start, avg_rating=4.0, interaction_count=start) for start in (10, 20))
+    items = write_lines(tmp_path / "items" / "a.json", *lines)
+    users = write_lines(tmp_path / "users" / "a.json", window_line(0, user_id=7, avg_rating=2.5, interactions_count=3))
+    entries = (json.dumps({"timestamp": clock(second), "alert_type": "T", "message": "m"}) for second in (41, 40))
+    paths = items, users, write_lines(tmp_path / "log" / "a.json", *entries)
+    assert rows(play_back_dashboard(spark, *paths, at(49))) == [
+        (40, "activity", 1, 7, 3.0, 2.5, None, None, None),
+        (40, "alerts", 1, None, None, None, clock(40), "T", "m"),
+        (40, "trending", 1, 10, 40.0, 4.0, None, None, None),
+    ]
+    assert rows(refresh_dashboard(spark, *paths, details=True))[:2] == [
+        ("activity", 1, "7", 3.0, 2.5, None, None),
+        ("alerts", 1, "m", None, None, clock(40), "T"),
+    ]
+
+
 def test_log_order_holds_across_files_and_splits(spark, tmp_path):
     entries = [json.dumps({"message": str(number)}) for number in range(300)]
     write_lines(tmp_path / "0.json", *entries[:100], '{"cut', *entries[100:290])
@@ -138,14 +198,17 @@ def test_the_dashboard_shows_zeros_before_anything_is_written(spark, tmp_path):
     assert rows(panels) == [("metrics", rank, label, 0.0) for rank, label in enumerate(labels, 1)]
 
 
-def test_compaction_replaces_only_the_dates_that_it_reads(spark, tmp_path):
+@pytest.mark.parametrize("in_new_runs", [False, True])
+def test_compaction_replaces_only_the_dates_that_it_reads(spark, tmp_path, monkeypatch, in_new_runs):
     def line(start, count):
         return window_line(start, user_id=1, interactions_count=count)
 
     def compact(source):
+        monkeypatch.setattr(versions, "RUN_ID", versions.RUN_ID + "0" * in_new_runs)
         table = CompactedActivity(spark, str(tmp_path / "table"))
         table.compact(source)
         assert len(table.read().inputFiles()) == 2
+        assert spark.read.parquet(table.folder.path).count() == table.read().count()
         return rows(table.read().select("window_start", "interactions_count", "copies"))
 
     both_days = write_lines(tmp_path / "first" / "a.json", line(-40, 1), line(-30, 2), line(-30, 3), line(0, 4))

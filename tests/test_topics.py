@@ -2,6 +2,8 @@
 
 import time
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -12,12 +14,13 @@ from tastewire.operators.topic_health import partition_balance
 from tastewire.operators.wire import decode_records
 from tastewire.schemas import EVENT_FIELDS
 from tastewire.sources.replay import unordered_stream
-from tastewire.sources.topics import FolderTopic, open_topic
+from tastewire.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.archive import TopicArchive, TopicProgress
 from tastewire.streaming.job import AVAILABLE_NOW
 from tastewire.streaming.run import running
+from tastewire.streaming.windows import HighRatedWindows
 from tests.compare import assert_same_rows, at, clock, rows
 from tests.tables import as_table, event, payload
 
@@ -52,14 +55,33 @@ def test_jobs_trigger_every_ten_seconds_by_default(spark, tmp_path, monkeypatch)
     assert asked == {"processingTime": "10 seconds"}
 
 
-def test_heartbeats_close_the_last_batch_of_a_quiet_topic(spark, tmp_path):
-    topic, job = FolderTopic(spark, str(tmp_path / "topic")), AlertLog(spark, str(tmp_path / "job"))
-    only_record = as_table("topic_records", [(0, 0, at(0), payload(1, 10, 5.0, clock(0)))])
-    spark.createDataFrame(only_record).write.parquet(topic.folder.path)
+def quiet_topic(spark, path):
+    only_record = as_table("topic_records", [(0, 0, at(9), payload(1, 10, 5.0, clock(0)))])
+    spark.createDataFrame(only_record).write.parquet(str(path))
+    return str(path)
+
+
+def test_the_last_batch_of_a_quiet_topic_is_logged_by_default(spark, tmp_path):
+    topic, job = quiet_topic(spark, tmp_path / "topic"), AlertLog(spark, str(tmp_path / "job"))
+    run_jobs([job], topic, AVAILABLE_NOW, "earliest", delay=1)
+    assert job.result().isEmpty()
+    time.sleep(2)
+    run_jobs([job], topic, AVAILABLE_NOW, "earliest", delay=1)
+    assert rows(job.result().select("stamp", "alert_type")) == [(clock(10), "TRENDING_ITEM")]
+
+
+def test_heartbeats_close_the_last_windows_of_a_quiet_topic(spark, tmp_path):
+    topic, job = quiet_topic(spark, tmp_path / "topic"), HighRatedWindows(spark, str(tmp_path / "job"))
     deadline = time.monotonic() + 120
     while job.result().isEmpty() and time.monotonic() < deadline:
-        run_jobs([job], topic.folder.path, AVAILABLE_NOW, "earliest", heartbeats=True)
-    assert rows(job.result().select("stamp", "alert_type")) == [(clock(10), "TRENDING_ITEM")]
+        run_jobs([job], topic, AVAILABLE_NOW, "earliest", heartbeats=True)
+    assert rows(job.result().select("window_end")) == [(10,), (20,), (30,)]
+
+
+def test_a_topic_stamped_by_its_producers_is_refused(spark):
+    fields = "0 AS partition", "id AS offset", "now() AS timestamp", "int(id) AS timestampType", "'' key", "'' value"
+    with pytest.raises(PySparkException, match="LogAppendTime"):
+        KafkaTopic.from_kafka(spark.range(1).selectExpr(*fields)).collect()
 
 
 def test_no_user_is_split_on_a_topic_that_we_publish(spark, awkward, tmp_path):
@@ -84,7 +106,7 @@ def test_events_pass_through_the_kafka_connectors_columns_and_options(spark, mon
     for builder in (DataFrameWriter, DataStreamReader):
         monkeypatch.setattr(builder, "format", lambda self, name: calls.append(name) or self)
         monkeypatch.setattr(builder, "options", lambda self, **options: calls.append(options) or self)
-    brokers_part = {"offset": F.lit(5), "timestamp": F.current_timestamp()}
+    brokers_part = {"offset": F.lit(5), "timestamp": F.current_timestamp(), "timestampType": F.lit(1)}
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: sent.append(writer._df))
     monkeypatch.setattr(DataStreamReader, "load", lambda _: sent[0].withColumns(brokers_part))
 
@@ -100,6 +122,7 @@ def test_events_pass_through_the_kafka_connectors_columns_and_options(spark, mon
             "subscribe": "ratings",
             "startingOffsets": "latest",
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * 1_000_000),
         },
     ]
     assert sent[0].dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]

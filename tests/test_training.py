@@ -8,19 +8,21 @@ import pyarrow as pa
 import pytest
 
 from tastewire.jobs import training as jobs
-from tastewire.model.als import TrainingSet
+from tastewire.model.als import AlsSettings, TrainingSet, fit_als
 from tastewire.model.evaluation import model_error
+from tastewire.model.factors import FactorModel
 from tastewire.model.kernels import solve_non_negative
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import NothingToScore, backtest
 from tastewire.operators.ratings import valid_ratings
 from tastewire.plans import inputs_sql, recommendations, training
 from tastewire.plans.inputs import live_ratings, model_in_service, stored_tallies, valid_history
+from tastewire.schemas import RATING
 from tastewire.session import ROWS_PER_TASK
 from tastewire.sources.ratings_csv import read_ratings_csv
 from tastewire.storage.tables import read_table, table_path
 from tests.compare import assert_same_rows, pandas_of, rows, run_sql, settings
-from tests.tables import write_tables
+from tests.tables import as_table, event, write_tables
 
 
 @pytest.fixture(params=["tiny", "awkward"])
@@ -254,6 +256,51 @@ def test_served_lists_come_from_the_trained_model_for_every_active_user(spark, d
     assert (np.diff(lists.score.to_numpy().reshape(-1, 5)) <= 0).all() and (lists.score >= 0).all()
 
 
+def test_no_unlisted_item_scores_higher_than_a_served_one(spark, awkward, monkeypatch):
+    paths, train = [], jobs.train_if_missing
+    monkeypatch.setattr(jobs, "train_if_missing", lambda *arguments: paths.append(arguments[-1]) or train(*arguments))
+    lists = pandas_of(training.train_then_serve(spark, awkward)).sort_values("rank_no")
+    model = ModelStore(spark, paths[0]).load()
+    users, items = pandas_of(model.users).set_index("user_id").features, np.stack(pandas_of(model.items).features)
+    for user, listed in lists.groupby("user_id"):
+        np.testing.assert_allclose(listed.score, np.sort(items.astype(float) @ users[user])[:-6:-1], atol=1e-9)
+
+
+def test_fixed_blocks_give_the_same_model_on_any_number_of_cores(spark, small, monkeypatch):
+    fits = []
+    for cores in (1, 8):
+        monkeypatch.setattr("tastewire.model.als.cores", lambda _, count=cores: count)
+        model = fit_als(valid_history(spark, small), AlsSettings(iterations=2, blocks=3))
+        fits.append(np.stack(pandas_of(model.items).sort_values("item_id").features))
+    np.testing.assert_allclose(*fits, atol=1e-4)
+
+
+def test_a_candidate_is_promoted_only_if_it_is_better_and_passes_the_gate(spark, tmp_path):
+    def events(*ratings):
+        return spark.createDataFrame(as_table("interactions", [event(*rating, 0) for rating in ratings]))
+
+    history = spark.createDataFrame([(user, item, 4.0, 1) for user in (1, 2) for item in (10, 11, 12)], RATING)
+    users = spark.createDataFrame([(1, [1.0]), (3, [1.0])], "user_id BIGINT, features ARRAY<FLOAT>")
+    items = spark.createDataFrame([(10, [2.0])], "item_id BIGINT, features ARRAY<FLOAT>")
+    store = ModelStore(spark, str(tmp_path))
+    store.save(FactorModel(users, items, 1))
+    for live, gate in ((events((3, 10, 4.0)), 1.5), (events((1, 10, 2.5)), 1.5), (events((1, 10, 5.0)), 0.5)):
+        assert rows(jobs.promote_if_better(history, live, store, gate).where("in_service"))[0][0] == "current"
+    assert store.version() == 1
+    live = events((1, 10, 4.0), (1, 10, 4.0), (2, 11, 1.0), (2, 12, 1.0), (3, 10, 2.0), (1, 10, 9.0))
+    assert rows(jobs.promote_if_better(history, live, store)) == [
+        ("candidate", 2, 3, 4, 2, pytest.approx(0.1, abs=0.1), True),
+        ("current", 2, 1, 3, 2, 2.0, False),
+    ]
+    assert store.load().rank == 10 and spark.read.json(str(tmp_path / "promotions")).count() == 8
+
+
+@pytest.mark.parametrize("tables", ["small", "empty"])
+def test_exactly_one_model_is_in_service_after_a_comparison(spark, request, tables):
+    candidate, current = rows(training.model_promotion(spark, request.getfixturevalue(tables)))
+    assert candidate[-1] != current[-1] and (tables == "empty" or candidate[-2] <= 1.5)
+
+
 def test_serving_resumes_without_refitting(spark, awkward, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.save(model_in_service(spark, awkward))
