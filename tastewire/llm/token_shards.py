@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastewire.llm.batches import list_array, list_values, text_slices
+from tastewire.llm.batches import list_array, list_values, prefer_small_batches, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, keyed
 from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words
 from tastewire.llm.wavelet import WaveletMatrix
@@ -71,6 +71,7 @@ class TokenShards:
     """Queries on a folder of shards. Positions count from 0 over the whole stream, end ids included."""
 
     def __init__(self, spark: SparkSession, path: str):
+        prefer_small_batches(spark)
         shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
         # There is one part for each task that wrote, which bounds the running sum and the broadcast.
         parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
