@@ -35,11 +35,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 def restored(rows: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
     """:func:`keyed` ``rows`` with the columns of ``docs`` again. A null text is null again.
 
-    If ``text`` names a new text, the column ``n_chars``, where there is one, is that text's length.
+    If ``text`` names a new text, the integer column ``n_chars``, where there is one, is that text's length.
     """
     columns = {name: F.col("folded")[f"c{place}"] for place, name in enumerate(docs.columns)}
     columns["text"] = F.when(~columns["text"], F.col(text))
-    if text != "text" and "n_chars" in columns:
+    if text != "text" and dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         columns["n_chars"] = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
