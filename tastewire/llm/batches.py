@@ -5,18 +5,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
-
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches from 64 to 16 MiB, unless the session names one.
-
-    Token ids pass through several Python workers of one task, each of which holds a few batches.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "16m")
 
 
 def even_ranges(weights: np.ndarray, limit: int) -> Iterator[slice]:

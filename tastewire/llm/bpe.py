@@ -12,21 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tastewire.llm.batches import binary_array, byte_values, even_ranges, text_slices
+from tastewire.llm.batches import even_ranges, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, keyed
-from tastewire.llm.tokenizer import IDS, encode_words, load_tokenizer, split_words, token_pieces
+from tastewire.llm.tokenizer import IDS, encode_words, load_tokenizer, places_among, split_words, token_pieces
 from tastewire.storage.scratch import materialize
 
 FREQUENT_BYTES = 24 << 20
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _BYTES_PER_ENTRY = 8
-_PIECES_AT_ONCE = 1 << 18
 
 
 def encode_documents(
@@ -71,24 +69,34 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counts.mapInArrow(encode, "word BINARY, occurrences LONG, ids ARRAY<INT>")
 
 
+def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
+    """Each ``id`` from 0 to the tokenizer's last with its ``piece``: the bytes that it stands for, if any."""
+    pieces = token_pieces(tokenizer)
+    ids = range(max(pieces) + 1)
+    return spark.createDataFrame(pa.table({"id": ids, "piece": pa.array(map(pieces.get, ids), pa.binary())}))
+
+
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` stand for, in place of any column of that name.
 
-    Every id is joined to its piece of the vocabulary. That side is broadcast, as its size is the tokenizer's, so a
-    row's pieces stay together and in order, and are put together again without a shuffle. As in the tokenizers
-    library, special tokens are spelled out, unknown ids are skipped and broken UTF-8 becomes U+FFFD. A null or empty
-    list gives an empty text.
+    As in the tokenizers library, special tokens are spelled out, unknown ids are skipped and broken UTF-8 becomes
+    U+FFFD. A null or empty list gives an empty text.
+    """
+    joined = join_pieces(encoded, piece_table(encoded.sparkSession, load_tokenizer(tokenizer_path)), "text")
+    return joined.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
+def join_pieces(encoded: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
+    """``encoded`` with the binary column ``name``: the entries of a :func:`piece_table` for its ``ids``, end to end.
+
+    The table has the vocabulary's size, so it goes to every task in order of id, and each list is joined to it in
+    place. Turning tokens into rows would cost a shuffle of all of them to put the texts together again.
     """
-    pieces = token_pieces(load_tokenizer(tokenizer_path))
-    vocabulary = pa.table({"id": pa.array(pieces, pa.int32()), "piece": pa.array(pieces.values(), pa.binary())})
-    rows = encoded.drop("text").select(F.struct("*").alias("row"))
-    tokens = rows.select("row", F.posexplode_outer("row.ids").alias("position", "id"))
-    is_first = F.coalesce(F.col("position") == 0, F.lit(True))
-    tokens = tokens.select(F.when(is_first, F.array("row")).alias("opens"), "id")
-    joined = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left")
-    schema = StructType([*encoded.drop("text").schema.toNullable(), StructField("text", BinaryType())])
-    decoded = joined.select("opens", "piece").mapInArrow(_concatenate, schema)
-    return decoded.withColumn("text", F.col("text").cast("string"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.col("piece").cast("string").alias("piece"))))["piece"]
+    # Merged into an earlier projection, the table would become a column of every row. The generator keeps them apart.
+    with_table = encoded.withColumn(name, F.explode(F.lit([0]))).withColumn(name, pieces.agg(in_order).scalar())
+    joined = F.array_join(F.transform("ids", lambda token: F.get(name, token)), "")
+    return with_table.withColumn(name, F.coalesce(joined, F.lit("")).cast("binary"))
 
 
 def _split_table(table: DataFrame, frequent_bytes: int) -> tuple[Broadcast, DataFrame]:
@@ -111,7 +119,7 @@ def _rare_occurrences(rows: DataFrame, frequent: Broadcast) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             words = split_words(some["text"])
-            is_rare = _entries(words.distinct, frequent.value) < 0
+            is_rare = places_among(words.distinct, frequent.value["word"]) < 0
             places = np.flatnonzero(is_rare[words.indices])
             texts = np.searchsorted(words.offsets, places, "right") - 1
             _, firsts = np.unique(texts * len(is_rare) + words.indices[places], return_index=True)
@@ -123,17 +131,9 @@ def _rare_occurrences(rows: DataFrame, frequent: Broadcast) -> DataFrame:
     return rows.mapInArrow(find, f"{DOCUMENT_KEY_SCHEMA}, position INT, word BINARY")
 
 
-def _entries(words: pa.Array, frequent: pa.RecordBatch) -> np.ndarray:
-    """Each of the distinct ``words``' row in the frequent part of the table, or -1. The smaller side is hashed."""
-    found = pc.index_in(frequent["word"], words).fill_null(len(words)).to_numpy()
-    entries = np.full(len(words) + 1, -1)
-    entries[found] = np.arange(len(found))
-    return entries[:-1]
-
-
 def _assemble(rows: pa.RecordBatch, frequent: pa.RecordBatch) -> pa.Array:
     words = split_words(rows["text"])
-    entries = _entries(words.distinct, frequent)
+    entries = places_among(words.distinct, frequent["word"])
     known = np.flatnonzero(entries >= 0)
     rare = rows["rare"].flatten()
     ids = pa.concat_arrays([frequent["ids"].take(entries[known]), rare.field("ids").cast(IDS)])
@@ -157,30 +157,3 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in even_ranges(batch["size"].to_numpy(), _TEXT_BYTES_AT_ONCE):
             texts = pa.array([decompress(text.as_buffer()) for text in batch["text"][rows]], pa.binary())
             yield batch[rows].drop_columns("text").append_column("text", texts)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the pieces from each one that ``opens`` a row up to the next into that row."""
-    opened, texts, unfinished = [], [], []
-    pieces = 0
-    for batch in batches:
-        data, offsets = byte_values(batch["piece"])
-        bounds = offsets[np.flatnonzero(batch["opens"].is_valid().to_numpy(False))]
-        head, *parts = binary_array(data, np.concatenate([[0], bounds, [len(data)]])).to_numpy(False)
-        unfinished.append(head)
-        for part in parts:
-            texts.append(unfinished := [part])
-        if parts:
-            opened.append(pa.concat_arrays([batch["opens"].flatten()]))
-        pieces += len(batch)
-        if pieces >= _PIECES_AT_ONCE and len(texts) > 1:
-            rows = pa.concat_arrays(opened)
-            yield _with_texts(rows[:-1], texts[:-1])
-            opened, texts, pieces = [rows[-1:]], texts[-1:], 0
-    if texts:
-        yield _with_texts(pa.concat_arrays(opened), texts)
-
-
-def _with_texts(rows: pa.StructArray, texts: list[list[bytes]]) -> pa.RecordBatch:
-    valid = [b"".join(parts).decode(errors="replace").encode() for parts in texts]
-    return pa.RecordBatch.from_struct_array(rows).append_column("text", pa.array(valid, pa.binary()))

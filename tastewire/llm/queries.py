@@ -1,16 +1,9 @@
 """The operators applied to the ``documents`` of a data folder, with large outputs reduced to sizes and digests."""
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastewire.llm.batches import list_values
-from tastewire.llm.bpe import decode_ids, encode_documents
+from tastewire.llm.bpe import decode_ids, encode_documents, join_pieces
 from tastewire.llm.decontamination import find_leaks
 from tastewire.llm.line_chunks import find_repeated_chunks
 from tastewire.llm.near_duplicates import find_near_duplicates
@@ -19,6 +12,7 @@ from tastewire.llm.sharding import assign_shards
 from tastewire.llm.signatures import MinHash
 from tastewire.llm.substrings import find_repeated_substrings
 from tastewire.llm.token_shards import write_token_shards
+from tastewire.llm.tokenizer import load_tokenizer
 from tastewire.operators.frames import spread
 from tastewire.storage.scratch import scratch_folder
 from tastewire.storage.tables import read_table
@@ -29,10 +23,10 @@ SHARDS = 40
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    return decode_ids(encode_documents(_documents(spark, data_dir))).select(
+    return _with_id_bytes(decode_ids(encode_documents(_documents(spark, data_dir)))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "STRING").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 
@@ -84,7 +78,8 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens") / "shards"
     shards = write_token_shards(read_table(spark, data_dir, "documents"), folder.path, END_OF_DOCUMENT)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return shards.documents().select("doc_id", "start", n_tokens, _digest_of_ids(zlib.crc32, "LONG").alias("ids_crc32"))
+    checksum = F.crc32("id_bytes").alias("ids_crc32")
+    return _with_id_bytes(shards.documents()).select("doc_id", "start", n_tokens, checksum)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +103,8 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], str | int], sql_type: str) -> Column:
-    """``digest`` of the column ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = list_values(lists)
-        return pa.array([digest(row) for row in np.split(ids.astype("<i4", copy=False), offsets[1:-1])])
-
-    return F.arrow_udf(digests, sql_type)("ids")
+def _with_id_bytes(encoded: DataFrame) -> DataFrame:
+    """Add ``id_bytes``: the ``ids`` as little-endian unsigned 32-bit integers."""
+    digits = F.format_string("%02x" * 4, *(F.shiftright("id", bits) % 256 for bits in range(0, 32, 8)))
+    spelled = encoded.sparkSession.range(load_tokenizer().get_vocab_size()).withColumn("piece", F.unhex(digits))
+    return join_pieces(encoded, spelled, "id_bytes")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastewire.llm.batches import list_array, list_values, prefer_small_batches, text_slices
+from tastewire.llm.batches import list_array, list_values, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, keyed
 from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words
 from tastewire.llm.wavelet import WaveletMatrix
@@ -36,14 +36,13 @@ def write_token_shards(
     end id alone. Every row is written, repeated or not; rows without an id come last, and rows that share one go by
     a hash of their text. Other columns are ignored, and no rows give no shards.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": load_tokenizer(tokenizer_path)})
+    worker_cache = WordCache.per_worker(docs.sparkSession, load_tokenizer(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps its copy of a broadcast from task to task, and with it the cache.
-        cache, part_start = shared.value.setdefault("cache", WordCache(shared.value["tokenizer"])), 0
+        part_start = 0
         for rows in text_slices(batches, shard_bytes):
             words = split_words(rows["text"])
-            ids, offsets = list_values(words.joined(cache.encode(words.distinct)))
+            ids, offsets = list_values(words.joined(worker_cache().encode(words.distinct)))
             ids = np.insert(ids, offsets[1:], end_id)
             yield _shard_row(rows, part_start, ids, offsets[1:] + np.arange(1, len(offsets)))
             part_start += len(ids)
@@ -71,7 +70,6 @@ class TokenShards:
     """Queries on a folder of shards. Positions count from 0 over the whole stream, end ids included."""
 
     def __init__(self, spark: SparkSession, path: str):
-        prefer_small_batches(spark)
         shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
         # There is one part for each task that wrote, which bounds the running sum and the broadcast.
         parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))

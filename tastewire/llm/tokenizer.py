@@ -2,12 +2,13 @@
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tastewire.llm.batches import binary_array, byte_values, list_array, offsets_of
@@ -114,6 +115,12 @@ class WordCache:
         self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], IDS)
 
+    @classmethod
+    def per_worker(cls, spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], "WordCache"]:
+        """A function that gives tasks their worker's cache, which lasts as long as its copy of the tokenizer."""
+        shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+        return lambda: shared.value.setdefault("cache", cls(shared.value["tokenizer"]))
+
     def encode(self, words: pa.Array) -> pa.Array:
         """The token ids of each of the distinct ``words``."""
         places = places_among(words, self._words)

@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from tastewire.llm.bpe import decode_ids, encode_documents, word_table
 from tastewire.llm.queries import bpe_round_trip
 from tastewire.llm.tokenizer import encode_words, load_tokenizer, split_words
-from tests.compare import rows, settings
+from tests.compare import final_plan, rows, settings
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, stored_documents, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r.,!?'aZé1\x1c\x85\xa0᠎ ​　漢😀", "'s", "'ll", "  ", "<|endoftext|>", "<|"]
@@ -50,6 +50,11 @@ def test_any_ids_decode_like_the_library(spark, tokenizer):
     assert rows(decoded.select("position", "text")) == list(enumerate([*expected, ""]))
 
 
+def test_decoding_copies_the_vocabulary_into_no_row(spark):
+    plan = final_plan(decode_ids(spark.range(9).selectExpr("array(int(id)) AS ids")))
+    assert "lambdafunction(Subquery" in plan
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(decode_ids(encode_documents(documents(spark, [])))) == []
 
