@@ -5,6 +5,18 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches from 64 to 12 MiB, unless the session names one.
+
+    A task holds a batch several times outside the heap, and one that tokenises needs that room for its tables.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "12m")
 
 
 def even_ranges(weights: np.ndarray, limit: int) -> Iterator[slice]:

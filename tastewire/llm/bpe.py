@@ -5,7 +5,7 @@ therefore joined inside the tasks that split the texts. Only the occurrences of
 none of those words can be hot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tastewire.llm.batches import even_ranges, text_slices
+from tastewire.llm.batches import even_ranges, prefer_small_batches, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, keyed
 from tastewire.llm.tokenizer import IDS, encode_words, load_tokenizer, places_among, split_words, token_pieces
 from tastewire.storage.scratch import materialize
@@ -36,6 +36,7 @@ def encode_documents(
     Null, shared and repeated ids stay as they are, and other columns are ignored. ``frequent_bytes`` bounds the part
     of the word table that every task holds; it never changes the result.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = keyed(docs).select(*DOCUMENT_KEY, "doc_id", "text")
     table = materialize(word_table(rows, load_tokenizer(tokenizer_path)))
     frequent, rare = _split_table(table, frequent_bytes)
@@ -48,7 +49,9 @@ def encode_documents(
             yield pa.record_batch({"doc_id": some["doc_id"], "ids": _assemble(some, frequent.value)})
 
     packed = rows.mapInArrow(_pack, f"{DOCUMENT_KEY_SCHEMA}, doc_id LONG, text BINARY, size INT")
-    return packed.join(placed, DOCUMENT_KEY, "left").mapInArrow(assemble, "doc_id LONG, ids ARRAY<INT>")
+    # Were the join to need no shuffle, one task would pack and assemble, and executors keep twice the Python workers.
+    joined = packed.repartition(*DOCUMENT_KEY).join(placed, DOCUMENT_KEY, "left")
+    return joined.mapInArrow(assemble, "doc_id LONG, ids ARRAY<INT>")
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -76,14 +79,14 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": ids, "piece": pa.array(map(pieces.get, ids), pa.binary())}))
 
 
-def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None, added_tokens: Sequence[str] = ()) -> DataFrame:
     """``encoded`` with the ``text`` that its ``ids`` stand for, in place of any column of that name.
 
     As in the tokenizers library, special tokens are spelled out, unknown ids are skipped and broken UTF-8 becomes
-    U+FFFD. A null or empty list gives an empty text.
+    U+FFFD. A null or empty list gives an empty text. ``added_tokens`` take the ids after the tokenizer's own.
     """
-    joined = join_pieces(encoded, piece_table(encoded.sparkSession, load_tokenizer(tokenizer_path)), "text")
-    return joined.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    pieces = piece_table(encoded.sparkSession, load_tokenizer(tokenizer_path, added_tokens))
+    return join_pieces(encoded, pieces, "text").withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def join_pieces(encoded: DataFrame, pieces: DataFrame, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastewire.llm.batches import list_array, list_values, text_slices
+from tastewire.llm.batches import list_array, list_values, prefer_small_batches, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, keyed
 from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words
 from tastewire.llm.wavelet import WaveletMatrix
@@ -36,6 +36,7 @@ def write_token_shards(
     end id alone. Every row is written, repeated or not; rows without an id come last, and rows that share one go by
     a hash of their text. Other columns are ignored, and no rows give no shards.
     """
+    prefer_small_batches(docs.sparkSession)
     worker_cache = WordCache.per_worker(docs.sparkSession, load_tokenizer(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
