@@ -1,4 +1,4 @@
-"""Chat formatting with loss masks that are aligned by character offsets.
+"""Chat formatting with loss masks that are aligned by byte offsets.
 
 A turn is rendered as ``<|im_start|>role<|im_sep|>text<|im_end|>``. The three markers are special tokens, so no token
 reaches across the edge of a text. A text cannot forge one: wherever it has ``<``, any number of backslashes and
@@ -11,15 +11,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tastewire.llm.tokenizer import IDS, load_tokenizer
+from tastewire.functions.once import with_computed
+from tastewire.llm.batches import expand_ranges, list_array, list_values, offsets_of, text_slices
+from tastewire.llm.bpe import decode_ids
+from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words, token_pieces
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
-_ROWS_AT_ONCE = 256
-_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_FORMATTED = pa.schema({"formatted": pa.string(), "ids": IDS, "loss_mask": pa.list_(pa.bool_()), "spans": _SPANS})
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_FORMATTED = (
+    "conv_id LONG, formatted STRING, ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>, spans ARRAY<STRUCT<start INT, end INT>>"
+)
 
 
 def format_conversations(
@@ -37,24 +40,19 @@ def format_conversations(
     rows all stay. Rows without an id form one conversation. Other columns are ignored. A conversation is one row,
     so it must fit in a task, as a document must.
     """
-    tokenizer = turns.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path, MARKERS))
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("is_last"), "turn", role, text)))
-
-    def rendered(turn: Column) -> Column:
-        header = F.concat(F.lit(START), escape(turn["role"]), F.lit(SEPARATOR))
-        is_trained = turn["role"].isin(*trained_roles)
-        return F.struct(header.alias("header"), escape(turn["text"]).alias("text"), is_trained.alias("is_trained"))
+    tokenizer = load_tokenizer(tokenizer_path, MARKERS)
+    pieces = token_pieces(tokenizer)
+    piece_bytes = np.array([len(pieces.get(token, b"")) for token in range(max(pieces) + 1)], np.int32)
+    worker_cache = WordCache.per_worker(turns.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
-            encoded = [_encode(tokenizer.value, some, train_on_end) for some in rows["turns"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(encoded, _FORMATTED).add_column(0, "conv_id", rows["conv_id"])
+        for rows in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+            words = split_words(rows["text"])
+            ids = words.joined(worker_cache().encode(words.distinct))
+            aligned = _align(rows["turns"], ids, piece_bytes, train_on_end)
+            yield pa.record_batch({"conv_id": rows["conv_id"], "formatted": rows["text"], "ids": ids, **aligned})
 
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-    spans = "spans ARRAY<STRUCT<start INT, end INT>>"
-    schema = f"conv_id LONG, formatted STRING, ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>, {spans}"
-    return conversations.agg(F.transform(in_order, rendered).alias("turns")).mapInArrow(encode, schema)
+    return _rendered(turns, trained_roles).mapInArrow(encode, _FORMATTED)
 
 
 def read_conversations(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -63,25 +61,27 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str | None = None)
     ``formatted`` is the decoded conversation, ``turns`` are its roles and texts, and ``loss_texts`` the stretches
     under the mask. The last two are unescaped.
     """
-    tokenizer = formatted.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path, MARKERS))
-    decoded = pa.schema({"formatted": pa.string(), "masked": pa.list_(pa.string())})
+    separator = load_tokenizer(tokenizer_path, MARKERS).token_to_id(SEPARATOR)
+
+    def decoded(rows: DataFrame, name: str) -> DataFrame:
+        return with_computed(decode_ids(rows, tokenizer_path, MARKERS), **{name: F.col("text")})
+
+    def parts(text: str, marker: str) -> Column:
+        return F.array_remove(F.split(text, rf"\Q{marker}\E"), "")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches):
-            pairs = zip(rows["ids"].to_numpy(False), rows["loss_mask"].to_numpy(False))
-            texts = [_decode(tokenizer.value, ids.tolist(), mask) for ids, mask in pairs]
-            yield pa.RecordBatch.from_pylist(texts, decoded).add_column(0, "conv_id", rows["conv_id"])
+    def masked(token: Column, place: Column) -> Column:
+        return F.when(F.get("loss_mask", place), token).when(F.get("loss_mask", place - 1), separator)
 
     def parsed(turn: Column) -> Column:
         role, text = F.substring_index(turn, SEPARATOR, 1), F.substring_index(turn, SEPARATOR, -1)
         return F.struct(unescape(F.substring_index(role, START, -1)).alias("role"), unescape(text).alias("text"))
 
-    rows = formatted.select("conv_id", "ids", "loss_mask")
-    return rows.mapInArrow(decode, "conv_id LONG, formatted STRING, masked ARRAY<STRING>").select(
+    rows = decoded(formatted.select("conv_id", "ids", "loss_mask"), "formatted")
+    return decoded(rows.withColumn("ids", F.transform("ids", masked)), "loss").select(
         "conv_id",
         "formatted",
-        F.transform(F.array_remove(F.split("formatted", rf"\Q{END}\E"), ""), parsed).alias("turns"),
-        F.transform("masked", unescape).alias("loss_texts"),
+        F.transform(parts("formatted", END), parsed).alias("turns"),
+        F.transform(parts("loss", SEPARATOR), unescape).alias("loss_texts"),
     )
 
 
@@ -94,28 +94,39 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _encode(tokenizer: Tokenizer, turns: list[dict], train_on_end: bool) -> dict:
-    parts = [part for turn in turns for part in (turn["header"], turn["text"], END)]
-    formatted = "".join(parts)
-    tokens = tokenizer.encode(formatted, add_special_tokens=False)
-    token_starts, token_ends = np.array(tokens.offsets).T
-    text_starts, text_ends, _ = np.cumsum([len(part) for part in parts]).reshape(-1, 3).T
-    # The tokens that overlap a text end after its start and start before its end.
-    starts, ends = np.searchsorted(token_ends, text_starts, "right"), np.searchsorted(token_starts, text_ends, "left")
-    mask = np.zeros(len(tokens), bool)
-    for turn, start, end in zip(turns, starts, ends):
-        mask[start : end + train_on_end] = turn["is_trained"]
-    return {"formatted": formatted, "ids": tokens.ids, "loss_mask": mask, "spans": list(zip(starts, ends))}
+def _rendered(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    """Each conversation's ``text``, and its ``turns`` as the bytes of their header and body."""
+    role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
+    listed = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), text.alias("text"))
 
+    def rendered(turn: Column) -> Column:
+        header = F.concat(F.lit(START), escape(turn["role"]), F.lit(SEPARATOR))
+        is_trained = turn["role"].isin(*trained_roles)
+        return F.struct(header.alias("header"), escape(turn["text"]).alias("body"), is_trained.alias("is_trained"))
 
-def _decode(tokenizer: Tokenizer, ids: list[int], mask: np.ndarray) -> dict:
-    stretches = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-    return {
-        "formatted": tokenizer.decode(ids, skip_special_tokens=False),
-        "masked": [tokenizer.decode(ids[start:end], skip_special_tokens=False) for start, end in stretches],
-    }
+    def measured(turn: Column) -> Column:
+        sizes = (F.octet_length(turn[part]).alias(part) for part in ("header", "body"))
+        return F.struct(*sizes, turn["is_trained"].alias("is_trained"))
 
+    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+    conversations = conversations.agg(F.transform(F.sort_array(F.collect_list(listed)), rendered).alias("turns"))
+    whole = F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(END))), "")
+    return conversations.select("conv_id", whole.alias("text"), F.transform("turns", measured).alias("turns"))
+
+
+def _align(turns: pa.Array, ids: pa.Array, piece_bytes: np.ndarray, train_on_end: bool) -> dict[str, pa.Array]:
+    """The ``loss_mask`` and ``spans`` of some conversations, whose bytes and tokens are counted end to end."""
+    tokens, first_tokens = list_values(ids)
+    token_offsets = offsets_of(piece_bytes[tokens])
+    headers, bodies, is_trained = (field.to_numpy(False) for field in turns.flatten().flatten())
+    body_ends = np.cumsum(headers + bodies + len(END)) - len(END)
+    # The tokens that overlap a body end after its start and start before its end.
+    starts = np.searchsorted(token_offsets[1:], body_ends - bodies, "right")
+    ends = np.searchsorted(token_offsets[:-1], body_ends, "left")
+    mask = np.zeros(len(tokens), bool)
+    mask[expand_ranges(starts[is_trained], (ends - starts)[is_trained] + train_on_end)] = True
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[start : start + _ROWS_AT_ONCE] for start in range(0, len(batch), _ROWS_AT_ONCE))
+    turn_counts = turns.value_lengths().to_numpy()
+    bounds = [(bound - np.repeat(first_tokens[:-1], turn_counts)).astype(np.int32) for bound in (starts, ends)]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
+    return {"loss_mask": list_array(mask, first_tokens), "spans": list_array(spans, offsets_of(turn_counts))}
