@@ -202,7 +202,7 @@ def test_a_table_of_many_files_is_replayed_whole(spark, awkward, tmp_path, monke
 @pytest.mark.parametrize(
     ("kind", "table", "sql"),
     [
-        (WindowAnalytics, "topic_records", trends_sql.TOPIC_WINDOWS),
+        (HighRatedWindows, "interactions", alerts_sql.HIGH_RATED_WINDOWS),
         (UserSessions, "interactions", trends_sql.USER_SESSIONS),
     ],
     ids=["windows", "sessions"],
