@@ -32,7 +32,8 @@ def publish_stream(
     events: DataFrame, destination: str, checkpoint_path: str, partitions: int = TOPIC_PARTITIONS
 ) -> StreamingQuery:
     """Keep publishing a stream of events. As with any Kafka sink, a trigger that is run again sends its rows again."""
-    writer = events.writeStream.foreachBatch(lambda rows, _: publish_events(rows, destination, partitions))
+    topic, records = open_topic(events.sparkSession, destination), encode_events(complete_events(events), partitions)
+    writer = records.writeStream.foreachBatch(lambda rows, _: topic.publish(rows))
     return writer.start(checkpointLocation=checkpoint_path)
 
 

@@ -6,7 +6,7 @@ Both kinds give records of ``partition_no``, ``record_offset``, ``arrived_at``,
 from collections.abc import Mapping
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastewire.schemas import TOPIC_RECORD
@@ -68,6 +68,7 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._next_offset: int | None = None
 
     def read(self) -> DataFrame:
         """Everything published so far."""
@@ -95,16 +96,22 @@ class FolderTopic:
         return marked.where(F.col("skip_to").isNull() | (F.col("record_offset") > F.col("skip_to"))).drop("skip_to")
 
     def publish(self, records: DataFrame) -> None:
-        """Append ``records``, stamped with the present time and with offsets above all earlier ones."""
-        highest = self.read().agg(F.coalesce(F.max("record_offset"), F.lit(-1))).first()[0]
+        """Append ``records``, stamped with the present time and with offsets above all earlier ones.
+
+        Only a publisher's first call looks for the highest offset in the folder.
+        """
+        next_offset, written = (F.max("record_offset") + 1).alias("next_offset"), Observation()
+        if self._next_offset is None:
+            self._next_offset = self.read().agg(next_offset).first()[0] or 0
         stamped = records.select(
             "partition_no",
-            (F.monotonically_increasing_id() + highest + 1).alias("record_offset"),
+            (F.monotonically_increasing_id() + self._next_offset).alias("record_offset"),
             F.current_timestamp().alias("arrived_at"),
             "record_key",
             "payload",
         )
-        stamped.write.mode("append").parquet(self.folder.path)
+        stamped.observe(written, next_offset).write.mode("append").parquet(self.folder.path)
+        self._next_offset = written.get["next_offset"] or self._next_offset
 
 
 def open_topic(spark: SparkSession, address: str) -> KafkaTopic | FolderTopic:

@@ -102,6 +102,7 @@ class RetrainingFeed(RecommendationFeed):
     Arrival time is cut into epoch-aligned periods of ``period`` seconds. Before a period's first batch is served, a
     model is fitted on the ratings that arrived before the period and replaces that in ``store``. No batch is so served
     by a model that has seen it or anything later, and triggers and restarts change neither the fits nor who gets which.
+    Batches from before the period of the store's model are not served at all.
     """
 
     # Each model's share of a trigger is published before the next fit, so a repeated trigger need not serve it again.

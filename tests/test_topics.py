@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from tastewire.jobs.live import publish_events, publish_stream, run_jobs
 from tastewire.operators.events import complete_events
 from tastewire.operators.topic_health import partition_balance
-from tastewire.operators.wire import decode_records
+from tastewire.operators.wire import decode_records, encode_events
 from tastewire.schemas import EVENT_FIELDS
 from tastewire.sources.replay import unordered_stream
 from tastewire.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -46,6 +46,15 @@ def test_a_subscriber_starts_at_the_latest_offsets_and_resumes_where_it_stopped(
     assert archived_users("all", "earliest") == [1, 1, 2, 3, 4, 5, 6, 7]
 
 
+def test_a_publisher_reads_its_topic_only_once_and_keeps_its_offsets_rising(spark, tmp_path, monkeypatch):
+    topic = FolderTopic(spark, str(tmp_path))
+    for users in ([1], [], [2], [3]):
+        topic.publish(encode_events(events_of(spark, *users)))
+        monkeypatch.setattr(topic, "read", None)
+    offsets = dict(rows(FolderTopic(spark, str(tmp_path)).read().select("record_offset", "record_key")))
+    assert list(offsets.values()) == [b"1", b"2", b"3"]
+
+
 def test_jobs_trigger_every_ten_seconds_by_default(spark, tmp_path, monkeypatch):
     asked = {}
     monkeypatch.setattr(DataStreamWriter, "trigger", lambda writer, **timing: asked.update(timing) or writer)
