@@ -77,9 +77,8 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from freshly written token shards."""
     folder = scratch_folder(spark, "tokens") / "shards"
     shards = write_token_shards(read_table(spark, data_dir, "documents"), folder.path, END_OF_DOCUMENT)
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    checksum = F.crc32("id_bytes").alias("ids_crc32")
-    return _with_id_bytes(shards.documents()).select("doc_id", "start", n_tokens, checksum)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return shards.documents(packed=True).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastewire.llm.batches import list_array, list_values, prefer_small_batches, text_slices
+from tastewire.llm.batches import binary_array, list_array, list_values, prefer_small_batches, text_slices
 from tastewire.llm.documents import DOCUMENT_KEY, keyed
 from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words
 from tastewire.llm.wavelet import WaveletMatrix
@@ -78,14 +78,18 @@ class TokenShards:
         placed = shards.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
         self._shards = placed.withColumn("start", F.col("before") + F.col("part_start"))
 
-    def documents(self) -> DataFrame:
-        """Every document's ``doc_id``, the position of its ``start`` and its ``ids``."""
+    def documents(self, packed: bool = False) -> DataFrame:
+        """Every document's ``doc_id``, the position of its ``start`` and its ``ids``.
+
+        ``packed`` gives the ids not as a list but as the bytes of little-endian unsigned 32-bit integers.
+        """
 
         def read(shard: Shard) -> Iterator[list]:
-            ids = list_array(shard.alphabet[shard.matrix.unpack()], shard.doc_offsets)
-            yield [shard.doc_ids, shard.start + shard.doc_offsets[:-1], ids]
+            ids, offsets = shard.alphabet.astype("<i4").take(shard.matrix.unpack()), shard.doc_offsets
+            lists = binary_array(ids.view(np.uint8), ids.itemsize * offsets) if packed else list_array(ids, offsets)
+            yield [shard.doc_ids, shard.start + offsets[:-1], lists]
 
-        return _each_shard(self._shards, read, "doc_id LONG, start LONG, ids ARRAY<INT>")
+        return _each_shard(self._shards, read, f"doc_id LONG, start LONG, ids {'BINARY' if packed else 'ARRAY<INT>'}")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
         """The ``token_id`` at each ``position`` that the stream has."""

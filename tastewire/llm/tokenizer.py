@@ -48,9 +48,10 @@ def load_tokenizer(path: str | None = None, special_tokens: Sequence[str] = ())
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     if not is_byte_level or config["normalizer"] or model["type"] != "BPE" or model["dropout"]:
         raise ValueError("only byte-level BPE without a normalizer, a prefix space or dropout is supported")
-    words = split_words(pa.array([token["content"] for token in added], pa.string()))
-    if len(words.indices) > len(added) or any(token[key] for token in added for key in ("lstrip", "rstrip")):
-        raise ValueError("an added token must be a single word and strip no white space")
+    contents = [token["content"] for token in added]
+    are_words = "".join(contents).isascii() and len(split_words(pa.array(contents, pa.string())).indices) == len(added)
+    if not are_words or any(token["lstrip"] or token["rstrip"] for token in added):
+        raise ValueError("an added token must be a single ASCII word and strip no white space")
     return tokenizer
 
 
@@ -93,9 +94,12 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     encoded = [pa.array([], IDS)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL].to_numpy(False)]
-        tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(some))
-        encoded.append(list_array(np.array(tokens.ids, np.int32), offsets_of(lengths)))
+        [tokens] = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+        # A token has a character for each of its bytes, which tells the words' ends faster than the library would.
+        kinds, kind_of = np.unique(np.array(tokens.ids, np.int32), return_inverse=True)
+        token_bytes = np.array([len(tokenizer.id_to_token(kind)) for kind in kinds.tolist()])[kind_of]
+        offsets = np.searchsorted(offsets_of(token_bytes), byte_values(pa.array(some))[1])
+        encoded.append(list_array(kinds[kind_of], offsets))
     return pa.concat_arrays(encoded)
 
 
