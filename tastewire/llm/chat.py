@@ -16,12 +16,15 @@ from tastewire.functions.once import with_computed
 from tastewire.llm.batches import expand_ranges, list_array, list_values, offsets_of, text_slices
 from tastewire.llm.bpe import decode_ids
 from tastewire.llm.tokenizer import WordCache, load_tokenizer, split_words, token_pieces
+from tastewire.operators.frames import join_summary
 
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
+PART_BYTES = 4 << 20
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _FORMATTED = (
-    "conv_id LONG, formatted STRING, ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>, spans ARRAY<STRUCT<start INT, end INT>>"
+    "conv_id LONG, part LONG, formatted STRING, ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>, "
+    "spans ARRAY<STRUCT<start INT, end INT>>"
 )
 
 
@@ -30,15 +33,19 @@ def format_conversations(
     tokenizer_path: str | None = None,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per ``conv_id`` of ``turns``, which also have a ``turn`` number, a ``role`` and a ``text``.
 
     The ``formatted`` conversation is encoded once into ``ids``. ``spans`` are the token ranges of the turns' texts,
     and ``loss_mask`` is true in those of ``trained_roles``; with ``train_on_end`` also on their end markers.
 
+    A conversation of over ``part_bytes`` is not gathered in one task but cut into equal ranges of turn numbers, one
+    row each, with a rising ``part``. End to end, they have the text, ids and mask of the whole. For all other
+    conversations ``part`` is null. Rows that share a turn number are never parted.
+
     A null role or text is empty. Rows without a turn number come last, ties go by role and then text, and repeated
-    rows all stay. Rows without an id form one conversation. Other columns are ignored. A conversation is one row,
-    so it must fit in a task, as a document must.
+    rows all stay. Rows without an id form one conversation. Other columns are ignored.
     """
     tokenizer = load_tokenizer(tokenizer_path, MARKERS)
     pieces = token_pieces(tokenizer)
@@ -50,9 +57,10 @@ def format_conversations(
             words = split_words(rows["text"])
             ids = words.joined(worker_cache().encode(words.distinct))
             aligned = _align(rows["turns"], ids, piece_bytes, train_on_end)
-            yield pa.record_batch({"conv_id": rows["conv_id"], "formatted": rows["text"], "ids": ids, **aligned})
+            key = {name: rows[name] for name in ("conv_id", "part")}
+            yield pa.record_batch({**key, "formatted": rows["text"], "ids": ids, **aligned})
 
-    return _rendered(turns, trained_roles).mapInArrow(encode, _FORMATTED)
+    return _rendered(_in_parts(turns, part_bytes), trained_roles).mapInArrow(encode, _FORMATTED)
 
 
 def read_conversations(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -76,9 +84,10 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str | None = None)
         role, text = F.substring_index(turn, SEPARATOR, 1), F.substring_index(turn, SEPARATOR, -1)
         return F.struct(unescape(F.substring_index(role, START, -1)).alias("role"), unescape(text).alias("text"))
 
-    rows = decoded(formatted.select("conv_id", "ids", "loss_mask"), "formatted")
+    rows = decoded(formatted.select("conv_id", "part", "ids", "loss_mask"), "formatted")
     return decoded(rows.withColumn("ids", F.transform("ids", masked)), "loss").select(
         "conv_id",
+        "part",
         "formatted",
         F.transform(parts("formatted", END), parsed).alias("turns"),
         F.transform(parts("loss", SEPARATOR), unescape).alias("loss_texts"),
@@ -94,10 +103,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The turns with their ``part``, and with a role and a text that are never null."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    # Inside a struct, a null id joins like any other.
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key")
+    rows, number = turns.select(key, "turn", role, text), F.col("turn").cast("double")
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + len("".join(MARKERS)))
+    extents = rows.groupBy("key").agg(
+        F.ceil(size / part_bytes).alias("parts"), F.min(number).alias("first"), (F.max(number) + 1).alias("end")
+    )
+    part = F.coalesce(F.width_bucket(number, "first", "end", "parts"), F.col("parts") + 1)
+    sized = join_summary(rows, extents.where("parts > 1"), "key", "left")
+    return sized.select("key.conv_id", part.alias("part"), "turn", "role", "text")
+
+
 def _rendered(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
-    """Each conversation's ``text``, and its ``turns`` as the bytes of their header and body."""
-    role, text = (F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))) for name in ("role", "text"))
-    listed = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), text.alias("text"))
+    """The ``text`` of each conversation or part, and its ``turns`` as the bytes of their header and body."""
+    role, text = (F.make_valid_utf8(name).alias(name) for name in ("role", "text"))
+    listed = F.struct(F.isnull("turn").alias("is_last"), "turn", role, text)
 
     def rendered(turn: Column) -> Column:
         header = F.concat(F.lit(START), escape(turn["role"]), F.lit(SEPARATOR))
@@ -108,10 +132,10 @@ def _rendered(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
         sizes = (F.octet_length(turn[part]).alias(part) for part in ("header", "body"))
         return F.struct(*sizes, turn["is_trained"].alias("is_trained"))
 
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
+    conversations = turns.groupBy("conv_id", "part")
     conversations = conversations.agg(F.transform(F.sort_array(F.collect_list(listed)), rendered).alias("turns"))
     whole = F.array_join(F.transform("turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(END))), "")
-    return conversations.select("conv_id", whole.alias("text"), F.transform("turns", measured).alias("turns"))
+    return conversations.select("conv_id", "part", whole.alias("text"), F.transform("turns", measured).alias("turns"))
 
 
 def _align(turns: pa.Array, ids: pa.Array, piece_bytes: np.ndarray, train_on_end: bool) -> dict[str, pa.Array]:

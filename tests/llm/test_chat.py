@@ -1,9 +1,11 @@
-from itertools import compress
+from hashlib import sha256
+from itertools import chain, compress
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastewire.llm.chat import END, MARKERS, format_conversations, read_conversations
+from tastewire.llm.chat_digests import conversation_digests
 from tastewire.llm.tokenizer import load_tokenizer
 from tests.compare import rows
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id
@@ -39,8 +41,40 @@ def test_any_text_comes_back_and_forges_no_marker(spark):
 
 def test_odd_rows(spark):
     listed = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (None, 0, None, None)]
-    extra = {name: F.lit(name) for name in ("turns", "ids", "formatted", "is_last")}
+    extra = {name: F.lit(name) for name in ("turns", "ids", "formatted", "is_last", "part", "key")}
     read = by_id(read_conversations(format_conversations(turns(spark, listed).withColumns(extra))), "conv_id")
     assert [turn["text"] for turn in read[1]["turns"]] == ["a", "a", "b", "last"]
     assert (read[None]["turns"], read[None]["loss_texts"]) == ([{"role": "", "text": ""}], [])
     assert rows(read_conversations(format_conversations(turns(spark, [])))) == []
+    assert rows(conversation_digests(format_conversations(turns(spark, [])))) == []
+
+
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_huge_conversation_is_cut_into_parts_that_add_up_to_the_whole(spark, request, conv_id):
+    if conv_id is None:
+        request.getfixturevalue("tight_limits")
+    writer = Writer()
+    texts = [*HOSTILE, *(writer.sentence() for _ in range(400))]
+    huge = [(conv_id, 7 * turn - 50, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts)]
+    huge.append((conv_id, None, "assistant", "last"))
+    listed = turns(spark, [*huge, (2, 0, "assistant", "short")])
+    whole, cut = format_conversations(listed), format_conversations(listed, part_bytes=4000)
+
+    is_huge = F.col("conv_id").eqNullSafe(conv_id)
+    [expected], parts = whole.where(is_huge).collect(), cut.where(is_huge).orderBy("part").collect()
+    assert expected.part is None and len(parts) > 10
+    assert max(len(part.formatted.encode()) for part in parts) < 5000
+    for name in ("formatted", "ids", "loss_mask"):
+        assert list(chain.from_iterable(part[name] for part in parts)) == list(expected[name])
+
+    digests = by_id(conversation_digests(cut), "conv_id")
+    trained = "".join(text for *_, role, text in huge if role == "assistant")
+    assert digests == by_id(conversation_digests(whole), "conv_id")
+    assert digests[conv_id] == {
+        "conv_id": conv_id,
+        "n_turns": len(huge),
+        "turns_sha256": sha256("".join(f"{role}\n{text}\n" for *_, role, text in huge).encode()).hexdigest(),
+        "loss_chars": len(trained),
+        "loss_sha256": sha256(trained.encode()).hexdigest(),
+        "formatted_chars": len(expected.formatted),
+    }
