@@ -92,14 +92,14 @@ class TokenShards:
         return _each_shard(self._shards, read, f"doc_id LONG, start LONG, ids {'BINARY' if packed else 'ARRAY<INT>'}")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each ``position`` that the stream has."""
+        """The ``token_id`` at each ``position`` that the stream has. Only the planes of their shards are read."""
         wanted = np.unique(np.array(positions, np.int64))
 
         def read(shard: Shard) -> Iterator[list]:
             own = wanted[slice(*np.searchsorted(wanted, [shard.start, shard.start + shard.matrix.size]))]
             yield [own, shard.alphabet[shard.matrix.access(own - shard.start)]]
 
-        return _each_shard(self._shards, read, "position LONG, token_id INT")
+        return _each_shard(self._covering(wanted), read, "position LONG, token_id INT")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The number of ``occurrences`` of each ``token_id`` that has any."""
@@ -123,6 +123,14 @@ class TokenShards:
 
         return _each_shard(self._holding(token_ids), find, "token_id INT, position LONG, doc_id LONG, offset LONG")
 
+    def _covering(self, positions: np.ndarray) -> DataFrame:
+        """The shards with these positions, at most one each, named by a filter that the files' footers can answer."""
+        start, end = F.col("start"), F.col("start") + F.col("n_tokens")
+        covers = F.exists(F.lit(positions), lambda position: (position >= start) & (position < end))
+        places = self._shards.where(covers).select("part", "part_start").collect()
+        in_part, at_start = (F.col(name).isin([place[name] for place in places]) for name in ("part", "part_start"))
+        return self._shards.where(in_part & at_start)
+
     def _holding(self, token_ids: Sequence[int]) -> DataFrame:
         return self._shards.where(F.arrays_overlap("alphabet", F.lit(list(token_ids)).cast("array<int>")))
 
