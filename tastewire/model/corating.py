@@ -3,7 +3,8 @@
 The shared raters of all item pairs are the matrix A'A, for the user-by-item matrix A. A self-join would make a
 row for every two items of a user, so the product is computed in tiles instead. Items are hashed into blocks and
 users into shards; a task multiplies two blocks for one shard, and a second stage adds up the shards strip by
-strip and keeps only the best cells. No task's memory depends on how active a user or how popular an item is.
+strip and keeps only the best cells. The product is symmetric, so only the tiles on and above its diagonal are
+multiplied. No task's memory depends on how active a user or how popular an item is.
 """
 
 import math
@@ -55,7 +56,8 @@ def _shared_raters(placed: DataFrame, width: int, shards: int, tasks: int) -> Da
     """The counts of each tile and shard of users, in strips."""
     baskets = placed.groupBy("user_id", "block").agg(F.collect_list("place"))
     left, right = (baskets.toDF("user_id", f"{side}_block", side) for side in ("left", "right"))
-    tiled = left.join(right, "user_id").withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
+    upper = left.join(right, "user_id").where("left_block <= right_block")
+    tiled = upper.withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)))
     tile = ["left_block", "right_block", "shard"]
 
     def multiply(users: pa.Table) -> pa.Table:

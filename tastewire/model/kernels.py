@@ -109,7 +109,7 @@ def solve_non_negative(gram: pa.Array, moment: pa.Array) -> pa.Array:
 def count_shared(baskets: pa.Table, width: int, strip_rows: int) -> pa.Table:
     """One tile of A'A for a user-by-item matrix A, given each user's ``left`` and ``right`` item places.
 
-    The tile is returned in sparse strips of ``strip_rows`` rows.
+    The tile is returned in sparse strips of ``strip_rows`` rows, and so is its mirror image across the diagonal.
     """
     users, places = flatten(baskets["left"])
     right = baskets["right"].combine_chunks()
@@ -119,13 +119,20 @@ def count_shared(baskets: pa.Table, width: int, strip_rows: int) -> pa.Table:
     for place, raters in zip(rated, np.split(users[order], starts[1:])):
         tile[place] = np.bincount(right.take(raters).values.to_numpy(), minlength=width)
 
+    left_block, right_block = (baskets[name][0].as_py() for name in ("left_block", "right_block"))
+    strips = _sparse_strips(tile, left_block, right_block, strip_rows)
+    if left_block != right_block:
+        strips += _sparse_strips(tile.T, right_block, left_block, strip_rows)
+    return pa.Table.from_pylist(strips)
+
+
+def _sparse_strips(tile: np.ndarray, left_block: int, right_block: int, strip_rows: int) -> list[dict]:
     strips = []
-    for strip in np.unique(rated // strip_rows):
+    for strip in np.unique(np.flatnonzero(tile.any(axis=1)) // strip_rows):
         counts = tile[strip * strip_rows : (strip + 1) * strip_rows].ravel()
         cells = np.flatnonzero(counts).astype(np.int32)
         strips.append({"strip": int(strip), "cells": cells.tobytes(), "counts": counts[cells].tobytes()})
-    tile_key = {name: baskets[name][0].as_py() for name in ("left_block", "right_block")}
-    return pa.Table.from_pylist([tile_key | strip for strip in strips])
+    return [{"left_block": left_block, "right_block": right_block} | strip for strip in strips]
 
 
 def best_shared(parts, width: int, strip_rows: int, k: int, least_shared: int) -> pa.RecordBatch:
