@@ -23,7 +23,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the later copies of multi-line chunks, and the documents that consist of nothing else."""
+    """Remove the later copies of multi-line passages, and the documents that consist of nothing else."""
     return remove_repeated_chunks(spread(docs))
 
 

@@ -28,7 +28,7 @@ _OPTIONS = {
 }
 _OPERATORS = {
     "clean": ("Remove bad lines and the documents that lose too much.", []),
-    "dedup-lines": ("Remove the later copies of multi-line chunks.", []),
+    "dedup-lines": ("Remove the later copies of multi-line passages.", []),
     "dedup-substrings": ("Remove the later copies of all passages of 100 bytes or more.", []),
     "dedup-documents": ("Keep one document of each group of near duplicates.", []),
     "decontaminate": ("Remove the documents that hold a benchmark item.", ["benchmark"]),

@@ -1,7 +1,10 @@
-"""Line deduplication by content-defined chunks.
+"""Line deduplication by content-defined chunks and by pairs of lines.
 
 Whether a chunk ends after a line depends on the last few lines alone. A passage is therefore cut in the same places
 wherever it stands, and its copies meet as equal chunks however many lines come before them.
+
+A short passage may hold no whole chunk, and the ends of a long one share their chunks with its surroundings. Every two
+neighbouring lines are therefore compared as well: any repeated passage is covered by repeated pairs.
 """
 
 from dataclasses import dataclass
@@ -32,26 +35,21 @@ class Chunking:
 
     def chunks(self, text: Column) -> Column:
         """The chunks of ``text``. Joined by line breaks, they give it back."""
-        return let(F.split(text, _BREAK_BEFORE_TEXT), self._cut)
+        return let(_lines(text), lambda lines: let(self.bounds(lines), lambda bounds: _between(lines, bounds)))
 
-    def _cut(self, lines: Column) -> Column:
+    def bounds(self, lines: Column) -> Column:
+        """How many of ``lines`` come before each chunk, and lastly how many there are."""
         count = F.size(lines)
 
-        def bounds(marked: Column) -> Column:
+        def at_marks(marked: Column) -> Column:
             def is_bound(before: Column) -> Column:
                 inside = before.between(2, count - 2) & F.get(marked, before - 1) & ~F.get(marked, before - 2)
                 return (before == 0) | (before == count) | inside
 
             return F.filter(F.sequence(F.lit(0), count), is_bound)
 
-        def between(ends: Column) -> Column:
-            def chunk(end: Column, place: Column) -> Column:
-                return F.array_join(F.slice(lines, F.get(ends, place) + 1, end - F.get(ends, place)), "\n")
-
-            return F.transform(F.slice(ends, 2, F.size(ends)), chunk)
-
         hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_PRIME)))
-        return let(let(let(hashes, self._marks), bounds), between)
+        return let(let(hashes, self._marks), at_marks)
 
     def _marks(self, hashes: Column) -> Column:
         def is_marked(_: Column, place: Column) -> Column:
@@ -62,37 +60,91 @@ class Chunking:
 
 
 def find_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """For each row of ``docs``: ``n_chunks``, the numbers from 0 of its ``removed_chunks``, and its ``kept_text``.
+    """For each row of ``docs``: ``n_chunks``, its ``removed_chunks`` and ``removed_lines`` from 0, and ``kept_text``.
 
-    Of the chunks with two or more lines of text that are equal byte for byte, only the first in the corpus stays,
-    be the others in the same document or in later ones. A text of one line is never touched. A null text is empty,
-    and rows without an id or with a shared one are ordered as :mod:`tastewire.llm.documents` says.
+    Of the passages with two or more lines of text that are equal byte for byte, all but the first in the corpus go,
+    be they in the same document or in later ones. ``removed_chunks`` are the chunks that equal an earlier chunk, and
+    ``removed_lines`` are all lines that go, in those or elsewhere. Blank lines count and go with the line before them.
+
+    Passages are judged on the input, and a line that stands nowhere earlier always stays. A text of one line is never
+    touched. A null text is empty, and rows without an id or with a shared one are ordered as
+    :mod:`tastewire.llm.documents` says.
     """
     sizes = F.size("chunks").cast("long").alias("n_chunks")
-    return _deduplicated(keyed(docs), chunking).select("doc_id", sizes, "removed_chunks", "kept_text")
+    return _deduplicated(keyed(docs), chunking).select("doc_id", sizes, "removed_chunks", "removed_lines", "kept_text")
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """``docs`` without the chunks that :func:`find_repeated_chunks` removes, and without rows that lose them all."""
+    """``docs`` without the lines that :func:`find_repeated_chunks` removes, and without rows that lose them all."""
     rows = _deduplicated(keyed(docs), chunking)
-    return restored(rows.where(F.size("removed_chunks") < F.size("chunks")), docs, "kept_text")
+    return restored(rows.where(F.size("removed_lines") < F.size("lines")), docs, "kept_text")
 
 
 def _deduplicated(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Documents learn which of their chunks came first, so the copies of a hot chunk are never joined to it."""
-    chunks = chunking.chunks(F.col("text"))
-    pieces = rows.select(*DOCUMENT_KEY, F.posexplode_outer(chunks).alias("number", "chunk"))
-    # The hash makes the sort cheap, and the bytes decide.
-    firsts = pieces.groupBy(F.xxhash64("chunk"), "chunk").agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first"))
-    originals = materialize(firsts.select("first.*").groupBy(DOCUMENT_KEY).agg(F.collect_list("number").alias("own")))
-
-    rows = with_computed(rows.join(originals, DOCUMENT_KEY, "left"), chunks=chunks)
-    numbers = F.sequence(F.lit(0), F.size("chunks") - 1)
-    copies = F.array_except(numbers, F.coalesce("own", F.array()))
-    rows = with_computed(rows, removed_chunks=F.filter(copies, lambda number: _has_lines(F.get("chunks", number))))
-    kept = F.transform(F.array_except(numbers, "removed_chunks"), lambda number: F.get("chunks", number))
+    """Documents learn which of their chunks and pairs came first, so the copies of a hot one are never joined to it."""
+    text, lines, bounds = F.col("text"), F.col("lines"), F.col("bounds")
+    own_chunks = _firsts(rows, chunking.chunks(text), "own_chunks")
+    own_pairs = _firsts(rows, let(_lines(text), _pairs), "own_pairs")
+    rows = rows.join(own_chunks, DOCUMENT_KEY, "left").join(own_pairs, DOCUMENT_KEY, "left")
+
+    rows = with_computed(rows, lines=_lines(text))
+    rows = with_computed(rows, bounds=chunking.bounds(lines), pairs=_pairs(lines))
+    rows = with_computed(rows, chunks=_between(lines, bounds))
+    rows = with_computed(rows, removed_chunks=_copies("chunks", "own_chunks"))
+
+    def of_chunk(number: Column) -> Column:
+        return F.sequence(F.get(bounds, number), F.get(bounds, number + 1) - 1)
+
+    def of_pair(number: Column) -> Column:
+        # In a run of equal lines the first pair stays whole. Blank lines that open a text go with its first line.
+        overlaps_equal = F.get("pairs", number) == F.get("pairs", number - 1)
+        opens_text = (number == 1) & ~F.get(lines, 0).rlike(r"\S")
+        return F.sequence(F.when(overlaps_equal, number + 1).when(opens_text, 0).otherwise(number), number + 1)
+
+    removed = F.concat(F.transform("removed_chunks", of_chunk), F.transform(_copies("pairs", "own_pairs"), of_pair))
+    rows = with_computed(rows, removed_lines=F.sort_array(F.array_distinct(F.flatten(removed))))
+    kept = F.transform(F.array_except(_numbers("lines"), "removed_lines"), lambda number: F.get(lines, number))
     return rows.withColumn("kept_text", F.array_join(kept, "\n"))
 
 
-def _has_lines(chunk: Column) -> Column:
-    return chunk.rlike(r"\S[^\S\n]*+\n\s*+\S")
+def _firsts(rows: DataFrame, passages: Column, name: str) -> DataFrame:
+    """For each document, under ``name``, the numbers of those of its ``passages`` that equal no earlier one."""
+    pieces = rows.select(*DOCUMENT_KEY, F.posexplode_outer(passages).alias("number", "passage"))
+    # The hash makes the sort cheap, and the bytes decide.
+    groups = pieces.groupBy(F.xxhash64("passage"), "passage")
+    firsts = groups.agg(F.min(F.struct(*DOCUMENT_KEY, "number")).alias("first"))
+    return materialize(firsts.select("first.*").groupBy(DOCUMENT_KEY).agg(F.collect_list("number").alias(name)))
+
+
+def _copies(passages: str, firsts: str) -> Column:
+    """The numbers of the ``passages`` that have several lines of text and are not among the ``firsts``."""
+    later = F.array_except(_numbers(passages), F.coalesce(firsts, F.array()))
+    return F.filter(later, lambda number: _has_lines(F.get(passages, number)))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, _BREAK_BEFORE_TEXT)
+
+
+def _between(lines: Column, bounds: Column) -> Column:
+    def chunk(end: Column, place: Column) -> Column:
+        return F.array_join(F.slice(lines, F.get(bounds, place) + 1, end - F.get(bounds, place)), "\n")
+
+    return F.transform(F.slice(bounds, 2, F.size(bounds)), chunk)
+
+
+def _pairs(lines: Column) -> Column:
+    """Each line with the next. Blank lines after the two belong to their surroundings and are left out."""
+
+    def pair(second: Column, place: Column) -> Column:
+        return F.concat_ws("\n", F.get(lines, place), F.substring_index(second, "\n", 1))
+
+    return F.transform(F.slice(lines, 2, F.size(lines)), pair)
+
+
+def _numbers(items: str) -> Column:
+    return F.transform(items, lambda _, number: number)
+
+
+def _has_lines(passage: Column) -> Column:
+    return passage.rlike(r"\S[^\S\n]*+\n\s*+\S")

@@ -61,9 +61,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of line chunks, how many repeat an earlier one, and its text without those."""
+    """Each document's number of line chunks, how many repeat an earlier one, how many lines go, and what stays."""
     return find_repeated_chunks(_documents(spark, data_dir)).select(
-        "doc_id", "n_chunks", F.size("removed_chunks").cast("long").alias("n_removed"), "kept_text"
+        "doc_id",
+        "n_chunks",
+        F.size("removed_chunks").cast("long").alias("n_removed"),
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        "kept_text",
     )
 
 

@@ -11,6 +11,10 @@ def chunks_of(spark, texts):
     return [row[1] for row in rows(chunks)]
 
 
+def kept_of(spark, texts):
+    return [row[-1] for row in rows(find_repeated_chunks(documents(spark, enumerate(texts))))]
+
+
 def lines_of_text(chunk):
     return sum(bool(line.strip()) for line in chunk.encode().split(b"\n"))
 
@@ -41,6 +45,20 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark):
     assert kept[1].startswith(own[1]) and kept[1].endswith(motto) and lines_of_text(kept[1]) < 25
 
 
+def test_short_passages_go_whole_however_far_they_are_shifted(spark):
+    writer = Writer()
+    passages = [writer.text(lines) for lines in range(2, 9)]
+    framed = [(writer.text(shift), passage, writer.text(2)) for passage in passages for shift in range(1, 9)]
+    kept = kept_of(spark, [*passages, *("\n".join(parts) for parts in framed)])
+    assert kept == [*passages, *(f"{before}\n{after}" for before, _, after in framed)]
+
+
+def test_blank_lines_around_a_passage_do_not_hide_it(spark):
+    texts = ["a\nb\n\nc", "d\na\nb\ne", "\n\na\nb\n", "a\n\nb", "\n\na", "\n\na"]
+    kept = rows(remove_repeated_chunks(documents(spark, enumerate(texts))))
+    assert kept == [(0, texts[0]), (1, "d\ne"), *list(enumerate(texts))[3:]]
+
+
 def test_odd_rows(spark):
     text = Writer().text(30)
     stay = [*enumerate(ODD_TEXTS), (20, text), (20, text), (20, "same id"), (21, None), (22, "")]
@@ -50,14 +68,23 @@ def test_odd_rows(spark):
     assert rows(find_repeated_chunks(documents(spark, []))) == []
 
 
-def test_the_query_equals_one_pass_over_the_chunks(spark, small):
-    listed, seen, expected = stored_documents(small), set(), []
-    for (doc_id, _), chunks in zip(listed, chunks_of(spark, [text for _, text in listed])):
-        kept = []
+def test_the_query_equals_one_pass_over_the_chunks_and_pairs(spark, small):
+    listed, seen_chunks, seen_pairs, expected = stored_documents(small), set(), {}, []
+    for (doc_id, text), chunks in zip(listed, chunks_of(spark, [text for _, text in listed])):
+        lines, gone, copies, start = text.split("\n"), set(), 0, 0
         for chunk in chunks:
-            if chunk not in seen or lines_of_text(chunk) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        expected.append((doc_id, len(chunks), len(chunks) - len(kept), "\n".join(kept)))
-    assert any(row[2] for row in expected)
+            end = start + chunk.count("\n") + 1
+            if chunk in seen_chunks and lines_of_text(chunk) >= 2:
+                gone.update(range(start, end))
+                copies += 1
+            seen_chunks.add(chunk)
+            start = end
+        filled = [place for place, line in enumerate(lines) if lines_of_text(line)]
+        for first, second, end in zip(filled, filled[1:], [*filled[2:], len(lines)]):
+            places = set(range(0 if first == filled[0] else first, end))
+            owner, original = seen_pairs.setdefault(tuple(lines[first : second + 1]), (doc_id, places))
+            gone |= places - original if owner == doc_id else places
+        kept = "\n".join(line for place, line in enumerate(lines) if place not in gone)
+        expected.append((doc_id, len(chunks), copies, len(gone & {0, *filled}), kept))
+    assert any(row[2] for row in expected) and any(row[3] and not row[2] for row in expected)
     assert rows(repeated_line_chunks(spark, small)) == expected
