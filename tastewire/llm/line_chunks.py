@@ -1,7 +1,7 @@
 """Line deduplication by content-defined chunks and by pairs of lines.
 
-Whether a chunk ends after a line depends on the last few lines alone. A passage is therefore cut in the same places
-wherever it stands, and its copies meet as equal chunks however many lines come before them.
+Where a chunk ends depends on the lines around it alone. A passage is therefore cut in the same places wherever it
+stands, and its copies meet as equal chunks however many lines come before them.
 
 A short passage may hold no whole chunk, and the ends of a long one share their chunks with its surroundings. Every two
 neighbouring lines are therefore compared as well: any repeated passage is covered by repeated pairs.
@@ -27,11 +27,18 @@ class Chunking:
     """A line is marked if the rolling hash of the last ``window`` lines is a multiple of ``divisor``.
 
     A chunk ends at a marked line that follows an unmarked one, unless only one line would be left after it.
-    Chunks so have at least two lines, and by default four or five on average.
+    A stretch between such ends is cut further into equal steps: the least distance from 2 to ``longest`` at which a
+    rolling hash repeats in it, or else ``longest``. Periodic text so falls into equal chunks. A last single line
+    stays with the chunk before it, so chunks have 2 to ``longest + 1`` lines, and by default four or five on average.
     """
 
     window: int = 2
     divisor: int = 3
+    longest: int = 8
+
+    def __post_init__(self):
+        if self.longest < 2:
+            raise ValueError("longest must be at least 2")
 
     def chunks(self, text: Column) -> Column:
         """The chunks of ``text``. Joined by line breaks, they give it back."""
@@ -48,15 +55,34 @@ class Chunking:
 
             return F.filter(F.sequence(F.lit(0), count), is_bound)
 
+        def all_bounds(rolled: Column) -> Column:
+            ends = let(F.transform(rolled, lambda value: value % self.divisor == 0), at_marks)
+            return F.array_append(let(ends, lambda ends: self._starts(rolled, ends)), count)
+
         hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_PRIME)))
-        return let(let(hashes, self._marks), at_marks)
+        return let(let(hashes, self._rolled), all_bounds)
+
+    def _starts(self, rolled: Column, ends: Column) -> Column:
+        def of_stretch(end: Column, place: Column) -> Column:
+            start = F.get(ends, place)
+            step = let(F.slice(rolled, start + 1, end - start), self._step)
+            return F.when(end - start < 4, F.array(start)).otherwise(F.sequence(start, end - 2, step))
+
+        return F.flatten(F.transform(F.slice(ends, 2, F.size(ends)), of_stretch))
+
+    def _step(self, rolled: Column) -> Column:
+        def repeats_at(distance: Column) -> Column:
+            return F.exists(_numbers(rolled), lambda place: F.get(rolled, place) == F.get(rolled, place + distance))
+
+        period = F.get(F.filter(F.sequence(F.lit(2), F.lit(self.longest)), repeats_at), 0)
+        return F.coalesce(F.when(F.size(F.array_distinct(rolled)) < F.size(rolled), period), F.lit(self.longest))
 
-    def _marks(self, hashes: Column) -> Column:
-        def is_marked(_: Column, place: Column) -> Column:
+    def _rolled(self, hashes: Column) -> Column:
+        def up_to(_: Column, place: Column) -> Column:
             window = (F.coalesce(F.get(hashes, place - back), F.lit(0)) for back in reversed(range(self.window)))
-            return reduce(lambda rolled, line: (rolled * _BASE + line) % _PRIME, window) % self.divisor == 0
+            return reduce(lambda rolled, line: (rolled * _BASE + line) % _PRIME, window)
 
-        return F.transform(hashes, is_marked)
+        return F.transform(hashes, up_to)
 
 
 def find_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -142,7 +168,7 @@ def _pairs(lines: Column) -> Column:
     return F.transform(F.slice(lines, 2, F.size(lines)), pair)
 
 
-def _numbers(items: str) -> Column:
+def _numbers(items: Column | str) -> Column:
     return F.transform(items, lambda _, number: number)
 
 

@@ -59,6 +59,24 @@ def test_blank_lines_around_a_passage_do_not_hide_it(spark):
     assert kept == [(0, texts[0]), (1, "d\ne"), *list(enumerate(texts))[3:]]
 
 
+def test_no_chunk_is_long(spark):
+    writer = Writer()
+    texts = [writer.text(3000), *("\n".join([writer.text(period)] * 40) for period in range(1, 13))]
+    chunked = chunks_of(spark, texts)
+    assert ["\n".join(chunks) for chunks in chunked] == texts
+    assert {lines_of_text(chunk) for chunks in chunked for chunk in chunks} == set(range(2, 10))
+
+
+def test_periodic_text_falls_into_equal_chunks_and_keeps_its_first_copy(spark):
+    writer = Writer()
+    blocks = [writer.text(period) for period in (1, 2, 3) for _ in range(9)]
+    docs = documents(spark, enumerate("\n".join([block] * 181) for block in blocks))
+    for block, (_, n_chunks, removed, _, kept) in zip(blocks, rows(find_repeated_chunks(docs)), strict=True):
+        # Up to two chunks lead in to the first of the equal ones, and the last chunk takes what is left.
+        assert n_chunks >= 90 and set(range(3, n_chunks - 1)) <= set(removed)
+        assert kept == (block if "\n" in block else f"{block}\n{block}")
+
+
 def test_odd_rows(spark):
     text = Writer().text(30)
     stay = [*enumerate(ODD_TEXTS), (20, text), (20, text), (20, "same id"), (21, None), (22, "")]
