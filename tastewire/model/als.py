@@ -1,4 +1,4 @@
-"""Non-negative alternating least squares, by MLlib."""
+"""Non-negative alternating least squares, by MLlib or, if that shuffles less, by rounds over the users' baskets."""
 
 import logging
 import math
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastewire.functions.vectors import mean_vector
-from tastewire.model.factors import SIDES, FactorModel
+from tastewire.model.baskets import Baskets, equation_cells
+from tastewire.model.factors import SIDES, FactorModel, vector_bytes
 from tastewire.model.fold_in import REGULARISATION, best_vectors
 from tastewire.operators.frames import by_side, lookup, numbered_in_blocks
 from tastewire.operators.ratings import SEED
 from tastewire.schemas import PAIR
-from tastewire.session import als_blocks, cores, rows_per_task
+from tastewire.session import als_blocks, cores, fits_broadcast, rows_per_task
 from tastewire.storage.scratch import materialize, shared_folder
 from tastewire.storage.tables import literal_rows
 
@@ -25,6 +26,7 @@ _INT_RANGE = (-(2**31), 2**31 - 1)
 _ROWS_WORTH_A_BLOCK = 25_000
 _ROWS_WORTH_A_SPLIT = 250_000
 _SLOT_BYTES = 64
+_MOST_EQUATION_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,9 @@ class TrainingSet:
     MLlib takes only 32-bit ids and holds all ratings of an id in one task. Where either would hurt, that side's
     ids are mapped to *slots*, and an id with more than one task's share of the ratings is dealt out over several.
     After the fit such an id is solved again as one vector over all of its ratings.
+
+    If users far outnumber items, MLlib only draws the starting vectors and the rounds run over :class:`Baskets`.
+    The model is the same but for rounding.
     """
 
     def __init__(self, ratings: DataFrame, blocks: int | None = None):
@@ -77,6 +82,7 @@ class TrainingSet:
         mapped = (side for side, row in self._sides.items() if row.has_wide_ids or side in self._split_sides)
         self._slots = {side: self._number(side) for side in mapped}
         self.slotted = self._deal()
+        self._baskets = Baskets(self.slotted, self._blocks) if self.size and self._has_few_items() else None
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Fit a model and log how long it took. No ratings give a model that knows nobody."""
@@ -88,14 +94,31 @@ class TrainingSet:
         estimator = ALS(userCol="user_slot", itemCol="item_slot", nonnegative=True, seed=settings.seed)
         estimator.setParams(rank=settings.rank, maxIter=settings.iterations, regParam=settings.regularisation)
         started = time.monotonic()
-        fitted = estimator.setNumBlocks(settings.blocks or self._blocks).fit(self.slotted)
-        users = self._by_id("user", fitted.userFactors, settings.rank)
-        model = FactorModel(users, self._by_id("item", fitted.itemFactors, settings.rank), settings.rank)
+        fitted = self._alternate(estimator.setNumBlocks(settings.blocks or self._blocks), settings)
+        users, items = (self._by_id(side, factors, settings.rank) for side, factors in zip(SIDES, fitted))
+        model = FactorModel(users, items, settings.rank)
         for side in self._split_sides:
             model = self._solve_hot_ids(model, side, settings.regularisation)
         log.info("fitted %s on %d ratings in %.2f s", settings, self.size, time.monotonic() - started)
         return model
 
+    def _alternate(self, estimator: ALS, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+        """The user and the item factors, by slot."""
+        # Without a penalty the equations may be singular, which only MLlib's solver accepts.
+        if self._baskets and self._has_few_items(settings.rank) and settings.regularisation and settings.iterations:
+            start = estimator.setMaxIter(0).fit(self._baskets.one_rating_each()).userFactors
+            return self._baskets.alternate(start, settings.rank, settings.iterations, settings.regularisation)
+        fitted = estimator.fit(self.slotted)
+        return fitted.userFactors, fitted.itemFactors
+
+    def _has_few_items(self, rank: int = AlsSettings.rank) -> bool:
+        """Whether a task can hold all items' equations, and these are less to shuffle than MLlib's vectors."""
+        items = self._sides["item"].ids + self._most_splits
+        equation_bytes = items * equation_cells(rank) * 8
+        vector_copies = sum(min(self.size, side.ids * self._blocks) for side in self._sides.values())
+        fits = equation_bytes <= _MOST_EQUATION_BYTES and fits_broadcast(self.spark, vector_bytes(items, rank))
+        return fits and equation_bytes * self._blocks < vector_copies * rank * 4
+
     @property
     def _most_splits(self) -> int:
         """A bound on the split ids of a side, and on the slots that they add."""
@@ -126,7 +149,7 @@ class TrainingSet:
         return materialize(dealt) if self._slots else dealt
 
     def _by_id(self, side: str, factors: DataFrame, rank: int) -> DataFrame:
-        """MLlib's factors under the original ids, written down so that a lost executor costs no second fit.
+        """Fitted factors under the original ids, written down so that a lost executor costs no second fit.
 
         An id with several slots starts from their mean.
         """

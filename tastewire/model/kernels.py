@@ -5,13 +5,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry these few functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scores are computed in pieces that stay in the processor's cache.
+# The work is done in pieces that stay in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
+_RATINGS_AT_ONCE = 1 << 15
+_SYSTEMS_AT_ONCE = 1 << 8
+_BLOCK_PIVOTS = 8
 
 
 class Vectors(NamedTuple):
@@ -36,6 +40,11 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, unit: bool = False) -> np.ndarr
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) if unit else matrix
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def as_vectors(block: pa.Table | pa.RecordBatch, cosine: bool) -> Vectors:
     block = block.sort_by("id")
     matrix = as_matrix(block["features"], cosine)
@@ -81,16 +90,21 @@ def top_matches(queries: pa.Table | pa.RecordBatch, candidates: Vectors, k: int,
 
 
 def solve_non_negative(gram: pa.Array, moment: pa.Array) -> pa.Array:
-    """For each row, the x >= 0 that minimises x'Gx - 2m'x, given the upper triangle of a positive definite G.
-
-    This is Murty's least-index pivoting, which reaches the exact solution in finitely many steps.
-    """
+    """For each row, the x >= 0 that minimises x'Gx - 2m'x, given the upper triangle of a positive definite G."""
     target = as_matrix(moment)
     size, rank = target.shape
     upper = np.triu_indices(rank)
     matrix = np.empty((size, rank, rank))
     matrix[:, upper[0], upper[1]] = matrix[:, upper[1], upper[0]] = as_matrix(gram)
+    return as_lists(_minimisers(matrix, target))
 
+
+def _minimisers(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The first steps exchange all wrong entries at once, which settles nearly every system but may cycle.
+
+    Later ones are Murty's least-index pivoting, which reaches the exact solution in finitely many steps.
+    """
+    (size, rank), steps = target.shape, 0
     solution, free, todo = np.zeros((size, rank)), np.ones((size, rank), bool), np.arange(size)
     while len(todo):
         mask = free[todo]
@@ -101,9 +115,69 @@ def solve_non_negative(gram: pa.Array, moment: pa.Array) -> pa.Array:
         noise = 1e-11 * np.abs(target[todo]).max(axis=1, keepdims=True)
         wrong = np.where(mask, solution[todo] < 0, slope < -noise)
         unsolved = wrong.any(axis=1)
-        todo = todo[unsolved]
-        free[todo, wrong[unsolved].argmax(axis=1)] ^= True
-    return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * rank, np.abs(solution).ravel())
+        todo, wrong, steps = todo[unsolved], wrong[unsolved], steps + 1
+        free[todo] ^= wrong if steps <= _BLOCK_PIVOTS else wrong & (wrong.cumsum(axis=1) == 1)
+    return np.abs(solution)
+
+
+def solve_users(baskets: pa.RecordBatch, items: pa.Table, regularisation: float) -> np.ndarray:
+    """The best non-negative vector for each basket of ``items`` and ``ratings``, given the item factors."""
+    lengths, places, ratings = _unpack(baskets, items)
+    return _solve(_normal_equations(lengths, places, ratings, as_matrix(items["features"])), regularisation)
+
+
+def item_equations(baskets: pa.RecordBatch, items: pa.Table, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the rated ``items``, and the upper triangles of what these ``users`` add to their equations."""
+    lengths, places, ratings = _unpack(baskets, items)
+    order = np.argsort(places.astype(np.min_scalar_type(len(items))), kind="stable")
+    raters, counts = np.repeat(np.arange(len(users)), lengths), np.bincount(places)
+    rated = np.flatnonzero(counts)
+    sums = _normal_equations(counts[rated], raters[order], ratings[order], users)
+    upper = np.flatnonzero(np.triu(np.ones(sums.shape[1:])))
+    return rated, sums.reshape(len(rated), -1).take(upper, axis=1)
+
+
+def solve_items(parts: pa.Table, rank: int, regularisation: float) -> pa.Table:
+    """Add up the packed ``sums`` of :func:`item_equations` by their ``ids``, and solve for each id's ``features``."""
+    ids, upper = np.unique(flatten(parts["ids"])[1]), np.triu_indices(rank + 1)
+    totals = np.zeros((len(ids), len(upper[0])))
+    for own, sums in zip(parts["ids"], parts["sums"]):
+        totals[np.searchsorted(ids, own.values.to_numpy())] += np.frombuffer(sums.as_buffer()).reshape(len(own), -1)
+    equations = np.empty((len(ids), rank + 1, rank + 1))
+    equations[:, upper[0], upper[1]] = equations[:, upper[1], upper[0]] = totals
+    return pa.table({"id": ids, "features": as_lists(_solve(equations, regularisation))})
+
+
+def _unpack(baskets: pa.RecordBatch, items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each basket's length, and each rating's place among the ``items`` and value."""
+    places = pc.index_in(baskets["items"].flatten(), items["id"].combine_chunks())
+    return baskets["items"].value_lengths().to_numpy(), places.to_numpy(), baskets["ratings"].flatten().to_numpy()
+
+
+def _normal_equations(lengths: np.ndarray, places: np.ndarray, ratings: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    """[[X'X, X'r], [r'X, n]] for each run of n ratings r, where X holds the rows of ``fixed`` at their ``places``."""
+    widened, starts = np.column_stack([fixed, np.zeros(len(fixed))]), np.cumsum(lengths) - lengths
+    sums = np.empty((len(lengths), widened.shape[1], widened.shape[1]))
+    # Runs of equal length make one stack of matrix products.
+    for length in np.unique(lengths):
+        runs, total = np.flatnonzero(lengths == length), 0
+        step = max(1, _RATINGS_AT_ONCE // len(runs))
+        for first in range(0, length, step):
+            taken = starts[runs, None] + np.arange(first, min(length, first + step))
+            stack = widened.take(places[taken], axis=0)
+            stack[..., -1] = ratings[taken]
+            total += stack.transpose(0, 2, 1) @ stack
+        sums[runs] = total
+    sums[:, -1, -1] = lengths
+    return sums
+
+
+def _solve(equations: np.ndarray, regularisation: float) -> np.ndarray:
+    """The non-negative solutions of :func:`_normal_equations` in single precision, with a penalty per rating."""
+    penalty = regularisation * np.eye(equations.shape[1] - 1)
+    pieces = np.split(equations, range(_SYSTEMS_AT_ONCE, len(equations), _SYSTEMS_AT_ONCE))
+    solved = [_minimisers(piece[:, :-1, :-1] + piece[:, -1:, -1:] * penalty, piece[:, -1, :-1]) for piece in pieces]
+    return np.concatenate(solved, dtype=np.float32)
 
 
 def count_shared(baskets: pa.Table, width: int, strip_rows: int) -> pa.Table:
