@@ -5,8 +5,11 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
+from tastewire.jobs.training import refresh_model
 from tastewire.model.als import AlsSettings, TrainingSet
 from tastewire.model.baskets import Baskets
+from tastewire.model.factors import FactorModel
+from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
 from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK
 from tests.compare import pandas_of, settings
@@ -60,3 +63,22 @@ def test_rounds_over_baskets_give_the_model_that_mllib_gives(spark, monkeypatch,
     own, mllib = (fit.set_index(["side", "entity_id", "dim"]).sort_index().weight for fit in fits)
     assert calls == [0] and own.index.equals(mllib.index)
     np.testing.assert_allclose(own, mllib, atol=1e-3)
+
+
+def as_events(ratings):
+    """``rated_at`` is taken as tenths of a second."""
+    times = "string(timestamp_seconds(rated_at div 10)) AS sent_at", "timestamp_millis(rated_at * 100) AS arrived_at"
+    return ratings.selectExpr("user_id", "item_id", "rating", *times)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "model"))
+    factors = (spark.range(1).selectExpr(f"id AS {side}_id", "array(1F) AS features") for side in ("user", "item"))
+    store.save(FactorModel(*factors, 1))
+    return store
+
+
+def test_a_refresh_does_not_shuffle_user_vectors_in_every_round(spark, store):
+    with shuffling_less_than_user_vectors(spark, 10_000, weights_per_user=100):
+        assert refresh_model(crowd(spark, 10_000), as_events(crowd(spark, 100)), store).count() == 10_030
