@@ -1,5 +1,6 @@
 """Spark sessions, and the settings by which the library sizes its work."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ ROWS_PER_TRIGGER = "spark.tastewire.rowsPerTrigger"
 # About twice a row's size on the heap, which leaves the other half of the memory to the tasks.
 _BYTES_PER_STATE_ROW = 500
 _LEAST_ROWS_PER_TRIGGER = 100_000
+# An event falls into three sliding windows, or under three alert rules.
+_GROUPS_PER_EVENT = 3
 
 
 def build_session(name: str = "tastewire", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,10 +50,26 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many ratings or graph edges a task may hold in memory. Larger groups are split."""
+    """How many ratings, graph edges or partial sums a task may hold in memory. Larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def aggregation_settings(spark: SparkSession, events: int) -> dict[str, str]:
+    """Settings under which no task that groups so many ``events`` holds much more than :func:`rows_per_task` sums.
+
+    Spark sizes tasks by compressed bytes, but an event of a few bytes takes hundreds in a hash table.
+    There are no settings if one task per core is small enough.
+    """
+    tasks = math.ceil(events * _GROUPS_PER_EVENT / rows_per_task(spark))
+    if tasks <= cores(spark):
+        return {}
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+
+
 def als_blocks(spark: SparkSession) -> int | None:
     """The number of blocks that every fit of this session is to use, if one is set."""
     return int(spark.conf.get(ALS_BLOCKS, "0")) or None

@@ -21,6 +21,7 @@ from tastewire.functions.validity import is_complete
 from tastewire.operators.batches import BATCH_SECONDS, as_tallies
 from tastewire.operators.frames import union_all
 from tastewire.schemas import EVENT_FIELDS
+from tastewire.session import aggregation_settings, default_settings
 from tastewire.storage.scratch import materialize, scratch_scope
 from tastewire.storage.tables import literal_rows
 from tastewire.streaming.job import StreamJob
@@ -36,6 +37,8 @@ _EVENT = (
 _TAKEN = f"{_EVENT}, pulse BIGINT"
 _HELD = f"{_TAKEN}, clock BIGINT"
 _START_OF_TIME = -62_135_596_800 * MICROS
+# Tasks cannot share a Parquet row group, which would otherwise hold millions of events.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "250000"}
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,8 @@ class BatchFeed(StreamJob):
     @scratch_scope()
     def _advance(self, taken: DataFrame, trigger: int) -> None:
         started, arrival = time.monotonic(), F.unix_seconds("arrived_at")
-        taken = materialize(taken, self.spark).withColumn("is_fresh", F.lit(True))
+        with default_settings(taken.sparkSession, _SMALL_FILES):
+            taken = materialize(taken, self.spark).withColumn("is_fresh", F.lit(True))
         rows = union_all(self._held.before(trigger).withColumn("is_fresh", F.lit(False)), taken)
         parts = self._summarise(rows)
         before, clock, pulse = self._clocks(parts)
@@ -136,8 +140,9 @@ class BatchFeed(StreamJob):
             events = events.where(~is_late)
         has_fresh = any(is_fresh for _, is_fresh in firsts)
         has_closed = any(max(first, closed_from) < closed_until for first, _ in firsts)
-        for job in self.jobs:
-            job.handle(Step(trigger, started, events, closed_from, closed_until, has_fresh, has_closed))
+        with default_settings(self.spark, aggregation_settings(self.spark, sum(part.row_count for part in parts))):
+            for job in self.jobs:
+                job.handle(Step(trigger, started, events, closed_from, closed_until, has_fresh, has_closed))
 
         if firsts or clock > before:
             kept = events.where(arrival >= closed_until - max(job.memory for job in self.jobs)).drop("is_fresh")
@@ -148,6 +153,7 @@ class BatchFeed(StreamJob):
     def _summarise(rows: DataFrame) -> list[Row]:
         """One row for the held and one for the fresh rows of each topic partition."""
         parts = rows.groupBy("is_fresh", "partition_no").agg(
+            F.count("*").alias("row_count"),
             F.max(F.unix_micros("arrived_at")).alias("last_record"),
             F.min(F.when(is_complete(EVENT_FIELDS), F.unix_seconds("arrived_at"))).alias("first_event"),
             F.max("pulse").alias("pulse"),

@@ -4,14 +4,16 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tastewire.operators.alerts import Thresholds, high_rated, window_spikes
 from tastewire.operators.windows import SESSION_GAP, Sliding, item_windows, user_bursts, user_sessions, window_audience
 from tastewire.storage.tables import read_output
+from tastewire.streaming.batching import BatchJob, Step
 from tastewire.streaming.clock import on_arrival_clock
 from tastewire.streaming.job import NO_EMPTY_TRIGGERS, StreamJob
-from tastewire.streaming.sinks import UpsertTable
+from tastewire.streaming.sinks import AppendTable, UpsertTable
 
 _BOUNDS = "window_start TIMESTAMP, window_end TIMESTAMP"
 _ITEM_WINDOW = f"{_BOUNDS}, item_id BIGINT, interaction_count BIGINT, avg_rating DOUBLE, trending_score DOUBLE"
@@ -50,18 +52,30 @@ class HighRatedWindows(ClosedWindows):
         return high_rated(item_windows(events, "arrived_at"), self.threshold)
 
 
-class UserSpikeWindows(ClosedWindows):
-    """Keeps the sliding windows in which a user is too active, even if a batch boundary cuts the burst in two."""
+class UserSpikeWindows(BatchJob):
+    """Keeps the sliding windows in which a user is too active, even if a batch boundary cuts the burst in two.
+
+    There are more user windows than events, and few are spikes. So they are not kept as state, but counted once, in
+    the trigger that closes them.
+    """
 
     name = "user_spike_windows"
     schema = f"{_BOUNDS}, user_id BIGINT, interactions_count BIGINT, missed_by_batches BOOLEAN"
+    memory = Sliding().length - Sliding().slide
 
     def __init__(self, spark: SparkSession, folder: str, threshold: int = Thresholds.activity):
         super().__init__(spark, folder)
         self.threshold = threshold
+        self._spikes = AppendTable(self.folder / self.name, self.schema)
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        return window_spikes(user_bursts(events, "arrived_at"), self.threshold)
+    def handle(self, step: Step) -> None:
+        if step.has_closed:
+            closes = F.unix_seconds("window_end").between(step.closed_from + 1, step.closed_until)
+            bursts = user_bursts(step.events, "arrived_at").where(closes)
+            self._spikes.append(window_spikes(bursts, self.threshold), step.trigger)
+
+    def result(self) -> DataFrame:
+        return self._spikes.read()
 
 
 class WindowAudience(ClosedWindows):

@@ -411,3 +411,16 @@ def test_one_failing_job_stops_the_others(spark, inbox, output):
     with pytest.raises(Exception, match="disk full"):
         run_live([DecayedTrending(spark, str(output)), Failing(spark, str(output))], inbox.stream(), "100 milliseconds")
     assert spark.streams.active == []
+
+
+def test_spike_windows_span_triggers_without_a_state_row_per_user_and_window(spark, inbox, output):
+    job = UserSpikeWindows(spark, str(output))
+    inbox.add([event(1, 7, 3.0, 0)] * 6 + [event(user, 7, 3.0, 1) for user in range(2, 50)] + [event(2, 7, 3.0, 35)])
+    with running([job], inbox.stream(), AVAILABLE_NOW) as (query,):
+        query.awaitTermination()
+        assert sum(state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators) == 0
+    inbox.feed(job, [event(1, 7, 3.0, 29)] * 5)
+    assert rows(job.result()) == []
+    for arrived in (40, 100):
+        inbox.feed(job, [event(2, 7, 3.0, arrived)])
+        assert rows(job.result()) == [(0, 30, 1, 11, True)]
