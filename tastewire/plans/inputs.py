@@ -6,15 +6,22 @@ from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
 from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.ratings import valid_ratings
+from tastewire.session import aggregation_settings, with_default_settings
 from tastewire.storage.scratch import scratch_folder, scratch_scope
 from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.run import run_replay
 
 
+def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of ``interactions``, to be read and grouped in tasks that do not grow with the table."""
+    sizing = aggregation_settings(spark, read_table(spark, data_dir, "interactions").count())
+    return read_table(with_default_settings(spark, sizing), data_dir, "interactions")
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of ``interactions``."""
-    return complete_events(read_table(spark, data_dir, "interactions"))
+    return complete_events(interactions(spark, data_dir))
 
 
 def stored_tallies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def with_default_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` that also has those of ``settings`` that it leaves unset, for plans that run later."""
+    if not settings:
+        return spark
+    sibling = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -1,6 +1,7 @@
 """What jobs shuffle and what their tasks hold as the input grows. All ratings and events are made up."""
 
 from contextlib import contextmanager
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -11,8 +12,10 @@ from tastewire.model.baskets import Baskets
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
+from tastewire.plans import alerts, alerts_sql
+from tastewire.plans.inputs import interactions
 from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK
-from tests.compare import pandas_of, settings
+from tests.compare import assert_same_rows, pandas_of, run_sql, settings
 
 
 def crowd(spark, users, items=30, each=12):
@@ -82,3 +85,47 @@ def store(spark, tmp_path):
 def test_a_refresh_does_not_shuffle_user_vectors_in_every_round(spark, store):
     with shuffling_less_than_user_vectors(spark, 10_000, weights_per_user=100):
         assert refresh_model(crowd(spark, 10_000), as_events(crowd(spark, 100)), store).count() == 10_030
+
+
+@pytest.fixture(scope="module")
+def busy(spark, tmp_path_factory):
+    """A table of 48,000 events that share few groups."""
+    folder = tmp_path_factory.mktemp("busy")
+    events = as_events(crowd(spark, 4_000, items=3_000))
+    events.write.option("maxRecordsPerFile", 500).parquet(str(folder / "interactions.parquet"))
+    return str(folder)
+
+
+def stages(spark):
+    """The stages that have run, newest first."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    listed = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while listed.hasNext():
+        yield listed.next()
+
+
+def assert_sums_are_spread(spark, data_dir, query, sql, most=3_000):
+    """The result is right, and no stage sends or receives more than ``most`` sums per task."""
+    last = next(stages(spark)).stageId()
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    with settings(spark, {ROWS_PER_TASK: most, **small_partitions}):
+        assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+    own = takewhile(lambda stage: stage.stageId() > last, stages(spark))
+    loads = [max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in own]
+    assert 0 < max(loads) <= most
+
+
+def test_sizing_tasks_keeps_the_callers_settings_and_leaves_their_session_alone(spark, busy):
+    with settings(spark, {ROWS_PER_TASK: 100, "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        assert interactions(spark, busy).sparkSession.conf.getAll.items() > before.items()
+        assert spark.conf.getAll == before
+
+
+def test_repeat_causes_are_grouped_in_bounded_tasks(spark, busy):
+    assert_sums_are_spread(spark, busy, alerts.alert_repeat_causes, alerts_sql.REPEAT_CAUSES)
