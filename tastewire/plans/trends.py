@@ -7,9 +7,8 @@ from tastewire.operators.events import timed_events
 from tastewire.operators.lateness import lateness_sweep
 from tastewire.operators.reports import item_side
 from tastewire.operators.windows import item_windows, rank_changes, user_windows
-from tastewire.plans.inputs import output_path, replay_table, stored_events, stored_tallies, valid_history
+from tastewire.plans.inputs import interactions, output_path, replay_table, stored_events, stored_tallies, valid_history
 from tastewire.sources.window_files import read_windows
-from tastewire.storage.tables import read_table
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.late_data import EventTimeWindows
 from tastewire.streaming.running_totals import DecayedTrending, ReceptionShift
@@ -48,12 +47,12 @@ def trending_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding item windows by the sender's time, late events included."""
-    return item_windows(timed_events(read_table(spark, data_dir, "interactions")), "event_time")
+    return item_windows(timed_events(interactions(spark, data_dir)), "event_time")
 
 
 def user_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding user windows by the sender's time, late events included."""
-    return user_windows(timed_events(read_table(spark, data_dir, "interactions")), "event_time")
+    return user_windows(timed_events(interactions(spark, data_dir)), "event_time")
 
 
 def trending_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each of six watermark delays would count in full, in part or not at all."""
-    return lateness_sweep(timed_events(read_table(spark, data_dir, "interactions")))
+    return lateness_sweep(timed_events(interactions(spark, data_dir)))
 
 
 def update_sink(spark: SparkSession, data_dir: str) -> DataFrame:

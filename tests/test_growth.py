@@ -12,7 +12,7 @@ from tastewire.model.baskets import Baskets
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
-from tastewire.plans import alerts, alerts_sql
+from tastewire.plans import alerts, alerts_sql, trends, trends_sql
 from tastewire.plans.inputs import interactions
 from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK
 from tests.compare import assert_same_rows, pandas_of, run_sql, settings
@@ -129,3 +129,8 @@ def test_sizing_tasks_keeps_the_callers_settings_and_leaves_their_session_alone(
 
 def test_repeat_causes_are_grouped_in_bounded_tasks(spark, busy):
     assert_sums_are_spread(spark, busy, alerts.alert_repeat_causes, alerts_sql.REPEAT_CAUSES)
+
+
+def test_sliding_windows_are_grouped_in_bounded_tasks(spark, busy):
+    assert_sums_are_spread(spark, busy, trends.user_window_activity, trends_sql.EVENT_TIME_USER_WINDOWS)
+    assert_sums_are_spread(spark, busy, trends.item_window_stats, trends_sql.EVENT_TIME_ITEM_WINDOWS)
