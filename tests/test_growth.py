@@ -134,3 +134,7 @@ def test_repeat_causes_are_grouped_in_bounded_tasks(spark, busy):
 def test_sliding_windows_are_grouped_in_bounded_tasks(spark, busy):
     assert_sums_are_spread(spark, busy, trends.user_window_activity, trends_sql.EVENT_TIME_USER_WINDOWS)
     assert_sums_are_spread(spark, busy, trends.item_window_stats, trends_sql.EVENT_TIME_ITEM_WINDOWS)
+
+
+def test_episodes_are_grouped_in_bounded_tasks(spark, busy):
+    assert_sums_are_spread(spark, busy, alerts.alert_episodes, alerts_sql.ALERT_EPISODES)
