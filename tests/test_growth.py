@@ -138,3 +138,7 @@ def test_sliding_windows_are_grouped_in_bounded_tasks(spark, busy):
 
 def test_episodes_are_grouped_in_bounded_tasks(spark, busy):
     assert_sums_are_spread(spark, busy, alerts.alert_episodes, alerts_sql.ALERT_EPISODES)
+
+
+def test_logged_alerts_are_grouped_in_bounded_tasks(spark, busy):
+    assert_sums_are_spread(spark, busy, alerts.alert_log_sink, alerts_sql.STORED_EVENT_ALERTS)
