@@ -142,3 +142,7 @@ def test_episodes_are_grouped_in_bounded_tasks(spark, busy):
 
 def test_logged_alerts_are_grouped_in_bounded_tasks(spark, busy):
     assert_sums_are_spread(spark, busy, alerts.alert_log_sink, alerts_sql.STORED_EVENT_ALERTS)
+
+
+def test_alert_records_are_grouped_in_bounded_tasks(spark, busy):
+    assert_sums_are_spread(spark, busy, alerts.alert_records, alerts_sql.STORED_EVENT_ALERTS)
