@@ -15,6 +15,8 @@ from tastewire.model.tuning import HoldOut
 from tastewire.plans import alerts, alerts_sql, trends, trends_sql
 from tastewire.plans.inputs import interactions
 from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK
+from tastewire.streaming.model_upkeep import RetrainingFeed
+from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, pandas_of, run_sql, settings
 
 
@@ -150,3 +152,11 @@ def test_alert_records_are_grouped_in_bounded_tasks(spark, busy):
 
 def test_the_threshold_sweep_is_grouped_in_bounded_tasks(spark, busy):
     assert_sums_are_spread(spark, busy, alerts.alert_threshold_sweep, alerts_sql.THRESHOLD_SWEEP)
+
+
+def test_retraining_on_a_stream_does_not_shuffle_user_vectors_in_every_round(spark, store, tmp_path):
+    table = str(tmp_path / "interactions.parquet")
+    as_events(crowd(spark, 100)).write.parquet(table)
+    with shuffling_less_than_user_vectors(spark, 10_000, weights_per_user=100):
+        run_replay([RetrainingFeed(spark, str(tmp_path / "output"), crowd(spark, 10_000), store, period=60)], table)
+    assert (store.version(), store.load().user_count) == (2, 10_000)
