@@ -160,3 +160,8 @@ def test_retraining_on_a_stream_does_not_shuffle_user_vectors_in_every_round(spa
     with shuffling_less_than_user_vectors(spark, 10_000, weights_per_user=100):
         run_replay([RetrainingFeed(spark, str(tmp_path / "output"), crowd(spark, 10_000), store, period=60)], table)
     assert (store.version(), store.load().user_count) == (2, 10_000)
+
+
+def test_a_forced_refit_does_not_shuffle_user_vectors_in_every_round(spark):
+    with shuffling_less_than_user_vectors(spark, 5_000, weights_per_user=300):
+        assert [trial.settings.rank for trial in HoldOut(crowd(spark, 5_000)).gated_fit(0)] == [10, 20]
