@@ -16,6 +16,7 @@ from tastewire.model.tuning import GRID, HoldOut
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import SEED, first_users, overlay_live, sample_ratings, valid_ratings
 from tastewire.schemas import PAIR
+from tastewire.session import sized_tasks
 from tastewire.sources.ratings_csv import read_ratings_csv
 from tastewire.storage.scratch import materialize, scratch_scope
 from tastewire.storage.tables import literal_rows
@@ -91,9 +92,12 @@ def search_settings(ratings: DataFrame, model_path: str, grid: Sequence[AlsSetti
 
 def refresh_model(history: DataFrame, events: DataFrame, store: ModelStore) -> DataFrame:
     """Refit on the history overlaid with live events, replace the model in ``store`` and report the fit per id."""
-    ratings = materialize(overlay_live(valid_ratings(history), valid_events(events)))
+    spark = history.sparkSession
+    with sized_tasks(spark, history.count() + events.count()):
+        ratings = materialize(overlay_live(valid_ratings(history), valid_events(events)))
     model = fit_als(ratings)
-    report = materialize(fit_by_entity(model, ratings, previous=store.load()))
+    with sized_tasks(spark, ratings.count()):
+        report = materialize(fit_by_entity(model, ratings, previous=store.load()))
     store.save(model)
     return report
 

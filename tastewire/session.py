@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ _LEAST_ROWS_PER_TRIGGER = 100_000
 # An event falls into three sliding windows, or under three alert rules.
 _GROUPS_PER_EVENT = 3
 
+_sizing: ContextVar[dict[str, str]] = ContextVar("task_sizing")
+
 
 def build_session(name: str = "tastewire", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session without the web page. Master and resources come from ``settings`` or ``spark-submit``."""
@@ -102,6 +105,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Group or sort so many ``rows`` under :func:`aggregation_settings` for the length of the block.
+
+    These replace the sizing of an enclosing block, but nothing that the session has set itself.
+    """
+    outer, wanted = _sizing.get({}), aggregation_settings(spark, rows)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    own = {key: value for key, value in wanted.items() if before[key] in (None, outer.get(key))}
+    token = _sizing.set(outer | own)
+    try:
+        for key, value in own.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        _sizing.reset(token)
+        for key in own:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
+
+
 def with_default_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` that also has those of ``settings`` that it leaves unset, for plans that run later."""
     if not settings:

@@ -19,6 +19,11 @@ from tastewire.streaming.model_upkeep import RetrainingFeed
 from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, pandas_of, run_sql, settings
 
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+}
+
 
 def crowd(spark, users, items=30, each=12):
     """Ratings by many users of few items, with some pairs rated twice."""
@@ -111,11 +116,7 @@ def stages(spark):
 def assert_sums_are_spread(spark, data_dir, query, sql, most=3_000):
     """The result is right, and no stage sends or receives more than ``most`` sums per task."""
     last = next(stages(spark)).stageId()
-    small_partitions = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
-    }
-    with settings(spark, {ROWS_PER_TASK: most, **small_partitions}):
+    with settings(spark, {ROWS_PER_TASK: most, **SMALL_PARTITIONS}):
         assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
     own = takewhile(lambda stage: stage.stageId() > last, stages(spark))
     loads = [max(stage.shuffleWriteRecords(), stage.shuffleReadRecords()) / stage.numTasks() for stage in own]
@@ -165,3 +166,21 @@ def test_retraining_on_a_stream_does_not_shuffle_user_vectors_in_every_round(spa
 def test_a_forced_refit_does_not_shuffle_user_vectors_in_every_round(spark):
     with shuffling_less_than_user_vectors(spark, 5_000, weights_per_user=300):
         assert [trial.settings.rank for trial in HoldOut(crowd(spark, 5_000)).gated_fit(0)] == [10, 20]
+
+
+@contextmanager
+def sorting_in_bounded_tasks(spark, most=3_000):
+    """No stage of the block may receive more than ``most`` rows per task, since what does not fit is spilled."""
+    last = next(stages(spark)).stageId()
+    with settings(spark, {ROWS_PER_TASK: most, **SMALL_PARTITIONS}):
+        yield
+    own = takewhile(lambda stage: stage.stageId() > last, stages(spark))
+    assert 0 < max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in own) <= most
+
+
+def test_a_refresh_sorts_its_ratings_in_bounded_tasks(spark, store):
+    history, events = crowd(spark, 2_000, items=100, each=24), as_events(crowd(spark, 100))
+    with sorting_in_bounded_tasks(spark):
+        report = refresh_model(history, events, store)
+    pairs = history.select("user_id", "item_id").union(events.select("user_id", "item_id")).distinct().count()
+    assert dict(report.groupBy("side").sum("rating_count").collect()) == {"user": pairs, "item": pairs}
