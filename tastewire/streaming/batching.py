@@ -21,7 +21,7 @@ from tastewire.functions.validity import is_complete
 from tastewire.operators.batches import BATCH_SECONDS, as_tallies
 from tastewire.operators.frames import union_all
 from tastewire.schemas import EVENT_FIELDS
-from tastewire.session import aggregation_settings, default_settings
+from tastewire.session import default_settings, sized_tasks
 from tastewire.storage.scratch import materialize, scratch_scope
 from tastewire.storage.tables import literal_rows
 from tastewire.streaming.job import StreamJob
@@ -140,7 +140,7 @@ class BatchFeed(StreamJob):
             events = events.where(~is_late)
         has_fresh = any(is_fresh for _, is_fresh in firsts)
         has_closed = any(max(first, closed_from) < closed_until for first, _ in firsts)
-        with default_settings(self.spark, aggregation_settings(self.spark, sum(part.row_count for part in parts))):
+        with sized_tasks(self.spark, sum(part.row_count for part in parts)):
             for job in self.jobs:
                 job.handle(Step(trigger, started, events, closed_from, closed_until, has_fresh, has_closed))
 

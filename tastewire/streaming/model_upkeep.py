@@ -13,6 +13,7 @@ from tastewire.operators.batches import BATCH_SECONDS, active_users
 from tastewire.operators.events import valid_events
 from tastewire.operators.ratings import latest_ratings, overlay_live
 from tastewire.schemas import PAIR
+from tastewire.session import sized_tasks
 from tastewire.storage.scratch import materialize
 from tastewire.streaming.batching import BatchJob, Step
 from tastewire.streaming.serving import ModelJob, RecommendationFeed
@@ -142,8 +143,11 @@ class RetrainingFeed(RecommendationFeed):
         self.live.upsert(_last_arrived(ratings), step.trigger)
 
     def _refit(self, live: DataFrame, until: int) -> None:
-        if not live.isEmpty():
-            self._store.save(fit_als(materialize(overlay_live(self.history, live)), self.als), until)
+        if live_rows := live.count():
+            # The trigger's tasks are sized for its own events, which may be a sliver of these ratings.
+            with sized_tasks(self.history.sparkSession, self.history.count() + live_rows):
+                ratings = materialize(overlay_live(self.history, live))
+            self._store.save(fit_als(ratings, self.als), until)
 
 
 def _last_arrived(ratings: DataFrame) -> DataFrame:

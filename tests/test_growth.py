@@ -14,7 +14,7 @@ from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
 from tastewire.plans import alerts, alerts_sql, trends, trends_sql
 from tastewire.plans.inputs import interactions
-from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK
+from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, sized_tasks
 from tastewire.streaming.model_upkeep import RetrainingFeed
 from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, pandas_of, run_sql, settings
@@ -184,3 +184,23 @@ def test_a_refresh_sorts_its_ratings_in_bounded_tasks(spark, store):
         report = refresh_model(history, events, store)
     pairs = history.select("user_id", "item_id").union(events.select("user_id", "item_id")).distinct().count()
     assert dict(report.groupBy("side").sum("rating_count").collect()) == {"user": pairs, "item": pairs}
+
+
+def test_retraining_sizes_its_tasks_by_the_history_and_not_by_the_trigger(spark, store, tmp_path):
+    table, history = str(tmp_path / "interactions.parquet"), crowd(spark, 2_000, items=100, each=24)
+    as_events(crowd(spark, 100)).write.parquet(table)
+    feed = RetrainingFeed(spark, str(tmp_path / "output"), history, store, period=60, als=AlsSettings(iterations=1))
+    with sorting_in_bounded_tasks(spark):
+        run_replay([feed], table)
+    assert (store.version(), store.load().user_count) == (2, 2_000)
+
+
+def test_an_inner_sizing_replaces_the_outer_one_but_not_the_callers_settings(spark):
+    splits, size = "spark.sql.files.minPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {ROWS_PER_TASK: 3, size: "1m"}):
+        before = spark.conf.getAll
+        with sized_tasks(spark, 1_000):
+            with sized_tasks(spark, 5_000):
+                assert (spark.conf.get(splits), spark.conf.get(size)) == ("5000", "1m")
+            assert spark.conf.get(splits) == "1000"
+        assert spark.conf.getAll == before
