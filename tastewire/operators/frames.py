@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastewire.session import cores, fits_broadcast, shuffle_partitions
+from tastewire.session import aggregation_tasks, cores, fits_broadcast, shuffle_partitions
 from tastewire.storage.scratch import materialize
 
 _SKETCH_KEYS = 4096
 _LEAST_HOT_ROWS = 100
 _BYTES_PER_FIELD = 16
+_MOST_SHARES_PER_SPLIT = 2
 
 
 def has_few_splits(scan: DataFrame) -> bool:
@@ -24,6 +25,19 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores(scan.sparkSession)) if has_few_splits(scan) else scan
 
 
+def in_bounded_splits(scan: DataFrame, key: list[str]) -> DataFrame:
+    """Deal ``scan`` out by ``key`` if one of its splits has far more rows than a task should group.
+
+    Tasks cannot share a Parquet row group, so only a shuffle divides one of millions of rows. It goes by a key
+    because Spark would sort a whole split before dealing its rows in turn.
+    """
+    spark, splits = scan.sparkSession, scan.groupBy(F.spark_partition_id()).count()
+    rows, largest = splits.agg(F.sum("count"), F.max("count")).first()
+    if aggregation_tasks(spark, largest or 0) <= _MOST_SHARES_PER_SPLIT:
+        return scan
+    return scan.repartition(aggregation_tasks(spark, rows), *key)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, with null for the columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,23 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tastewire.model.factors import FactorModel
 from tastewire.operators.batches import as_tallies
 from tastewire.operators.events import complete_events, valid_events
+from tastewire.operators.frames import in_bounded_splits
 from tastewire.operators.ratings import valid_ratings
-from tastewire.session import aggregation_settings, with_default_settings
+from tastewire.schemas import PAIR
+from tastewire.session import aggregation_settings, aggregation_tasks, with_default_settings
 from tastewire.storage.scratch import scratch_folder, scratch_scope
 from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.job import StreamJob
 from tastewire.streaming.run import run_replay
 
 
-def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of ``interactions``, to be read and grouped in tasks that do not grow with the table."""
-    sizing = aggregation_settings(spark, read_table(spark, data_dir, "interactions").count())
-    return read_table(with_default_settings(spark, sizing), data_dir, "interactions")
+def interactions(spark: SparkSession, data_dir: str, grouped: bool = True) -> DataFrame:
+    """All rows of ``interactions``, in tasks that do not grow with the table.
 
+    If they are to be ``grouped``, tasks do not grow with the row groups of its files either.
+    """
+    rows = read_table(spark, data_dir, "interactions").count()
+    scan = read_table(with_default_settings(spark, aggregation_settings(spark, rows)), data_dir, "interactions")
+    return in_bounded_splits(scan, ["arrived_at", *PAIR]) if grouped and aggregation_tasks(spark, rows) > 1 else scan
 
-def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stored_events(spark: SparkSession, data_dir: str, grouped: bool = True) -> DataFrame:
     """The complete rows of ``interactions``."""
-    return complete_events(interactions(spark, data_dir))
+    return complete_events(interactions(spark, data_dir, grouped))
 
 
 def stored_tallies(spark: SparkSession, data_dir: str) -> DataFrame:

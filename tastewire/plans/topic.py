@@ -27,13 +27,13 @@ def interaction_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that publishing would send for the stored events, with key and payload as text."""
-    records = encode_events(spread(stored_events(spark, data_dir)))
+    records = encode_events(spread(stored_events(spark, data_dir, grouped=False)))
     return records.select(_as_text("record_key"), "partition_no", _as_text("payload"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events that have all four fields: those that the streaming jobs count."""
-    return stored_events(spark, data_dir)
+    return stored_events(spark, data_dir, grouped=False)
 
 
 def interaction_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,13 +57,18 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "2000000"))
 
 
+def aggregation_tasks(spark: SparkSession, events: int) -> int:
+    """How many tasks it takes to group so many ``events`` with at most :func:`rows_per_task` sums in each."""
+    return math.ceil(events * _GROUPS_PER_EVENT / rows_per_task(spark))
+
+
 def aggregation_settings(spark: SparkSession, events: int) -> dict[str, str]:
     """Settings under which no task that groups so many ``events`` holds much more than :func:`rows_per_task` sums.
 
     Spark sizes tasks by compressed bytes, but an event of a few bytes takes hundreds in a hash table.
     There are no settings if one task per core is small enough.
     """
-    tasks = math.ceil(events * _GROUPS_PER_EVENT / rows_per_task(spark))
+    tasks = aggregation_tasks(spark, events)
     if tasks <= cores(spark):
         return {}
     return {

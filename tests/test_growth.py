@@ -17,7 +17,7 @@ from tastewire.plans.inputs import interactions
 from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, sized_tasks
 from tastewire.streaming.model_upkeep import RetrainingFeed
 from tastewire.streaming.run import run_replay
-from tests.compare import assert_same_rows, pandas_of, run_sql, settings
+from tests.compare import assert_same_rows, final_plan, pandas_of, run_sql, settings
 
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -204,3 +204,37 @@ def test_an_inner_sizing_replaces_the_outer_one_but_not_the_callers_settings(spa
                 assert (spark.conf.get(splits), spark.conf.get(size)) == ("5000", "1m")
             assert spark.conf.get(splits) == "1000"
         assert spark.conf.getAll == before
+
+
+@pytest.fixture(scope="module")
+def compacted(spark, busy, tmp_path_factory):
+    """The ``busy`` events in a single row group."""
+    folder = tmp_path_factory.mktemp("compacted")
+    spark.read.parquet(f"{busy}/interactions.parquet").coalesce(1).write.parquet(str(folder / "interactions.parquet"))
+    return str(folder)
+
+
+def assert_every_task_holds_few_sums(spark, data_dir, query, sql, share=6_000):
+    """The result is right, and no single task that holds rows in memory sends much more than its ``share``."""
+    last = next(stages(spark)).stageId()
+    with settings(spark, {ROWS_PER_TASK: share, **SMALL_PARTITIONS}):
+        assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+    context, loads = spark.sparkContext, []
+    highest = context._gateway.new_array(spark._jvm.double, 1)
+    highest[0] = 1.0
+    for stage in takewhile(lambda stage: stage.stageId() > last, stages(spark)):
+        if stage.peakExecutionMemory():
+            tasks = context._jsc.sc().statusStore().taskSummary(stage.stageId(), stage.attemptId(), highest).get()
+            loads.append(tasks.shuffleWriteMetrics().writeRecords().head())
+    assert 0 < max(loads) <= share * 1.2
+
+
+def test_episodes_of_one_large_row_group_are_grouped_in_bounded_tasks(spark, compacted):
+    assert_every_task_holds_few_sums(spark, compacted, alerts.alert_episodes, alerts_sql.ALERT_EPISODES)
+
+
+def test_events_are_shuffled_first_only_to_group_large_row_groups(spark, busy, compacted):
+    with settings(spark, {ROWS_PER_TASK: 6_000}):
+        scans = interactions(spark, busy), interactions(spark, compacted, grouped=False), interactions(spark, compacted)
+        assert ["Exchange" in final_plan(scan) for scan in scans] == [False, False, True]
+        assert_same_rows(scans[2], scans[0])
