@@ -242,3 +242,7 @@ def test_events_are_shuffled_first_only_to_group_large_row_groups(spark, busy, c
 
 def test_logged_alerts_of_one_large_row_group_are_grouped_in_bounded_tasks(spark, compacted):
     assert_every_task_holds_few_sums(spark, compacted, alerts.alert_log_sink, alerts_sql.STORED_EVENT_ALERTS)
+
+
+def test_alert_records_of_one_large_row_group_are_grouped_in_bounded_tasks(spark, compacted):
+    assert_every_task_holds_few_sums(spark, compacted, alerts.alert_records, alerts_sql.STORED_EVENT_ALERTS)
