@@ -5,6 +5,7 @@ broadcast instead. A task solves its own users and adds them to the items' norma
 shuffled, so what it sends does not depend on how many users it has.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from tastewire.session import cores
 from tastewire.storage.scratch import materialize
 
 _FACTORS = "id INT, features ARRAY<FLOAT>"
+_BLOCKS_PER_TASK = 16
 
 
 def equation_cells(rank: int) -> int:
@@ -33,6 +35,8 @@ class Baskets:
         users = slotted.repartition(blocks, "user_slot").groupBy(F.col("user_slot").alias("id"))
         items, ratings = F.collect_list("item_slot"), F.collect_list(F.col("rating").cast("float"))
         self._rows = materialize(users.agg(items.alias("items"), ratings.alias("ratings")))
+        # A task holds one batch of baskets at a time but sends all items' sums, so rounds take few and long tasks.
+        self._tasks = max(cores(self.spark), math.ceil(blocks / _BLOCKS_PER_TASK))
         self._items = self._rows.select(F.explode("items").alias("id")).distinct().toArrow().sort_by("id")
 
     def one_rating_each(self) -> DataFrame:
@@ -46,7 +50,7 @@ class Baskets:
         for _ in range(rounds):
             items = self._next_items(baskets, shared, rank, regularisation)
             shared.destroy()
-            shared, baskets = broadcast(items), self._rows
+            shared, baskets = broadcast(items), self._in_few_tasks()
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -55,9 +59,13 @@ class Baskets:
 
         return baskets.mapInArrow(solve, _FACTORS), self.spark.createDataFrame(items, _FACTORS)
 
+    def _in_few_tasks(self) -> DataFrame:
+        """The baskets with their splits merged, unless that would give some tasks twice the work of others."""
+        return self._rows.coalesce(self._tasks) if self._rows.rdd.getNumPartitions() >= 2 * self._tasks else self._rows
+
     def _next_items(self, baskets: DataFrame, shared: Broadcast, rank: int, regularisation: float) -> pa.Table:
         """The best item factors for the users' ``features``. Users without them are solved on the ``shared`` items."""
-        # With as many strips of items as tasks, all sums of a strip take no more room than those of one task.
+        # With no fewer strips of items than tasks, all sums of a strip take no more room than those of one task.
         strips, cells = max(cores(self.spark), self._rows.rdd.getNumPartitions()), equation_cells(rank)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

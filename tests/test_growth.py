@@ -8,13 +8,13 @@ import pytest
 
 from tastewire.jobs.training import refresh_model
 from tastewire.model.als import AlsSettings, TrainingSet
-from tastewire.model.baskets import Baskets
+from tastewire.model.baskets import Baskets, equation_cells
 from tastewire.model.factors import FactorModel
 from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
 from tastewire.plans import alerts, alerts_sql, trends, trends_sql
 from tastewire.plans.inputs import interactions
-from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, sized_tasks
+from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, cores, sized_tasks
 from tastewire.streaming.model_upkeep import RetrainingFeed
 from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, final_plan, pandas_of, run_sql, settings
@@ -250,3 +250,14 @@ def test_alert_records_of_one_large_row_group_are_grouped_in_bounded_tasks(spark
 
 def test_the_threshold_sweep_of_one_large_row_group_is_grouped_in_bounded_tasks(spark, compacted):
     assert_every_task_holds_few_sums(spark, compacted, alerts.alert_threshold_sweep, alerts_sql.THRESHOLD_SWEEP)
+
+
+def test_what_a_round_shuffles_does_not_grow_with_the_splits_of_the_ratings(spark):
+    items, sent = 100, []
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        training_set = TrainingSet(crowd(spark, 1_000 * cores(spark), items), blocks=3 * cores(spark))
+        for rounds in (1, 2):
+            before = shuffled_bytes(spark)
+            training_set.fit(AlsSettings(iterations=rounds))
+            sent.append(shuffled_bytes(spark) - before)
+    assert 0 < sent[1] - sent[0] < 1.5 * cores(spark) * items * equation_cells(AlsSettings.rank) * 8
