@@ -8,7 +8,7 @@ from tastewire.operators.events import complete_events, valid_events
 from tastewire.operators.frames import in_bounded_splits
 from tastewire.operators.ratings import valid_ratings
 from tastewire.schemas import PAIR
-from tastewire.session import aggregation_settings, aggregation_tasks, with_default_settings
+from tastewire.session import aggregation_settings, aggregation_tasks, with_settings
 from tastewire.storage.scratch import scratch_folder, scratch_scope
 from tastewire.storage.tables import read_table, table_path
 from tastewire.streaming.job import StreamJob
@@ -21,7 +21,7 @@ def interactions(spark: SparkSession, data_dir: str, grouped: bool = True) -> Da
     If they are to be ``grouped``, tasks do not grow with the row groups of its files either.
     """
     rows = read_table(spark, data_dir, "interactions").count()
-    scan = read_table(with_default_settings(spark, aggregation_settings(spark, rows)), data_dir, "interactions")
+    scan = read_table(with_settings(spark, aggregation_settings(spark, rows)), data_dir, "interactions")
     return in_bounded_splits(scan, ["arrived_at", *PAIR]) if grouped and aggregation_tasks(spark, rows) > 1 else scan
 
 

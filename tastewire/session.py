@@ -19,6 +19,11 @@ _LEAST_ROWS_PER_TRIGGER = 100_000
 # An event falls into three sliding windows, or under three alert rules.
 _GROUPS_PER_EVENT = 3
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+
 _sizing: ContextVar[dict[str, str]] = ContextVar("task_sizing")
 
 
@@ -44,7 +49,7 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is cut before adaptive execution merges small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -66,18 +71,28 @@ def aggregation_settings(spark: SparkSession, events: int) -> dict[str, str]:
     """Settings under which no task that groups so many ``events`` holds much more than :func:`rows_per_task` sums.
 
     Spark sizes tasks by compressed bytes, but an event of a few bytes takes hundreds in a hash table.
-    There are no settings if one task per core is small enough.
+    They never lower a number of tasks that the session has set. There are none if its own tasks are small enough.
     """
     tasks = aggregation_tasks(spark, events)
-    if tasks <= cores(spark):
+    # Spark ignores the initial number unless it merges partitions afterwards.
+    partitions_key = _INITIAL_PARTITIONS if all(_is_on(spark, key) for key in _MERGING) else _PARTITIONS
+    partitions = int(spark.conf.get(partitions_key, None) or shuffle_partitions(spark))
+    splits = int(spark.conf.get(_LEAST_SPLITS, None) or cores(spark))
+    if tasks <= min(cores(spark), splits, partitions):
         return {}
     return {
-        "spark.sql.files.minPartitionNum": str(tasks),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, shuffle_partitions(spark))),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        _LEAST_SPLITS: str(max(tasks, splits)),
+        partitions_key: str(max(tasks, partitions)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": spark.conf.get(
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
+        ),
     }
 
 
+def _is_on(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key).strip().lower() == "true"
+
+
 def als_blocks(spark: SparkSession) -> int | None:
     """The number of blocks that every fit of this session is to use, if one is set."""
     return int(spark.conf.get(ALS_BLOCKS, "0")) or None
@@ -133,11 +148,11 @@ def sized_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
-def with_default_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` that also has those of ``settings`` that it leaves unset, for plans that run later."""
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, for plans that run later. ``spark`` itself stays as it is."""
     if not settings:
         return spark
     sibling = spark.newSession()
-    for key, value in {**settings, **spark.conf.getAll}.items() - sibling.conf.getAll.items():
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
         sibling.conf.set(key, value)
     return sibling

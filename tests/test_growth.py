@@ -261,3 +261,15 @@ def test_what_a_round_shuffles_does_not_grow_with_the_splits_of_the_ratings(spar
             training_set.fit(AlsSettings(iterations=rounds))
             sent.append(shuffled_bytes(spark) - before)
     assert 0 < sent[1] - sent[0] < 1.5 * cores(spark) * items * equation_cells(AlsSettings.rank) * 8
+
+
+@pytest.mark.parametrize(
+    "own",
+    [{"spark.sql.adaptive.enabled": "false"}, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 4}],
+    ids=["not adaptive", "few initial partitions"],
+)
+def test_alert_records_are_grouped_in_bounded_tasks_however_few_partitions_the_session_has(spark, busy, own):
+    with settings(spark, own):
+        before = spark.conf.getAll
+        assert_sums_are_spread(spark, busy, alerts.alert_records, alerts_sql.STORED_EVENT_ALERTS)
+        assert spark.conf.getAll == before
