@@ -1,9 +1,10 @@
 """Spark sessions, and the settings by which the library sizes its work."""
 
 import math
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import Lock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -24,7 +25,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _MERGING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
-_sizing: ContextVar[dict[str, str]] = ContextVar("task_sizing")
+# For each session that is being sized: its own values, and the settings of its open blocks, newest first.
+_sizings: dict[SparkSession, tuple[dict[str, str | None], list[dict[str, str]]]] = {}
+_sizings_lock = Lock()
 
 
 def build_session(name: str = "tastewire", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -129,23 +132,30 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def sized_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     """Group or sort so many ``rows`` under :func:`aggregation_settings` for the length of the block.
 
-    These replace the sizing of an enclosing block, but nothing that the session has set itself.
+    Blocks may nest, or overlap in the threads of several streams. The last to end restores the session's own values.
     """
-    outer, wanted = _sizing.get({}), aggregation_settings(spark, rows)
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    own = {key: value for key, value in wanted.items() if before[key] in (None, outer.get(key))}
-    token = _sizing.set(outer | own)
+    with _sizings_lock:
+        wanted = aggregation_settings(spark, rows)
+        own, blocks = _sizings.setdefault(spark, ({}, []))
+        own.update({key: spark.conf.get(key, None) for key in wanted.keys() - own.keys()})
+        _apply(spark, wanted)
+        blocks.insert(0, wanted)
     try:
-        for key, value in own.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        _sizing.reset(token)
-        for key in own:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+        with _sizings_lock:
+            blocks.remove(wanted)
+            if not blocks:
+                del _sizings[spark]
+            _apply(spark, ChainMap(*blocks, own))
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

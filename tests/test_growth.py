@@ -1,6 +1,6 @@
 """What jobs shuffle and what their tasks hold as the input grows. All ratings and events are made up."""
 
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import takewhile
 
 import numpy as np
@@ -14,7 +14,8 @@ from tastewire.model.store import ModelStore
 from tastewire.model.tuning import HoldOut
 from tastewire.plans import alerts, alerts_sql, trends, trends_sql
 from tastewire.plans.inputs import interactions
-from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, cores, sized_tasks
+from tastewire.session import ALS_BLOCKS, BROADCAST_BYTES, ROWS_PER_TASK, cores, shuffle_partitions, sized_tasks
+from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.model_upkeep import RetrainingFeed
 from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, final_plan, pandas_of, run_sql, settings
@@ -23,6 +24,7 @@ SMALL_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
 }
+NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def crowd(spark, users, items=30, each=12):
@@ -273,3 +275,27 @@ def test_alert_records_are_grouped_in_bounded_tasks_however_few_partitions_the_s
         before = spark.conf.getAll
         assert_sums_are_spread(spark, busy, alerts.alert_records, alerts_sql.STORED_EVENT_ALERTS)
         assert spark.conf.getAll == before
+
+
+def test_logged_alerts_are_grouped_in_bounded_tasks_without_adaptive_merging(spark, busy):
+    with settings(spark, NO_MERGING):
+        assert_sums_are_spread(spark, busy, alerts.alert_log_sink, alerts_sql.STORED_EVENT_ALERTS)
+
+
+def test_streamed_alerts_are_grouped_in_bounded_tasks_without_adaptive_merging(spark, busy, tmp_path):
+    log = AlertLog(spark, str(tmp_path / "output"))
+    with settings(spark, NO_MERGING), sorting_in_bounded_tasks(spark, most=8_000):
+        before = spark.conf.getAll
+        run_replay([log], f"{busy}/interactions.parquet")
+        assert spark.conf.getAll == before
+    assert_same_rows(log.result(), run_sql(alerts_sql.STORED_EVENT_ALERTS, busy))
+
+
+def test_sizings_that_overlap_last_until_their_own_end_and_leave_nothing_behind(spark):
+    with settings(spark, {ROWS_PER_TASK: 3, **NO_MERGING}), ExitStack() as earlier:
+        before = spark.conf.getAll
+        earlier.enter_context(sized_tasks(spark, 1_000))
+        with sized_tasks(spark, 5_000):
+            earlier.close()
+            assert shuffle_partitions(spark) == 5_000
+        assert spark.conf.getAll == before
