@@ -64,11 +64,14 @@ class FactorModel:
         """One side as ``id`` and ``features``."""
         return self.factors(side).select(F.col(f"{side}_id").alias("id"), "features")
 
+    def size_bytes(self, side: str) -> int:
+        """The memory that one side's vectors take on an executor."""
+        return vector_bytes(self.user_count if side == "user" else self.item_count, self.rank)
+
     def with_features(self, rows: DataFrame, side: str, how: str = "inner") -> DataFrame:
         """Add ``user_features`` or ``item_features`` to ``rows``."""
-        size = vector_bytes(self.user_count if side == "user" else self.item_count, self.rank)
         table = self.factors(side).select(f"{side}_id", F.col("features").alias(f"{side}_features"))
-        return lookup(rows, table, f"{side}_id", size, how)
+        return lookup(rows, table, f"{side}_id", self.size_bytes(side), how)
 
     def of_unknown_users(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose user has no vector."""

@@ -135,18 +135,21 @@ def search_cells(
     cosine: bool = False,
     skip_self: bool = False,
     few_candidates: bool = False,
+    most_queries: DataFrame | None = None,
 ) -> DataFrame:
     """For each query and ``cell`` that it is in, the ``k`` best of the cell's candidates.
 
     A crowded cell is cut into tiles, and then a query has ``k`` matches per tile, for :func:`best_matches` to
     choose from. ``few_candidates`` says that no cell has many; only the queries are then cut, and ranks are final.
+    ``most_queries`` saves a pass over the queries: it has, for every ``cell``, a ``count`` that they do not exceed.
     """
     side = _tile_side(queries)
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / side).alias(name))
+    def blocks(rows: DataFrame, name: str, counts: DataFrame | None = None) -> DataFrame:
+        counts = rows.groupBy("cell").count() if counts is None else counts
+        return counts.select("cell", F.ceil(F.col("count") / side).alias(name))
 
-    grid = blocks(queries, "query_blocks")
+    grid = blocks(queries, "query_blocks", most_queries)
     grid = grid.withColumn("blocks", F.lit(1)) if few_candidates else grid.join(blocks(candidates, "blocks"), "cell")
     grid = materialize(grid)
     grid_bytes = grid.count() * _CELL_BYTES

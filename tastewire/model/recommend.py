@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tastewire.functions.vectors import is_nonzero
 from tastewire.model.factors import FactorModel, rank_of
 from tastewire.model.matching import VectorIndex, over_cores, search_cells
-from tastewire.operators.batches import active_users, top_trending
+from tastewire.operators.batches import active_users, item_stats, top_trending
 from tastewire.operators.frames import join_summary, union_all
+from tastewire.session import fits_broadcast
 from tastewire.storage.scratch import materialize
 
 LIST_LENGTH = 5
@@ -60,15 +61,31 @@ class Recommender:
         )
 
     def serve_among_trending(self, tallies: DataFrame, candidates: int = TRENDING_CANDIDATES) -> DataFrame:
-        """For each known active user, their best among the batch's ``candidates`` top trending items."""
+        """For each known active user, their best among the batch's ``candidates`` top trending items.
+
+        A batch has no more users than events, so its total, which comes with its chart, says how to cut it into tiles.
+        """
+        cell = F.unix_seconds("batch_start")
 
         def in_cells(rows: DataFrame, side: str) -> DataFrame:
             known = self.model.with_features(rows, side)
-            return known.select(F.unix_seconds("batch_start"), f"{side}_id", f"{side}_features").toDF(*_IN_CELL)
-
-        users = in_cells(materialize(active_users(tallies)), "user")
-        items = in_cells(top_trending(tallies, candidates), "item")
-        matches = search_cells(users, items, self.k, few_candidates=True)
+            return known.select(cell, f"{side}_id", f"{side}_features").toDF(*_IN_CELL)
+
+        # Charts and totals need the same sums per item, so they share one scan and its shuffle.
+        measures = (F.sum(name).alias(name) for name in ("interaction_count", "trending_score"))
+        totals = item_stats(tallies).groupBy("batch_start").agg(*measures)
+        hottest = top_trending(tallies, candidates).select("batch_start", "rank_no", "item_id")
+        charts = materialize(union_all(hottest, totals))
+        items = in_cells(charts.where("rank_no IS NOT NULL"), "item")
+        events = charts.where("rank_no IS NULL").select(cell, "interaction_count").toDF("cell", "count")
+
+        if fits_broadcast(tallies.sparkSession, self.model.size_bytes("user")):
+            # This join needs no shuffle, and keeps unknown users out of the one that follows.
+            visits = active_users(self.model.with_features(tallies, "user"))
+        else:
+            # A shuffle join reads its rows twice, as it looks for hot keys first.
+            visits = materialize(active_users(tallies))
+        matches = search_cells(in_cells(visits, "user"), items, self.k, few_candidates=True, most_queries=events)
         return matches.select(F.timestamp_seconds("cell"), "id", "rank_no", "match_id", "score").toDF(*SERVING)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -123,58 +123,69 @@ class BatchFeed(StreamJob):
     @scratch_scope()
     def _advance(self, taken: DataFrame, trigger: int) -> None:
         started, arrival = time.monotonic(), F.unix_seconds("arrived_at")
+        earlier, observed = self._held.before(trigger), Observation()
         with default_settings(taken.sparkSession, _SMALL_FILES):
-            taken = materialize(taken, self.spark).withColumn("is_fresh", F.lit(True))
-        rows = union_all(self._held.before(trigger).withColumn("is_fresh", F.lit(False)), taken)
-        parts = self._summarise(rows)
-        before, clock, pulse = self._clocks(parts)
+            taken = materialize(taken.observe(observed, *self._summarise()), self.spark)
+        held, fresh = earlier.agg(*self._summarise(), F.max("clock").alias("clock")).first(), Row(**observed.get)
+        rows = union_all(earlier.withColumn("is_fresh", F.lit(False)), taken.withColumn("is_fresh", F.lit(True)))
+        before, clock = self._clocks(held, fresh, taken)
         closed_from, closed_until = self._closed_until(before), self._closed_until(clock)
 
         events = rows.where(is_complete(EVENT_FIELDS)).drop("pulse", "clock")
-        firsts = [(part.first_event, part.is_fresh) for part in parts if part.first_event is not None]
-        if any(is_fresh and first < closed_from for first, is_fresh in firsts):
+        parts = [part for part in (held, fresh) if part.first_event is not None]
+        has_fresh = fresh.first_event is not None
+        if has_fresh and fresh.first_event < closed_from:
             log.warning("trigger %d has events that arrived out of order; see %s/late", trigger, self.folder.path)
             is_late = F.col("is_fresh") & (arrival < closed_from)
             for job in self.jobs:
                 job.late.append(events.where(is_late).drop("is_fresh"), trigger)
             events = events.where(~is_late)
-        has_fresh = any(is_fresh for _, is_fresh in firsts)
-        has_closed = any(max(first, closed_from) < closed_until for first, _ in firsts)
-        with sized_tasks(self.spark, sum(part.row_count for part in parts)):
+        has_closed = any(max(part.first_event, closed_from) < closed_until for part in parts)
+        with sized_tasks(self.spark, held.row_count + fresh.row_count):
             for job in self.jobs:
                 job.handle(Step(trigger, started, events, closed_from, closed_until, has_fresh, has_closed))
 
-        if firsts or clock > before:
-            kept = events.where(arrival >= closed_until - max(job.memory for job in self.jobs)).drop("is_fresh")
-            clock_row = literal_rows(self.spark, [(pulse, clock)], "pulse BIGINT, clock BIGINT")
-            self._held.hold(union_all(kept, clock_row), trigger)
+        if parts or clock > before:
+            kept_from = closed_until - max(job.memory for job in self.jobs)
+            has_open = any(part.last_event >= kept_from for part in parts)
+            kept = events.where(arrival >= kept_from) if has_open else events.limit(0)
+            clock_row = literal_rows(self.spark, [(fresh.pulse, clock)], "pulse BIGINT, clock BIGINT")
+            self._held.hold(union_all(kept.drop("is_fresh"), clock_row), trigger)
 
     @staticmethod
-    def _summarise(rows: DataFrame) -> list[Row]:
-        """One row for the held and one for the fresh rows of each topic partition."""
-        parts = rows.groupBy("is_fresh", "partition_no").agg(
+    def _summarise() -> list[Column]:
+        """The totals of held or of fresh rows. They need no groups, so they can be observed while rows are written."""
+        arrival = F.unix_micros("arrived_at")
+        event_second = F.when(is_complete(EVENT_FIELDS), F.unix_seconds("arrived_at"))
+        return [
             F.count("*").alias("row_count"),
-            F.max(F.unix_micros("arrived_at")).alias("last_record"),
-            F.min(F.when(is_complete(EVENT_FIELDS), F.unix_seconds("arrived_at"))).alias("first_event"),
+            F.min("partition_no").alias("first_partition"),
+            F.max("partition_no").alias("last_partition"),
+            F.max(arrival).alias("last_record"),
+            F.max(F.when(F.isnull("partition_no"), arrival)).alias("everywhere"),
+            F.min(event_second).alias("first_event"),
+            F.max(event_second).alias("last_event"),
             F.max("pulse").alias("pulse"),
-            F.max("clock").alias("clock"),
-        )
-        return parts.collect()
+        ]
 
     @staticmethod
-    def _clocks(parts: list[Row]) -> tuple[int, int, int | None]:
-        """The stream's time before and after a trigger, and the trigger's pulse, in microseconds."""
-        held = [(part.clock, part.pulse) for part in parts if part.clock is not None]
-        before, last_pulse = held[0] if held else (_START_OF_TIME, None)
-        fresh = [part for part in parts if part.is_fresh]
-        pulse = next((part.pulse for part in fresh if part.pulse), None)
-        reached = {part.partition_no: part.last_record for part in fresh if part.last_record is not None}
-        if reached:
-            # A row of no partition, such as a heartbeat, speaks for all of them.
-            everywhere = reached.pop(None, before)
-            return before, max(before, everywhere, min(reached.values(), default=before)), pulse
-        is_waiting = pulse and last_pulse and any(part.first_event is not None for part in parts)
-        return before, before + (max(0, pulse - last_pulse) if is_waiting else 0), pulse
+    def _clocks(held: Row, fresh: Row, taken: DataFrame) -> tuple[int, int]:
+        """The stream's time before and after a trigger, in microseconds.
+
+        The ``taken`` rows are read only if one of several partitions may be holding the time back.
+        """
+        before = _START_OF_TIME if held.clock is None else held.clock
+        if fresh.last_record is None:
+            is_waiting = fresh.pulse and held.pulse and held.first_event is not None
+            return before, before + (max(0, fresh.pulse - held.pulse) if is_waiting else 0)
+        # A row of no partition, such as a heartbeat, speaks for all of them.
+        everywhere = before if fresh.everywhere is None else max(before, fresh.everywhere)
+        reached = fresh.last_record
+        if reached > everywhere and fresh.first_partition != fresh.last_partition:
+            records = taken.dropna(subset=["partition_no", "arrived_at"])
+            partitions = records.groupBy("partition_no").agg(F.max(F.unix_micros("arrived_at")))
+            reached = min(last_record for _, last_record in partitions.collect())
+        return before, max(everywhere, reached)
 
     def _closed_until(self, clock: int) -> int:
         return (clock // MICROS - self.delay) // BATCH_SECONDS * BATCH_SECONDS
