topic_to_dashboard: skip old hours when reading the latest windows

Symptom: After a backfill, the headline report read up to ten hours of window files twice to get the last ten windows.
Evidence: On 1.5 M topic records, two text scans of 3,473,560 lines each were 6.9 M of the 11.6 M rows read, and kept 36,039 lines.
Fix: Only the newest part of each folder is searched for window ends. An older part is read once, and only if its date and hour can hold a missing end. The full search still runs when that does not prove the ten latest.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 1002 s, shuffle 1.55 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 2.24 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3256 -> 2785 s, shuffle 9.19 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 49.37 -> 12.61 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 887 -> 828 s, shuffle 1.55 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 2.24 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,14 +7,16 @@ are ignored, and a missing folder is empty. A measure that is absent or not a nu
 import math
 from collections.abc import Mapping
 from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastewire.functions.json_fields import INTEGER, NUMBER, WHOLE_NUMBER, FieldType, json_object
 from tastewire.functions.once import with_computed, with_fields
 from tastewire.functions.times import MICROS, parse_instant
 from tastewire.operators.frames import union_all
+from tastewire.operators.windows import Sliding
 from tastewire.sources.lines import read_lines, read_parts
 from tastewire.storage.dated import UNTIL_PREFIX, last_second, newest_first
 from tastewire.storage.files import Folder
@@ -34,6 +36,13 @@ _END_FIELD = r'"end"\s*+:\s*+"([^"]*+)"'
 _REACH_GROWTH = 8
 
 
+class _Part(NamedTuple):
+    """A subfolder whose place says that its windows end ``before`` a time in microseconds, which may be infinite."""
+
+    path: str
+    before: float
+
+
 def read_windows(
     spark: SparkSession, item_path: str | None = None, user_path: str | None = None, last: int | None = None
 ) -> DataFrame:
@@ -47,14 +56,28 @@ def read_windows(
     if last is None:
         return _parse_windows(_sided({side: read_lines(spark, path, ".json", True) for side, path in paths.items()}))
     trees, opened = {side: Folder(spark, path) for side, path in paths.items()}, last
+    parts = _newest_parts(trees, opened + 1)
+    if (windows := _read_last_slides(spark, parts, last)) is not None:
+        return windows
     while True:
-        parts = {side: list(islice(newest_first(tree, UNTIL_PREFIX), opened + 1)) for side, tree in trees.items()}
-        lines = _sided({side: read_parts(spark, newest[:opened], ".json") for side, newest in parts.items()})
-        windows, needed_to = _parse_latest_windows(lines, last)
-        unopened = [(side, last_second(trees[side], part)) for side in parts for part in parts[side][opened:]]
-        if all((second + 1) * MICROS <= needed_to.get(side, -math.inf) for side, second in unopened):
+        lines = _part_lines(spark, {side: newest[:opened] for side, newest in parts.items()})
+        windows, needed_to = _search_latest_windows(lines, last)
+        if all(part.before <= needed_to.get(side, -math.inf) for side in parts for part in parts[side][opened:]):
             return windows
         opened *= _REACH_GROWTH
+        parts = _newest_parts(trees, opened + 1)
+
+
+def _newest_parts(trees: Mapping[str, Folder], count: int) -> dict[str, list[_Part]]:
+    def newest(tree: Folder) -> list[_Part]:
+        paths = islice(newest_first(tree, UNTIL_PREFIX), count)
+        return [_Part(path, (last_second(tree, path) + 1) * MICROS) for path in paths]
+
+    return {side: newest(tree) for side, tree in trees.items()}
+
+
+def _part_lines(spark: SparkSession, parts: Mapping[str, list[_Part]]) -> DataFrame:
+    return _sided({side: read_parts(spark, [part.path for part in own], ".json") for side, own in parts.items()})
 
 
 def _sided(lines: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,32 +102,82 @@ def _parse_windows(lines: DataFrame) -> DataFrame:
     return windows.dropna(subset=["entity_id", "window_start", "window_end"])
 
 
-def _parse_latest_windows(lines: DataFrame, last: int) -> tuple[DataFrame, dict[str, int]]:
+def _read_last_slides(spark: SparkSession, parts: Mapping[str, list[_Part]], last: int) -> DataFrame | None:
+    """The latest windows of folders that have several parts, of which only the newest is searched for its ends.
+
+    The ends that it lacks are expected in the slides just before it, so an older part, which may hold a whole hour,
+    is read once or not at all. None if the windows found are not provably the latest, as after a long pause.
+    """
+    if any(len(newest) < 2 for newest in parts.values()):
+        return None
+    reach = 2 * last
+    claims = _claimed_ends(_part_lines(spark, {side: newest[:1] for side, newest in parts.items()}))
+    earliest = {end.side: end for end in sorted(_latest_ends(claims, reach), key=lambda end: end.place)}
+    if earliest.keys() != parts.keys():
+        return None
+    since, likely = {}, []
+    for side, end in earliest.items():
+        expected = end.micros - (reach - end.place) * Sliding.slide * MICROS
+        # Further parts are not listed, so the times that they may hold cannot be vouched for.
+        since[side] = max([expected, *(part.before for part in parts[side][last:])])
+        lines = _part_lines(spark, {side: [part for part in parts[side] if part.before > since[side]]})
+        likely.append(lines.where(_claims_end_since(since[side]) | _has_escapes()))
+    windows, needed_to = _parse_latest_windows(union_all(*likely), last)
+    return windows if _is_covered(needed_to, since) else None
+
+
+def _search_latest_windows(lines: DataFrame, last: int) -> tuple[DataFrame, dict[str, int]]:
     """Parse only the lines that spell out one of the latest ends, or that have escapes and so might hide one.
 
     An end may be spelled out only by unusable lines, so the search reaches further back until enough are real.
-    With the windows comes the earliest end among them, in microseconds, for each side that has enough.
     """
-    spelled = F.regexp_extract_all("line", F.lit(_END_FIELD))
-    texts = lines.select("side", F.explode(spelled).alias("text")).distinct()
-    claims = with_computed(texts, window_end=parse_instant(F.col("text"))).dropna()
-    reach = 2 * last
+    claims, reach = _claimed_ends(lines), 2 * last
     while True:
         claimed = _latest_ends(claims, reach)
         wanted = F.lit(sorted({end.text for end in claimed})).cast("array<string>")
-        is_likely = F.arrays_overlap(spelled, wanted) | F.col("line").contains("\\")
-        windows = materialize(_parse_windows(lines.where(is_likely)))
-        found = _latest_ends(windows.select("side", "window_end").distinct(), last)
-        searched_to = {end.side: end.micros for end in claimed if end.place == reach}
-        needed_to = {end.side: end.micros for end in found if end.place == last}
-        if all(side in needed_to and needed_to[side] >= micros for side, micros in searched_to.items()):
-            break
+        is_likely = F.arrays_overlap(_spelled_ends(), wanted) | _has_escapes()
+        windows, needed_to = _parse_latest_windows(lines.where(is_likely), last)
+        if _is_covered(needed_to, {end.side: end.micros for end in claimed if end.place == reach}):
+            return windows, needed_to
         reach *= _REACH_GROWTH
+
+
+def _parse_latest_windows(lines: DataFrame, last: int) -> tuple[DataFrame, dict[str, int]]:
+    """The windows of each side's ``last`` ends among ``lines``.
+
+    With the windows comes the earliest end among them, in microseconds, for each side that has enough.
+    """
+    windows = materialize(_parse_windows(lines))
+    found = _latest_ends(windows.select("side", "window_end").distinct(), last)
+    needed_to = {end.side: end.micros for end in found if end.place == last}
     for side, micros in needed_to.items():
         windows = windows.where((F.col("side") != side) | (F.unix_micros("window_end") >= micros))
     return windows, needed_to
 
 
+def _is_covered(needed_to: Mapping[str, int], searched_to: Mapping[str, float]) -> bool:
+    """Whether each side that was searched only back to some time has enough ends from then on."""
+    return all(side in needed_to and needed_to[side] >= micros for side, micros in searched_to.items())
+
+
+def _spelled_ends() -> Column:
+    return F.regexp_extract_all("line", F.lit(_END_FIELD))
+
+
+def _has_escapes() -> Column:
+    return F.col("line").contains("\\")
+
+
+def _claims_end_since(micros: float) -> Column:
+    return F.exists(_spelled_ends(), lambda text: F.unix_micros(parse_instant(text)) >= micros)
+
+
+def _claimed_ends(lines: DataFrame) -> DataFrame:
+    """Each side's distinct spellings of an end, as ``text`` and ``window_end``, be their lines usable or not."""
+    texts = lines.select("side", F.explode(_spelled_ends()).alias("text")).distinct()
+    return with_computed(texts, window_end=parse_instant(F.col("text"))).dropna()
+
+
 def _latest_ends(ends: DataFrame, count: int) -> list[Row]:
     """Of distinct ``ends``, those at each side's ``count`` latest instants, with ``micros`` and ``place`` from 1."""
     place = F.dense_rank().over(Window.partitionBy("side").orderBy(F.desc("window_end")))

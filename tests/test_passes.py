@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tastewire.plans import recommendations, recommendations_sql
 from tastewire.plans.inputs import replay_table
 from tastewire.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tastewire.sources.window_files import read_windows
 from tastewire.streaming.batching import BatchJob
 from tests.compare import assert_same_rows, at, clock, rows, run_sql, settings
 from tests.tables import event, payload, write_tables
 from tests.test_growth import NO_MERGING, stages
+from tests.test_text_sources import dated_part, window_line, write_lines
 
 EVENTS = 6_000
 
@@ -88,3 +90,44 @@ def test_lists_among_trending_with_nulls_repeats_and_unknown_ids(spark, tmp_path
     with settings(spark, {BROADCAST_BYTES: room}):
         lists = rows(recommendations.recommend_among_trending(spark, tables))
     assert lists == [(0, 1, 1, 11, 20.0), (0, 1, 2, 10, 10.0), *[(0, 2, 1, 11, 40.0)] * 2, *[(0, 2, 2, 10, 20.0)] * 2]
+
+
+def backfilled(tree, lines_by_start):
+    """A window folder as a backfill leaves it, with one part per hour."""
+    parts = {}
+    for start, line in lines_by_start:
+        parts.setdefault(dated_part(tree, start + 30).with_name("until=99981231T235950"), []).append(line)
+    for part, lines in parts.items():
+        write_lines(part / "part.json", *lines)
+    return str(tree)
+
+
+@pytest.mark.parametrize(("newest_ends", "most_read"), [(4, 450), (100, 250)])
+def test_the_latest_windows_of_a_backfill_cost_no_pass_over_its_earlier_hours(spark, tmp_path, newest_ends, most_read):
+    starts = [10 * slide - 30 for slide in range(4 * 360 + newest_ends)]
+    items = backfilled(tmp_path, ((start, window_line(start, item_id=1)) for start in starts))
+    with stages_run(spark) as own:
+        recent = read_windows(spark, items, last=10)
+    assert rows_read(own) < most_read
+    assert rows(recent.select("window_start")) == [(start,) for start in starts[-10:]]
+
+
+@pytest.mark.parametrize(
+    "starts",
+    [range(3300, 3600, 10), [*range(0, 200, 10), 3590], range(0, 3700, 60), [0, 3590], range(3300, 3500, 10)],
+    ids=["steady", "after a pause", "long slides", "too few", "newest part unusable"],
+)
+def test_the_latest_windows_of_a_backfill_with_repeated_and_odd_lines(spark, tmp_path, starts):
+    # The cut, empty and oddly spelled lines are made up for the test.
+    lines = [(start, window_line(start, item_id=1)) for start in starts] * 2 + [
+        (3600, window_line(3600, item_id=None)),
+        (3610, window_line(3610, item_id=2)[:-1]),
+        (3610, ""),
+        (3560, window_line(3560, item_id=3).replace('"end"', r'"\u0065nd"')),
+        (3550, window_line(3550, item_id=4).replace("2024-01-01T00:59:40+00:00", "2023-12-31T23:59:40-01:00")),
+    ]
+    users = backfilled(tmp_path / "users", ((start, window_line(start, user_id=5)) for start in range(-200, 0, 10)))
+    found = read_windows(spark, backfilled(tmp_path / "items", lines), users, last=10).drop("position")
+    every = rows(read_windows(spark, str(tmp_path / "items"), users).drop("position"))
+    latest = {side: sorted({row[3] for row in every if row[0] == side})[-10:] for side in ("item", "user")}
+    assert rows(found) == [row for row in every if row[3] in latest[row[0]]]
