@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tastewire.functions.times import format_clock
 from tastewire.operators.alerts import Thresholds, is_high_rated
 from tastewire.operators.windows import Sliding, entity_windows, with_bounds
+from tastewire.session import default_settings
 from tastewire.storage.dated import DATED, until_name, with_date_and_hour
 from tastewire.storage.scratch import materialize
 from tastewire.streaming.batching import BatchJob, Step
@@ -19,6 +20,11 @@ _LINE = (
     "side STRING, window STRUCT<start TIMESTAMP, end TIMESTAMP>, item_id BIGINT, user_id BIGINT, "
     "interactions_count BIGINT, avg_rating DOUBLE, interaction_count BIGINT, trending_score DOUBLE"
 )
+# With a file open for each feed, a task need not sort its rows by feed. Nothing reads their shuffle files again.
+_FEED_WRITING = {
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 class WindowAnalytics(BatchJob):
@@ -54,8 +60,7 @@ class WindowAnalytics(BatchJob):
         end = F.unix_seconds("window_end")
         windows = entity_windows(step.events, "arrived_at", "is_fresh", self.sliding).where(end > step.closed_from)
         if self.emit_changes and step.has_fresh:
-            windows = materialize(windows)
-            self._emit(windows.where("is_fresh").drop("is_fresh"), step.trigger)
+            windows = self._emit_and_keep(windows, step.trigger)
         if step.has_closed:
             lines = _as_lines(windows.where(end <= step.closed_until))
             dated = with_date_and_hour(lines, format_clock(F.col("window.end")))
@@ -74,6 +79,19 @@ class WindowAnalytics(BatchJob):
             F.when(F.col("side") == "item", is_high_rated(self.rating_threshold)).alias("high_rated"),
         )
 
+    def _emit_and_keep(self, windows: DataFrame, trigger: int) -> DataFrame:
+        """Emit the changed ``windows``, and return all of them from a table, so that they are aggregated only once.
+
+        In the first trigger, which takes the whole of a backfill, every window is new and the feeds are that table,
+        unless an earlier run has left its own rows in them.
+        """
+        if trigger == 0 and not self.console and not self.changes.folder.exists():
+            self._emit(windows.drop("is_fresh"), trigger)
+            return self.changes.read_trigger(trigger, ["feed=item", "feed=user"]).withColumnRenamed("feed", "side")
+        windows = materialize(windows)
+        self._emit(windows.where("is_fresh").drop("is_fresh"), trigger)
+        return windows
+
     def _emit(self, changed: DataFrame, trigger: int) -> None:
         stands_out = (F.col("side") == "item") & is_high_rated(self.rating_threshold)
         feeds = F.when(stands_out, F.lit(["item", "high_rated"])).otherwise(F.array("side"))
@@ -81,7 +99,8 @@ class WindowAnalytics(BatchJob):
         if self.console:
             show_first(changes)
         else:
-            self.changes.append(changes, trigger)
+            with default_settings(changes.sparkSession, _FEED_WRITING):
+                self.changes.append(changes, trigger)
 
 
 def _as_lines(windows: DataFrame) -> DataFrame:

@@ -88,6 +88,12 @@ class AppendTable:
     def read(self) -> DataFrame:
         return read_output(self.folder, self.schema, file_format=self._format)
 
+    def read_trigger(self, trigger: int, partitions: Sequence[str]) -> DataFrame:
+        """What one trigger appended to ``partitions``, given as ``column=value``. No other folder is listed."""
+        parts = (f"{partition}/{_trigger_name(trigger)}" for partition in partitions)
+        written = [part for part in parts if (self.folder / part).exists()]
+        return read_output(self.folder, self.schema, written, self._format)
+
 
 class UpsertTable:
     """A table with one row per ``key`` that takes changes without being rewritten.

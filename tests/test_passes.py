@@ -4,13 +4,18 @@ from contextlib import contextmanager
 from itertools import islice, takewhile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tastewire.plans import recommendations, recommendations_sql
+from tastewire.plans import recommendations, recommendations_sql, trends_sql
 from tastewire.plans.inputs import replay_table
 from tastewire.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tastewire.sources.window_files import read_windows
+from tastewire.storage.files import OwnFolder
+from tastewire.storage.tables import table_path
+from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.batching import BatchJob
+from tastewire.streaming.run import run_replay
 from tests.compare import assert_same_rows, at, clock, rows, run_sql, settings
 from tests.tables import event, payload, write_tables
 from tests.test_growth import NO_MERGING, stages
@@ -131,3 +136,44 @@ def test_the_latest_windows_of_a_backfill_with_repeated_and_odd_lines(spark, tmp
     every = rows(read_windows(spark, str(tmp_path / "items"), users).drop("position"))
     latest = {side: sorted({row[3] for row in every if row[0] == side})[-10:] for side in ("item", "user")}
     assert rows(found) == [row for row in every if row[3] in latest[row[0]]]
+
+
+def test_a_backfill_reads_its_windows_back_once(spark, tmp_path):
+    tables, job = topic(tmp_path, 600), WindowAnalytics(spark, str(tmp_path / "output"))
+    with stages_run(spark) as own:
+        windows = replay_table(tables, "topic_records", job)
+    assert rows_read(own) < 2.1 * EVENTS + windows.count()
+    assert_same_rows(windows, run_sql(trends_sql.TOPIC_WINDOWS, tables))
+
+
+def test_a_backfill_with_nulls_and_repeats_emits_each_window_to_its_feeds(spark, awkward, tmp_path):
+    job = WindowAnalytics(spark, str(tmp_path))
+    windows = replay_table(awkward, "topic_records", job)
+    assert_same_rows(windows, run_sql(trends_sql.TOPIC_WINDOWS, awkward))
+    expected = windows.union(windows.where("high_rated").withColumn("side", F.lit("high_rated"))).drop("high_rated")
+    assert_same_rows(job.changes.read().withColumnRenamed("feed", "side").select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("lost", ["windows", "changes/feed=user"])
+def test_a_first_trigger_that_fails_while_publishing_is_completed_once(spark, awkward, tmp_path, monkeypatch, lost):
+    table, publish_as = table_path(awkward, "topic_records"), OwnFolder.publish_as
+
+    def failing(folder, target):
+        if target.path.startswith(str(tmp_path / lost)):
+            raise OSError("the store is away")
+        return publish_as(folder, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the store is away"):
+        patch.setattr(OwnFolder, "publish_as", failing)
+        run_replay([WindowAnalytics(spark, str(tmp_path))], table)
+    job = WindowAnalytics(spark, str(tmp_path))
+    run_replay([job], table)
+    assert_same_rows(job.result(), run_sql(trends_sql.TOPIC_WINDOWS, awkward))
+
+
+def test_closed_windows_do_not_come_from_the_feeds_of_an_earlier_run(spark, tmp_path):
+    for item, second in ((10, 100), (20, 7_300)):
+        (tmp_path / str(item)).mkdir()
+        tables = write_tables(tmp_path / str(item), interactions=[event(1, item, 4.0, second)])
+        windows = replay_table(tables, "interactions", WindowAnalytics(spark, str(tmp_path / "output")))
+    assert rows(windows.where("side = 'item'").groupBy("entity_id").count()) == [(10, 3), (20, 3)]
