topic_to_dashboard: apply the alert rules once per trigger

Symptom: Sorting the alert log ran the final aggregation of all three rules twice, once only to choose the sort's ranges.
Evidence: On 1.5 M topic records, two stages each read the same 3,015,841 shuffled sums, for 70,282 alerts.
Fix: The fired alerts are shuffled before they are sorted, so the ranges are chosen from those few rows. The order of the log is the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 1002 s, shuffle 1.55 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 2.24 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3256 -> 2785 s, shuffle 9.19 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 49.37 -> 12.61 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 887 -> 828 s, shuffle 1.55 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 2.24 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -57,6 +57,9 @@ class AlertLog(BatchJob):
         if self.console:
             records = materialize(records)
             show_all(in_log_order(records))
+        else:
+            # To choose its ranges, a sort first runs all that follows the last shuffle. That should not be the rules.
+            records = records.repartition("stamp", "message")
         # The writer keeps this order only if it begins with the columns of the layout.
         dated = in_log_order(with_date_and_hour(records, F.col("stamp")), *DATED)
         self._log.append(dated.withColumnRenamed("stamp", "timestamp"), trigger)

@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tastewire.plans import recommendations, recommendations_sql, trends_sql
+from tastewire.operators.alerts import in_log_order
+from tastewire.plans import alerts, alerts_sql, recommendations, recommendations_sql, trends_sql
 from tastewire.plans.inputs import replay_table
 from tastewire.session import BROADCAST_BYTES, ROWS_PER_TASK
+from tastewire.sources.alert_log import read_alert_log
 from tastewire.sources.window_files import read_windows
 from tastewire.storage.files import OwnFolder
 from tastewire.storage.tables import table_path
+from tastewire.streaming.alerting import AlertLog
 from tastewire.streaming.analytics import WindowAnalytics
 from tastewire.streaming.batching import BatchJob
 from tastewire.streaming.run import run_replay
@@ -177,3 +180,20 @@ def test_closed_windows_do_not_come_from_the_feeds_of_an_earlier_run(spark, tmp_
         tables = write_tables(tmp_path / str(item), interactions=[event(1, item, 4.0, second)])
         windows = replay_table(tables, "interactions", WindowAnalytics(spark, str(tmp_path / "output")))
     assert rows(windows.where("side = 'item'").groupBy("entity_id").count()) == [(10, 3), (20, 3)]
+
+
+def test_sorting_the_alert_log_does_not_apply_the_rules_again(spark, tmp_path):
+    tables = topic(tmp_path, 60)
+    with stages_run(spark) as own:
+        log = alerts.stream_alerts(spark, tables)
+    assert sum(stage.shuffleReadRecords() > EVENTS for stage in own) == 1
+    assert_same_rows(log, run_sql(alerts_sql.TOPIC_ALERTS, tables))
+
+
+def test_the_alert_log_of_nulls_and_repeats_is_written_in_order(spark, awkward, tmp_path):
+    job = AlertLog(spark, str(tmp_path))
+    with settings(spark, NO_MERGING):
+        log = replay_table(awkward, "topic_records", job)
+    assert_same_rows(log, run_sql(alerts_sql.TOPIC_ALERTS, awkward))
+    written = read_alert_log(spark, job.log_path).orderBy("position").drop("position")
+    assert written.collect() == in_log_order(log).collect() != []
